@@ -1,0 +1,32 @@
+"""Changing stored rows, by rewriting only the slices that hold them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from strongroom.operators.slices import years_in
+from strongroom.storage.warehouse import Change, Slices, Table
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def slices_of(table: Table, rows: DataFrame) -> Slices:
+    """The slices of the table that these rows belong to."""
+    return years_in(rows, table.sliced_by) if table.sliced_by else None
+
+
+def rewrite(change: Change, table: Table, slices: Slices, transform: Transform) -> None:
+    """Replace some slices by a function of what they hold."""
+    if slices is None or slices:
+        change.replace(table, transform(change.read(table, slices)), slices)
+
+
+def merge(change: Change, table: Table, batch: DataFrame, combine: Transform) -> None:
+    """Update known keys and insert new ones.
+
+    `combine` reduces stored and new rows together to one row per key. A key must always fall into
+    the same slice.
+    """
+    rewrite(change, table, slices_of(table, batch), lambda rows: combine(rows.unionByName(batch)))

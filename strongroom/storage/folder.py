@@ -1,0 +1,69 @@
+"""Small files and listings on any file system that Spark's Hadoop configuration can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or a local disk. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path_class(root).getFileSystem(settings)
+        self.root = self._fs.makeQualified(self._path_class(root)).toString()
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._hadoop_path(name))
+
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, in order."""
+        return [self._name(status) for status in self._matching(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others from the JVM."""
+        found = self._matching(pattern)
+        return self._name(found[len(found) - 1]) if len(found) else None
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._hadoop_path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_once(self, folder: str, name: str, text: str) -> bool:
+        """Create `folder` with one text file in it, whole or not at all; False if it exists.
+
+        A draft folder is renamed into place. Renaming a file can overwrite a rival's, but renaming
+        a folder cannot replace one that has content, so reading back shows who came first.
+        """
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        stream = self._fs.create(self._hadoop_path(f"{draft}/{name}"), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(folder):
+            return False
+        self._fs.mkdirs(self._hadoop_path(folder).getParent())
+        self._fs.rename(self._hadoop_path(draft), self._hadoop_path(folder))
+        return self.read_text(f"{folder}/{name}") == text
+
+    def remove(self, name: str) -> None:
+        self._fs.delete(self._hadoop_path(name), True)
+
+    def _hadoop_path(self, name: str):
+        return self._path_class(self.path(name))
+
+    def _matching(self, pattern: str):
+        return self._fs.globStatus(self._hadoop_path(pattern)) or []
+
+    def _name(self, status) -> str:
+        return status.getPath().toString().removeprefix(f"{self.root}/")
