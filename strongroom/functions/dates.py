@@ -25,16 +25,16 @@ def is_period(text: Column | str) -> Column:
     return matches(F.trim(text), PERIOD_PATTERN)
 
 
-def period_year(text: Column | str) -> Column:
-    """The year of a billing period."""
-    return F.when(is_period(text), F.substring(F.trim(text), 1, 4).cast("int"))
-
-
 def period_month(text: Column | str) -> Column:
     """The first day of a billing period, which is the same for '2019-5' and '2019-05'."""
     return F.when(is_period(text), F.trim(text).try_cast("date"))
 
 
+def period_year(text: Column | str) -> Column:
+    """The year of a billing period."""
+    return F.year(period_month(text))
+
+
 def month_number(day: Column | str) -> Column:
     """Months counted from year 0, so that neighbouring months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1
@@ -42,7 +42,7 @@ def month_number(day: Column | str) -> Column:
 
 def load_stamp(year: Column | int) -> Column:
     """The stamp that the run for a year puts on its rows: 1 January 00:00 of that year."""
-    return F.make_date(F.lit(year), F.lit(1), F.lit(1)).cast("timestamp_ntz")
+    return _new_year(year).cast("timestamp_ntz")
 
 
 def in_years(moment: Column | str, years: Collection[int]) -> Column:
@@ -53,5 +53,8 @@ def in_years(moment: Column | str, years: Collection[int]) -> Column:
     moment = F.col(moment) if isinstance(moment, str) else moment
     if not years or len(set(years)) <= max(years) - min(years):
         return F.year(moment).isin(list(years))
-    start, end = (F.lit(f"{year:04}-01-01").cast("date") for year in (min(years), max(years) + 1))
-    return (moment >= start) & (moment < end) if max(years) < 9999 else moment >= start
+    return (moment >= _new_year(min(years))) & (moment < _new_year(max(years) + 1))
+
+
+def _new_year(year: Column | int) -> Column:
+    return F.make_date(F.lit(year), F.lit(1), F.lit(1))

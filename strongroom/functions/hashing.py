@@ -11,7 +11,7 @@ DIGESTS = {"md5": F.md5, "sha256": lambda text: F.sha2(text, 256)}
 def hash_of(*parts: Column | str, algorithm: str = "md5") -> Column:
     """A hex digest that is never null and is equal exactly when all parts are.
 
-    Each part is written as `length:text`, and a null part as `-`. No separator or null marker can
+    Each part is written as `bytes:text`, and a null part as `-`. No separator or null marker can
     therefore be mistaken for data: ('A|', 'B') differs from ('A', '|B'), and null from any text.
     """
     return DIGESTS[algorithm](F.concat(*map(_delimited, parts)))
@@ -19,4 +19,4 @@ def hash_of(*parts: Column | str, algorithm: str = "md5") -> Column:
 
 def _delimited(part: Column | str) -> Column:
     text = (F.col(part) if isinstance(part, str) else part).cast("string")
-    return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+    return F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-"))

@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def has_text(text: Column | str) -> Column:
+    """Whether there is more to the text than spaces; null for null."""
+    return F.trim(text) != ""
+
+
 def trimmed(text: Column | str) -> Column:
     """Text without surrounding spaces; null when nothing is left."""
     text = F.trim(text)
@@ -14,8 +19,7 @@ def trimmed(text: Column | str) -> Column:
 
 def clean_text(text: Column | str) -> Column:
     """The form in which text is compared: trimmed, upper-cased, and null when blank."""
-    text = F.trim(text)
-    return F.when(text != "", F.upper(text))
+    return F.upper(trimmed(text))
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -7,33 +7,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.operators.joins import lookup
 from strongroom.operators.latest import earliest
 from strongroom.operators.slices import loaded_by
 
+MAX_RUNS_AT_ONCE = 12
 
-def unseen(
-    offered: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str] = ("load_date",)
-) -> DataFrame:
-    """The first offered row of each key that is not stored yet.
+
+def unseen(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The earliest offered row of each key that is not stored yet.
 
     Offered rows are reduced by the key they are then joined on, so they are shuffled only once.
     """
-    first = earliest(offered, key, order)
-    return first.join(stored.select(*key), list(key), "left_anti").select(*offered.columns)
+    return not_stored(earliest(offered, key, ["load_date"]), stored, key)
+
 
+def not_stored(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The offered rows whose key is not stored. A key with a null part never is."""
+    return offered.join(stored.select(*key), list(key), "left_anti").select(*offered.columns)
 
-def max_load_date(batch: DataFrame) -> Column:
-    """The batch's greatest load date as a scalar; null for an empty batch."""
-    return batch.agg(F.max("load_date")).scalar()
+
+def max_load_date(batch: DataFrame) -> DataFrame:
+    """One row with the batch's greatest load date, which is null for an empty batch."""
+    return batch.agg(F.max("load_date").alias("load_date"))
 
 
 def within_batch_dates(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored rows that are not newer than the batch, so that an old run can be repeated."""
-    return loaded_by(stored, max_load_date(batch))
+    return loaded_by(stored, max_load_date(batch).scalar())
 
 
 def stored_for_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -53,8 +57,8 @@ def changed(offered: DataFrame, stored: DataFrame, key: Sequence[str], hashdiff:
 
     A null change hash matches nothing, so such a row always counts as changed.
     """
-    newest = latest_loads(stored.select(*key, hashdiff, "load_date"), key).select(*key, hashdiff)
-    return offered.join(newest.distinct(), [*key, hashdiff], "left_anti").select(*offered.columns)
+    newest = _newest_hashes(stored, key, hashdiff).where(F.isnotnull(hashdiff)).distinct()
+    return lookup(offered, newest, [*key, hashdiff], "left_anti")
 
 
 def satellite_delta(
@@ -62,3 +66,48 @@ def satellite_delta(
 ) -> DataFrame:
     """The distinct `changed` rows. Repeats are folded first, so they do not reach the join."""
     return changed(offered.distinct(), stored, key, hashdiff)
+
+
+def deltas_of_runs(
+    offered: DataFrame, stored: DataFrame, key: Sequence[str], hashdiff: str, years: Sequence[int]
+) -> DataFrame:
+    """What `satellite_delta` would add for one year after the other, in one pass over the rows.
+
+    Each run depends on what the runs before it stored, but all change hashes of a key that are
+    offered in the same set of runs fare alike. So the runs are played through on these sets, kept
+    as bits, of which a key has at most 2 ** (runs + 1) however many rows it has.
+    """
+    if len(years) > MAX_RUNS_AT_ONCE:
+        raise ValueError(f"at most {MAX_RUNS_AT_ONCE} runs can be played through at once")
+    before, runs = 1, [2 << place for place in range(len(years))]
+    run_of_year = F.map_from_arrays(F.lit(sorted(years)), F.lit(runs))
+    offered = offered.distinct().withColumn("_run", run_of_year[F.year("load_date")])
+    held_before = _newest_hashes(stored, key, hashdiff).withColumn("_run", F.lit(before))
+    hashes = (
+        held_before.unionByName(offered.select(*key, hashdiff, "_run"))
+        .groupBy(*key, hashdiff)
+        .agg(F.bit_or("_run").alias("_offered_in"))
+    )
+
+    fates = hashes.select(*key, "_offered_in").distinct()
+    fates = fates.withColumns({"_held": _among(before, "_offered_in"), "_stored_in": F.lit(0)})
+    for run in runs:
+        is_stored = _among(run, "_offered_in") & ~F.col("_held")
+        key_is_stored = F.bool_or(is_stored).over(Window.partitionBy(*key))
+        fates = fates.withColumns(
+            {
+                "_held": F.when(key_is_stored, is_stored).otherwise(F.col("_held")),
+                "_stored_in": F.col("_stored_in") + is_stored.cast("int") * run,
+            }
+        )
+
+    rows = lookup(offered, lookup(hashes, fates, [*key, "_offered_in"]), [*key, hashdiff])
+    return rows.where(_among(F.col("_run"), "_stored_in")).select(*offered.drop("_run").columns)
+
+
+def _newest_hashes(stored: DataFrame, key: Sequence[str], hashdiff: str) -> DataFrame:
+    return latest_loads(stored.select(*key, hashdiff, "load_date"), key).select(*key, hashdiff)
+
+
+def _among(run: Column | int, runs: str) -> Column:
+    return F.col(runs).bitwiseAND(run) != 0

@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# 8-byte hashes of this many keys make a broadcast of some tens of megabytes.
-BROADCAST_KEY_LIMIT = 2_000_000
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which a key may be hot, with a `table` that has few rows per key.
@@ -22,16 +19,3 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     table = table.withColumnsRenamed({name: f"_{name}" for name in on})
     same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in on]
     return rows.join(table, same_key, how).drop(*(f"_{name}" for name in on))
-
-
-def narrowed_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`stored` without most of the rows whose key is not in `batch`; all others are kept.
-
-    This spares a small batch the shuffle of a large table: the table is filtered as it is scanned.
-    The batch is counted first, so it should be materialized. One that is too large to broadcast
-    filters nothing, and the join that follows does all the work.
-    """
-    if batch.count() > BROADCAST_KEY_LIMIT:
-        return stored
-    wanted = F.broadcast(batch.select(F.xxhash64(*key).alias("_key_hash")))
-    return stored.join(wanted, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")

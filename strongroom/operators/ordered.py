@@ -1,9 +1,10 @@
 """Window functions for groups of any size.
 
 A window hands each group to one task, which fails on the one customer who holds a third of the
-rows. Here the rows are first cut into *chunks*: ranges of equal size in (group, order). Windows run
-within a group's piece of each chunk. Only the last group of a chunk can continue in the next, so
-what has to be carried across the cuts is at most two values per chunk, which is safe to broadcast.
+rows. When there is such a group, the rows are first cut into *chunks*: ranges of equal size in
+(group, order). Windows then run within a group's piece of each chunk. Only the last group of a
+chunk can continue in the next, so what has to be carried across the cuts is at most two values per
+chunk, which is safe to broadcast.
 """
 
 from __future__ import annotations
@@ -17,12 +18,25 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.amounts import or_zero
 from strongroom.operators.joins import lookup
+from strongroom.session import MAX_GROUP_ROWS, setting
 from strongroom.storage.scratch import materialize
 
 _CHUNK = "_chunk"
 _CARRY = "_carry"
 
+# A group at the size limit shows this often in the sample, so one of twice the size is not missed.
+_SAMPLED_AT_LIMIT = 200
+
 _Direction = Callable[[Column | str], Column]
+_Aggregate = Callable[..., Column]
+
+
+def has_large_group(keys: DataFrame) -> bool:
+    """Whether some row of `keys` occurs more often than one task should have to put in order."""
+    limit = setting(keys.sparkSession, MAX_GROUP_ROWS)
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / max(limit, 1))
+    sizes = keys.sample(fraction, seed=0).groupBy(*keys.columns).count()
+    return not sizes.where(F.col("count") > limit * fraction).isEmpty()
 
 
 @dataclass(frozen=True)
@@ -36,20 +50,28 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[Column | str],
+        sized_by: DataFrame | None = None,
+        may_fold: bool = False,
     ) -> OrderedGroups:
         """Lay out each group's rows ascending by `order`, null first.
 
-        Rows must be distinct in group and order. Equal rows cannot be cut apart, so fold them first.
+        Rows that are equal in group and order cannot be cut apart. Fold them beforehand, or say
+        with `may_fold` that repeated rows make no difference and may be dropped when need be.
+
+        Where `rows` is costly to compute, `sized_by` spares computing it just to size the groups:
+        give source columns in which each group has at least as many equal rows as it has members.
         """
-        ranges = rows.repartitionByRange(*group, *order)
+        if not has_large_group(rows.select(*group) if sized_by is None else sized_by):
+            return cls(rows, group, order, None)
+        ranges = (rows.distinct() if may_fold else rows).repartitionByRange(*group, *order)
         # Range boundaries are sampled, so they must be fixed before two plans rely on them.
         chunked = materialize(ranges.withColumn(_CHUNK, F.spark_partition_id()))
-        chunks = chunked.rdd.getNumPartitions()
-        if chunks <= 1:
-            return cls(chunked, group, order, None)
         last_groups = chunked.groupBy(_CHUNK).agg(F.max(F.struct(*group)).alias("last"))
-        one_task_each = chunked.repartitionById(chunks, _CHUNK)
+        one_task_each = chunked.repartitionById(max(chunked.rdd.getNumPartitions(), 1), _CHUNK)
         return cls(one_task_each, group, order, last_groups.select("last.*"))
 
     @property
@@ -60,6 +82,14 @@ class OrderedGroups:
         """Keep some rows. Later steps see only these."""
         return replace(self, chunked=self.chunked.where(condition))
 
+    def where_changed(self, *columns: str, previous: str = "previous") -> OrderedGroups:
+        """Keep each group's first row and those that differ in `columns` from the row before.
+
+        Null equals null. The values before are added as the struct `previous`, null for the first.
+        """
+        values = F.struct(*columns)
+        return self.with_previous(previous, values).where(~values.eqNullSafe(F.col(previous)))
+
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the nearest non-null `value` among the group's earlier rows.
 
@@ -75,31 +105,35 @@ class OrderedGroups:
         """Add the sum of a whole number over the group's rows up to and including this one."""
         so_far = self._piece(F.asc).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         rows = self.chunked.withColumn(name, F.sum(count).over(so_far))
-        rows = self._with_carry(rows, F.sum(count), F.sum, F.asc)
-        return self._finished(rows, name, F.col(name) + or_zero(_CARRY))
+        if self.cut_groups is not None:
+            rows = self._with_carry(rows, F.sum(count), F.sum, F.asc)
+            rows = rows.withColumn(name, F.col(name) + or_zero(_CARRY)).drop(_CARRY)
+        return replace(self, chunked=rows)
 
     def with_row_number(self, name: str) -> OrderedGroups:
         """Number each group's rows from 1."""
         return self.with_running_sum(name, F.lit(1))
 
     def _with_nearest(
-        self, name: str, value: Column, direction: _Direction, pick_by: Callable[..., Column]
+        self, name: str, value: Column, direction: _Direction, pick_by: _Aggregate
     ) -> OrderedGroups:
         last_known = partial(F.last, ignorenulls=True)
-        rows = self.chunked.withColumn(name, last_known(value).over(_before(self._piece(direction))))
-        of_piece = pick_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        rows = self._with_carry(rows, of_piece, last_known, direction)
-        return self._finished(rows, name, F.coalesce(name, _CARRY))
+        nearest = last_known(value).over(_before(self._piece(direction)))
+        rows = self.chunked.withColumn(name, nearest)
+        if self.cut_groups is not None:
+            of_piece = pick_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+            rows = self._with_carry(rows, of_piece, last_known, direction)
+            rows = rows.withColumn(name, F.coalesce(name, _CARRY)).drop(_CARRY)
+        return replace(self, chunked=rows)
 
     def _piece(self, direction: _Direction) -> WindowSpec:
-        return Window.partitionBy(_CHUNK, *self.group).orderBy(*map(direction, self.order))
+        piece = self.group if self.cut_groups is None else [_CHUNK, *self.group]
+        return Window.partitionBy(*piece).orderBy(*map(direction, self.order))
 
     def _with_carry(
-        self, rows: DataFrame, of_piece: Column, across: Callable[..., Column], direction: _Direction
+        self, rows: DataFrame, of_piece: Column, across: _Aggregate, direction: _Direction
     ) -> DataFrame:
         """Add what the group's pieces in the chunks before this row's come to."""
-        if self.cut_groups is None:
-            return rows.withColumn(_CARRY, F.lit(None))
         pieces_before = _before(Window.partitionBy(*self.group).orderBy(direction(_CHUNK)))
         carries = (
             lookup(self.chunked, F.broadcast(self.cut_groups), self.group, "left_semi")
@@ -109,14 +143,11 @@ class OrderedGroups:
         )
         return lookup(rows, F.broadcast(carries), [_CHUNK, *self.group], "left")
 
-    def _finished(self, rows: DataFrame, name: str, value: Column) -> OrderedGroups:
-        return replace(self, chunked=rows.withColumn(name, value).drop(_CARRY))
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
 
 def nulls_last(*columns: str) -> list[Column]:
     """An order for `OrderedGroups` that is ascending by the columns, with null last in each."""
     return [part for name in columns for part in (F.isnull(name), F.col(name))]
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -13,11 +13,16 @@ from strongroom.operators.ordered import OrderedGroups
 _BAND_BITS = 12
 
 
-def lower_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """For each group of `n` rows, the `median`: the value at position ceil(n/2), ascending."""
-    counts = rows.groupBy(*group, value).count()
-    up_to = OrderedGroups.of(counts, group, [value]).with_running_sum("up_to", F.col("count")).rows
-    sizes = up_to.groupBy(*group).agg(F.max("up_to").alias("n"))
+def lower_medians(
+    rows: DataFrame, group: Sequence[str], value: str, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """For each group of `n` rows, the `median`: the value at position ceil(n/2), ascending.
+
+    See `OrderedGroups.of` for `sized_by`.
+    """
+    counts = OrderedGroups.of(rows.groupBy(*group, value).count(), group, [value], sized_by)
+    up_to = counts.with_running_sum("up_to", F.col("count")).rows
+    sizes = counts.rows.groupBy(*group).agg(F.sum("count").alias("n"))
     past_the_middle = lookup(up_to, sizes, group).where(2 * F.col("up_to") >= F.col("n"))
     return past_the_middle.groupBy(*group, "n").agg(F.min(value).alias("median"))
 

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds."""
+    return reduce(operator.and_, conditions)
+
+
 def has_all(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null."""
-    return reduce(operator.and_, map(F.isnotnull, columns))
+    return all_of(map(F.isnotnull, columns))
 
 
 def complete(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -25,7 +30,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def first_that_applies(cases: dict[str, Column], otherwise: str | None = None) -> Column:
+def first_that_applies(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds."""
     labels = [F.when(condition, label) for label, condition in cases.items()]
     return F.coalesce(*labels, F.lit(otherwise).cast("string"))

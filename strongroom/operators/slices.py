@@ -22,7 +22,14 @@ def year_slice(rows: DataFrame, column: str, years: Collection[int]) -> DataFram
 
 def without_years(rows: DataFrame, column: str, years: Collection[int]) -> DataFrame:
     """The rows that `year_slice` leaves behind, including those without a readable date."""
-    return rows.where(~F.coalesce(year_of(rows, column).isin(list(years)), F.lit(False)))
+    return rows.where(~year_of(rows, column).isin(list(years)).eqNullSafe(True))
+
+
+def with_years_from(
+    target: DataFrame, source: DataFrame, column: str, years: Collection[int]
+) -> DataFrame:
+    """`target` with its rows of some years exchanged for those of `source`, matched by name."""
+    return without_years(target, column, years).unionByName(year_slice(source, column, years))
 
 
 def year_of(rows: DataFrame, column: str) -> Column:
@@ -35,11 +42,5 @@ def loaded_by(rows: DataFrame, stamp: Column) -> DataFrame:
     return rows.where(F.col("load_date") <= stamp)
 
 
-def years_in(rows: DataFrame, year: Column | str) -> list[int | None]:
-    """The distinct values of a year, in order with null first. There are at most 10,000."""
-    found = rows.agg(F.collect_set(F.struct(year))).first()[0]
-    return sorted((row[0] for row in found), key=lambda value: (value is not None, value))
-
-
 def _is_text(rows: DataFrame, column: str) -> bool:
     return dict(rows.dtypes)[column] == "string"

@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 USER_YEARS = range(2010, 2021)
 PAYMENT_YEARS = range(2013, 2021)
 LAST_RUN = PAYMENT_YEARS[-1]
 
 
-def years_until(last: int, years: range = range(1, 10_000)) -> range:
-    """Those of `years` that are not after `last`."""
-    return range(years.start, min(years.stop, last + 1))
+def years_until(last: int, years: Iterable[int | None]) -> list[int]:
+    """Those of `years` that are known and not after `last`."""
+    return [year for year in years if year is not None and year <= last]
+
+
+def user_years_until(last: int) -> range:
+    """The registration years that are loaded once the run for `last` is done."""
+    return range(USER_YEARS.start, last + 1)
+
+
+def payment_years_until(last: int) -> range:
+    """The pay years that are loaded once the run for `last` is done."""
+    return range(PAYMENT_YEARS.start, last + 1)

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
+SPARK_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,10 +20,23 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams cut lineage in every batch; let Spark reclaim those checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Recording the Python call site of every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+BUCKETS = "spark.strongroom.buckets"
+MAX_BROADCAST_KEYS = "spark.strongroom.maxBroadcastKeys"
+MAX_GROUP_ROWS = "spark.strongroom.maxGroupRows"
+
+_DEFAULTS = {
+    # Buckets of the hubs and links of a new warehouse; 0 for none.
+    BUCKETS: 0,
+    # The 8-byte hashes of this many keys make a broadcast of some tens of megabytes.
+    MAX_BROADCAST_KEYS: 2_000_000,
+    # A group with more rows than this is spread over several tasks to be put in order.
+    MAX_GROUP_ROWS: 200_000,
+}
+
 
 def build_session(
     name: str = "strongroom",
@@ -31,10 +44,15 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """A session with the recommended settings. Sizing is left to `spark-submit`."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**SPARK_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def setting(spark: SparkSession, name: str) -> int:
+    """One of this library's own settings, from the session or else its default."""
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -3,19 +3,22 @@
 A *delivery* is a row of the feed. Deliveries with the same *pay key* are about the same payment.
 Each distinct date and amount delivered for a pay key is a *version*, and the version received last
 is the *current* one.
+
+Rows are filtered on their delivered text and cleaned afterwards. A filter on a cleaned column would
+be pushed below the cleaning, and Spark would clean every row twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.dates import is_period, period_year, real_date
-from strongroom.functions.text import clean_text
+from strongroom.functions.dates import is_period, real_date
+from strongroom.functions.text import clean_text, has_text
 from strongroom.operators.latest import latest
-from strongroom.operators.rows import complete
+from strongroom.operators.rows import all_of
 from strongroom.operators.slices import year_slice
 
 DOCUMENT = ("pay_doc_type", "pay_doc_num")
@@ -29,26 +32,37 @@ PAY_KEY_BY_NUMBER = ("pay_doc_num", "user_id", "pay_doc_type", "account", "billi
 _TEXT_COLUMNS = ("pay_doc_type", "account", "phone", "billing_period")
 
 
-def cleaned(feed: DataFrame) -> DataFrame:
-    """Every delivery, its text normalised and its `pay_date` a date, or null if unreadable."""
-    text = {name: clean_text(name) for name in _TEXT_COLUMNS}
-    return feed.withColumns({**text, "pay_date": real_date("pay_date")})
+def has_values(columns: Sequence[str]) -> Column:
+    """Whether a delivery has a value in each of the columns. Blank text is no value."""
+    return all_of((has_text if name in _TEXT_COLUMNS else F.isnotnull)(name) for name in columns)
+
+
+def cleaned(feed: DataFrame, having: Sequence[str] = ()) -> DataFrame:
+    """Deliveries with normalised text and with `pay_date` as a date, null if it is unreadable.
 
+    Those that lack a value in one of the columns `having` are left out.
+    """
+    return _with_clean_text(feed, having).withColumn("pay_date", real_date("pay_date"))
 
-def dated(feed: DataFrame, years: Collection[int] | None = None) -> DataFrame:
-    """Cleaned deliveries with a real pay date, in `years` if given."""
+
+def dated(
+    feed: DataFrame, years: Collection[int] | None = None, having: Sequence[str] = ()
+) -> DataFrame:
+    """`cleaned` deliveries with a real pay date, in `years` if given."""
     if years is None:
-        return complete(cleaned(feed), ["pay_date"])
-    return cleaned(year_slice(feed, "pay_date", years))
+        feed = feed.where(real_date("pay_date").isNotNull())
+    else:
+        feed = year_slice(feed, "pay_date", years)
+    return _with_clean_text(feed, having).withColumn("pay_date", F.col("pay_date").try_cast("date"))
 
 
 def keyed(feed: DataFrame, years: Collection[int] | None = None) -> DataFrame:
-    """Dated deliveries that have all parts of their pay key."""
-    return complete(dated(feed, years), PAY_KEY)
+    """`dated` deliveries that have all parts of their pay key."""
+    return dated(feed, years, having=PAY_KEY)
 
 
 def billed(feed: DataFrame, years: Collection[int] | None = None) -> DataFrame:
-    """Keyed deliveries whose billing period names a month."""
+    """`keyed` deliveries whose billing period names a month."""
     return keyed(feed.where(is_period("billing_period")), years)
 
 
@@ -63,21 +77,27 @@ def current(deliveries: DataFrame) -> DataFrame:
     return latest(rows, PAY_KEY_BY_NUMBER, ARRIVAL_ORDER)
 
 
-def with_billing_year(rows: DataFrame) -> DataFrame:
-    """Add the year paid for, which need not be the year of paying."""
-    return rows.withColumn("billing_year", period_year("billing_period"))
+def with_billing_dates(payments: DataFrame) -> DataFrame:
+    """Add the month and year paid for to `billed` rows. They need not be those of paying."""
+    month = F.col("billing_period").try_cast("date")
+    return payments.withColumns({"billing_month": month, "billing_year": F.year(month)})
 
 
 def reported_versions(feed: DataFrame, years: Collection[int]) -> DataFrame:
     """What the vault reports once `years` are loaded: all versions, superseded ones too."""
-    return with_billing_year(versions(billed(feed, years)))
+    return with_billing_dates(versions(billed(feed, years)))
 
 
 def current_payments(feed: DataFrame) -> DataFrame:
-    """Each payment of any year once, at its current value."""
-    return with_billing_year(current(billed(feed)))
+    """Each `billed` payment of any year once, at its current value."""
+    return with_billing_dates(current(billed(feed)))
 
 
-def credits(payments: DataFrame) -> DataFrame:
+def incoming(payments: DataFrame) -> DataFrame:
     """Payments that brought money in, leaving out refunds and zero or unknown amounts."""
     return payments.where(F.col("sum") > 0)
+
+
+def _with_clean_text(feed: DataFrame, having: Sequence[str]) -> DataFrame:
+    rows = feed.where(has_values(having)) if having else feed
+    return rows.withColumns({name: clean_text(name) for name in _TEXT_COLUMNS})

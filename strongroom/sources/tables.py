@@ -4,23 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.sources.schemas import SOURCE_TABLES, Columns
+from strongroom.sources.schemas import SOURCE_TABLES, Columns, ddl
 
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it in another type."""
 
 
+def source_path(source_dir: str, name: str) -> str:
+    """Where a source table lies."""
+    return f"{source_dir}/{name}.parquet"
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source table, checked against its declared schema if it has one.
 
     Imposing a schema on Parquet would turn a dropped column into nulls without a word, so the
     stored schema is read and compared instead.
     """
-    rows = spark.read.parquet(f"{source_dir}/{name}.parquet")
+    rows = spark.read.parquet(source_path(source_dir, name))
     return conform(rows, SOURCE_TABLES[name], name) if name in SOURCE_TABLES else rows
 
 
+def read_sources(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
+    """Several source tables, in the order of their names."""
+    return [read_source(spark, source_dir, name) for name in names]
+
+
+def stream_source(
+    spark: SparkSession, source_dir: str, name: str, batch_bytes: int = 64 << 30
+) -> DataFrame:
+    """The files that arrive in a source table's folder, as a stream with the declared schema.
+
+    A backlog is worked off in batches of about `batch_bytes`.
+    """
+    reader = spark.readStream.schema(ddl(SOURCE_TABLES[name]))
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(source_path(source_dir, name))
+
+
 def conform(rows: DataFrame, columns: Columns, table: str) -> DataFrame:
     """Exactly the declared columns, in declared order. Fails before any row is read."""
     found = dict(rows.dtypes)

@@ -14,6 +14,9 @@ SEGMENT = ("legal_type", "district", "billing_mode")
 USER_STATE = (*SEGMENT, "is_vip")
 CHANGE_ORDER = ("changed_at", "change_id")
 
+_SHARDS = 256
+_SHARD_BITS = 22
+
 
 def profiles(users: DataFrame, years: Collection[int] | None = None) -> DataFrame:
     """Report attributes by `user_id`, for all users or those registered in `years`."""
@@ -34,3 +37,11 @@ def last_changes(changes: DataFrame) -> DataFrame:
 def is_deletion() -> Column:
     """Whether a change removes its user. Every other operation sets the whole record."""
     return F.col("op").eqNullSafe("D")
+
+
+def user_shard(user_id: str) -> Column:
+    """The slice of a per-user table that holds a user.
+
+    Neighbouring ids share a shard, so a wave of new users touches few of them.
+    """
+    return F.pmod(F.shiftright(user_id, _SHARD_BITS), F.lit(_SHARDS)).cast("int")

@@ -1,217 +1,182 @@
-"""The warehouse's tables: Parquet folders, plus a list that says which of them are current.
+"""The warehouse: a Spark database of partitioned Parquet tables under one root folder.
 
-Overwriting Parquet in place leaves a slice empty when a job stops at the wrong moment, cannot empty
-a slice on purpose, and cannot change two tables together. So Spark always writes a new folder,
-
-    <root>/<table>/write=<id>/<slice column>=<year>/part-*.parquet
-
-and a change takes effect when the next list of current folders is published under `_contents`.
+A *slice* is one partition of a table, usually a year. All writes are Spark's own INSERT statements,
+so any tool that reads Parquet reads the warehouse, and SQL users can query it by table name.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+import hashlib
+import os
+import secrets
+import threading
+from collections.abc import Collection
 from dataclasses import dataclass
-from typing import Any, TypeVar
+from functools import cached_property
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strongroom.session import BUCKETS, setting
 from strongroom.sources.schemas import Columns, ddl
 from strongroom.sources.tables import conform
-from strongroom.storage.folder import Folder
 from strongroom.storage.scratch import scratch_folder
 
-Result = TypeVar("Result")
-Slices = Collection[int | None] | None
+Slice = int | str | None
 
 _NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
 
 
-class ConcurrentChange(RuntimeError):
-    """Another job changed something that this change was computed from."""
-
-
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns, and the year column that divides it into slices, if any."""
+    """A table's name and columns, the column that slices it, and the key it may be bucketed by.
+
+    As everywhere in Spark, the slicing column comes last.
+    """
 
     name: str
     columns: Columns
     sliced_by: str | None = None
+    bucketed_by: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.sliced_by not in (None, list(self.columns)[-1]):
+            raise ValueError(f"{self.name}: {self.sliced_by} must be the last column")
 
-class Warehouse:
-    """All tables under one root folder."""
+    def in_slices(self, slices: Collection[Slice]) -> Column:
+        """Whether a row belongs to one of the slices."""
+        known = F.col(self.sliced_by).isin([value for value in slices if value is not None])
+        return known | F.isnull(self.sliced_by) if None in slices else known
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.folder = Folder(spark, root)
-        self._own_writes: set[str] = set()
+    def slices_found(self) -> Column:
+        """An aggregate: the slices that rows belong to, each wrapped in an array to keep null."""
+        return F.collect_set(F.array(self.sliced_by))
 
-    @classmethod
-    def in_scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared scratch space."""
-        return cls(spark, scratch_folder(spark))
 
-    def read(self, table: Table, slices: Slices = None) -> DataFrame:
-        """The table, or some slices of it, as of now. Later changes do not show in the result."""
-        return Change(self).read(table, slices)
+def marker_table(name: str, marker: str, kind: str) -> Table:
+    """A table without rows, whose slices are added with `Warehouse.mark` to record small facts."""
+    return Table(name, {"unused": "boolean", marker: kind}, marker)
 
-    def mark(self, name: str) -> Any:
-        """What a job last noted under this name, or None."""
-        return Change(self).mark(name)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """`Change.append` as a change of its own."""
-        with self.change() as change:
-            change.append(table, rows)
-
-    def replace(self, table: Table, rows: DataFrame, slices: Slices = None) -> None:
-        """`Change.replace` as a change of its own."""
-        with self.change() as change:
-            change.replace(table, rows, slices)
-
-    @contextmanager
-    def change(self) -> Iterator[Change]:
-        """Writes that become visible together when the block ends, and not at all if it fails."""
-        change = Change(self)
-        yield change
-        self.publish(change)
-
-    def apply(self, job: Callable[[Change], Result]) -> Result:
-        """Run `job` as one change, starting over whenever another job changed its inputs first."""
-        while True:
-            try:
-                with self.change() as change:
-                    return job(change)
-            except ConcurrentChange:
-                continue
-
-    def publish(self, change: Change) -> None:
-        """Make a change current. Changes to unrelated slices do not get in each other's way."""
-        while change.has_edits():
-            number, contents = self.contents()
-            text = json.dumps({**change.applied_to(contents), "change": uuid.uuid4().hex})
-            if self.folder.write_once(f"_contents/{number + 1:012}", "contents.json", text):
-                self._own_writes.update(change.written)
-                return
-
-    def contents(self) -> tuple[int, dict]:
-        """The number of published changes, and the folders and marks that are current."""
-        last = self.folder.last_name("_contents/[0-9]*")
-        if last is None:
-            return 0, {"tables": {}, "marks": {}}
-        return int(last.split("/")[1]), json.loads(self.folder.read_text(f"{last}/contents.json"))
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """The table's folders that are not current: replaced, abandoned or still being written."""
-        pattern = "write=*" + (f"/{table.sliced_by}=*" if table.sliced_by else "")
-        current = set(Change(self).folders(table))
-        return [name for name in self.folder.names(f"{table.name}/{pattern}") if name not in current]
-
-    def discard_own_unused(self, table: Table) -> None:
-        """Delete the folders that this object wrote and that have been replaced since.
-
-        Folders from other runs may still have readers, so they are left to the retention policy.
-        """
-        for name in self._own_writes.intersection(self.unused_folders(table)):
-            self.folder.remove(name)
+_LAYOUT = marker_table("warehouse_layout", "buckets", "int")
+
 
+class Warehouse:
+    """The tables under `root`, registered in the session's catalog as they are first used.
 
-class Change:
-    """Reads and writes against one state of the warehouse. Its reads see its own writes."""
+    One job at a time may write to a table; different tables can be written side by side.
+    """
 
-    def __init__(self, warehouse: Warehouse):
-        self.spark = warehouse.spark
-        self.written: list[str] = []
-        self._folder = warehouse.folder
-        self._base = warehouse.contents()[1]
-        self._reads: list[tuple[Table, Slices]] = []
-        self._edits: list[tuple[Table, Slices, list[str]]] = []
-        self._marks: dict[str, Any] = {}
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/") if urlparse(root).scheme else os.path.abspath(root)
+        self.database = database or f"strongroom_{hashlib.sha1(self.root.encode()).hexdigest()}"
+        self._declared: set[str] = set()
+        self._declaring = threading.RLock()
+        statement = f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :root"
+        spark.sql(statement, {"root": self.root})
 
-    def read(self, table: Table, slices: Slices = None) -> DataFrame:
+    @classmethod
+    def in_scratch(cls, spark: SparkSession) -> Warehouse:
+        """A new, empty warehouse in the cluster's shared scratch space."""
+        return cls(spark, scratch_folder(spark))
+
+    @cached_property
+    def buckets(self) -> int:
+        """The number of buckets. It is stored on first use, as the files cannot follow a change."""
+        if not self.slices(_LAYOUT):
+            self.mark(_LAYOUT, [setting(self.spark, BUCKETS)])
+        return self.slices(_LAYOUT)[0]
+
+    def slices(self, table: Table, among: Collection[Slice] | None = None) -> list[Slice]:
+        """The table's stored slices, or those of them `among` the given. This reads no rows."""
+        kind = str if table.columns[table.sliced_by] == "string" else int
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
+        values = [unquote(row[0].partition("=")[2]) for row in partitions]
+        stored = [None if value == _NULL_SLICE else kind(value) for value in values]
+        return [value for value in stored if among is None or value in among]
+
+    def read(self, table: Table, slices: Collection[Slice] | None = None) -> DataFrame:
         """The table or some of its slices; empty if nothing has been stored yet."""
-        folders = self.folders(table, slices)
-        if not folders:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(ddl({**table.columns, "write": "string"}))
-        reader = reader.option("basePath", self._folder.path(table.name))
-        return reader.parquet(*map(self._folder.path, folders)).select(*table.columns)
-
-    def folders(self, table: Table, slices: Slices = None) -> list[str]:
-        """The folders that hold the table or some of its slices."""
-        self._reads.append((table, slices))
-        return _within(self._edited(self._base, table.name), table, slices)
+        name = self._name(table)
+        self.spark.catalog.refreshTable(name)
+        rows = self.spark.table(name)
+        # Naming the slices, even all of them, makes the optimizer look up their real size.
+        return rows.where(table.in_slices(self.slices(table, slices))) if table.sliced_by else rows
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
-        self._edits.append((table, (), self._write(table, rows)))
-
-    def replace(self, table: Table, rows: DataFrame, slices: Slices = None) -> None:
-        """Put rows in place of the given slices, or of the whole table.
-
-        A slice for which there are no rows ends up empty. Other slices are not touched.
+        # With an attempt id of its own, a job does not commit files that a killed one left behind.
+        attempt = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
+        _insert(f"INTO {self._name(table)} WITH ({attempt})", self._laid_out(table, rows))
+
+    def replace(
+        self, table: Table, rows: DataFrame, slices: Collection[Slice] | None = None
+    ) -> None:
+        """Put rows in place of the given slices, to which they must belong, or of all slices.
+
+        A slice for which there are no rows is emptied; other slices are not touched. Spark swaps
+        the new files in only after all are written, so `rows` may be computed from the table
+        itself, and a job that fails leaves the table as it was.
         """
-        folders = self._write(table, rows)
-        if _within(folders, table, slices) != folders:
-            raise ValueError(f"{table.name}: some rows lie outside the slices {list(slices)}")
-        self._edits.append((table, slices, folders))
-
-    def mark(self, name: str) -> Any:
-        """What a job last noted under this name, or None."""
-        return self._marks.get(name, self._base["marks"].get(name))
-
-    def set_mark(self, name: str, value: Any) -> None:
-        """Note progress. The note is published with the data, so the two never disagree."""
-        self._marks[name] = value
-
-    def has_edits(self) -> bool:
-        return bool(self._edits or self._marks)
-
-    def applied_to(self, contents: dict) -> dict:
-        """The contents after this change, provided that all it has read is still as it was."""
-        for table, slices in self._reads:
-            then, now = (state["tables"].get(table.name, []) for state in (self._base, contents))
-            if _within(then, table, slices) != _within(now, table, slices):
-                raise ConcurrentChange(f"{table.name} was changed by another job")
-        edited = {table.name: self._edited(contents, table.name) for table, _, _ in self._edits}
-        return {
-            "tables": {**contents["tables"], **edited},
-            "marks": {**contents["marks"], **self._marks},
-        }
-
-    def _edited(self, contents: dict, name: str) -> list[str]:
-        folders = contents["tables"].get(name, [])
-        for table, replaced, added in self._edits:
-            if table.name == name:
-                dropped = set(_within(folders, table, replaced))
-                folders = [folder for folder in folders if folder not in dropped] + added
-        return folders
-
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        name = f"{table.name}/write={uuid.uuid4().hex}"
-        writer = conform(rows, table.columns, table.name).write
-        writer.parquet(self._folder.path(name), partitionBy=table.sliced_by)
-        folders = self._folder.names(f"{name}/{table.sliced_by}=*") if table.sliced_by else [name]
-        self.written.extend(folders)
-        return folders
-
-
-def slice_of(folder: str) -> int | None:
-    """The slice that a folder of a sliced table belongs to."""
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_SLICE else int(value)
-
-
-def _within(folders: list[str], table: Table, slices: Slices) -> list[str]:
-    if slices is None:
-        return folders
-    if slices and not table.sliced_by:
-        raise ValueError(f"{table.name} is not divided into slices")
-    return [folder for folder in folders if slices and slice_of(folder) in slices]
+        name, before = self._name(table), self.slices(table, slices)
+        rows, written = self._laid_out(table, rows), Observation()
+        if before:
+            rows = rows.observe(written, table.slices_found().alias("slices"))
+        _insert(f"OVERWRITE {name} WITH ('partitionOverwriteMode' = 'dynamic')", rows)
+        if before:
+            self.empty(table, set(before) - {value for [value] in written.get["slices"]})
+
+    def empty(self, table: Table, slices: Collection[Slice]) -> None:
+        """Overwrite slices with no rows."""
+        for value in slices:
+            nothing = self.spark.createDataFrame([], ddl(table.columns)).drop(table.sliced_by)
+            _insert(f"OVERWRITE {self._name(table)} {_partition(table, value)}", nothing.limit(0))
+
+    def mark(self, table: Table, slices: Collection[Slice]) -> None:
+        """Add slices without rows. This takes no Spark job, and schedulers can wait for them."""
+        partitions = " ".join(_partition(table, value) for value in slices)
+        self.spark.sql(f"ALTER TABLE {self._name(table)} ADD IF NOT EXISTS {partitions}")
+
+    def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The table's columns, and for a bucketed table one task, and so one file, per bucket."""
+        rows = conform(rows, table.columns, table.name)
+        if table.bucketed_by and self.buckets:
+            return rows.repartition(self.buckets, table.bucketed_by)
+        return rows
+
+    def _name(self, table: Table) -> str:
+        name = f"`{self.database}`.`{table.name}`"
+        with self._declaring:
+            if table.name not in self._declared:
+                self._declare(table, name)
+                self._declared.add(table.name)
+        return name
+
+    def _declare(self, table: Table, name: str) -> None:
+        clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}) USING parquet"]
+        if table.sliced_by:
+            clauses.append(f"PARTITIONED BY ({table.sliced_by})")
+        if table.bucketed_by and self.buckets:
+            clauses.append(f"CLUSTERED BY ({table.bucketed_by}) INTO {self.buckets} BUCKETS")
+        self.spark.sql(f"{' '.join(clauses)} LOCATION :path", {"path": f"{self.root}/{table.name}"})
+        if table.sliced_by:
+            self._find_slices(name)
+
+    def _find_slices(self, name: str) -> None:
+        try:
+            self.spark.catalog.recoverPartitions(name)
+        except Py4JJavaError as error:
+            # A table that has never been written has no folder yet.
+            if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
+                raise
+
+
+def _partition(table: Table, value: Slice) -> str:
+    return f"PARTITION ({table.sliced_by} = {'NULL' if value is None else repr(value)})"
+
+
+def _insert(target: str, rows: DataFrame) -> None:
+    rows.sparkSession.sql(f"INSERT {target} SELECT * FROM {{rows}}", rows=rows)

@@ -1,6 +1,7 @@
 """Loading any source into a vault from a mapping, with no code of its own.
 
-A mapping is plain data, such as a JSON file. Every table lists its sources in order of precedence:
+A mapping is plain data; `orders_mapping.json` is a whole one. Every table lists its sources in
+order of precedence:
 
     {
       "hubs": {"hub_order": [{"table": "orders", "key": ["order_no"]}]},
@@ -14,56 +15,80 @@ Keys are normalised and hashed as in the payment vault, so equal keys meet in eq
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.dates import load_stamp
 from strongroom.functions.hashing import hash_of
-from strongroom.operators.rows import has_all, union_all
+from strongroom.operators.rows import complete, union_all
 from strongroom.session import side_by_side
-from strongroom.storage.warehouse import Change, Warehouse
+from strongroom.storage.warehouse import Warehouse
 from strongroom.vault.loads import append_unseen
 from strongroom.vault.model import Entity, hub, link, satellite
-from strongroom.vault.staging import business_key
+from strongroom.vault.staging import business_key, stamped
 
 LAYERS = ("hubs", "links", "satellites")
 
-Source = Mapping[str, Any]
-VaultMapping = Mapping[str, Mapping[str, Sequence[Source]]]
+VaultMapping = Mapping[str, Mapping[str, Sequence[Mapping[str, Any]]]]
+SourceTables = Mapping[str, DataFrame]
 
 
 class MappingError(ValueError):
     """The mapping does not fit itself or the source tables."""
 
 
+@dataclass(frozen=True)
+class _Source:
+    table: str
+    keys_by_hub: Mapping[str, Sequence[str]]
+    payload: Sequence[str]
+
+    @property
+    def key(self) -> list[str]:
+        return [column for name in sorted(self.keys_by_hub) for column in self.keys_by_hub[name]]
+
+
+@dataclass(frozen=True)
+class _Target:
+    layer: str
+    name: str
+    sources: Sequence[_Source]
+
+    @property
+    def payload(self) -> Sequence[str]:
+        """Payload columns keep the names that they have in the first source."""
+        return self.sources[0].payload
+
+    @property
+    def hub_keys(self) -> dict[str, tuple[str, ...]]:
+        """The hash key of each of the target's hubs, and the business keys it is made from."""
+        return {
+            f"{_stem(name)}_pk": _key_names(_stem(name), len(columns))
+            for name, columns in sorted(self.sources[0].keys_by_hub.items())
+        }
+
+    @property
+    def key(self) -> tuple[str, ...]:
+        return tuple(part for parts in self.hub_keys.values() for part in parts)
+
+
 def mapped_tables(mapping: VaultMapping) -> list[str]:
     """The names of the source tables that a mapping reads."""
-    return sorted({source["table"] for _, _, source in _sources(mapping)})
+    return sorted({source.table for target in _targets(mapping) for source in target.sources})
 
 
-def check_mapping(mapping: VaultMapping, tables: Mapping[str, DataFrame]) -> None:
+def check_mapping(mapping: VaultMapping, tables: SourceTables) -> None:
     """Fail, naming all faults, unless the tables, columns and hubs that the mapping names exist."""
-    key_sizes = {name: len(sources[0]["key"]) for name, sources in mapping["hubs"].items()}
-    faults = []
-    for layer, name, source in _sources(mapping):
-        if source["table"] not in tables:
-            faults.append(f"{name}: no table {source['table']}")
-            continue
-        keys = _hub_keys(layer, name, source)
-        named = [column for key in keys.values() for column in key] + source.get("payload", [])
-        faults += [
-            f"{name}: {source['table']} has no column {column}"
-            for column in named
-            if column not in tables[source["table"]].columns
-        ]
-        faults += [
-            f"{name}: no hub {hub_name} with a key of {len(key)} column(s)"
-            for hub_name, key in keys.items()
-            if key_sizes.get(hub_name) != len(key)
-        ]
+    targets = _targets(mapping)
+    hubs = [target for target in targets if target.layer == "hubs" and target.sources]
+    key_sizes = {target.name: len(target.key) for target in hubs}
+    faults = [f"unknown section {section}" for section in mapping if section not in LAYERS]
+    for target in targets:
+        faults += [f"{target.name}: {fault}" for fault in _faults(target, tables, key_sizes)]
     if faults:
         raise MappingError("; ".join(faults))
 
@@ -71,101 +96,94 @@ def check_mapping(mapping: VaultMapping, tables: Mapping[str, DataFrame]) -> Non
 def load_mapped_source(
     warehouse: Warehouse,
     mapping: VaultMapping,
-    tables: Mapping[str, DataFrame],
+    tables: SourceTables,
     year: int,
     algorithm: str = "md5",
 ) -> list[Entity]:
     """Add the sources' unseen keys and payloads to the mapped tables, which are returned.
 
-    All tables change together, so no link or satellite is ever seen without its hub rows.
+    Hubs are loaded first, so no link or satellite is ever seen without its hub rows.
     """
     check_mapping(mapping, tables)
-    offers = [
-        _offer(layer, name, sources, tables, algorithm)
-        for layer in LAYERS
-        for name, sources in mapping.get(layer, {}).items()
-    ]
-
-    def load(change: Change) -> None:
-        def append(offer: tuple[Entity, DataFrame]) -> None:
-            entity, rows = offer
-            rows = rows.withColumn("load_date", load_stamp(year))
-            append_unseen(change, entity, rows, change.read(entity.table))
 
-        side_by_side(warehouse.spark, append, offers)
+    def load(target: _Target) -> Entity:
+        rows = _offered(target, tables)
+        entity = _entity(target, rows)
+        parts = {**target.hub_keys, entity.hash_key: target.key}
+        if entity.hashdiff:
+            parts[entity.hashdiff] = target.payload
+        hashes = {name: hash_of(*columns, algorithm=algorithm) for name, columns in parts.items()}
+        append_unseen(warehouse, entity, stamped(rows.withColumns(hashes), year))
+        return entity
 
-    warehouse.apply(load)
-    return [entity for entity, _ in offers]
+    entities = []
+    for layer in LAYERS:
+        targets = [target for target in _targets(mapping) if target.layer == layer]
+        entities += side_by_side(warehouse.spark, load, targets)
+    return entities
 
 
-def _sources(mapping: VaultMapping) -> list[tuple[str, str, Source]]:
+def _targets(mapping: VaultMapping) -> list[_Target]:
     return [
-        (layer, name, source)
+        _Target(layer, name, [_source(layer, name, entry) for entry in entries])
         for layer in LAYERS
-        for name, sources in mapping.get(layer, {}).items()
-        for source in sources
+        for name, entries in mapping.get(layer, {}).items()
     ]
 
 
-def _hub_keys(layer: str, name: str, source: Source) -> dict[str, Sequence[str]]:
-    """The source's key columns by hub, in an order that does not depend on how they are listed."""
-    return {name: source["key"]} if layer == "hubs" else dict(sorted(source["hubs"].items()))
+def _source(layer: str, name: str, entry: Mapping[str, Any]) -> _Source:
+    keys = {name: entry.get("key", [])} if layer == "hubs" else entry.get("hubs", {})
+    return _Source(entry.get("table", ""), keys, entry.get("payload", []))
+
+
+def _faults(target: _Target, tables: SourceTables, key_sizes: Mapping[str, int]) -> Iterator[str]:
+    if not re.fullmatch(r"[a-z][a-z0-9_]*", target.name):
+        yield "not a table name"
+    if len({(frozenset(each.keys_by_hub), len(each.payload)) for each in target.sources}) != 1:
+        yield "needs sources, all with the same hubs and as many payload columns"
+    for source in target.sources:
+        if not source.key or bool(source.payload) != (target.layer == "satellites"):
+            yield "needs a key, and a payload exactly if it is a satellite"
+        for name, columns in source.keys_by_hub.items():
+            if key_sizes.get(name) != len(columns):
+                yield f"no hub {name} with a key of {len(columns)} column(s)"
+        if source.table not in tables:
+            yield f"no table {source.table}"
+            continue
+        for column in (*source.key, *source.payload):
+            if column not in tables[source.table].columns:
+                yield f"{source.table} has no column {column}"
 
 
-def _stem(name: str) -> str:
-    return name.partition("_")[2] or name
-
-
-def _offer(
-    layer: str,
-    name: str,
-    sources: Sequence[Source],
-    tables: Mapping[str, DataFrame],
-    algorithm: str,
-) -> tuple[Entity, DataFrame]:
-    """One table of the vault, and the rows that all its sources offer it."""
-    payload = sources[0].get("payload", [])
+def _offered(target: _Target, tables: SourceTables) -> DataFrame:
+    """The distinct business keys and payloads of all sources, each with its first source."""
     rows = union_all(
-        _renamed(tables[source["table"]], _hub_keys(layer, name, source), source, payload).withColumns(
-            {"record_source": F.lit(source["table"]), "source_rank": F.lit(rank)}
+        tables[source.table].select(
+            *(business_key(column).alias(name) for column, name in zip(source.key, target.key)),
+            *(F.col(column).alias(name) for column, name in zip(source.payload, target.payload)),
+            F.lit(rank).alias("source_rank"),
         )
-        for rank, source in enumerate(sources)
-    )
-    hub_parts = {
-        f"{_stem(hub_name)}_pk": _key_names(hub_name, key)
-        for hub_name, key in _hub_keys(layer, name, sources[0]).items()
-    }
-    all_parts = tuple(part for parts in hub_parts.values() for part in parts)
-    hashes = dict(hub_parts)
-    own_key = f"{_stem(name)}_pk"
-    if layer == "hubs":
-        entity = hub(name, own_key, all_parts)
-    elif layer == "links":
-        entity = link(name, own_key, all_parts, to=tuple(hub_parts))
-    else:
-        parent_key = "_".join(key.removesuffix("_pk") for key in hub_parts) + "_pk"
-        types = {column: kind for column, kind in rows.dtypes if column in payload}
-        entity = satellite(name, parent_key, all_parts, f"{_stem(name)}_hashdif", types)
-        hashes[entity.hashdiff] = payload
-    hashes[entity.hash_key] = all_parts
-    rows = rows.where(has_all(all_parts)).withColumns(
-        {column: hash_of(*parts, algorithm=algorithm) for column, parts in hashes.items()}
+        for rank, source in enumerate(target.sources)
     )
-    return entity, rows.select(*(column for column in entity.columns if column != "load_date"), "source_rank")
+    names = F.lit([source.table for source in target.sources])
+    distinct = complete(rows, target.key).groupBy(*target.key, *target.payload)
+    return distinct.agg(F.get(names, F.min("source_rank")).alias("record_source"))
 
 
-def _key_names(hub_name: str, key: Sequence[str]) -> list[str]:
-    numbers = [""] if len(key) == 1 else [f"_{number + 1}" for number in range(len(key))]
-    return [f"{_stem(hub_name)}_key{number}" for number in numbers]
+def _entity(target: _Target, rows: DataFrame) -> Entity:
+    stem = _stem(target.name)
+    if target.layer == "hubs":
+        return hub(target.name, f"{stem}_pk", target.key)
+    if target.layer == "links":
+        return link(target.name, f"{stem}_pk", target.key, to=tuple(target.hub_keys))
+    parent = "_".join(name.removesuffix("_pk") for name in target.hub_keys)
+    payload = dict(rows.select(*target.payload).dtypes)
+    return satellite(target.name, f"{parent}_pk", target.key, f"{stem}_hashdif", payload)
 
 
-def _renamed(
-    table: DataFrame, keys: Mapping[str, Sequence[str]], source: Source, payload: Sequence[str]
-) -> DataFrame:
-    columns: list[Column] = [
-        business_key(column).alias(name)
-        for hub_name, key in keys.items()
-        for column, name in zip(key, _key_names(hub_name, key))
-    ]
-    columns += [F.col(column).alias(name) for column, name in zip(source.get("payload", []), payload)]
-    return table.select(*columns)
+def _stem(name: str) -> str:
+    return re.sub(r"^(hub|link|sat)_", "", name)
+
+
+def _key_names(stem: str, size: int) -> tuple[str, ...]:
+    return (f"{stem}_key",) if size == 1 else tuple(f"{stem}_key_{n + 1}" for n in range(size))

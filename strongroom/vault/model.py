@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from enum import Enum, auto
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -50,10 +51,15 @@ class Entity:
         hashes = dict.fromkeys(filter(None, [self.hash_key, self.hashdiff]), "string")
         return {**hashes, **self.details, **LOAD_COLUMNS}
 
-    @property
+    @cached_property
     def table(self) -> Table:
-        """The stored table, in which each run has the slice of its year."""
-        return Table(self.name, {**self.columns, "load_year": "int"}, "load_year")
+        """The stored table, in which each run has the slice of its year.
+
+        Hubs and links can be bucketed, as their keys are unique. In a satellite, one busy key
+        would overfill its bucket.
+        """
+        bucketed_by = self.hash_key if self.rule is Rule.KEYS else None
+        return Table(self.name, {**self.columns, "load_year": "int"}, "load_year", bucketed_by)
 
     @property
     def identity(self) -> list[str]:

@@ -5,6 +5,8 @@ Staging works row by row, so it never shuffles. Delivered columns are kept as th
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,25 +57,24 @@ def hashed(name: str) -> Column:
     return hash_of(*{**HASH_KEYS, **HASHDIFFS}[name]).alias(name)
 
 
+def phone_hashdiff() -> Column:
+    """The user's change hash, from the phone as delivered."""
+    return hash_of(clean_text("phone"))
+
+
 def with_business_keys(payments: DataFrame, record_source: str) -> DataFrame:
     """Add the five business keys and the name of the source."""
-    keys = {key: business_key(column) for column, key in BUSINESS_KEYS.items()}
-    return payments.withColumns({**keys, "record_source": F.lit(record_source)})
+    return payments.withColumns({**_business_keys(), "record_source": F.lit(record_source)})
 
 
 def with_hash_keys(payments: DataFrame) -> DataFrame:
     """Add the six hash keys to rows that have their business keys."""
-    return payments.withColumns({name: hash_of(*business_keys_of(name)) for name in HASH_KEYS})
+    return payments.withColumns(_hash_keys())
 
 
 def with_hashdiffs(payments: DataFrame) -> DataFrame:
     """Add the two change hashes and the day from which the row is in effect."""
-    return payments.withColumn("effective_from", real_date("pay_date")).withColumns(
-        {
-            "user_hashdif": hash_of(clean_text("phone")),
-            "payment_hashdif": hash_of("effective_from", "sum"),
-        }
-    )
+    return payments.withColumn("effective_from", real_date("pay_date")).withColumns(_hashdiffs())
 
 
 def stamped(rows: DataFrame, year: Column | int, column: str = "load_date") -> DataFrame:
@@ -102,3 +103,19 @@ def with_clean_payload(staged: DataFrame) -> DataFrame:
             "pay_date": F.col("effective_from"),
         }
     )
+
+
+# Every run stages with the same expressions, and building them takes thousands of calls to the JVM.
+@cache
+def _business_keys() -> dict[str, Column]:
+    return {key: business_key(column) for column, key in BUSINESS_KEYS.items()}
+
+
+@cache
+def _hash_keys() -> dict[str, Column]:
+    return {name: hash_of(*business_keys_of(name)) for name in HASH_KEYS}
+
+
+@cache
+def _hashdiffs() -> dict[str, Column]:
+    return {"user_hashdif": phone_hashdiff(), "payment_hashdif": hash_of("effective_from", "sum")}
