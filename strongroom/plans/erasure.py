@@ -57,7 +57,7 @@ def erase_phones(
 def _clear(warehouse: Warehouse, table: Table, users: DataFrame) -> DataFrame:
     counts = {"phones_cleared": F.count("phone"), "payment_rows_kept": F.count("*")}
     found = _found(warehouse, table, users, counts)
-    if slices := _slices(table, found.where(F.col("phones_cleared") > 0)):
+    if slices := table.rows_per_slice(found.where(F.col("phones_cleared") > 0)):
         key = _user_key(table)
         marked = users.select(key, F.lit(True).alias("erased"))
         rows = warehouse.read(table, slices).join(marked, key, "left")
@@ -69,7 +69,7 @@ def _clear(warehouse: Warehouse, table: Table, users: DataFrame) -> DataFrame:
 
 def _remove(warehouse: Warehouse, table: Table, users: DataFrame) -> DataFrame:
     found = _found(warehouse, table, users, {"satellite_rows_removed": F.count("*")})
-    if slices := _slices(table, found):
+    if slices := table.rows_per_slice(found):
         rows = warehouse.read(table, slices).join(users, _user_key(table), "left_anti")
         warehouse.replace(table, rows, slices)
     return found
@@ -83,9 +83,5 @@ def _found(
     return materialize(rows.agg(*(count.alias(name) for name, count in counts.items())))
 
 
-def _slices(table: Table, rows: DataFrame) -> list:
-    return [value for [value] in rows.agg(table.slices_found()).first()[0]]
-
-
 def _user_key(table: Table) -> str:
     return "user_id" if "user_id" in table.columns else "user_pk"

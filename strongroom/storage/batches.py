@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.joins import lookup
@@ -24,13 +24,12 @@ class Batch:
 
     @classmethod
     def of(cls, rows: DataFrame, table: Table | None = None) -> Batch:
-        """Materialize rows, counting them and noting their slices of `table` on the way."""
-        seen, measures = Observation(), [F.count("*").alias("size")]
-        if table is not None and table.sliced_by:
-            measures.append(table.slices_found().alias("slices"))
-        rows = materialize(rows.observe(seen, *measures))
-        found = seen.get
-        return cls(rows, found["size"], [value for [value] in found.get("slices", [])])
+        """Materialize and count rows, noting which slices of `table` they belong to."""
+        rows = materialize(rows)
+        if table is None:
+            return cls(rows, rows.count(), [])
+        counts = table.rows_per_slice(rows)
+        return cls(rows, sum(counts.values()), list(counts))
 
     @property
     def is_small(self) -> bool:

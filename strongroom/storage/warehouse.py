@@ -16,7 +16,7 @@ from functools import cached_property
 from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.session import BUCKETS, setting
@@ -50,9 +50,16 @@ class Table:
         known = F.col(self.sliced_by).isin([value for value in slices if value is not None])
         return known | F.isnull(self.sliced_by) if None in slices else known
 
-    def slices_found(self) -> Column:
-        """An aggregate: the slices that rows belong to, each wrapped in an array to keep null."""
-        return F.collect_set(F.array(self.sliced_by))
+    def slice_named(self, folder: str) -> Slice:
+        """The slice that a folder such as `pay_year=2019` holds."""
+        value = unquote(folder.partition("=")[2])
+        if value == _NULL_SLICE:
+            return None
+        return value if self.columns[self.sliced_by] == "string" else int(value)
+
+    def rows_per_slice(self, rows: DataFrame) -> dict[Slice, int]:
+        """How many of the rows belong to each slice. Slices are years or shards, so they are few."""
+        return dict(rows.groupBy(self.sliced_by).count().collect())
 
 
 def marker_table(name: str, marker: str, kind: str) -> Table:
@@ -77,6 +84,8 @@ class Warehouse:
         self._declaring = threading.RLock()
         statement = f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :root"
         spark.sql(statement, {"root": self.root})
+        if database:
+            self._check_location()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -92,17 +101,13 @@ class Warehouse:
 
     def slices(self, table: Table, among: Collection[Slice] | None = None) -> list[Slice]:
         """The table's stored slices, or those of them `among` the given. This reads no rows."""
-        kind = str if table.columns[table.sliced_by] == "string" else int
         partitions = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
-        values = [unquote(row[0].partition("=")[2]) for row in partitions]
-        stored = [None if value == _NULL_SLICE else kind(value) for value in values]
+        stored = [table.slice_named(row[0]) for row in partitions]
         return [value for value in stored if among is None or value in among]
 
     def read(self, table: Table, slices: Collection[Slice] | None = None) -> DataFrame:
         """The table or some of its slices; empty if nothing has been stored yet."""
-        name = self._name(table)
-        self.spark.catalog.refreshTable(name)
-        rows = self.spark.table(name)
+        rows = self._rows(table)
         # Naming the slices, even all of them, makes the optimizer look up their real size.
         return rows.where(table.in_slices(self.slices(table, slices))) if table.sliced_by else rows
 
@@ -121,13 +126,12 @@ class Warehouse:
         the new files in only after all are written, so `rows` may be computed from the table
         itself, and a job that fails leaves the table as it was.
         """
-        name, before = self._name(table), self.slices(table, slices)
-        rows, written = self._laid_out(table, rows), Observation()
-        if before:
-            rows = rows.observe(written, table.slices_found().alias("slices"))
-        _insert(f"OVERWRITE {name} WITH ('partitionOverwriteMode' = 'dynamic')", rows)
-        if before:
-            self.empty(table, set(before) - {value for [value] in written.get["slices"]})
+        old_files = self._files(table, slices)
+        target = f"OVERWRITE {self._name(table)} WITH ('partitionOverwriteMode' = 'dynamic')"
+        _insert(target, self._laid_out(table, rows))
+        # A dynamic overwrite passes over the slices that it has no rows for.
+        left_over = old_files and old_files & self._files(table, slices)
+        self.empty(table, {table.slice_named(path.split("/")[-2]) for path in left_over})
 
     def empty(self, table: Table, slices: Collection[Slice]) -> None:
         """Overwrite slices with no rows."""
@@ -140,6 +144,22 @@ class Warehouse:
         partitions = " ".join(_partition(table, value) for value in slices)
         self.spark.sql(f"ALTER TABLE {self._name(table)} ADD IF NOT EXISTS {partitions}")
 
+    def _check_location(self) -> None:
+        """Tables of an existing database keep their folders, so it must be the one meant."""
+        meant = urlparse(self.root)
+        found = urlparse(unquote(self.spark.catalog.getDatabase(self.database).locationUri))
+        if found.path.rstrip("/") != meant.path or meant.netloc not in ("", found.netloc):
+            raise ValueError(f"the database {self.database} is at {found.geturl()}")
+
+    def _files(self, table: Table, slices: Collection[Slice] | None) -> set[str]:
+        stored = self.slices(table, slices)
+        return set(self._rows(table).where(table.in_slices(stored)).inputFiles() if stored else [])
+
+    def _rows(self, table: Table) -> DataFrame:
+        name = self._name(table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
     def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
         """The table's columns, and for a bucketed table one task, and so one file, per bucket."""
         rows = conform(rows, table.columns, table.name)

@@ -11,13 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from strongroom.functions.amounts import AMOUNT, TOTAL, or_zero, total
 from strongroom.mart.report import REPORT_KEY, by_report_key
 from strongroom.mart.snapshots import REPORT_SNAPSHOT
-from strongroom.ods.users import current_users, merge_user_changes, start_current_users
+from strongroom.ods.users import (
+    CURRENT_USER,
+    current_users,
+    merge_user_changes,
+    start_current_users,
+)
 from strongroom.operators.joins import lookup
 from strongroom.sources.payments import ARRIVAL_ORDER, PAY_KEY, current, current_payments
 from strongroom.sources.schemas import PAYMENT
 from strongroom.sources.users import SEGMENT, profiles
 from strongroom.storage.batches import Batch, merge
-from strongroom.storage.warehouse import Slice, Table, Warehouse, marker_table
+from strongroom.storage.warehouse import Slice, Table, Warehouse
 from strongroom.streaming.running import batch_writer
 
 # One row for each time that a payment took on a current value, with what that did to the report.
@@ -51,19 +56,25 @@ SEGMENT_COUNT = Table(
     {**dict.fromkeys(SEGMENT, "string"), "users": "bigint", "vip_users": "bigint", "shard": "int"},
     "shard",
 )
-_SEEDED = marker_table("seeded_tables", "seeded", "string")
 
 
 def live_report_job(warehouse: Warehouse, feed: DataFrame, master_data: DataFrame) -> DataStreamWriter:
     """Keep `LIVE_REPORT` up to date: the payment report with every payment at its current value."""
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        post_payments(warehouse, batch, batch_no)
-        book_postings(warehouse, profiles(master_data), batch_no)
+        update_report(warehouse, batch, master_data, batch_no)
 
     return batch_writer(warehouse, LIVE_REPORT.name, feed, apply)
 
 
+def update_report(
+    warehouse: Warehouse, deliveries: DataFrame, master_data: DataFrame, batch_no: int
+) -> None:
+    """Apply a batch to the report. Only its differences are added up, never all payments."""
+    post_payments(warehouse, deliveries, batch_no)
+    book_postings(warehouse, profiles(master_data), batch_no)
+
+
 def post_payments(warehouse: Warehouse, deliveries: DataFrame, batch_no: int) -> None:
     """Write a posting for each payment that the batch brings or corrects."""
     batch = Batch.of(current_payments(deliveries), POSTING)
@@ -99,10 +110,9 @@ def user_segments_job(
     warehouse: Warehouse, changes: DataFrame, master_data: DataFrame
 ) -> DataStreamWriter:
     """Keep the current users and `segment_counts` up to date, starting from the master data."""
-    if SEGMENT_COUNT.name not in warehouse.slices(_SEEDED):
-        start_current_users(warehouse, master_data)
-        _count_segments(warehouse, None)
-        warehouse.mark(_SEEDED, [SEGMENT_COUNT.name])
+    start_current_users(warehouse, master_data)
+    if uncounted := set(warehouse.slices(CURRENT_USER)) - set(warehouse.slices(SEGMENT_COUNT)):
+        _count_segments(warehouse, uncounted)
     return batch_writer(
         warehouse, SEGMENT_COUNT.name, changes, lambda batch, _: move_users(warehouse, batch)
     )
@@ -119,7 +129,7 @@ def segment_counts(warehouse: Warehouse) -> DataFrame:
     return segments.agg(F.sum("users").alias("users"), F.sum("vip_users").alias("vip_users"))
 
 
-def _count_segments(warehouse: Warehouse, shards: Collection[Slice] | None) -> None:
+def _count_segments(warehouse: Warehouse, shards: Collection[Slice]) -> None:
     segments = current_users(warehouse, shards).groupBy("shard", *SEGMENT)
     counts = segments.agg(F.count("*").alias("users"), F.count_if("is_vip").alias("vip_users"))
     warehouse.replace(SEGMENT_COUNT, counts, shards)

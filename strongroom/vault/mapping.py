@@ -105,10 +105,11 @@ def load_mapped_source(
     Hubs are loaded first, so no link or satellite is ever seen without its hub rows.
     """
     check_mapping(mapping, tables)
+    targets = _targets(mapping)
 
     def load(target: _Target) -> Entity:
         rows = _offered(target, tables)
-        entity = _entity(target, rows)
+        entity = _entity(target, rows, targets)
         parts = {**target.hub_keys, entity.hash_key: target.key}
         if entity.hashdiff:
             parts[entity.hashdiff] = target.payload
@@ -118,8 +119,8 @@ def load_mapped_source(
 
     entities = []
     for layer in LAYERS:
-        targets = [target for target in _targets(mapping) if target.layer == layer]
-        entities += side_by_side(warehouse.spark, load, targets)
+        in_layer = [target for target in targets if target.layer == layer]
+        entities += side_by_side(warehouse.spark, load, in_layer)
     return entities
 
 
@@ -170,13 +171,14 @@ def _offered(target: _Target, tables: SourceTables) -> DataFrame:
     return distinct.agg(F.get(names, F.min("source_rank")).alias("record_source"))
 
 
-def _entity(target: _Target, rows: DataFrame) -> Entity:
+def _entity(target: _Target, rows: DataFrame, targets: Sequence[_Target]) -> Entity:
     stem = _stem(target.name)
     if target.layer == "hubs":
         return hub(target.name, f"{stem}_pk", target.key)
     if target.layer == "links":
         return link(target.name, f"{stem}_pk", target.key, to=tuple(target.hub_keys))
-    parent = "_".join(name.removesuffix("_pk") for name in target.hub_keys)
+    # Hubs and links are listed first, so this is the one that the satellite describes.
+    parent = next(_stem(other.name) for other in targets if other.key == target.key)
     payload = dict(rows.select(*target.payload).dtypes)
     return satellite(target.name, f"{parent}_pk", target.key, f"{stem}_hashdif", payload)
 
