@@ -42,10 +42,10 @@ def monthly_statements(payments: DataFrame) -> DataFrame:
 def unpaid_gaps(payments: DataFrame) -> DataFrame:
     """The runs of months between two paid ones. A month that was refunded in full is unpaid."""
     months = payments.groupBy("account", "billing_month").agg(F.sum("sum").alias("sum"))
-    paid_before = F.lag("billing_month").over(Window.partitionBy("account").orderBy("billing_month"))
+    by_month = Window.partitionBy("account").orderBy("billing_month")
     return (
         incoming(months)
-        .withColumn("paid_before", paid_before)
+        .withColumn("paid_before", F.lag("billing_month").over(by_month))
         .select(
             "account",
             F.add_months("paid_before", 1).alias("first_month"),

@@ -6,7 +6,9 @@ labels (user_id, group_id) USING KEY (user_id) AS (
     SELECT DISTINCT user_id, user_id FROM pairs
     UNION ALL
     SELECT pairs.user_id, min(offer)
-    FROM (SELECT account, min(group_id) AS offer FROM labels JOIN pairs USING (user_id) GROUP BY ALL)
+    FROM (
+        SELECT account, min(group_id) AS offer FROM labels JOIN pairs USING (user_id) GROUP BY ALL
+    )
     JOIN pairs USING (account)
     JOIN recurring.labels AS known ON known.user_id = pairs.user_id AND offer < known.group_id
     GROUP BY pairs.user_id

@@ -32,7 +32,7 @@ def suspected_double_payments(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def payment_amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flag payments of over ten times their account's median, as a lost decimal point makes them."""
+    """Flag payments of over ten times their account's median, such as lost decimal points."""
     feed = read_source(spark, source_dir, "stg_payment")
     sized_by = feed.select(clean_text("account").alias("account")).dropna()
     return accounts.amount_outliers(current_payments(feed), sized_by=sized_by)

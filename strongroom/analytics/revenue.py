@@ -18,7 +18,7 @@ LAST_AGING_BUCKET = "over_90"
 
 
 def district_growth(payments: DataFrame, users: DataFrame) -> DataFrame:
-    """Each district's revenue by billing year: per payer, as a share, and against the year before."""
+    """Each district's yearly revenue: per payer, as a share, and against the year before."""
     districts = _yearly_payers(payments, users).groupBy("district", "billing_year")
     districts = districts.agg(total("payment_sum").alias("revenue"), F.count("*").alias("payers"))
     revenue = F.col("revenue")
@@ -38,13 +38,14 @@ def cohort_retention(payments: DataFrame, users: DataFrame) -> DataFrame:
     users = complete(users, ["registration_year"])
     # One row for each year, so the broadcast does not grow with the data.
     cohorts = F.broadcast(users.groupBy("registration_year").agg(F.count("*").alias("cohort_size")))
+    years = ["registration_year", "billing_year"]
     return (
         _yearly_payers(incoming(payments), users)
-        .groupBy("registration_year", "billing_year")
+        .groupBy(*years)
         .agg(F.count("*").alias("payers"), total("payment_sum").alias("revenue"))
         .join(cohorts, "registration_year")
         .withColumn("retention", ratio(F.col("payers"), F.col("cohort_size")))
-        .select("registration_year", "billing_year", "cohort_size", "payers", "retention", "revenue")
+        .select(*years, "cohort_size", "payers", "retention", "revenue")
     )
 
 

@@ -56,6 +56,9 @@ class Run:
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.options.source, name)
 
+    def stream(self, name: str) -> DataFrame:
+        return stream_source(self.spark, self.options.source, name)
+
     def emit(self, rows: DataFrame) -> None:
         if self.options.output:
             rows.write.parquet(self.options.output)
@@ -149,10 +152,7 @@ def erase_phones(run: Run) -> None:
 def stream(run: Run) -> None:
     """Run a streaming job on the files that arrive in the source folder."""
     job, names = STREAMS[run.options.job]
-    inputs = [
-        stream_source(run.spark, run.options.source, name) if name in ARRIVES_BY else run.source(name)
-        for name in names
-    ]
+    inputs = [run.stream(name) if name in ARRIVES_BY else run.source(name) for name in names]
     writer = job(run.warehouse, *inputs)
     if run.options.every:
         writer.trigger(processingTime=run.options.every).start().awaitTermination()

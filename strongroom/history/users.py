@@ -113,9 +113,10 @@ def point_in_time(
         answers = [F.max(F.when(F.col(order[0]) <= stamp, row)) for stamp in stamps]
         return rows.groupBy("user_id").agg(F.array(*answers).alias(name))
 
+    load_order = ["load_date", "effective_from", "phone"]
     users = (
         master_data.select(F.col("id").alias("user_id"), "registered_at")
-        .join(in_force(satellite, ["load_date", "effective_from", "phone"], "loads"), "user_id", "left")
+        .join(in_force(satellite, load_order, "loads"), "user_id", "left")
         .join(in_force(changes, CHANGE_ORDER, "changes"), "user_id", "left")
         .select("*", F.posexplode(F.array(*stamps)).alias("stamp_no", "as_of"))
     )

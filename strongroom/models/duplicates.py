@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.amounts import or_zero
 from strongroom.functions.text import clean_text
 from strongroom.operators.joins import lookup
-from strongroom.operators.rows import complete, union_all
+from strongroom.operators.rows import complete
 from strongroom.sources.payments import cleaned
 from strongroom.storage.scratch import as_table
 
@@ -25,7 +25,11 @@ PRIOR_LOG_ODDS = -5.0
 # For an identifier that exactly two users hold. Households share accounts more than phones.
 IDENTIFIER_WEIGHTS = {"phone": 5.0, "account": 2.5}
 # For agreeing and for differing; an unknown value counts for nothing.
-ATTRIBUTE_WEIGHTS = {"district": (1.5, -1.0), "legal_type": (0.5, -2.0), "billing_mode": (0.3, -0.3)}
+ATTRIBUTE_WEIGHTS = {
+    "district": (1.5, -1.0),
+    "legal_type": (0.5, -2.0),
+    "billing_mode": (0.3, -0.3),
+}
 
 _BLOCK = ("kind", "identifier")
 _LEAST_PHONE_DIGITS = 7
@@ -54,9 +58,10 @@ def merge_proposals(feed: DataFrame, users: DataFrame, survivors: DataFrame) ->
     )
     holders = as_table(lookup(holders, users, ["user_id"]))
 
+    shared = {f"shared_{kind}s": F.count_if(F.col("kind") == kind) for kind in IDENTIFIER_WEIGHTS}
     pairs = _shared_identifiers(holders).groupBy("user_id", "match_id")
     pairs = pairs.agg(
-        *(F.count_if(F.col("kind") == kind).alias(f"shared_{kind}s") for kind in IDENTIFIER_WEIGHTS),
+        *(count.alias(name) for name, count in shared.items()),
         sum(map(_identifier_evidence, IDENTIFIER_WEIGHTS)).alias("evidence"),
     )
     matches = users.select(F.col("user_id").alias("match_id"), F.struct("*").alias("match"))
@@ -69,7 +74,7 @@ def merge_proposals(feed: DataFrame, users: DataFrame, survivors: DataFrame) ->
     return pairs.select(
         "user_id",
         "match_id",
-        *(f"shared_{kind}s" for kind in IDENTIFIER_WEIGHTS),
+        *shared,
         *(agrees.alias(f"same_{name}") for name, agrees in same.items()),
         F.round(1 / (1 + F.exp(-log_odds)), 6).alias("match_score"),
     )
@@ -77,14 +82,14 @@ def merge_proposals(feed: DataFrame, users: DataFrame, survivors: DataFrame) ->
 
 def _shared_identifiers(holders: DataFrame) -> DataFrame:
     """One row for each pair to compare and each identifier that brings it together."""
-    blocks = holders.groupBy(*_BLOCK).agg(F.count("*").alias("holders")).where("holders > 1")
-    members = lookup(holders, blocks, _BLOCK)
-    pairs = union_all(
-        lookup(members, members.groupBy(*block).agg(F.min("user_id").alias("match_id")), block)
-        for block in (_BLOCK, (*_BLOCK, "district", "legal_type"))
-    )
-    pairs = pairs.where(F.col("user_id") != F.col("match_id"))
-    return pairs.select("user_id", "match_id", *_BLOCK, "holders").distinct()
+    alike = (*_BLOCK, "district", "legal_type")
+    first_alike = holders.groupBy(*alike).agg(F.min("user_id").alias("first_alike"))
+    blocks = holders.groupBy(*_BLOCK)
+    blocks = blocks.agg(F.count("*").alias("holders"), F.min("user_id").alias("first"))
+    members = lookup(lookup(holders, blocks.where("holders > 1"), _BLOCK), first_alike, alike)
+    match_id = F.explode(F.array_distinct(F.array("first", "first_alike"))).alias("match_id")
+    pairs = members.select("user_id", match_id, *_BLOCK, "holders")
+    return pairs.where(F.col("user_id") != F.col("match_id"))
 
 
 def _identifier_evidence(kind: str) -> Column:

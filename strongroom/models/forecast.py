@@ -35,7 +35,7 @@ def monthly_takings(feed: DataFrame, users: DataFrame, years: range) -> DataFram
 
 
 def common_course(takings: np.ndarray) -> np.ndarray:
-    """A straight trend times a seasonal factor, fitted to whole years and carried on by one more."""
+    """A straight trend times a seasonal factor, fitted to whole years and extended by one."""
     years = takings.reshape(-1, 12)
     months = np.arange(takings.size + 12)
     slope = np.median(np.diff(years, axis=0)) / 12 if len(years) > 1 else 0.0
@@ -57,10 +57,13 @@ def district_forecast(feed: DataFrame, users: DataFrame, year: int) -> DataFrame
     course = common_course(np.array([totals.get(month, 0.0) for month in range(12 * len(history))]))
 
     last_year = range(12 * len(history))[-12:]
-    months = [or_zero(F.max(F.when(F.col("month") == month, F.col("takings")))) for month in last_year]
-    districts = takings.where(F.col("month") >= last_year.start).groupBy("district")
-    districts = districts.agg(F.array(*months).alias("last_year")).withColumn(
-        "shares", F.zip_with("last_year", F.lit(course[-24:-12].tolist()), lambda own, all: own / all)
+    months = [F.max(F.when(F.col("month") == month, F.col("takings"))) for month in last_year]
+    last_course = F.lit(course[-24:-12].tolist())
+    districts = (
+        takings.where(F.col("month") >= last_year.start)
+        .groupBy("district")
+        .agg(F.array(*map(or_zero, months)).alias("last_year"))
+        .withColumn("shares", F.zip_with("last_year", last_course, lambda own, whole: own / whole))
     )
 
     weights = 0.5 ** (np.arange(11, -1, -1) / _HALF_LIFE_MONTHS)

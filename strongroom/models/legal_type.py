@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,10 @@ from strongroom.storage.scratch import materialize
 # The kinds of payment document in use. Any other kind counts towards none of their shares.
 DOCUMENT_TYPES = ("CARD", "TERMINAL", "CASH", "WALLET", "DIRECT_DEBIT", "TRANSFER")
 
+# Legal types are free text. All but this many of the commonest are learned as a single class that
+# is never predicted, so misspellings cannot make the model grow.
+MAX_TYPES = 20
+
 
 def payment_habits(feed: DataFrame) -> DataFrame:
     """A `features` vector for each payer.
@@ -52,15 +56,18 @@ def predicted_types(feed: DataFrame, master_data: DataFrame, learn_before: int)
     payers = materialize(payment_habits(feed).join(users, "user_id"))
     examples, others = payers.where("is_example"), payers.where("not is_example")
 
-    indexer = StringIndexer(inputCol="known_type", outputCol="label").fit(examples)
-    labels = list(indexer.labels)
+    commonest = examples.groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
+    labels = [row.known_type for row in commonest.take(MAX_TYPES)]
     if len(labels) < 2:
         predicted, confidence = F.lit(labels[0] if labels else None), F.lit(float(len(labels)))
     else:
         learner = LogisticRegression(family="multinomial", regParam=0.001, maxIter=30, tol=1e-4)
-        others = learner.fit(indexer.transform(examples)).transform(others)
-        predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array("probability"))
+        place = F.array_position(F.lit(labels), F.col("known_type"))
+        label = F.when(place > 0, place - 1).otherwise(len(labels))
+        others = learner.fit(examples.withColumn("label", label)).transform(others)
+        chances = F.slice(vector_to_array("probability"), 1, len(labels))
+        confidence = F.array_max(chances)
+        predicted = F.element_at(F.lit(labels), F.array_position(chances, confidence).cast("int"))
     return others.select(
         "user_id",
         "known_type",

@@ -38,7 +38,8 @@ def with_segments(measures: DataFrame, segments: int = 5, starts: int = 3) -> Da
     """
     measures = materialize(measures)
     axes = [F.col("recency_days"), F.log("payments"), F.log("mean_sum")]
-    means, spreads = measures.agg(F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))).first()
+    moments = [F.array(*map(moment, axes)) for moment in (F.avg, F.stddev_pop)]
+    means, spreads = measures.agg(*moments).first()
     scaled = [
         (axis - mean) / spread
         for axis, mean, spread in zip(axes, means, spreads)
@@ -49,7 +50,8 @@ def with_segments(measures: DataFrame, segments: int = 5, starts: int = 3) -> Da
     points = measures.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(points)
+        learner = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment")
+        return learner.fit(points)
 
     models = side_by_side(measures.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)

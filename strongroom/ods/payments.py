@@ -12,6 +12,7 @@ from strongroom.functions.dates import period_year
 from strongroom.functions.text import clean_text
 from strongroom.ods.tables import ODS_PAYMENT, ODS_PAYMENT_HASHED
 from strongroom.operators.joins import lookup
+from strongroom.operators.rows import on_all_cores
 from strongroom.operators.slices import year_of, year_slice
 from strongroom.sources.payments import DOCUMENT, PAY_KEY, PAY_KEY_BY_NUMBER, cleaned, keyed
 from strongroom.sources.schemas import DELIVERY, PAYMENT
@@ -54,7 +55,7 @@ def replace_payment_years(warehouse: Warehouse, feed: DataFrame, years: Collecti
 
 def hash_payment_years(warehouse: Warehouse, record_source: str, years: Collection[int]) -> None:
     """Stage some years of the operational table, in place of those years of the hashed table."""
-    staged = stage_payments(warehouse.read(ODS_PAYMENT, years), record_source)
+    staged = stage_payments(on_all_cores(warehouse.read(ODS_PAYMENT, years)), record_source)
     warehouse.replace(ODS_PAYMENT_HASHED, staged.withColumn("pay_year", F.year("load_date")), years)
 
 

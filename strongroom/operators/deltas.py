@@ -47,9 +47,7 @@ def stored_for_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str]) ->
 
 def latest_loads(stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows of each key's newest load, ties included. An unknown load date counts as newest."""
-    newest = F.when(F.count("load_date") == F.count("*"), F.max("load_date"))
-    loads = stored.groupBy(*key).agg(newest.alias("load_date"))
-    return lookup(stored, loads, [*key, "load_date"], "left_semi")
+    return lookup(stored, _newest_load_dates(stored, key), [*key, "load_date"], "left_semi")
 
 
 def changed(offered: DataFrame, stored: DataFrame, key: Sequence[str], hashdiff: str) -> DataFrame:
@@ -57,7 +55,7 @@ def changed(offered: DataFrame, stored: DataFrame, key: Sequence[str], hashdiff:
 
     A null change hash matches nothing, so such a row always counts as changed.
     """
-    newest = _newest_hashes(stored, key, hashdiff).where(F.isnotnull(hashdiff)).distinct()
+    newest = _newest_hashes(stored, key, hashdiff).where(F.isnotnull(hashdiff))
     return lookup(offered, newest, [*key, hashdiff], "left_anti")
 
 
@@ -76,15 +74,17 @@ def deltas_of_runs(
     Each run depends on what the runs before it stored, but all change hashes of a key that are
     offered in the same set of runs fare alike. So the runs are played through on these sets, kept
     as bits, of which a key has at most 2 ** (runs + 1) however many rows it has.
+
+    Null equals null here, so a payload of one column can stand in for its hash.
     """
     if len(years) > MAX_RUNS_AT_ONCE:
         raise ValueError(f"at most {MAX_RUNS_AT_ONCE} runs can be played through at once")
     before, runs = 1, [2 << place for place in range(len(years))]
     run_of_year = F.map_from_arrays(F.lit(sorted(years)), F.lit(runs))
-    offered = offered.distinct().withColumn("_run", run_of_year[F.year("load_date")])
+    own_run = run_of_year[F.year("load_date")]
     held_before = _newest_hashes(stored, key, hashdiff).withColumn("_run", F.lit(before))
     hashes = (
-        held_before.unionByName(offered.select(*key, hashdiff, "_run"))
+        held_before.unionByName(offered.select(*key, hashdiff, own_run.alias("_run")))
         .groupBy(*key, hashdiff)
         .agg(F.bit_or("_run").alias("_offered_in"))
     )
@@ -102,11 +102,17 @@ def deltas_of_runs(
         )
 
     rows = lookup(offered, lookup(hashes, fates, [*key, "_offered_in"]), [*key, hashdiff])
-    return rows.where(_among(F.col("_run"), "_stored_in")).select(*offered.drop("_run").columns)
+    return rows.where(_among(own_run, "_stored_in")).select(*offered.columns).distinct()
+
+
+def _newest_load_dates(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    newest = F.when(F.count("load_date") == F.count("*"), F.max("load_date"))
+    return stored.groupBy(*key).agg(newest.alias("load_date"))
 
 
 def _newest_hashes(stored: DataFrame, key: Sequence[str], hashdiff: str) -> DataFrame:
-    return latest_loads(stored.select(*key, hashdiff, "load_date"), key).select(*key, hashdiff)
+    """The distinct change hashes of each key's newest load, from one scan of the stored rows."""
+    return latest_loads(_newest_load_dates(stored, [*key, hashdiff]), key).drop("load_date")
 
 
 def _among(run: Column | int, runs: str) -> Column:

@@ -87,7 +87,7 @@ def _first_steps(pointers: DataFrame, in_cycle: bool) -> DataFrame:
 
 def _doubled(walks: DataFrame, arrived: list[DataFrame]) -> DataFrame:
     """Extend each open walk by the walk from where it stands; finished ones join `arrived`."""
-    onward = union_all([*arrived, walks]).select(F.col("node").alias("at"), F.struct("*").alias("on"))
+    onward = union_all([*arrived, walks]).select("node", F.struct("*")).toDF("at", "on")
     arrived.append(walks.where("arrived"))
     extended = lookup(walks.where("not arrived"), onward, ["at"]).withColumns(
         {

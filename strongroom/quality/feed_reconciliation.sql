@@ -3,7 +3,8 @@ SELECT
     CASE
         WHEN newer.pay_date IS NULL THEN 'legacy_only'
         WHEN older.pay_date IS NULL THEN 'main_only'
-        WHEN older.pay_date = newer.pay_date AND older.sum IS NOT DISTINCT FROM newer.sum THEN 'equal'
+        WHEN older.pay_date = newer.pay_date AND older.sum IS NOT DISTINCT FROM newer.sum
+        THEN 'equal'
         ELSE 'different'
     END AS status,
     count(*) AS payments,

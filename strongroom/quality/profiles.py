@@ -106,7 +106,8 @@ def amount_quantiles(feed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"), estimates.alias("estimates"))
         .select(*group, "row_count", F.posexplode("estimates").alias("place", "estimate"))
     )
-    long_amounts = amounts.where(~F.col("sum").between(*_amounts(-_EXACT_AS_DOUBLE, _EXACT_AS_DOUBLE)))
+    limit = F.lit(_EXACT_AS_DOUBLE).cast(AMOUNT)
+    long_amounts = amounts.where(~F.col("sum").between(-limit, limit))
     exact = long_amounts.groupBy(*group, "estimate").agg(F.min("sum").alias("exact"))
     amount = F.coalesce("exact", F.col("estimate").try_cast(AMOUNT))
     columns = [F.max(F.when(F.col("place") == n, amount)).alias(q) for n, q in enumerate(QUANTILES)]
@@ -136,7 +137,3 @@ def arrival_delays(feed: DataFrame) -> DataFrame:
         F.max("delay").alias("max_delay"),
         (F.col("received_year") > F.col("pay_year")).alias("missed_run"),
     )
-
-
-def _amounts(*values: int) -> list[Column]:
-    return [F.lit(value).cast(AMOUNT) for value in values]

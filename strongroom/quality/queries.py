@@ -15,7 +15,7 @@ from strongroom.storage.warehouse import Warehouse
 
 
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count nulls, blanks, distinct values and skew in every column of the feeds and master data."""
+    """Count nulls, blanks, distinct values and skew in each column of feeds and master data."""
     return union_all(
         profiles.column_profile(read_source(spark, source_dir, name)).select(
             F.lit(name).alias("table_name"), "*"
@@ -60,7 +60,7 @@ def orphan_payers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find documents that the vault counts more than once, under other users, accounts or periods."""
+    """Find documents that the vault counts repeatedly, under other users, accounts or periods."""
     return reconciliation.conflicting_documents(read_source(spark, source_dir, "stg_payment"))
 
 

@@ -20,6 +20,8 @@ SPARK_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams cut lineage in every batch; let Spark reclaim those checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each yearly run needs the same few hundred generated classes, and Spark keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -58,7 +58,7 @@ class Table:
         return value if self.columns[self.sliced_by] == "string" else int(value)
 
     def rows_per_slice(self, rows: DataFrame) -> dict[Slice, int]:
-        """How many of the rows belong to each slice. Slices are years or shards, so they are few."""
+        """How many of the rows belong to each slice. Slices are years or shards, and few."""
         return dict(rows.groupBy(self.sliced_by).count().collect())
 
 
@@ -95,9 +95,7 @@ class Warehouse:
     @cached_property
     def buckets(self) -> int:
         """The number of buckets. It is stored on first use, as the files cannot follow a change."""
-        if not self.slices(_LAYOUT):
-            self.mark(_LAYOUT, [setting(self.spark, BUCKETS)])
-        return self.slices(_LAYOUT)[0]
+        return self.settle(_LAYOUT, setting(self.spark, BUCKETS))
 
     def slices(self, table: Table, among: Collection[Slice] | None = None) -> list[Slice]:
         """The table's stored slices, or those of them `among` the given. This reads no rows."""
@@ -144,6 +142,13 @@ class Warehouse:
         partitions = " ".join(_partition(table, value) for value in slices)
         self.spark.sql(f"ALTER TABLE {self._name(table)} ADD IF NOT EXISTS {partitions}")
 
+    def settle(self, table: Table, proposal: Slice) -> Slice:
+        """A fact that is decided once: the table's marker, which the first proposal becomes."""
+        if stored := self.slices(table):
+            return stored[0]
+        self.mark(table, [proposal])
+        return proposal
+
     def _check_location(self) -> None:
         """Tables of an existing database keep their folders, so it must be the one meant."""
         meant = urlparse(self.root)

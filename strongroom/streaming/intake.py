@@ -1,4 +1,4 @@
-"""Taking the payment stream in: storing it, watching it, and checking it against the legacy feed."""
+"""Storing the payment stream, watching it, and checking it against the legacy feed."""
 
 from __future__ import annotations
 
@@ -91,7 +91,9 @@ def daily_intake_job(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
     return batch_writer(warehouse, DAILY_INTAKE.name, figures, store).outputMode("update")
 
 
-def feed_match_job(warehouse: Warehouse, feed: DataFrame, legacy_feed: DataFrame) -> DataStreamWriter:
+def feed_match_job(
+    warehouse: Warehouse, feed: DataFrame, legacy_feed: DataFrame
+) -> DataStreamWriter:
     """Keep `FEED_MATCH` up to date: when each legacy delivery showed in the newer feed, if it did.
 
     A stream-stream outer join would report a missing match only once a watermark has passed, and
@@ -120,7 +122,8 @@ def match_arrivals(warehouse: Warehouse, new_arrivals: DataFrame) -> None:
     warehouse.append(MAIN_ARRIVAL, batch.rows.where("not is_legacy"))
 
     years = {year + step for year in batch.slices for step in (-1, 0, 1)}
-    main, stored = (batch.near(warehouse.read(t, years), DOCUMENT) for t in (MAIN_ARRIVAL, FEED_MATCH))
+    main = batch.near(warehouse.read(MAIN_ARRIVAL, years), DOCUMENT)
+    stored = batch.near(warehouse.read(FEED_MATCH, years), DOCUMENT)
     new = batch.rows.where("is_legacy").withColumnRenamed("received_at", "legacy_received_at")
     rows = _with_first_match(union_all([new, stored]), main.select(*DOCUMENT, "received_at"))
 

@@ -29,7 +29,7 @@ def stream_daily_intake(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_feed_match(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream both feeds and tell for each legacy delivery if the newer feed had it within a week."""
+    """Stream both feeds and tell which legacy deliveries the newer feed had within a week."""
     feeds = ("stg_payment", "stg_payment_legacy")
     warehouse = replay(spark, source_dir, intake.feed_match_job, *feeds)
     return warehouse.read(intake.FEED_MATCH).drop("received_year")

@@ -58,7 +58,9 @@ SEGMENT_COUNT = Table(
 )
 
 
-def live_report_job(warehouse: Warehouse, feed: DataFrame, master_data: DataFrame) -> DataStreamWriter:
+def live_report_job(
+    warehouse: Warehouse, feed: DataFrame, master_data: DataFrame
+) -> DataStreamWriter:
     """Keep `LIVE_REPORT` up to date: the payment report with every payment at its current value."""
 
     def apply(batch: DataFrame, batch_no: int) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.dates import load_stamp
 from strongroom.functions.hashing import hash_of
 from strongroom.operators import deltas
+from strongroom.operators.joins import lookup
 from strongroom.operators.latest import earliest
 from strongroom.operators.rows import complete, union_all
 from strongroom.operators.slices import year_slice
@@ -86,8 +87,9 @@ def offered_phones(feed: DataFrame, years: Collection[int]) -> DataFrame:
 
 def user_satellite(feed: DataFrame, years: Sequence[int]) -> DataFrame:
     """The user satellite after the runs for `years`, each storing only phones that are news."""
-    offered = offered_phones(feed, years)
-    return deltas.deltas_of_runs(offered, offered.limit(0), ["user_id"], "user_hashdif", years)
+    offered = offered_phones(feed, years).drop("user_hashdif")
+    rows = deltas.deltas_of_runs(offered, offered.limit(0), ["user_id"], "phone", years)
+    return rows.select("*", hashed("user_hashdif"))
 
 
 def document_satellite(feed: DataFrame, years: Collection[int]) -> DataFrame:
@@ -106,16 +108,23 @@ def cumulative_pay_delta(
     compares with each key's newest load even if that is younger than itself, so besides the late
     versions it would store again those that a later year has superseded.
     """
-    versions = (
-        keyed(feed, years)
-        .groupBy(*PAY_KEY, *VERSION)
-        .agg(F.min("received_at").alias("received_at"))
-        .select("*", F.struct(*VERSION).alias("version"), *_satellite_dates())
+    is_stored = F.col("received_at") < load_stamp(stored_before)
+    offered = keyed(feed, years_until(rerun, years)).groupBy(*PAY_KEY, *VERSION)
+    offered = offered.agg(F.bool_or(is_stored).alias("is_stored"))
+
+    # A version's date fixes its load, so only the few keys stored in two years have superseded any.
+    pay_year = F.year("pay_date")
+    reloaded = (
+        keyed(feed.where(is_stored), years)
+        .groupBy(*PAY_KEY)
+        .agg(F.min(pay_year).alias("first_load"), F.max(pay_year).alias("newest_load"))
+        .where(F.col("first_load") < F.col("newest_load"))
+    )
+    return (
+        lookup(offered, reloaded, PAY_KEY, "left")
+        .where(~F.col("is_stored") | (pay_year < F.col("newest_load")))
+        .select(*PAY_KEY, *VERSION, load_stamp(pay_year).alias("load_date"))
     )
-    stored = versions.where(F.col("received_at") < load_stamp(stored_before))
-    offered = versions.where(F.year("pay_date").isin(years_until(rerun, years)))
-    rows = deltas.changed(offered, stored, PAY_KEY, "version")
-    return rows.select(*PAY_KEY, *VERSION, "load_date")
 
 
 def _first_load_date() -> Column:

@@ -54,10 +54,10 @@ def compacted(satellite: DataFrame) -> DataFrame:
     """
     rows = satellite.withColumn("phone", clean_text("phone"))
     rows = rows.groupBy("user_id", *_HISTORY_ORDER).count()
-    phone = F.struct("phone")
+    order, phone = nulls_last(*_HISTORY_ORDER), F.struct("phone")
     starts = ~phone.eqNullSafe(F.col("previous"))
     numbered = (
-        OrderedGroups.of(rows, ["user_id"], nulls_last(*_HISTORY_ORDER), satellite.select("user_id"))
+        OrderedGroups.of(rows, ["user_id"], order, sized_by=satellite.select("user_id"))
         .with_previous("previous", phone)
         .with_running_sum("version_no", starts.cast("int"))
         .rows

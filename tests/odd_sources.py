@@ -73,7 +73,8 @@ def _pick(dice, usual, odd=()):
 
 
 def _phone(dice):
-    return _pick(dice, ["+9990000001", "+9990000002", " +9990000002 ", "ext. 5", "EXT. 5"], ["", " "])
+    phones = ["+9990000001", "+9990000002", " +9990000002 ", "ext. 5", "EXT. 5"]
+    return _pick(dice, phones, ["", " "])
 
 
 def _amount(dice):
@@ -84,7 +85,8 @@ def _amount(dice):
 def _deliveries(dice, count):
     rows = []
     while len(rows) < count:
-        rows.append(_resent(dice, dice.choice(rows)) if rows and dice.random() < 0.5 else _new(dice))
+        is_resent = rows and dice.random() < 0.5
+        rows.append(_resent(dice, dice.choice(rows)) if is_resent else _new(dice))
     return rows
 
 
@@ -92,11 +94,12 @@ def _new(dice):
     payer = dice.choice([1, dice.choice(USERS), dice.choice(USERS)])
     day = date(dice.randint(2013, 2020), 1, 5) + timedelta(dice.choice([0, 3, 7, 180, 181, 358]))
     month = f"{day.year - dice.choice([0, 0, 1])}-{dice.choice(['01', '1', '03', '12'])}"
+    accounts = [f"A-{payer // 2}", f" a-{payer // 2}", f"лс-{payer}"]
     return {
         "user_id": _pick(dice, [payer]),
         "pay_doc_type": _pick(dice, ["CARD", "card ", "CASH"], [""]),
         "pay_doc_num": _pick(dice, range(60), [-1]),
-        "account": _pick(dice, [f"A-{payer // 2}", f" a-{payer // 2}", f"лс-{payer}"], ["", "1:A"]),
+        "account": _pick(dice, accounts, ["", "1:A"]),
         "phone": _phone(dice),
         "billing_period": _pick(dice, [month, f" {month}"], ODD_PERIODS),
         "pay_date": _pick(dice, [str(day)] * 9 + [dice.choice(EDGE_DATES)], ODD_DATES),
@@ -155,8 +158,12 @@ def _changes(dice):
 
 def _merges(dice):
     times = [at("2015-01-01"), at("2016-01-01")]
-    tangle = [(dice.randrange(8, 40), _pick(dice, range(8, 45)), dice.choice(times)) for _ in range(45)]
-    chain_into_circle = [(user, user - 1 if user > 100 else 105, times[0]) for user in range(100, 125)]
+    tangle = [
+        (dice.randrange(8, 40), _pick(dice, range(8, 45)), dice.choice(times)) for _ in range(45)
+    ]
+    chain_into_circle = [
+        (user, user - 1 if user > 100 else 105, times[0]) for user in range(100, 125)
+    ]
     return tangle + chain_into_circle + tangle[:5]
 
 

@@ -32,7 +32,8 @@ def test_a_stream_works_off_its_folder_and_stops(spark, warehouse, odd_sources,
 
 def test_a_query_is_written_to_a_new_folder_only(spark, small_sources, tmp_path):
     output = str(tmp_path / "report")
-    command = ["query", "payment_report", "--year=2015", "--source", small_sources, "--output", output]
+    places = ["--source", small_sources, "--output", output]
+    command = ["query", "payment_report", "--year=2015", *places]
     main(command)
     assert bag(spark.read.parquet(output)) == bag(payment_report(spark, small_sources, 2015))
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):

@@ -55,7 +55,8 @@ def test_quantiles_are_amounts_that_occur_close_to_their_position(spark, sources
         amounts, n = sorted(groups[row.pay_year, row.pay_doc_type]), row.row_count
         assert n == len(amounts) and row.p50 <= row.p90 <= row.p99
         for name, share in QUANTILES.items():
-            places = range(bisect_left(amounts, row[name]) + 1, bisect_right(amounts, row[name]) + 1)
+            estimate = row[name]
+            places = range(bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate) + 1)
             assert any(abs(place - share * n) <= 0.002 * n + 1 for place in places)
 
 
@@ -72,7 +73,8 @@ def test_hot_keys_are_all_found_and_no_cold_one(spark, sources, feed):
 def test_hot_keys_hold_up_when_the_sketches_overflow(spark):
     place = F.col("id") % 10_000
     key = F.when(place < 50, -1).when(place < 89, -2).when(place > 3000, F.col("id"))
-    [row] = hot_keys(spark.range(400_000, numPartitions=7).select(key.alias("key")), ["key"]).collect()
+    keys = spark.range(400_000, numPartitions=7).select(key.alias("key"))
+    [row] = hot_keys(keys, ["key"]).collect()
     assert (row.key_value, row.total_rows) == ("-1", 400_000)
     assert row.estimated_rows == pytest.approx(2000, abs=400)
 

@@ -47,10 +47,18 @@ def test_the_stored_vault_equals_the_derived_one_and_repeats_add_nothing(
     yearly.load_payment_years(warehouse, feed, years[:3])
     yearly.load_payment_years(warehouse, feed, years[2:])
     yearly.load_payment_year(warehouse, feed, years[1])
-    derived = {each.name: bag(table_rows(feed, each, years)) for each in model.PAYMENT_VAULT.entities}
+    entities = model.PAYMENT_VAULT.entities
+    derived = {entity.name: bag(table_rows(feed, entity, years)) for entity in entities}
     assert vault_contents(warehouse) == derived
 
 
+def test_a_second_feed_cannot_replace_the_slices_of_the_first(spark, warehouse):
+    yearly.load_payment_year(warehouse, feed_of(spark, delivery()), 2019, model.REPORT_VAULT)
+    with pytest.raises(ValueError, match="loaded from stg_payment, not from stg_payment_legacy"):
+        yearly.load_payment_year(warehouse, feed_of(spark), 2019, model.LEGACY_VAULT)
+    assert warehouse.read(ODS_PAYMENT).count() == 1
+
+
 def test_a_late_version_is_reported_although_its_link_keeps_the_later_load_date(spark, warehouse):
     on_time, late = delivery("2019-01-02"), delivery("2018-12-30", "5", received_at="2020-02-01")
     yearly.load_payment_year(warehouse, feed_of(spark, on_time), 2019, model.REPORT_VAULT)

@@ -19,7 +19,8 @@ MAPPING = {
 def tables(spark, *more_sales):
     sales = [("s", 1, "tea", 2.5), ("s", 1, " TEA", 2.5), ("s", None, "jam", 1.0), *more_sales]
     columns = {"shop": "string", "till": "int", "item": "string", "price": "double"}
-    return {"items": frame(spark, {"code": "string"}, [("Tea",)]), "sales": frame(spark, columns, sales)}
+    items = frame(spark, {"code": "string"}, [("Tea",)])
+    return {"items": items, "sales": frame(spark, columns, sales)}
 
 
 def test_later_loads_add_only_news_and_links_meet_their_hubs(spark, warehouse):

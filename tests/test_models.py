@@ -78,6 +78,17 @@ def test_one_legal_type_or_none_needs_no_model(spark, label, expected):
     assert bag(predicted, "known_type", "predicted_type") == bag([("individual", expected)])
 
 
+def test_misspelt_legal_types_are_learned_as_one_class_that_is_never_predicted(spark):
+    kinds = ["company"] * 20 + [f"typo {number}" for number in range(3 * legal_type.MAX_TYPES)]
+    known = [user(id, legal_type=kind) for id, kind in enumerate(kinds)]
+    master_data = users_of(spark, *known, user(-1, "2019-01-01"), user(999, "2019-01-01"))
+    payers = [-1, 999, *range(len(kinds))]
+    feed = feed_of(spark, *(delivery(user_id=id, sum="9000" if id < 20 else "9") for id in payers))
+    rows = {row[0]: row for row in legal_type.predicted_types(feed, master_data, 2018).collect()}
+    assert rows[-1].predicted_type == "company" and rows[-1].confidence > 0.9
+    assert rows[999].predicted_type in kinds and rows[999].confidence < 0.1
+
+
 def test_segments_are_tight_clusters(spark, medium_sources):
     table = queries.payer_segments(spark, medium_sources).toPandas()
     points = np.column_stack([table.recency_days, np.log(table.payments), np.log(table.mean_sum)])

@@ -136,7 +136,8 @@ def test_runs_played_through_at_once_store_what_they_would_one_by_one(spark):
 
 
 def test_new_members_are_numbered_on_from_the_highest_id_without_gaps(spark, any_size):
-    stored = frame(spark, DIMENSION_MEMBER, [("place", 70, "3"), ("place", 2, None), ("x", 99, "4")])
+    members = [("place", 70, "3"), ("place", 2, None), ("x", 99, "4")]
+    stored = frame(spark, DIMENSION_MEMBER, members)
     added = new_members(frame(spark, GROUPED, grouped_rows()), stored, ["place", "group"]).collect()
     assert sorted(row.id for row in added if row.dimension == "place") == list(range(71, 470))
     assert sorted(row.id for row in added if row.dimension == "group") == [1, 2, 3, 4]

@@ -12,6 +12,7 @@ from strongroom.catalogue import all_queries
 from strongroom.mart.queries import payment_report
 from strongroom.operators.deltas import latest_loads, unseen
 from strongroom.operators.joins import lookup
+from strongroom.operators.rows import on_all_cores
 from strongroom.previews.ods import payments_of_year, users_of_year
 from strongroom.sources.tables import read_source
 from strongroom.storage.batches import Batch
@@ -47,6 +48,13 @@ def test_staging_does_not_shuffle(spark, small_sources):
     assert "Exchange" not in executed_plan(payment_hash_stage(spark, small_sources))
 
 
+def test_rows_are_dealt_out_only_if_they_would_leave_cores_idle(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for parts in (1, cores):
+        plan = executed_plan(on_all_cores(spark.range(100, numPartitions=parts)))
+        assert ("Exchange" in plan) == (parts < cores)
+
+
 def test_the_report_reads_only_the_columns_it_needs(spark, small_sources):
     plan = executed_plan(payment_report(spark, small_sources))
     assert "phone" not in plan and "received_at" not in plan
@@ -86,7 +94,9 @@ def test_the_newest_load_of_a_hot_key_is_found_by_many_tasks(skewed):
     assert "skew=true" in plan and "Window" not in plan
 
 
-def test_a_bucketed_link_is_not_shuffled_to_find_new_keys(spark, warehouse, small_sources, configure):
+def test_a_bucketed_link_is_not_shuffled_to_find_new_keys(
+    spark, warehouse, small_sources, configure
+):
     configure({"spark.strongroom.buckets": "8", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     feed, link = read_source(spark, small_sources, "stg_payment"), LINK_ACCOUNT_PAY
     append_rows(warehouse, link, table_rows(feed, link, [2018]))

@@ -1,4 +1,4 @@
-"""The streaming jobs under the worst arrival: rows out of order, and a crash that repeats a batch."""
+"""The streaming jobs with rows out of order, and with a crash that repeats a batch."""
 
 from __future__ import annotations
 
@@ -36,7 +36,8 @@ def test_order_and_crashes_do_not_change_the_result(
                 rows.write.mode("append").parquet(source_path(landing, name))
 
         def run():
-            running.drain(job(warehouse, *(stream_source(spark, landing, name) for name in sources)))
+            streams = [stream_source(spark, landing, name) for name in sources]
+            running.drain(job(warehouse, *streams))
 
         land(0)
         run()

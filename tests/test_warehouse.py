@@ -43,7 +43,9 @@ def test_replacing_a_slice_leaves_the_files_of_the_others(spark, filled):
     assert files_of(filled, NOTES, [2018, None]) == others
 
 
-@pytest.mark.parametrize(("slices", "left"), [([2019, 1999], "ac"), ([None, 2019], "a"), (None, "")])
+@pytest.mark.parametrize(
+    ("slices", "left"), [([2019, 1999], "ac"), ([None, 2019], "a"), (None, "")]
+)
 def test_a_slice_without_new_rows_is_emptied(spark, filled, slices, left):
     filled.replace(NOTES, notes(spark, []), slices)
     assert bag(filled.read(NOTES), "key") == bag(left)
