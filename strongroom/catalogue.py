@@ -1,13 +1,17 @@
-"""Finding the queries: the functions of (spark, source_dir) in the modules listed here."""
+"""Finding the queries, which are functions of (spark, source_dir), and the warehouse's tables."""
 
 from __future__ import annotations
 
 import inspect
+import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
 
+from strongroom.storage.warehouse import Table
+from strongroom.vault.model import PAYMENT_VAULT
+
 Query = Callable[..., DataFrame]
 
 QUERY_MODULES = (
@@ -40,6 +44,14 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def all_tables() -> dict[str, Table]:
+    """Every table that a module of this library declares, by name."""
+    found = pkgutil.walk_packages(import_module(__package__).__path__, f"{__package__}.")
+    values = [value for module in found for value in vars(import_module(module.name)).values()]
+    values += [entity.table for entity in PAYMENT_VAULT.entities]
+    return {value.name: value for value in values if isinstance(value, Table)}
+
+
 def sql_of(query: Query) -> str | None:
     """The DuckDB statement that states a query's result, if there is one beside its code.
 

@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.catalogue import all_queries
+from strongroom.catalogue import all_queries, all_tables
 from strongroom.mart.snapshots import refresh_snapshot, restatements
 from strongroom.mart.star import adopt_dimensions, load_star
 from strongroom.ods import files, payments, users, validation
@@ -21,12 +21,14 @@ from strongroom.ods.tables import ODS_PAYMENT, ODS_PAYMENT_HASHED
 from strongroom.plans import catch_up, erasure, reload, yearly
 from strongroom.runs import PAYMENT_YEARS
 from strongroom.session import build_session
+from strongroom.sources.files import read_lines
 from strongroom.sources.tables import read_source, stream_source
 from strongroom.storage.warehouse import Warehouse
 from strongroom.streaming import intake, reports, vault
 from strongroom.streaming.running import ARRIVES_BY, drain
+from strongroom.vault.checks import faults
 from strongroom.vault.mapping import load_mapped_source, mapped_tables
-from strongroom.vault.model import LEGACY_VAULT, PAYMENT_VAULT
+from strongroom.vault.model import LEGACY_VAULT, PAYMENT_VAULT, Vault
 
 STREAMS = {
     "payments": (intake.distinct_payments_job, ["stg_payment"]),
@@ -53,6 +55,10 @@ class Run:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse, self.options.database)
 
+    @property
+    def vault(self) -> Vault:
+        return LEGACY_VAULT if self.options.legacy else PAYMENT_VAULT
+
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.options.source, name)
 
@@ -68,9 +74,16 @@ class Run:
 
 def load_payments(run: Run) -> None:
     """Load one or more pay years into the operational tables and the vault."""
-    model = LEGACY_VAULT if run.options.legacy else PAYMENT_VAULT
-    feed = run.source(model.record_source)
-    yearly.load_payment_years(run.warehouse, feed, run.options.years, model)
+    feed = run.source(run.vault.record_source)
+    yearly.load_payment_years(run.warehouse, feed, run.options.years, run.vault)
+
+
+def check_vault(run: Run) -> None:
+    """Fail if the vault holds a key twice, or a link or satellite refers to a missing key."""
+    # At most one row for each table and each table that it refers to.
+    found = sorted(faults(run.warehouse, run.vault).collect())
+    if found:
+        raise SystemExit("\n".join(f"{name}: {keys} key(s) {fault}" for name, fault, keys in found))
 
 
 def load_mart(run: Run) -> None:
@@ -111,7 +124,11 @@ def load_mapping(run: Run) -> None:
 
 def ingest_files(run: Run) -> None:
     """Stage the good lines of new payment files and quarantine the others."""
-    files.ingest_files(run.warehouse, run.source("payment_file_line"))
+    if run.options.text:
+        lines = read_lines(run.spark, run.options.source)
+    else:
+        lines = run.source("payment_file_line")
+    files.ingest_files(run.warehouse, lines)
 
 
 def check_feed(run: Run) -> None:
@@ -149,6 +166,14 @@ def erase_phones(run: Run) -> None:
     run.emit(erasure.erase_phones(run.warehouse, deleted))
 
 
+def compact(run: Run) -> None:
+    """Rewrite a table, or some of its years or shards, in fewer files. Stop its writers first."""
+    tables = {name: table for name, table in all_tables().items() if table.sliced_by}
+    if run.options.name not in tables:
+        raise SystemExit(f"no table {run.options.name}; choose from {', '.join(sorted(tables))}")
+    run.warehouse.compact(tables[run.options.name], run.options.slices or None)
+
+
 def stream(run: Run) -> None:
     """Run a streaming job on the files that arrive in the source folder."""
     job, names = STREAMS[run.options.job]
@@ -182,33 +207,38 @@ _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse's tables"},
     "--database": {"help": "name of the warehouse in the catalog; by default made from its root"},
     "--output": {"help": "new folder for the result as Parquet; by default some rows are shown"},
-    "--legacy": {"action": "store_true", "help": "run the first-generation job on the legacy feed"},
+    "--legacy": {"action": "store_true", "help": "the first-generation vault of the legacy feed"},
+    "--text": {"action": "store_true", "help": "the source folder holds the text files themselves"},
     "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "--year": {"type": int, "help": "run year, for the queries that have one"},
     "year": {"type": int},
     "years": {"type": int, "nargs": "+"},
+    "slices": {"type": int, "nargs": "*"},
     "first": {"type": int},
     "last": {"type": int},
     "mapping": {"type": Path},
     "job": {"choices": list(STREAMS)},
     "name": {},
 }
-_LOAD = ("--source", "--warehouse", "--database")
+_WAREHOUSE = ("--warehouse", "--database")
+_LOAD = ("--source", *_WAREHOUSE)
 _COMMANDS = {
     load_payments: ("years", "--legacy", *_LOAD),
+    check_vault: ("--legacy", *_WAREHOUSE),
     load_mart: ("year", *_LOAD),
     backfill: ("first", "last", *_LOAD),
     reload_payments: ("years", *_LOAD, "--output"),
     refresh_mart: ("year", *_LOAD, "--output"),
     inherit_dimensions: _LOAD,
     load_mapping: ("mapping", "year", *_LOAD),
-    ingest_files: _LOAD,
+    ingest_files: ("--text", *_LOAD),
     check_feed: (*_LOAD, "--output"),
     consolidate_feeds: _LOAD,
     merge_payments: _LOAD,
     merge_users: _LOAD,
-    purge_payments: ("years", "--warehouse", "--database"),
+    purge_payments: ("years", *_WAREHOUSE),
     erase_phones: (*_LOAD, "--output"),
+    compact: ("name", "slices", *_WAREHOUSE),
     stream: ("job", "--every", *_LOAD),
     query: ("name", "--year", "--source", "--output"),
     queries: (),

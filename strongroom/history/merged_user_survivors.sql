@@ -1,22 +1 @@
-WITH RECURSIVE pointers AS (
-    SELECT user_id, first(merged_into ORDER BY decided_at DESC, merged_into DESC) AS target
-    FROM mdm_user_merge
-    GROUP BY user_id
-    HAVING target <> user_id
-),
-walks (path, loop_start) AS (
-    SELECT DISTINCT [id], NULL::INTEGER
-    FROM (SELECT unnest([user_id, merged_into]) AS id FROM mdm_user_merge)
-    WHERE id IS NOT NULL
-    UNION ALL
-    SELECT path || [target], list_position(path, target)
-    FROM walks JOIN pointers ON user_id = path[-1]
-    WHERE loop_start IS NULL
-)
-SELECT
-    path[1] AS user_id,
-    if(loop_start IS NULL, path[-1], list_min(path[loop_start:])) AS survivor_id,
-    (list_position(path, survivor_id) - 1)::INTEGER AS hops,
-    loop_start IS NOT NULL AS ends_in_cycle
-FROM walks
-QUALIFY len(path) = max(len(path)) OVER (PARTITION BY path[1])
+FROM survivors

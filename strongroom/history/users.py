@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.dates import load_stamp
 from strongroom.operators.graphs import chain_ends
+from strongroom.operators.joins import lookup
 from strongroom.operators.latest import latest
 from strongroom.operators.ordered import OrderedGroups
 from strongroom.operators.rows import complete, union_all
@@ -145,3 +146,14 @@ def merge_survivors(merges: DataFrame) -> DataFrame:
         F.col("hops").cast("int"),
         F.col("in_cycle").alias("ends_in_cycle"),
     )
+
+
+def merged_profiles(users: DataFrame, survivors: DataFrame) -> DataFrame:
+    """User profiles in which each merged user has the attributes of their survivor.
+
+    Where the survivor has no profile, users keep their own, so no payment drops out of a report.
+    """
+    merged = survivors.where(F.col("hops") > 0).select("user_id", "survivor_id")
+    of_survivors = users.withColumnRenamed("user_id", "survivor_id")
+    inherited = lookup(merged, of_survivors, ["survivor_id"]).drop("survivor_id")
+    return users.join(inherited, "user_id", "left_anti").unionByName(inherited)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strongroom.history.users import merge_survivors, merged_profiles
 from strongroom.mart import report, snapshots, star
 from strongroom.runs import LAST_RUN, PAYMENT_YEARS, USER_YEARS
 from strongroom.sources import payments
@@ -40,6 +41,19 @@ def payment_report_as_was(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.report_as_was(payments.current_payments(feed), master_data, changes)
 
 
+def payment_report_merged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report the payments of merged users under the attributes of the user who survives."""
+    feed, users = _feed_and_users(spark, source_dir)
+    survivors = merge_survivors(read_source(spark, source_dir, "mdm_user_merge"))
+    rows = payments.reported_versions(feed, PAYMENT_YEARS)
+    return report.by_report_key(rows, merged_profiles(users, survivors), payment_sum=F.col("sum"))
+
+
+def billing_year_development(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how late payments and corrections moved each billing year's total, year after year."""
+    return report.development(payments.billed(read_source(spark, source_dir, "stg_payment")))
+
+
 def report_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total the report over every subset of year, legal type, district and billing mode."""
     feed, users = _feed_and_users(spark, source_dir)
@@ -93,9 +107,8 @@ def report_fact_load(spark: SparkSession, source_dir: str, year: int = LAST_RUN)
 def report_fact_unknown_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build fact rows that lose no money: what cannot be looked up goes to an unknown member."""
     feed, users = _feed_and_users(spark, source_dir)
-    per_user = payments.reported_versions(feed, PAYMENT_YEARS).groupBy("user_id", "billing_year")
-    rows = per_user.agg(F.sum("sum").alias("payment_sum")).join(users, "user_id", "left")
-    groups = rows.groupBy(*report.REPORT_KEY).agg(F.sum("payment_sum").alias("payment_sum"))
+    versions = payments.reported_versions(feed, PAYMENT_YEARS)
+    groups = report.by_report_key(versions, users, keep_unknown=True, payment_sum=F.col("sum"))
     members = read_source(spark, source_dir, "report_dim_member")
     return star.fact_rows(groups, members, keep_unknown=True)
 

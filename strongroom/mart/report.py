@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.functions.amounts import TOTAL, or_zero, total
+from strongroom.functions.amounts import TOTAL, or_zero, total, total_or_zero
 from strongroom.functions.dates import is_period
 from strongroom.operators.joins import lookup
 from strongroom.operators.latest import latest
@@ -27,12 +27,20 @@ REPORT_KEY = (*DIMENSIONS, "is_vip")
 
 
 def by_report_key(
-    rows: DataFrame, users: DataFrame, user_key: str = "user_id", **measures: Column
+    rows: DataFrame,
+    users: DataFrame,
+    user_key: str = "user_id",
+    keep_unknown: bool = False,
+    **measures: Column,
 ) -> DataFrame:
-    """Add up `measures`, which are amounts or counts, over the rows that have a known user."""
+    """Add up `measures`, which are amounts or counts, by billing year and user attributes.
+
+    Rows of unknown users are left out, or with `keep_unknown` counted under null attributes.
+    """
     per_user = rows.groupBy(user_key, "billing_year")
     per_user = per_user.agg(*(F.sum(value).alias(name) for name, value in measures.items()))
-    return _totals(per_user.join(users, user_key), REPORT_KEY, list(measures))
+    attributed = per_user.join(users, user_key, "left" if keep_unknown else "inner")
+    return _totals(attributed, REPORT_KEY, list(measures))
 
 
 def report(feed: DataFrame, master_data: DataFrame, year: int) -> DataFrame:
@@ -100,6 +108,32 @@ def report_as_was(current: DataFrame, master_data: DataFrame, changes: DataFrame
     return _totals(rows, ["billing_year", *USER_STATE], ["payments", "payment_sum"])
 
 
+def development(deliveries: DataFrame) -> DataFrame:
+    """How each billing year's total moved as `billed` deliveries came in, by `received_year`.
+
+    `new_sum` comes from payments first received in that year, and `corrected_sum` from changes to
+    older ones. `known_sum` is the total of current values as it stood at the end of the year. A
+    payment has at most one row per year when the window sees it.
+    """
+    years = ["billing_year", "received_year"]
+    rows = deliveries.select(*PAY_KEY, *ARRIVAL_ORDER, F.year("received_at").alias("received_year"))
+    year_ends = latest(rows, [*PAY_KEY_BY_NUMBER, "received_year"], ARRIVAL_ORDER)
+    by_year = Window.partitionBy(*PAY_KEY_BY_NUMBER).orderBy("received_year")
+    amount, is_new = or_zero("sum"), F.isnull("before")
+    moves = (
+        payments.with_billing_dates(year_ends.withColumn("before", F.lag(amount).over(by_year)))
+        .groupBy(*years)
+        .agg(
+            F.count_if(is_new).alias("new_payments"),
+            total_or_zero(F.when(is_new, amount)).alias("new_sum"),
+            total_or_zero(amount - F.col("before")).alias("corrected_sum"),
+        )
+    )
+    so_far = Window.partitionBy("billing_year").orderBy("received_year")
+    known = F.sum(F.col("new_sum") + F.col("corrected_sum")).over(so_far)
+    return moves.withColumn("known_sum", known.cast(TOTAL))
+
+
 def cube(versions: DataFrame, users: DataFrame) -> DataFrame:
     """Subtotals and exact payer counts for every subset of billing year and user segment.
 

@@ -28,6 +28,11 @@ def payment_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(validation.CHECKED_PAYMENT, [validation.QUARANTINED]).drop("verdict")
 
 
+def payment_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rescue the feed rows that are only lost because a date or period is in another notation."""
+    return validation.repairs(read_source(spark, source_dir, "stg_payment"), PAYMENT_YEARS)
+
+
 def payment_year_replace(spark: SparkSession, source_dir: str, year: int = 2019) -> DataFrame:
     """Store the legacy feed, then exchange one year of it for the newer feed's rows."""
     feed, legacy_feed = read_sources(spark, source_dir, "stg_payment", "stg_payment_legacy")

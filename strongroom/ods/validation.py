@@ -16,6 +16,10 @@ from strongroom.storage.warehouse import Table, Warehouse
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
+# Other notations that leave no doubt, such as 31.12.2019 and 05/2019, and how to rewrite them.
+_DOTTED_DATE = (r"\A *(\d\d)\.(\d\d)\.(\d{4}) *\z", "$3-$2-$1")
+_SLASHED_PERIOD = (r"\A *(\d\d?)/(\d{4}) *\z", "$2-$1")
+
 CHECKED_PAYMENT = Table(
     "stg_payment_checked", {**DELIVERY, "reasons": "string", "verdict": "string"}, "verdict"
 )
@@ -42,3 +46,24 @@ def check_feed(warehouse: Warehouse, feed: DataFrame, years: Collection[int]) ->
     rows = with_reasons(conform(feed, DELIVERY, "payment feed"), years)
     verdict = F.when(F.col("reasons") == "", ACCEPTED).otherwise(QUARANTINED)
     warehouse.replace(CHECKED_PAYMENT, rows.withColumn("verdict", verdict))
+
+
+def repairs(feed: DataFrame, years: Collection[int]) -> DataFrame:
+    """The rows whose pay date or billing period is sound but in another notation, rewritten.
+
+    The text that came is kept as `delivered_pay_date` and `delivered_billing_period`. Rows without
+    remaining `reasons` can be handed back to staging as they are.
+    """
+    day = F.regexp_replace("pay_date", *_DOTTED_DATE)
+    period = F.regexp_replace("billing_period", *_SLASHED_PERIOD)
+    day_helps = F.col("pay_date").contains(".") & real_date(day).isNotNull()
+    period_helps = F.col("billing_period").contains("/") & is_period(period)
+    rows = feed.where(day_helps | period_helps).withColumns(
+        {
+            "pay_date": F.when(day_helps, day).otherwise(F.col("pay_date")),
+            "billing_period": F.when(period_helps, period).otherwise(F.col("billing_period")),
+            "delivered_pay_date": F.col("pay_date"),
+            "delivered_billing_period": F.col("billing_period"),
+        }
+    )
+    return with_reasons(rows, years)

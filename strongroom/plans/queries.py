@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strongroom.mart.report import REPORT_KEY
 from strongroom.mart.snapshots import REPORT_SNAPSHOT
@@ -11,7 +10,6 @@ from strongroom.mart.star import resolved_fact
 from strongroom.ods.payments import copy_payments
 from strongroom.ods.tables import ODS_PAYMENT, ODS_PAYMENT_HASHED
 from strongroom.ods.users import replace_user_years
-from strongroom.operators.rows import union_all
 from strongroom.plans.catch_up import backfill
 from strongroom.plans.erasure import deleted_users, erase_phones
 from strongroom.plans.reload import received_in_time, reload_years, row_counts
@@ -25,6 +23,7 @@ from strongroom.runs import (
 )
 from strongroom.sources.tables import read_source, read_sources
 from strongroom.storage.warehouse import Warehouse
+from strongroom.vault.checks import key_counts
 from strongroom.vault.inherited import INHERITED_SAT_USER, store_by_user
 from strongroom.vault.model import LEGACY_VAULT, PAYMENT_VAULT, REPORT_VAULT, Vault
 
@@ -44,17 +43,7 @@ def overlapping_year_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all payment years at the same time, and check the vault for keys stored twice."""
     warehouse = Warehouse.in_scratch(spark)
     load_payment_years(warehouse, read_source(spark, source_dir, "stg_payment"), PAYMENT_YEARS)
-    keys = union_all(
-        warehouse.read(entity.table)
-        .groupBy(*entity.identity)
-        .agg(F.min("load_year").alias("load_year"), F.count("*").alias("copies"))
-        .select(F.lit(entity.name).alias("table_name"), "load_year", "copies")
-        for entity in PAYMENT_VAULT.entities
-    )
-    return keys.groupBy("table_name", "load_year").agg(
-        F.sum("copies").alias("row_count"),
-        F.count_if(F.col("copies") > 1).alias("keys_stored_twice"),
-    )
+    return key_counts(warehouse, PAYMENT_VAULT.entities)
 
 
 def report_mart_load(spark: SparkSession, source_dir: str, year: int = LAST_RUN) -> DataFrame:

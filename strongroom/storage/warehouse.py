@@ -131,6 +131,13 @@ class Warehouse:
         left_over = old_files and old_files & self._files(table, slices)
         self.empty(table, {table.slice_named(path.split("/")[-2]) for path in left_over})
 
+    def compact(self, table: Table, slices: Collection[Slice] | None = None) -> None:
+        """Rewrite slices that many appends have left in small files. No row changes.
+
+        The new files are sized by `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
+        """
+        self.replace(table, self.read(table, slices).hint("rebalance", table.sliced_by), slices)
+
     def empty(self, table: Table, slices: Collection[Slice]) -> None:
         """Overwrite slices with no rows."""
         for value in slices:

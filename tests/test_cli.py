@@ -6,10 +6,13 @@ from strongroom.catalogue import all_queries
 from strongroom.cli import main
 from strongroom.mart.queries import payment_report
 from strongroom.mart.snapshots import REPORT_SNAPSHOT
+from strongroom.ods.payments import with_pay_year
 from strongroom.ods.tables import ODS_PAYMENT
+from strongroom.plans.yearly import load_payment_year
 from strongroom.streaming.queries import stream_user_segments
 from strongroom.streaming.reports import segment_counts
-from tests.support import assert_matches_sql, bag
+from strongroom.vault.model import HUB_USER, SAT_PAY
+from tests.support import assert_matches_sql, bag, delivery, feed_of, files_of
 
 
 def test_the_yearly_jobs_fill_the_warehouse_folder(spark, warehouse, small_sources):
@@ -23,6 +26,34 @@ def test_the_yearly_jobs_fill_the_warehouse_folder(spark, warehouse, small_sourc
     assert set(bag(warehouse.read(ODS_PAYMENT), "pay_year")) == {(2014,)}
 
 
+def test_the_vault_check_passes_after_a_load_and_names_later_damage(spark, warehouse):
+    rows = [delivery(), delivery(pay_doc_num=2), delivery(account=None, pay_doc_num=3)]
+    load_payment_year(warehouse, feed_of(spark, *rows), 2019)
+    command = ["check-vault", "--warehouse", warehouse.root]
+    main(command)
+
+    warehouse.append(SAT_PAY.table, warehouse.read(SAT_PAY.table))
+    warehouse.empty(HUB_USER.table, [2019])
+    with pytest.raises(SystemExit) as failure:
+        main(command)
+    assert str(failure.value).splitlines() == [
+        "link_account_pay: 1 key(s) missing in hub_user",
+        "link_user_account: 1 key(s) missing in hub_user",
+        "sat_pay: 2 key(s) stored twice",
+        "sat_user: 1 key(s) missing in hub_user",
+    ]
+
+
+def test_compacting_a_year_keeps_its_rows_and_the_files_of_other_years(spark, warehouse):
+    for _ in range(3):
+        warehouse.append(ODS_PAYMENT, with_pay_year(feed_of(spark, delivery(), delivery("n/a"))))
+    rows, undated_files = bag(warehouse.read(ODS_PAYMENT)), files_of(warehouse, ODS_PAYMENT, [None])
+    main(["compact", "ods_payment", "2019", "--warehouse", warehouse.root])
+    assert bag(warehouse.read(ODS_PAYMENT)) == rows
+    assert len(files_of(warehouse, ODS_PAYMENT, [2019])) == 1
+    assert files_of(warehouse, ODS_PAYMENT, [None]) == undated_files
+
+
 def test_a_stream_works_off_its_folder_and_stops(spark, warehouse, odd_sources, tmp_path):
     for name in ("mdm_user.parquet", "mdm_user_change.parquet"):
         spark.read.parquet(f"{odd_sources}/{name}").write.parquet(str(tmp_path / name))

@@ -169,6 +169,26 @@ def test_accepted_and_quarantined_rows_together_are_the_feed(spark, warehouse, o
     assert bag(warehouse.read(validation.CHECKED_PAYMENT), *DELIVERY) == bag(feed)
 
 
+def test_only_dates_and_periods_that_exist_are_repaired(spark):
+    # The faulty dates and periods are made up for the test.
+    feed = feed_of(
+        spark,
+        delivery(),
+        delivery("30.02.2019", billing_period="13/2019"),
+        delivery(" 29.02.2020 ", billing_period="5/2019"),
+        delivery("31.12.2012"),
+        delivery(None, billing_period="05/2019 "),
+    )
+    repaired = validation.repairs(feed, range(2013, 2021))
+    assert bag(repaired, "delivered_pay_date", "pay_date", "billing_period", "reasons") == bag(
+        [
+            (" 29.02.2020 ", "2020-02-29", "2019-5", ""),
+            ("31.12.2012", "2012-12-31", "2019-05", "no_run"),
+            (None, None, "2019-05", "bad_date"),
+        ]
+    )
+
+
 def test_a_file_is_ingested_once_even_if_the_first_attempt_stops(spark, warehouse, monkeypatch):
     # The lines, the broken one included, are made up for the test.
     good = "1;CARD;2;AC-1;;2019-05;2019-05-20;-1.5"
