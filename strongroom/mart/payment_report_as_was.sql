@@ -1,16 +1,15 @@
 WITH states AS (
-    SELECT *, '-infinity'::TIMESTAMP AS changed_at FROM users
+    SELECT *, '0001-01-01'::TIMESTAMP AS changed_at FROM users
     UNION ALL BY NAME
-    SELECT * FROM mdm_user_change WHERE op <> 'D'
-),
-as_was AS (
-    FROM payments
-    JOIN states ON payments.user_id = states.user_id AND changed_at::DATE <= pay_date
-    QUALIFY 1 = row_number() OVER (PARTITION BY pay_pk ORDER BY changed_at DESC, change_id DESC)
+    SELECT *
+    FROM mdm_user_change
+    WHERE op <> 'D'
+    QUALIFY 1 = row_number() OVER (PARTITION BY user_id, changed_at ORDER BY change_id DESC)
 )
 SELECT
     billing_year, legal_type, district, billing_mode, is_vip,
     count(*) AS payments,
     sum(sum)::DECIMAL(28, 2) AS payment_sum
-FROM as_was
+FROM payments
+ASOF JOIN states ON payments.user_id = states.user_id AND pay_date + INTERVAL 1 DAY > changed_at
 GROUP BY ALL

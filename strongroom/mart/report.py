@@ -162,14 +162,13 @@ def cube(versions: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def vault_payments(link: DataFrame, period_hub: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Rows of (pay_pk, sum) with their `user_pk` and billing year, by way of the pay link."""
+def vault_payments(link: DataFrame, period_hub: DataFrame) -> DataFrame:
+    """Each `pay_pk` of the pay link with its `user_pk`, billing period and billing year."""
     periods = period_hub.select("billing_period_pk", "billing_period_key")
     periods = periods.withColumnRenamed("billing_period_key", "billing_period")
     # 10,000 years have 210,000 ways to write a month, whatever else the hub may hold.
     months = F.broadcast(payments.with_billing_dates(periods.where(is_period("billing_period"))))
-    ties = link.select("pay_pk", "user_pk", "billing_period_pk").join(months, "billing_period_pk")
-    return amounts.select("pay_pk", "sum").join(ties, "pay_pk")
+    return link.select("pay_pk", "user_pk", "billing_period_pk").join(months, "billing_period_pk")
 
 
 def vault_users(user_hub: DataFrame, staged_users: DataFrame) -> DataFrame:
@@ -182,7 +181,8 @@ def vault_detail(
     link: DataFrame, period_hub: DataFrame, satellite: DataFrame, users: DataFrame
 ) -> DataFrame:
     """Every row of the pay satellite with the attributes of `vault_users` it is reported under."""
-    rows = lookup(vault_payments(link, period_hub, satellite), users, ["user_pk"])
+    versions = lookup(satellite, vault_payments(link, period_hub), ["pay_pk"])
+    rows = lookup(versions, users, ["user_pk"])
     return rows.select("pay_pk", *REPORT_KEY, "billing_period", F.col("sum").alias("payment_sum"))
 
 
@@ -191,7 +191,7 @@ def vault_report(
 ) -> DataFrame:
     """The report from the vault: the totals of `vault_detail`, added up before each join."""
     amounts = satellite.groupBy("pay_pk").agg(F.sum("sum").alias("sum"))
-    rows = vault_payments(link, period_hub, amounts)
+    rows = amounts.join(vault_payments(link, period_hub), "pay_pk")
     return by_report_key(rows, users, "user_pk", payment_sum=F.col("sum"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.amounts import or_zero
 from strongroom.ods.tables import ODS_PAYMENT, ODS_PAYMENT_HASHED
+from strongroom.operators.joins import lookup
 from strongroom.operators.rows import union_all
 from strongroom.session import side_by_side
 from strongroom.sources.users import is_deletion, last_changes
@@ -60,7 +61,7 @@ def _clear(warehouse: Warehouse, table: Table, users: DataFrame) -> DataFrame:
     if slices := table.rows_per_slice(found.where(F.col("phones_cleared") > 0)):
         key = _user_key(table)
         marked = users.select(key, F.lit(True).alias("erased"))
-        rows = warehouse.read(table, slices).join(marked, key, "left")
+        rows = lookup(warehouse.read(table, slices), marked, [key], "left")
         rows = rows.withColumn("phone", F.when(F.isnull("erased"), F.col("phone")))
         # Phone numbers are few enough to be guessed from their hash.
         warehouse.replace(table, rows.withColumn("user_hashdif", phone_hashdiff()), slices)
@@ -70,7 +71,7 @@ def _clear(warehouse: Warehouse, table: Table, users: DataFrame) -> DataFrame:
 def _remove(warehouse: Warehouse, table: Table, users: DataFrame) -> DataFrame:
     found = _found(warehouse, table, users, {"satellite_rows_removed": F.count("*")})
     if slices := table.rows_per_slice(found):
-        rows = warehouse.read(table, slices).join(users, _user_key(table), "left_anti")
+        rows = lookup(warehouse.read(table, slices), users, [_user_key(table)], "left_anti")
         warehouse.replace(table, rows, slices)
     return found
 
@@ -78,9 +79,14 @@ def _remove(warehouse: Warehouse, table: Table, users: DataFrame) -> DataFrame:
 def _found(
     warehouse: Warehouse, table: Table, users: DataFrame, counts: dict[str, Column]
 ) -> DataFrame:
-    """Counts over the users' rows by user and slice, fixed before the rows change."""
-    rows = warehouse.read(table).join(users, _user_key(table)).groupBy("user_id", table.sliced_by)
-    return materialize(rows.agg(*(count.alias(name) for name, count in counts.items())))
+    """Counts over the users' rows by user and slice, fixed before the rows change.
+
+    Rows are counted before the join, in which a busy user then weighs as much as any other.
+    """
+    key = _user_key(table)
+    per_user = warehouse.read(table).groupBy(key, table.sliced_by)
+    per_user = per_user.agg(*(count.alias(name) for name, count in counts.items()))
+    return materialize(per_user.join(users, key))
 
 
 def _user_key(table: Table) -> str:

@@ -16,6 +16,7 @@ from functools import cached_property
 from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import NumberFormatException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,7 +143,13 @@ class Warehouse:
         """Overwrite slices with no rows."""
         for value in slices:
             nothing = self.spark.createDataFrame([], ddl(table.columns)).drop(table.sliced_by)
-            _insert(f"OVERWRITE {self._name(table)} {_partition(table, value)}", nothing.limit(0))
+            target = f"OVERWRITE {self._name(table)} {_partition(table, value)}"
+            try:
+                _insert(target, nothing.limit(0))
+            except NumberFormatException:
+                # Spark 4.1 empties the null slice of a number column, then fails to spell its name.
+                if value is not None or self._files(table, [None]):
+                    raise
 
     def mark(self, table: Table, slices: Collection[Slice]) -> None:
         """Add slices without rows. This takes no Spark job, and schedulers can wait for them."""

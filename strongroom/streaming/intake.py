@@ -115,17 +115,21 @@ def arrivals(feed: DataFrame, legacy_feed: DataFrame) -> DataFrame:
 
 
 def match_arrivals(warehouse: Warehouse, new_arrivals: DataFrame) -> None:
-    """Match a batch of `arrivals` with each other and with the earlier ones of their documents."""
-    batch = Batch.of(new_arrivals.distinct(), MAIN_ARRIVAL)
+    """Match a batch of `arrivals` with each other and with the earlier ones of their documents.
+
+    An arrival that is remembered twice changes no match, so repeats are not searched for.
+    """
+    batch = Batch.of(new_arrivals, MAIN_ARRIVAL)
     if not batch.size:
         return
     warehouse.append(MAIN_ARRIVAL, batch.rows.where("not is_legacy"))
 
     years = {year + step for year in batch.slices for step in (-1, 0, 1)}
-    main = batch.near(warehouse.read(MAIN_ARRIVAL, years), DOCUMENT)
     stored = batch.near(warehouse.read(FEED_MATCH, years), DOCUMENT)
     new = batch.rows.where("is_legacy").withColumnRenamed("received_at", "legacy_received_at")
-    rows = _with_first_match(union_all([new, stored]), main.select(*DOCUMENT, "received_at"))
+    legacy = Batch.of(union_all([new, stored]))
+    main = legacy.near(warehouse.read(MAIN_ARRIVAL, years), DOCUMENT)
+    rows = _with_first_match(legacy.rows, main.select(*DOCUMENT, "received_at"))
 
     best = F.least("match", "main_received_at")
     news = rows.where(F.col("is_legacy") | ~best.eqNullSafe(F.col("main_received_at")))

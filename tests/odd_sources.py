@@ -13,7 +13,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 
 from strongroom.sources.schemas import PAYMENT, SOURCE_TABLES
-from tests.support import arrow_table, at
+from tests.support import arrow_table, at, delivery
 
 TABLES = {
     **SOURCE_TABLES,
@@ -38,7 +38,8 @@ REGISTRATIONS = ["2009-12-31 23:59:59.999999", "2010-01-01", "2016-01-01", "2020
 
 def write_odd_sources(folder, seed=0):
     dice = random.Random(seed)
-    feed = _deliveries(dice, 700)
+    last_minute_newcomer = delivery("2020-12-31", received_at="2021-01-01", user_id=18)
+    feed = [*_deliveries(dice, 700), last_minute_newcomer]
     return _write(
         folder,
         {

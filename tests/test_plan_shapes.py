@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from strongroom.analytics.queries import top_payers
 from strongroom.catalogue import all_queries
-from strongroom.mart.queries import payment_report
+from strongroom.mart.queries import payment_report, report_fact_unknown_members
+from strongroom.mart.report import vault_detail
 from strongroom.operators.deltas import latest_loads, unseen
 from strongroom.operators.joins import lookup
 from strongroom.operators.rows import on_all_cores
 from strongroom.previews.ods import payments_of_year, users_of_year
 from strongroom.sources.tables import read_source
+from strongroom.sources.users import profiles
 from strongroom.storage.batches import Batch
 from strongroom.vault.direct import offered_rows, table_rows
 from strongroom.vault.loads import append_rows
 from strongroom.vault.model import LINK_ACCOUNT_PAY
 from strongroom.vault.queries import payment_hash_stage
-from tests.support import executed_plan
+from tests.support import executed_plan, frame, user, users_of
 
 SPLIT_ANY_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -94,6 +96,22 @@ def test_the_newest_load_of_a_hot_key_is_found_by_many_tasks(skewed):
     assert "skew=true" in plan and "Window" not in plan
 
 
+def test_the_many_versions_of_one_payment_meet_their_link_row_in_many_tasks(spark, skewed):
+    satellite = skewed.select(F.col("key").alias("pay_pk"), F.col("payload").alias("sum"))
+    link = satellite.select("pay_pk").distinct()
+    link = link.withColumns({"user_pk": F.col("pay_pk"), "billing_period_pk": F.col("pay_pk") % 2})
+    periods = {"billing_period_pk": "bigint", "billing_period_key": "string"}
+    period_hub = frame(spark, periods, [(0, "2019-05"), (1, "2019-06")])
+    users = profiles(users_of(spark, user(0))).withColumnRenamed("user_id", "user_pk")
+    plan = executed_plan(vault_detail(link, period_hub, satellite, users))
+    assert re.search(r"skew=true\) \[coalesce\(pay_pk", plan)
+
+
+def test_all_dimensions_are_looked_up_in_one_scan_of_the_members(spark, small_sources):
+    plan = executed_plan(report_fact_unknown_members(spark, small_sources))
+    assert len(re.findall(r"FileScan parquet \[dimension", plan)) == 1
+
+
 def test_a_bucketed_link_is_not_shuffled_to_find_new_keys(
     spark, warehouse, small_sources, configure
 ):
