@@ -19,7 +19,7 @@ from strongroom.mart.star import adopt_dimensions, load_star
 from strongroom.ods import files, payments, users, validation
 from strongroom.ods.tables import ODS_PAYMENT, ODS_PAYMENT_HASHED
 from strongroom.plans import catch_up, erasure, reload, yearly
-from strongroom.runs import PAYMENT_YEARS
+from strongroom.runs import payment_years_until
 from strongroom.session import build_session
 from strongroom.sources.files import read_lines
 from strongroom.sources.tables import read_source, stream_source
@@ -132,8 +132,9 @@ def ingest_files(run: Run) -> None:
 
 
 def check_feed(run: Run) -> None:
-    """Divide the payment feed into accepted and quarantined rows, and count the faults."""
-    validation.check_feed(run.warehouse, run.source("stg_payment"), PAYMENT_YEARS)
+    """Quarantine the feed rows that no run up to a year can use, and count the faults."""
+    years = payment_years_until(run.options.year)
+    validation.check_feed(run.warehouse, run.source("stg_payment"), years)
     run.emit(run.warehouse.read(validation.CHECKED_PAYMENT).groupBy("verdict", "reasons").count())
 
 
@@ -232,7 +233,7 @@ _COMMANDS = {
     inherit_dimensions: _LOAD,
     load_mapping: ("mapping", "year", *_LOAD),
     ingest_files: ("--text", *_LOAD),
-    check_feed: (*_LOAD, "--output"),
+    check_feed: ("year", *_LOAD, "--output"),
     consolidate_feeds: _LOAD,
     merge_payments: _LOAD,
     merge_users: _LOAD,

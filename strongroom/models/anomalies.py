@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.text import clean_text
 from strongroom.operators.joins import lookup
-from strongroom.operators.ordered import OrderedGroups
+from strongroom.operators.ranks import with_position
 from strongroom.operators.rows import first_that_applies
 from strongroom.sources.payments import PAY_KEY, VERSION
 from strongroom.storage.scratch import as_table
@@ -52,9 +52,7 @@ def anomaly_scores(payments: DataFrame, users: DataFrame) -> DataFrame:
 
 def with_review_rank(scores: DataFrame) -> DataFrame:
     """Number all payments from the most unusual, in parallel. Ties go by pay key."""
-    queue = scores.withColumn("queue", F.lit(0))
-    ranked = OrderedGroups.of(as_table(queue), ["queue"], [-F.col("anomaly_score"), *PAY_KEY])
-    return ranked.with_row_number("review_rank").rows.drop("queue")
+    return with_position(scores, [F.desc("anomaly_score"), *PAY_KEY], "review_rank")
 
 
 def _payer_norms(payments: DataFrame, users: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from strongroom.functions.dates import period_year
 from strongroom.functions.text import clean_text
 from strongroom.ods.tables import ODS_PAYMENT, ODS_PAYMENT_HASHED
 from strongroom.operators.joins import lookup
-from strongroom.operators.rows import on_all_cores
 from strongroom.operators.slices import year_of, year_slice
 from strongroom.sources.payments import DOCUMENT, PAY_KEY, PAY_KEY_BY_NUMBER, cleaned, keyed
 from strongroom.sources.schemas import DELIVERY, PAYMENT
@@ -45,17 +44,18 @@ def with_pay_year(deliveries: DataFrame) -> DataFrame:
 
 def copy_payments(warehouse: Warehouse, feed: DataFrame) -> None:
     """Make the operational table a copy of a whole feed. Undated rows get a slice of their own."""
-    warehouse.replace(ODS_PAYMENT, with_pay_year(feed))
+    warehouse.replace(ODS_PAYMENT, ODS_PAYMENT.packed(with_pay_year(feed)))
 
 
 def replace_payment_years(warehouse: Warehouse, feed: DataFrame, years: Collection[int]) -> None:
     """Put the feed's rows of some years in place of the stored ones, even where it has none."""
-    warehouse.replace(ODS_PAYMENT, with_pay_year(year_slice(feed, "pay_date", years)), years)
+    rows = with_pay_year(year_slice(feed, "pay_date", years))
+    warehouse.replace(ODS_PAYMENT, ODS_PAYMENT.packed(rows, years), years)
 
 
 def hash_payment_years(warehouse: Warehouse, record_source: str, years: Collection[int]) -> None:
     """Stage some years of the operational table, in place of those years of the hashed table."""
-    staged = stage_payments(on_all_cores(warehouse.read(ODS_PAYMENT, years)), record_source)
+    staged = stage_payments(warehouse.read(ODS_PAYMENT, years), record_source)
     warehouse.replace(ODS_PAYMENT_HASHED, staged.withColumn("pay_year", F.year("load_date")), years)
 
 

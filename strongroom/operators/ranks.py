@@ -1,18 +1,33 @@
-"""Exact medians and exact-size samples of groups of any size."""
+"""Exact ranks, medians and exact-size samples of tables and groups of any size."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.operators.joins import lookup
 from strongroom.operators.ordered import OrderedGroups
+from strongroom.storage.scratch import as_table
 
 _BAND_BITS = 12
 
 
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 by `order`, with one parallel sort.
+
+    Each task numbers its own range. Only one row per task is gathered, to add up their offsets.
+    """
+    places = {"_task": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    # Range boundaries are sampled, so they must be fixed before two plans rely on them.
+    ranges = as_table(rows.orderBy(*order).withColumns(places))
+    tasks = ranges.groupBy("_task").agg(F.count("*").alias("rows"), F.max(name).alias("last"))
+    offset = F.sum("rows").over(Window.orderBy("_task")) - F.col("last")
+    numbered = ranges.join(F.broadcast(tasks.select("_task", offset.alias("_offset"))), "_task")
+    return numbered.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name))
+
+
 def lower_medians(
     rows: DataFrame, group: Sequence[str], value: str, sized_by: DataFrame | None = None
 ) -> DataFrame:

@@ -30,15 +30,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def on_all_cores(stored: DataFrame) -> DataFrame:
-    """Deal out rows that lie in too few files to keep the cores busy, ahead of costly row work.
-
-    Rows in enough files, which is any large table, are returned as they are and not shuffled.
-    """
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.hint("rebalance") if stored.rdd.getNumPartitions() < cores else stored
-
-
 def first_that_applies(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds."""
     labels = [F.when(condition, label) for label, condition in cases.items()]

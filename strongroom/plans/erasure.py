@@ -12,19 +12,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.amounts import or_zero
+from strongroom.ods.files import FILE_PAYMENT
+from strongroom.ods.payments import CONSOLIDATED_PAYMENT
 from strongroom.ods.tables import ODS_PAYMENT, ODS_PAYMENT_HASHED
+from strongroom.ods.validation import CHECKED_PAYMENT
 from strongroom.operators.joins import lookup
 from strongroom.operators.rows import union_all
 from strongroom.session import side_by_side
 from strongroom.sources.users import is_deletion, last_changes
 from strongroom.storage.scratch import materialize
 from strongroom.storage.warehouse import Table, Warehouse
+from strongroom.streaming.intake import DISTINCT_PAYMENT
+from strongroom.streaming.vault import LIVE_SAT_USER, PHONE_SIGHTING
 from strongroom.vault.inherited import COMPACT_SAT_USER, INHERITED_SAT_USER
 from strongroom.vault.model import SAT_USER
 from strongroom.vault.staging import hashed, phone_hashdiff
 
-PAYMENT_TABLES = (ODS_PAYMENT, ODS_PAYMENT_HASHED)
-SATELLITES = (SAT_USER.table, INHERITED_SAT_USER, COMPACT_SAT_USER)
+PAYMENT_TABLES = (
+    ODS_PAYMENT,
+    ODS_PAYMENT_HASHED,
+    CHECKED_PAYMENT,
+    CONSOLIDATED_PAYMENT,
+    DISTINCT_PAYMENT,
+    FILE_PAYMENT,
+)
+SATELLITES = (SAT_USER.table, INHERITED_SAT_USER, COMPACT_SAT_USER, LIVE_SAT_USER, PHONE_SIGHTING)
 
 _RECEIPT = ("phones_cleared", "satellite_rows_removed", "payment_rows_kept")
 

@@ -14,6 +14,7 @@ from strongroom.operators.rows import first_that_applies, has_all, union_all
 from strongroom.sources.payments import (
     ARRIVAL_ORDER,
     DOCUMENT,
+    DOCUMENT_BY_NUMBER,
     PAY_KEY,
     PAY_KEY_BY_NUMBER,
     VERSION,
@@ -135,19 +136,20 @@ def unloaded_payers(
 def conflicting_documents(feed: DataFrame) -> DataFrame:
     """The documents that are booked under more than one pay key, and in which parts these differ.
 
-    The three distinct counts triple the rows they run on, so they run on the conflicts only.
+    Distinct counts multiply the rows they run on, so they run on the conflicts only. Those are the
+    documents whose least and greatest booking differ.
     """
-    bookings = cleaned(feed, having=PAY_KEY).groupBy(*PAY_KEY)
-    bookings = bookings.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
-    documents = bookings.groupBy(*DOCUMENT).agg(
-        F.count("*").alias("bookings"),
-        F.min("first").alias("first_received_at"),
-        F.max("last").alias("last_received_at"),
-    )
     parts = {"users": "user_id", "accounts": "account", "periods": "billing_period"}
+    deliveries, booking = cleaned(feed, having=PAY_KEY), F.struct(*parts.values())
+    documents = deliveries.groupBy(*DOCUMENT_BY_NUMBER)
+    conflicts = documents.agg((F.min(booking) != F.max(booking)).alias("differ")).where("differ")
     return (
-        lookup(bookings, documents.where(F.col("bookings") > 1), DOCUMENT)
-        .groupBy(*documents.columns)
-        .agg(*(F.count_distinct(column).alias(name) for name, column in parts.items()))
-        .select(*DOCUMENT, "bookings", *parts, "first_received_at", "last_received_at")
+        lookup(deliveries, conflicts, DOCUMENT_BY_NUMBER, "left_semi")
+        .groupBy(*DOCUMENT)
+        .agg(
+            F.count_distinct(*parts.values()).alias("bookings"),
+            *(F.count_distinct(column).alias(name) for name, column in parts.items()),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
     )

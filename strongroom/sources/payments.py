@@ -27,6 +27,7 @@ VERSION = ("pay_date", "sum")
 ARRIVAL_ORDER = ("received_at", *VERSION)
 
 # Spark sorts by a prefix of the first column, so sorting goes fastest with the rarest value first.
+DOCUMENT_BY_NUMBER = ("pay_doc_num", "pay_doc_type")
 PAY_KEY_BY_NUMBER = ("pay_doc_num", "user_id", "pay_doc_type", "account", "billing_period")
 
 _TEXT_COLUMNS = ("pay_doc_type", "account", "phone", "billing_period")

@@ -81,5 +81,7 @@ def merge(
     if batch.size:
         stored = warehouse.read(table, batch.slices)
         combined = combine(batch.near(stored, key).unionByName(batch.rows))
+        if batch.is_small:
+            combined = table.packed(combined, batch.slices)
         warehouse.replace(table, batch.far(stored, key).unionByName(combined), batch.slices)
     return batch

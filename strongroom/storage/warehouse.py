@@ -62,6 +62,15 @@ class Table:
         """How many of the rows belong to each slice. Slices are years or shards, and few."""
         return dict(rows.groupBy(self.sliced_by).count().collect())
 
+    def packed(self, rows: DataFrame, slices: Collection[Slice] | None = None) -> DataFrame:
+        """The rows of some slices, shuffled so that they are written as few files of even size.
+
+        Otherwise each task writes a file for every slice it has a row of, and late payments make
+        that all slices. Spark splits a large slice into pieces of its advisory partition size.
+        """
+        is_single = slices is not None and len(slices) == 1
+        return rows.hint("rebalance") if is_single else rows.hint("rebalance", self.sliced_by)
+
 
 def marker_table(name: str, marker: str, kind: str) -> Table:
     """A table without rows, whose slices are added with `Warehouse.mark` to record small facts."""
@@ -133,11 +142,9 @@ class Warehouse:
         self.empty(table, {table.slice_named(path.split("/")[-2]) for path in left_over})
 
     def compact(self, table: Table, slices: Collection[Slice] | None = None) -> None:
-        """Rewrite slices that many appends have left in small files. No row changes.
-
-        The new files are sized by `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
-        """
-        self.replace(table, self.read(table, slices).hint("rebalance", table.sliced_by), slices)
+        """Rewrite slices that many appends have left in small files. No row changes."""
+        rows = self.read(table, slices)
+        self.replace(table, table.packed(rows), slices)
 
     def empty(self, table: Table, slices: Collection[Slice]) -> None:
         """Overwrite slices with no rows."""
@@ -153,8 +160,8 @@ class Warehouse:
 
     def mark(self, table: Table, slices: Collection[Slice]) -> None:
         """Add slices without rows. This takes no Spark job, and schedulers can wait for them."""
-        partitions = " ".join(_partition(table, value) for value in slices)
-        self.spark.sql(f"ALTER TABLE {self._name(table)} ADD IF NOT EXISTS {partitions}")
+        if partitions := " ".join(_partition(table, value) for value in slices):
+            self.spark.sql(f"ALTER TABLE {self._name(table)} ADD IF NOT EXISTS {partitions}")
 
     def settle(self, table: Table, proposal: Slice) -> Slice:
         """A fact that is decided once: the table's marker, which the first proposal becomes."""

@@ -13,7 +13,7 @@ from strongroom.ods.payments import with_pay_year
 from strongroom.operators.latest import latest
 from strongroom.operators.ordered import OrderedGroups
 from strongroom.operators.rows import union_all
-from strongroom.sources.payments import DOCUMENT, cleaned
+from strongroom.sources.payments import DOCUMENT, DOCUMENT_BY_NUMBER, cleaned
 from strongroom.sources.schemas import PAYMENT
 from strongroom.storage.batches import Batch, append_new, merge
 from strongroom.storage.warehouse import Table, Warehouse
@@ -146,7 +146,7 @@ def _with_first_match(legacy: DataFrame, main: DataFrame) -> DataFrame:
     timeline = union_all([legacy, main]).withColumn(
         "at", F.coalesce("received_at", delivered - F.lit(MATCH_WITHIN))
     )
-    documents = OrderedGroups.of(timeline, DOCUMENT[::-1], ["at", "received_at"], may_fold=True)
+    documents = OrderedGroups.of(timeline, DOCUMENT_BY_NUMBER, ["at", "received_at"], may_fold=True)
     rows = documents.with_next("match", F.col("received_at")).rows.where(delivered.isNotNull())
     in_time = F.col("match") <= delivered + F.lit(MATCH_WITHIN)
     return rows.withColumn("match", F.when(in_time, F.col("match")))

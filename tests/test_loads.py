@@ -9,15 +9,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from strongroom.catalogue import all_tables
 from strongroom.mart import snapshots, star
 from strongroom.mart.report import report
 from strongroom.ods import files, payments, users, validation
 from strongroom.ods.tables import ODS_PAYMENT, ODS_PAYMENT_HASHED
 from strongroom.plans import yearly
-from strongroom.plans.catch_up import LOAD_PROGRESS, catch_up_payments
-from strongroom.plans.erasure import deleted_users, erase_phones
+from strongroom.plans.catch_up import catch_up_payments
+from strongroom.plans.erasure import PAYMENT_TABLES, SATELLITES, deleted_users, erase_phones
+from strongroom.plans.progress import LOAD_PROGRESS
 from strongroom.sources.schemas import DELIVERY, DIMENSION_MEMBER, FILE_LINE
 from strongroom.sources.tables import read_source, read_sources
+from strongroom.streaming.intake import add_payments
+from strongroom.streaming.vault import add_phones
 from strongroom.vault import model
 from strongroom.vault.direct import table_rows
 from strongroom.vault.loads import load_entity
@@ -40,6 +44,11 @@ def vault_contents(warehouse):
     return {entity.name: bag(warehouse.read(entity.table), *entity.columns) for entity in entities}
 
 
+def all_stored_text(warehouse):
+    stored = Path(warehouse.root).rglob("part-*")
+    return str([pq.ParquetFile(file).read().to_pylist() for file in stored])
+
+
 def test_the_stored_vault_equals_the_derived_one_and_repeats_add_nothing(
     spark, warehouse, odd_sources
 ):
@@ -92,6 +101,8 @@ def test_a_stopped_catch_up_goes_on_without_redoing_finished_steps(spark, wareho
         catch_up_payments(warehouse, feed, 2013, 2014)
     finished = set(warehouse.slices(LOAD_PROGRESS))
     assert {"2013.sat_pay", "2014.link_account_pay"} <= finished and "2014.sat_pay" not in finished
+    with pytest.raises(ValueError, match="payment run for 2014 has not finished"):
+        yearly.load_mart_year(warehouse, users_of(spark, user()), 2014)
 
     operational_files = files_of(warehouse, ODS_PAYMENT)
     catch_up_payments(warehouse, feed, 2013, 2014)
@@ -222,7 +233,28 @@ def test_an_erased_phone_and_its_hash_are_in_no_file_of_the_warehouse(spark, war
     deleted = deleted_users(changes_of(spark, change(1, 1, "D", "2020-01-01"), *returned))
     assert bag(erase_phones(warehouse, deleted)) == bag([(1, 2, 1, 2)])
 
-    stored = str([pq.read_table(file).to_pylist() for file in Path(warehouse.root).rglob("part-*")])
+    stored = all_stored_text(warehouse)
     assert "KEPT" in stored and "GONE" not in stored and hashdiff not in stored
     assert bag(warehouse.read(ODS_PAYMENT), "user_id", "sum") == bag(feed, "user_id", "sum")
     assert files_of(warehouse, ODS_PAYMENT, [2018]) == other_year
+
+
+def test_erasure_covers_every_table_with_a_phone():
+    with_phone = {name for name, table in all_tables().items() if "phone" in table.columns}
+    assert {table.name for table in (*PAYMENT_TABLES, *SATELLITES)} == with_phone
+
+
+def test_phones_are_erased_from_checked_consolidated_and_streamed_tables(spark, warehouse):
+    feed = feed_of(spark, delivery("n/a", phone="GONE"), delivery(user_id=2, phone="KEPT"))
+    # The line is made up for the test.
+    line = "1;CARD;2;AC-1;GONE;2019-05;2019-05-20;7"
+    files.ingest_files(warehouse, frame(spark, FILE_LINE, [("a.csv", 2, line)]))
+    validation.check_feed(warehouse, feed, [2019])
+    payments.consolidate_feeds(warehouse, feed, feed)
+    add_payments(warehouse, feed)
+    add_phones(warehouse, feed)
+
+    deleted = deleted_users(changes_of(spark, change(1, 1, "D", "2020-01-01")))
+    assert bag(erase_phones(warehouse, deleted)) == bag([(1, 4, 2, 4)])
+    stored = all_stored_text(warehouse)
+    assert "KEPT" in stored and "GONE" not in stored

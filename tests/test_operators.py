@@ -15,7 +15,7 @@ from strongroom.operators.dimensions import new_members, with_member_ids
 from strongroom.operators.graphs import chain_ends, connected_components
 from strongroom.operators.latest import earliest, latest
 from strongroom.operators.ordered import OrderedGroups, has_large_group
-from strongroom.operators.ranks import lower_medians, stratified_sample
+from strongroom.operators.ranks import lower_medians, stratified_sample, with_position
 from strongroom.sources.schemas import DIMENSION_MEMBER
 from tests.support import at, bag, frame
 
@@ -77,6 +77,14 @@ def test_a_sample_tells_large_groups_from_small_ones(spark, configure):
     assert not has_large_group(spark.range(100_000).select(F.col("id") % 20).toDF("key"))
 
 
+def test_positions_run_on_from_task_to_task(spark, any_size):
+    dice = random.Random(7)
+    rows = [(dice.choice([0, 0, dice.randrange(50)]), number) for number in range(500)]
+    expected = sorted(rows, key=lambda row: (-row[0], row[1]))
+    numbered = with_position(frame(spark, PAIRS, rows), [F.desc("a"), "b"], "place")
+    assert bag(numbered) == bag((*row, place) for place, row in enumerate(expected, 1))
+
+
 def test_medians_are_exact(spark, any_size):
     dice = random.Random(2)
     rows = [(group, place, dice.randrange(90)) for group, place, _ in grouped_rows()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from strongroom.analytics.queries import top_payers
 from strongroom.catalogue import all_queries
 from strongroom.mart.queries import payment_report, report_fact_unknown_members
 from strongroom.mart.report import vault_detail
+from strongroom.ods.tables import ODS_PAYMENT
 from strongroom.operators.deltas import latest_loads, unseen
 from strongroom.operators.joins import lookup
-from strongroom.operators.rows import on_all_cores
 from strongroom.previews.ods import payments_of_year, users_of_year
 from strongroom.sources.tables import read_source
 from strongroom.sources.users import profiles
@@ -50,11 +51,13 @@ def test_staging_does_not_shuffle(spark, small_sources):
     assert "Exchange" not in executed_plan(payment_hash_stage(spark, small_sources))
 
 
-def test_rows_are_dealt_out_only_if_they_would_leave_cores_idle(spark):
-    cores = spark.sparkContext.defaultParallelism
-    for parts in (1, cores):
-        plan = executed_plan(on_all_cores(spark.range(100, numPartitions=parts)))
-        assert ("Exchange" in plan) == (parts < cores)
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_packing_never_gives_a_large_slice_to_one_task(skewed, configure, tmp_path, adaptive):
+    configure({"spark.sql.adaptive.enabled": adaptive})
+    rows = skewed.withColumn("pay_year", F.when(F.col("id") % 1000 == 0, 2013).otherwise(2020))
+    ODS_PAYMENT.packed(rows).write.partitionBy("pay_year").parquet(str(tmp_path / "table"))
+    files = Counter(file.parent.name for file in tmp_path.rglob("part-*"))
+    assert files == {"pay_year=2020": 8, "pay_year=2013": 1 if adaptive == "true" else 8}
 
 
 def test_the_report_reads_only_the_columns_it_needs(spark, small_sources):
