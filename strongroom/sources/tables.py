@@ -34,12 +34,13 @@ def read_sources(spark: SparkSession, source_dir: str, *names: str) -> list[Data
 def stream_source(
     spark: SparkSession, source_dir: str, name: str, batch_bytes: int = 64 << 30
 ) -> DataFrame:
-    """The files that arrive in a source table's folder, as a stream with the declared schema.
+    """A source table's files as they arrive, as a stream with the declared schema.
 
-    A backlog is worked off in batches of about `batch_bytes`.
+    They may lie in subfolders. A backlog is worked off in batches of about `batch_bytes`.
     """
     reader = spark.readStream.schema(ddl(SOURCE_TABLES[name]))
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(source_path(source_dir, name))
+    reader = reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+    return reader.parquet(source_path(source_dir, name))
 
 
 def conform(rows: DataFrame, columns: Columns, table: str) -> DataFrame:

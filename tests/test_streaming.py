@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from strongroom.catalogue import all_queries
+from strongroom.sources.schemas import DELIVERY
 from strongroom.sources.tables import read_source, source_path, stream_source
 from strongroom.streaming import intake, queries, reports, running, vault
 from strongroom.vault.model import LINK_USER_ACCOUNT
-from tests.support import assert_matches_sql, bag, delivery, feed_of, user, users_of
+from tests.support import arrow_table, assert_matches_sql, bag, delivery, feed_of, user, users_of
 
 STREAM_QUERIES = [query for query in all_queries().values() if query.__module__ == queries.__name__]
 
@@ -54,6 +56,15 @@ def test_order_and_crashes_do_not_change_the_result(
     assert applied == [0, 1, 1]
 
 
+@pytest.mark.parametrize("place", ["stg_payment.parquet", "stg_payment.parquet/day=1/a.parquet"])
+def test_a_streamed_source_may_be_one_file_or_have_subfolders(spark, warehouse, tmp_path, place):
+    (tmp_path / place).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(DELIVERY, [delivery()]), tmp_path / place)
+    feed = stream_source(spark, str(tmp_path), "stg_payment")
+    running.drain(intake.distinct_payments_job(warehouse, feed))
+    assert bag(warehouse.read(intake.DISTINCT_PAYMENT), "sum", "pay_year") == bag([(100, 2019)])
+
+
 def test_a_late_phone_splits_a_stretch_and_renumbers_what_follows(spark, warehouse):
     def sightings(**phones):
         rows = [delivery(phone=phone, received_at=f"{y[1:]}-06-01") for y, phone in phones.items()]
