@@ -45,8 +45,13 @@ def all_queries() -> dict[str, Query]:
 
 
 def all_tables() -> dict[str, Table]:
-    """Every table that a module of this library declares, by name."""
-    found = pkgutil.walk_packages(import_module(__package__).__path__, f"{__package__}.")
+    """Every table that a module of the warehouse declares, by name."""
+    packages = {import_module(f"{__package__}.{name.partition('.')[0]}") for name in QUERY_MODULES}
+    found = [
+        module
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
     values = [value for module in found for value in vars(import_module(module.name)).values()]
     values += [entity.table for entity in PAYMENT_VAULT.entities]
     return {value.name: value for value in values if isinstance(value, Table)}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strongroom.operators.joins import lookup
 from strongroom.operators.rows import union_all
-from strongroom.storage.scratch import as_table
+from strongroom.storage.scratch import as_table, working_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,20 +17,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Todor, 2020): each node is replaced by the neighbour with the lowest hash, which shrinks the
     graph by a constant share per pass whatever its shape.
     """
-    edges = as_table(_simple(edges, "a", "b"))
-    passes = []
-    while not (passes and edges.isEmpty()):
-        passes.append(as_table(_leaders(edges, seed=len(passes))))
-        for end in ("a", "b"):
-            leaders = passes[-1].toDF(end, f"{end}_leader")
-            edges = lookup(edges, leaders, [end])
-        edges = as_table(_simple(edges, "a_leader", "b_leader"))
-
-    components = passes.pop()
-    for leaders in reversed(passes):
-        merged = lookup(leaders, components.toDF("leader", "final"), ["leader"], "left")
-        components = merged.select("node", F.coalesce("final", "leader"))
-    return components.toDF("node", "component")
+    with working_tables(edges.sparkSession) as keep:
+        edges = keep(_simple(edges, "a", "b"))
+        passes = []
+        while not (passes and edges.isEmpty()):
+            passes.append(keep(_leaders(edges, seed=len(passes))))
+            for end in ("a", "b"):
+                leaders = passes[-1].toDF(end, f"{end}_leader")
+                edges = lookup(edges, leaders, [end])
+            edges = keep(_simple(edges, "a_leader", "b_leader"))
+
+        components = passes.pop()
+        for leaders in reversed(passes):
+            merged = lookup(leaders, components.toDF("leader", "final"), ["leader"], "left")
+            components = merged.select("node", F.coalesce("final", "leader"))
+        return as_table(components.toDF("node", "component"))
 
 
 def _simple(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -57,18 +58,20 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     have met; once no walk meets a smaller one, every cycle has been circled, and the node that is
     its own smallest is the cycle's end. The walks that are still open then start over.
     """
-    walks = as_table(_first_steps(pointers, in_cycle=False))
-    arrived: list[DataFrame] = []
-    while _any(walks, ~F.col("arrived") & F.col("met_smaller")):
-        walks = _doubled(walks, arrived)
+    with working_tables(pointers.sparkSession) as keep:
+        walks = keep(_first_steps(pointers, in_cycle=False))
+        arrived: list[DataFrame] = []
+        while _any(walks, ~F.col("arrived") & F.col("met_smaller")):
+            walks = keep(_doubled(walks, arrived))
 
-    arrived.append(walks.where("arrived"))
-    cycles_cut = F.when(F.col("smallest") != F.col("node"), F.col("next")).alias("next")
-    walks = _first_steps(walks.where("not arrived").select("node", cycles_cut), in_cycle=True)
-    while _any(walks, ~F.col("arrived")):
-        walks = _doubled(walks, arrived)
+        arrived.append(walks.where("arrived"))
+        cycles_cut = F.when(F.col("smallest") != F.col("node"), F.col("next")).alias("next")
+        walks = _first_steps(walks.where("not arrived").select("node", cycles_cut), in_cycle=True)
+        while _any(walks, ~F.col("arrived")):
+            walks = keep(_doubled(walks, arrived))
 
-    return union_all([*arrived, walks]).select("node", F.col("at").alias("end"), "hops", "in_cycle")
+        ends = union_all([*arrived, walks]).withColumnRenamed("at", "end")
+        return as_table(ends.select("node", "end", "hops", "in_cycle"))
 
 
 def _first_steps(pointers: DataFrame, in_cycle: bool) -> DataFrame:
@@ -99,7 +102,7 @@ def _doubled(walks: DataFrame, arrived: list[DataFrame]) -> DataFrame:
             "met_smaller": F.col("on.smallest") < F.col("smallest"),
         }
     )
-    return as_table(extended.drop("on"))
+    return extended.drop("on")
 
 
 def _any(rows: DataFrame, condition: Column) -> bool:

@@ -5,11 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -44,6 +48,23 @@ def as_table(rows: DataFrame) -> DataFrame:
 
     Loops need this: a checkpoint keeps the estimated size, which every join in every pass inflates.
     """
-    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A function like `as_table`, whose tables lie in a new folder that goes when the block ends.
+
+    What is to outlive the block must be written with `as_table` inside it.
+    """
+    folder = scratch_folder(spark)
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
