@@ -6,16 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.llm.columns import text_or_empty
+from strongroom.llm.decontamination import with_leaks
 from strongroom.llm.exact_copies import exact_copies
+from strongroom.llm.language import train_language_model, with_language
 from strongroom.llm.mixing import Recipe, cyclic_weights, mix_plan
 from strongroom.llm.near_copies import near_copies
+from strongroom.llm.quality import score_quality
 from strongroom.llm.sharding import balanced_shards, links_between_equal
-from strongroom.sources.tables import read_source
+from strongroom.llm.style_tree import main_texts
+from strongroom.llm.toxicity import train_severity_model, with_severity
+from strongroom.sources.tables import read_source, read_sources
 from strongroom.storage.scratch import as_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 40
 RECORD_HEADER_BYTES = 16
+TOXIC_GRADES = 3
+
+
+def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of each web page, without the site's template around it."""
+    return main_texts(read_source(spark, source_dir, "pages"))
+
+
+def language_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter marked `held_out`."""
+    docs = read_source(spark, source_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    predicted = with_language(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probability of being good prose, by its content and by its metadata."""
+    scores, _ = score_quality(*read_sources(spark, source_dir, "documents", "labels"))
+    return scores
+
+
+def toxicity_severity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's expected grade of toxicity, from 0 (none) to 3."""
+    docs, labels = read_sources(spark, source_dir, "documents", "labels")
+    model = train_severity_model(docs, labels, "toxic", split_into=TOXIC_GRADES)
+    return with_severity(docs, model).select("doc_id", "toxic", "severity", "grade", "p_toxic")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each document, whether it contains test items of the benchmark, and which and where."""
+    searched = with_leaks(*read_sources(spark, source_dir, "documents", "benchmark"))
+    return searched.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
 def exact_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
