@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from strongroom.llm.batches import from_texts, pieces
 from strongroom.llm.columns import text_or_empty
 from strongroom.llm.learning import balanced_sample
-from strongroom.storage.scratch import working_tables
+from strongroom.storage.scratch import scratch_folder, working_tables
 
 # What may be a credential, by kind. The one group of each pattern is the value.
 _PATTERNS = {
@@ -113,7 +113,10 @@ def train_secret_model(
         forest = RandomForestClassifier(
             numTrees=trees, maxDepth=12, featureSubsetStrategy="onethird", seed=seed
         )
-        return SecretModel(forest.fit(examples), dictionary, cues)
+        # Fresh from the fit, a forest holds on to the session, which tasks cannot always take.
+        stored = scratch_folder(findings.sparkSession)
+        forest.fit(examples).save(stored)
+    return SecretModel(RandomForestClassificationModel.load(stored), dictionary, cues)
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, path: str, threshold: float = 0.5) -> DataFrame:
