@@ -50,6 +50,7 @@ _ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_MARKUP = re.compile(r"<[a-zA-Z!/?]")
 _NUMBER = re.compile(r"\d+")
 
 
@@ -121,7 +122,9 @@ class _Reader(HTMLParser):
             self._linked += len(data) * self._in_link
 
     def close(self) -> None:
-        super().close()
+        """Finish the page. A tag or comment in which it breaks off is not text."""
+        if not _MARKUP.match(self.rawdata):
+            super().close()
         self._end_text()
         _acquit_wrappers(self.boxes)
 
