@@ -145,14 +145,18 @@ def _distinct_features(texts: pa.Array) -> pa.Array:
 
 
 def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features whose texts have the most clearly raised mean grade."""
-    count, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
-    if not spread:
+    """The features whose texts are most clearly more often toxic, or of higher grade, than others."""
+    lowest = examples.agg(F.min("label")).first()[0]
+    measures = [F.col("label"), (F.col("label") > F.lit(lowest)).cast("int")]
+    moments = [F.array(F.avg(measure), F.stddev_pop(measure)) for measure in measures]
+    count, *overall = examples.agg(F.count("*"), *moments).first()
+    if not all(spread for _, spread in overall):
         return np.empty(0, np.uint64)
+
     feature = F.explode(from_texts(_distinct_features, "array<bigint>")).alias("feature")
     texts = F.count("*")
-    chance = spread * F.sqrt(texts * (1 - texts / (count + 1)))
-    evidence = ((F.sum("label") - texts * mean) / chance).alias("evidence")
+    surplus = [(F.sum(each) - texts * mean) / spread for each, (mean, spread) in zip(measures, overall)]
+    evidence = (F.greatest(*surplus) / F.sqrt(texts * (1 - texts / (count + 1)))).alias("evidence")
     ranked = (
         examples.select("label", feature)
         .groupBy("feature")
