@@ -71,8 +71,8 @@ def _searched(docs: DataFrame, benchmark: DataFrame, error_percent: int, block:
     if not others:
         return rows
     passes = (docs.select(digest, _leaks(items, error_percent)) for items in others)
-    found = [as_table(each.select("digest", F.explode_outer("leaks")).distinct()) for each in passes]
-    more = union_all(found).dropna().groupBy("digest").agg(F.collect_list("col").alias("more"))
+    hits = (each.select("digest", F.explode_outer("leaks")).dropna().distinct() for each in passes)
+    more = union_all(map(as_table, hits)).groupBy("digest").agg(F.collect_list("col").alias("more"))
     leaks = F.coalesce(F.concat("leaks", "more"), F.col("leaks"))
     return lookup(rows, more, ["digest"], "left").withColumn("leaks", leaks)
 

@@ -23,13 +23,15 @@ def agreed_labels(labels: DataFrame, name: str) -> DataFrame:
 def balanced_sample(rows: DataFrame, key: Sequence[str], max_rows: int) -> DataFrame:
     """At most `max_rows` rows, drawn by the hash of `key`, with equal room for every `label`.
 
-    The added `weight` is the number of rows that each one stands for.
+    A key is drawn once, so its repeats cannot crowd others out. The added `weight` is the number of
+    rows that each one stands for.
     """
     counts = as_table(rows.groupBy("label").count())
     room = max_rows / max(1, counts.count())
     weights = counts.select("label", F.greatest(F.col("count") / room, F.lit(1.0)).alias("weight"))
     lot = uniform(*key) * F.col("weight")
-    return lookup(rows, weights, ["label"]).where(lot < 1).orderBy(lot, "label").limit(max_rows)
+    drawn = lookup(rows, weights, ["label"]).where(lot < 1).dropDuplicates([*key, "label"])
+    return drawn.orderBy(lot, "label").limit(max_rows)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
