@@ -48,16 +48,20 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class ViewClassifier:
-    """Calibrated log odds of good quality: a weight per slot, and the rows it has learned from."""
+    """Log odds of good quality: each slot's evidence, each trait's weight, and a bias.
 
+    `examples` counts the rows that it has learned from, with true or exchanged labels.
+    """
+
+    evidence: np.ndarray
     weights: np.ndarray
     bias: float
     examples: int
 
     def log_odds(self, slots: pa.Array) -> np.ndarray:
-        """The log odds for each list of slots."""
-        chosen = self.weights[slots.flatten().to_numpy()]
-        return chosen.reshape(len(slots), -1).sum(axis=1) + self.bias if len(slots) else chosen
+        """The calibrated log odds for each list of slots."""
+        terms = map(np.multiply, _by_trait(self.evidence, slots), self.weights)
+        return sum(terms, np.full(len(slots), self.bias))
 
 
 @dataclass(frozen=True)
@@ -134,19 +138,25 @@ def _slot_counts(rows: DataFrame, lessons: Mapping[str, Column]) -> dict[str, np
 def _best_classifier(
     counts: np.ndarray, training: CoTraining, calibration: pa.Table, view: str
 ) -> ViewClassifier:
-    slots = calibration[view].combine_chunks()
-    candidates = [_naive_bayes(counts, weight) for weight in training.pseudo_weights]
-    fits = [(*_calibrated([raw.log_odds(slots)], calibration), raw) for raw in candidates]
-    (scale, bias), _, raw = min(fits, key=lambda fit: fit[1])
-    return ViewClassifier(raw.weights * scale, float(bias), raw.examples)
+    """Naive Bayes counts traits that go together several times, so each is weighed on its own."""
+    slots, fits = calibration[view].combine_chunks(), []
+    for pseudo_weight in training.pseudo_weights:
+        evidence = _naive_bayes(counts, pseudo_weight)
+        fits.append((*_calibrated(_by_trait(evidence, slots), calibration), evidence))
+    fit, _, evidence = min(fits, key=lambda each: each[1])
+    return ViewClassifier(evidence, fit[:-1], float(fit[-1]), int(counts[..., -1].sum()))
 
 
-def _naive_bayes(counts: np.ndarray, pseudo_weight: float) -> ViewClassifier:
+def _naive_bayes(counts: np.ndarray, pseudo_weight: float) -> np.ndarray:
     """One more sighting of each slot, shared like the classes, makes unseen slots weigh nothing."""
     true, taught = counts
     both = true + taught * np.minimum(1, pseudo_weight * true[:, -1:] / taught[:, -1:].clip(1))
     bad, good = np.log(both[:, :-1] / both[:, -1:].clip(1) + 1 / max(1, true[:, -1].sum()))
-    return ViewClassifier(good - bad, 0.0, int(counts[..., -1].sum()))
+    return good - bad
+
+
+def _by_trait(evidence: np.ndarray, slots: pa.Array) -> list[np.ndarray]:
+    return list(evidence[slots.flatten().to_numpy()].reshape(len(slots), -1).T) if len(slots) else []
 
 
 def _calibrated(scores: list[np.ndarray], calibration: pa.Table) -> tuple[np.ndarray, float]:
