@@ -1,9 +1,10 @@
 """Proposing pairs of master-data users who are probably one customer.
 
-Users who paid with the same phone or into the same account form a block. Each member is compared
-with the block's first user, and with the first who also has the same district and legal type. So
-the work grows with the number of users and not with its square, yet no member of any block is left
-out. Once stewards accept a merge, the two count as one user, and the next run compares anew.
+Users who paid with the same phone or into the same account form a block. Each member is paired with
+the block's first user, with the first who has the same district and legal type, and with their
+neighbour when the block is sorted by attributes and by what its members use. Users who are alike
+thus meet wherever they stand in a block, while the work grows with its size and not with the
+square. Each pair is then judged on everything that its two users have in common.
 
 Evidence is added up as log odds, as in the record linkage of Fellegi and Sunter (1969). The weights
 are judgement, so the score orders proposals and is not a measured probability.
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from strongroom.functions.amounts import or_zero
 from strongroom.functions.text import clean_text
 from strongroom.operators.joins import lookup
-from strongroom.operators.rows import complete
+from strongroom.operators.ordered import OrderedGroups
+from strongroom.operators.rows import complete, union_all
 from strongroom.sources.payments import cleaned
 from strongroom.storage.scratch import as_table
 
@@ -32,14 +34,13 @@ ATTRIBUTE_WEIGHTS = {
 }
 
 _BLOCK = ("kind", "identifier")
-_LEAST_PHONE_DIGITS = 7
 
 
 def identifiers(feed: DataFrame) -> DataFrame:
     """The distinct (user_id, kind, identifier). Phones are compared by their digits."""
     used = cleaned(feed, having=["user_id"]).select("user_id", *IDENTIFIER_WEIGHTS).distinct()
     digits = F.regexp_replace("phone", r"\D", "")
-    used = used.withColumn("phone", F.when(F.length(digits) >= _LEAST_PHONE_DIGITS, digits))
+    used = used.withColumn("phone", F.nullif(digits, F.lit("")))
     return complete(used.unpivot("user_id", list(IDENTIFIER_WEIGHTS), *_BLOCK), ["identifier"])
 
 
@@ -57,9 +58,12 @@ def merge_proposals(feed: DataFrame, users: DataFrame, survivors: DataFrame) ->
         .distinct()
     )
     holders = as_table(lookup(holders, users, ["user_id"]))
+    blocks = holders.groupBy(*_BLOCK)
+    blocks = blocks.agg(F.count("*").alias("holders"), F.min("user_id").alias("first"))
+    members = as_table(lookup(holders, blocks.where("holders > 1"), _BLOCK))
 
     shared = {f"shared_{kind}s": F.count_if(F.col("kind") == kind) for kind in IDENTIFIER_WEIGHTS}
-    pairs = _shared_identifiers(holders).groupBy("user_id", "match_id")
+    pairs = _shared_identifiers(_candidates(members), members).groupBy("user_id", "match_id")
     pairs = pairs.agg(
         *(count.alias(name) for name, count in shared.items()),
         sum(map(_identifier_evidence, IDENTIFIER_WEIGHTS)).alias("evidence"),
@@ -80,16 +84,44 @@ def merge_proposals(feed: DataFrame, users: DataFrame, survivors: DataFrame) ->
     )
 
 
-def _shared_identifiers(holders: DataFrame) -> DataFrame:
-    """One row for each pair to compare and each identifier that brings it together."""
+def _candidates(members: DataFrame) -> DataFrame:
+    """The distinct pairs to judge: at most four for each member of each block."""
     alike = (*_BLOCK, "district", "legal_type")
-    first_alike = holders.groupBy(*alike).agg(F.min("user_id").alias("first_alike"))
-    blocks = holders.groupBy(*_BLOCK)
-    blocks = blocks.agg(F.count("*").alias("holders"), F.min("user_id").alias("first"))
-    members = lookup(lookup(holders, blocks.where("holders > 1"), _BLOCK), first_alike, alike)
-    match_id = F.explode(F.array_distinct(F.array("first", "first_alike"))).alias("match_id")
-    pairs = members.select("user_id", match_id, *_BLOCK, "holders")
-    return pairs.where(F.col("user_id") != F.col("match_id"))
+    first_alike = members.groupBy(*alike).agg(F.min("user_id").alias("first_alike"))
+    leaders = F.explode(F.array("first", "first_alike")).alias("other")
+    pairs = [lookup(members, first_alike, alike).select("user_id", leaders)]
+
+    uses = members.groupBy("user_id").agg(F.bit_xor(F.xxhash64(*_BLOCK)).alias("uses"))
+    sortable = lookup(members, uses, ["user_id"])
+    for order in ([*ATTRIBUTE_WEIGHTS, "uses"], ["uses", *ATTRIBUTE_WEIGHTS]):
+        ordered = OrderedGroups.of(sortable, _BLOCK, [*order, "user_id"], members.select(*_BLOCK))
+        pairs.append(
+            ordered.with_previous("other", F.col("user_id")).rows.select("user_id", "other")
+        )
+    ends = F.greatest("user_id", "other"), F.least("user_id", "other")
+    different = union_all(pairs).where("user_id != other")
+    return different.select(*ends).toDF("user_id", "match_id").distinct()
+
+
+def _shared_identifiers(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """One row for each pair and each identifier that both hold.
+
+    The identifiers of whoever has fewer are looked up for the other, so a user with very many does
+    not make every pair that they are in expensive.
+    """
+    counts = members.groupBy("user_id").count()
+    for end in ("user_id", "match_id"):
+        pairs = lookup(pairs, counts.toDF(end, f"{end}_uses"), [end])
+    own_first = F.col("user_id_uses") <= F.col("match_id_uses")
+    ends = F.when(own_first, F.array("user_id", "match_id")).otherwise(
+        F.array("match_id", "user_id")
+    )
+    pairs = pairs.select("user_id", "match_id", ends[0].alias("one"), ends[1].alias("other"))
+    offered = lookup(
+        pairs, members.select(F.col("user_id").alias("one"), *_BLOCK, "holders"), ["one"]
+    )
+    held = members.select(F.col("user_id").alias("other"), *_BLOCK)
+    return lookup(offered, held, ["other", *_BLOCK], "left_semi")
 
 
 def _identifier_evidence(kind: str) -> Column:

@@ -1,7 +1,7 @@
 """Next year's monthly takings of each district.
 
 Single districts are too noisy to show a trend or a season, so both are learned from all districts
-together. A district contributes only its share of that common course. Medians are used throughout,
+together. A district contributes only its share of that common course. Extremes are always clipped,
 because one amount with a lost decimal point can double a month.
 """
 
@@ -18,7 +18,8 @@ from strongroom.runs import payment_years_until
 from strongroom.sources.payments import keyed, versions
 from strongroom.storage.scratch import materialize
 
-HISTORY_YEARS = 5
+# Every earlier year shapes the common course, each this much as strongly as the one after it.
+_YEARLY_FADING = 0.6
 
 # A month's share counts half as much as that of the month this many later.
 _HALF_LIFE_MONTHS = 4
@@ -38,19 +39,26 @@ def common_course(takings: np.ndarray) -> np.ndarray:
     """A straight trend times a seasonal factor, fitted to whole years and extended by one."""
     years = takings.reshape(-1, 12)
     months = np.arange(takings.size + 12)
-    slope = np.median(np.diff(years, axis=0)) / 12 if len(years) > 1 else 0.0
-    trend = slope * months + np.median(takings - slope * months[: takings.size])
+    slope = _typical(np.diff(years, axis=0)) / 12 if len(years) > 1 else 0.0
+    trend = slope * months + _typical(years - slope * months[: takings.size].reshape(-1, 12))
     trend = np.maximum(trend, max(0.05 * np.abs(takings).mean(), 0.01))
-    season = np.clip(np.median(years / trend[: takings.size].reshape(-1, 12), axis=0), 0.25, 4)
+    season = np.clip(_typical(years / trend[: takings.size].reshape(-1, 12), axis=0), 0.25, 4)
     return trend * np.tile(season, len(years) + 1)
 
 
+def _typical(by_year: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """The mean of values clipped to their middle range, with later years (rows) weighing more."""
+    weights = _YEARLY_FADING ** np.arange(len(by_year))[::-1, None] * np.ones_like(by_year)
+    low, high = np.quantile(by_year, [0.2, 0.8], axis, method="nearest")
+    return np.average(by_year.clip(low, high), axis, weights)
+
+
 def district_forecast(feed: DataFrame, users: DataFrame, year: int) -> DataFrame:
     """Twelve months of `year` for each district that took money the year before.
 
     Rows dated in `year` or later are not read.
     """
-    history = payment_years_until(year - 1)[-HISTORY_YEARS:]
+    history = payment_years_until(year - 1)
     takings = materialize(monthly_takings(feed, users, history))
     # One row for each month of the history, however many districts and payments there are.
     totals = dict(takings.groupBy("month").agg(F.sum("takings").cast("double")).collect())

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.text import clean_text
-from strongroom.runs import payment_years_until
 from strongroom.sources.payments import dated
 from strongroom.storage.scratch import materialize
 
@@ -40,7 +39,7 @@ def lapse_scores(feed: DataFrame, users: DataFrame, year: int) -> DataFrame:
 
 def _payer_years(feed: DataFrame, users: DataFrame, last_year: int) -> DataFrame:
     """One row for each year in which a user paid, with what was known of them at its end."""
-    payments = dated(feed, payment_years_until(last_year), having=["user_id"])
+    payments = dated(feed, having=["user_id"]).where(F.year("pay_date") <= last_year)
     month_bit = F.pow(F.lit(2), F.month("pay_date")).cast("int")
     years = payments.groupBy("user_id", F.year("pay_date").alias("year")).agg(
         F.min("pay_date").alias("first_pay_date"),

@@ -1,29 +1,36 @@
-"""Telling individuals, traders, companies and public bodies apart by how they pay."""
+"""Telling individuals, traders, companies and public bodies apart by how they pay.
+
+This is linear discriminant analysis: each legal type has its mean habits, and all share one
+covariance. Legal types are free text, so their statistics stay in a table, however many there are.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from itertools import product
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.amounts import or_zero
 from strongroom.functions.dates import period_month
 from strongroom.functions.text import trimmed
+from strongroom.operators.joins import lookup
 from strongroom.sources.payments import cleaned
-from strongroom.storage.scratch import materialize
+from strongroom.storage.scratch import as_table
 
 # The kinds of payment document in use. Any other kind counts towards none of their shares.
 DOCUMENT_TYPES = ("CARD", "TERMINAL", "CASH", "WALLET", "DIRECT_DEBIT", "TRANSFER")
 
-# Legal types are free text. All but this many of the commonest are learned as a single class that
-# is never predicted, so misspellings cannot make the model grow.
-MAX_TYPES = 20
+_HABITS = 3 + len(DOCUMENT_TYPES)
+# Payers are compared with about this many legal types in one pass.
+_TYPES_PER_PASS = 1000
+# Added to every variance, so that a habit which never varies does not decide alone.
+_RIDGE = 0.001
 
 
 def payment_habits(feed: DataFrame) -> DataFrame:
-    """A `features` vector for each payer.
+    """An array of `features` for each payer.
 
     All features are averages, so that a newcomer looks like an old customer of the same kind.
     """
@@ -35,9 +42,9 @@ def payment_habits(feed: DataFrame) -> DataFrame:
         **{kind: _share(F.col("pay_doc_type") == kind) for kind in DOCUMENT_TYPES},
     }
     payers = cleaned(feed, having=["user_id"]).groupBy("user_id")
-    payers = payers.agg(*(or_zero(F.avg(value)).alias(name) for name, value in habits.items()))
-    assembler = VectorAssembler(inputCols=list(habits), outputCol="features")
-    return assembler.transform(payers).select("user_id", "features")
+    return payers.agg(
+        F.array(*(or_zero(F.avg(each)) for each in habits.values())).alias("features")
+    )
 
 
 def predicted_types(feed: DataFrame, master_data: DataFrame, learn_before: int) -> DataFrame:
@@ -53,28 +60,67 @@ def predicted_types(feed: DataFrame, master_data: DataFrame, learn_before: int)
         known_type.alias("known_type"),
         is_example.eqNullSafe(True).alias("is_example"),
     )
-    payers = materialize(payment_habits(feed).join(users, "user_id"))
+    payers = as_table(payment_habits(feed).join(users, "user_id"))
     examples, others = payers.where("is_example"), payers.where("not is_example")
 
-    commonest = examples.groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
-    labels = [row.known_type for row in commonest.take(MAX_TYPES)]
-    if len(labels) < 2:
-        predicted, confidence = F.lit(labels[0] if labels else None), F.lit(float(len(labels)))
-    else:
-        learner = LogisticRegression(family="multinomial", regParam=0.001, maxIter=30, tol=1e-4)
-        place = F.array_position(F.lit(labels), F.col("known_type"))
-        label = F.when(place > 0, place - 1).otherwise(len(labels))
-        others = learner.fit(examples.withColumn("label", label)).transform(others)
-        chances = F.slice(vector_to_array("probability"), 1, len(labels))
-        confidence = F.array_max(chances)
-        predicted = F.element_at(F.lit(labels), F.array_position(chances, confidence).cast("int"))
+    types = as_table(_discriminants(examples))
+    passes = -(-types.count() // _TYPES_PER_PASS)
+
+    no_type = F.lit(None).cast("struct<score: double, label: string>")
+    others = others.withColumns({"best": no_type, "odds": F.lit(0.0)})
+    for number in range(passes):
+        block = types.where(F.pmod(F.xxhash64("label"), passes) == number)
+        others = _compared(as_table(others) if number else others, block)
     return others.select(
         "user_id",
         "known_type",
-        predicted.cast("string").alias("predicted_type"),
-        confidence.alias("confidence"),
+        F.col("best.label").alias("predicted_type"),
+        or_zero(F.try_divide(F.lit(1), "odds")).alias("confidence"),
     )
 
 
+def _discriminants(examples: DataFrame) -> DataFrame:
+    """Each `label` with the `weights` and `bias` of its log likelihood, up to a common term."""
+    mean = F.array(*(F.avg(F.col("features")[place]) for place in range(_HABITS)))
+    types = as_table(
+        examples.groupBy("known_type").agg(F.count("*").alias("n"), mean.alias("mean"))
+    )
+    apart = [F.col("features")[place] - F.col("mean")[place] for place in range(_HABITS)]
+    moments = F.posexplode(F.array(*(one * other for one, other in product(apart, apart))))
+    spread = lookup(examples, types, ["known_type"]).select(moments).groupBy("pos").avg("col")
+    covariance = _RIDGE * np.eye(_HABITS)
+    for place, moment in spread.collect():
+        covariance.flat[place] += moment
+
+    precision = F.lit(np.linalg.inv(covariance).tolist())
+    types = types.withColumn("weights", F.transform(precision, lambda row: _dot(row, "mean")))
+    bias = F.log("n") - _dot("weights", "mean") / 2
+    return types.select(F.col("known_type").alias("label"), "weights", bias.alias("bias"))
+
+
+def _compared(payers: DataFrame, types: DataFrame) -> DataFrame:
+    """Update each payer's `best` type, and the `odds` of all types so far against that one."""
+
+    def scored(kind: Column) -> Column:
+        score = _dot(kind["weights"], "features") + kind["bias"]
+        return F.struct(score.alias("score"), kind["label"].alias("label"))
+
+    def against_best(each: Column) -> Column:
+        return F.exp(each["score"] - F.col("leader.score"))
+
+    payers = payers.withColumn("types", types.agg(F.collect_list(F.struct("*"))).scalar())
+    payers = payers.withColumn("scores", F.transform("types", scored))
+    payers = payers.withColumn("leader", F.greatest("best", F.array_max("scores")))
+    earlier = or_zero(F.col("odds") * against_best(F.col("best")))
+    odds = F.aggregate("scores", earlier, lambda so_far, each: so_far + against_best(each))
+    payers = payers.withColumns({"best": F.col("leader"), "odds": odds})
+    return payers.drop("types", "scores", "leader")
+
+
 def _share(condition: Column) -> Column:
     return condition.cast("double")
+
+
+def _dot(one: Column | str, other: Column | str) -> Column:
+    terms = F.zip_with(one, other, lambda left, right: left * right)
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -51,6 +51,12 @@ def test_without_history_a_payer_gets_even_odds(spark):
     assert bag(scores, "user_id", "lapse_score") == bag([(1, 0.5)])
 
 
+def test_lapses_before_the_first_run_are_learned_from(spark):
+    feed = feed_of(spark, delivery(), delivery("2012-12-30", user_id=2))
+    scores = lapse.lapse_scores(feed, profiles(users_of(spark)), 2019)
+    assert bag(scores, "user_id", "lapse_score") == bag([(1, 2 / 3)])
+
+
 def test_legal_types_are_predicted_better_than_by_the_commonest_one(spark, medium_sources):
     rows = queries.legal_type_model(spark, medium_sources).collect()
     known = [row for row in rows if row.known_type]
@@ -78,15 +84,14 @@ def test_one_legal_type_or_none_needs_no_model(spark, label, expected):
     assert bag(predicted, "known_type", "predicted_type") == bag([("individual", expected)])
 
 
-def test_misspelt_legal_types_are_learned_as_one_class_that_is_never_predicted(spark):
-    kinds = ["company"] * 20 + [f"typo {number}" for number in range(3 * legal_type.MAX_TYPES)]
-    known = [user(id, legal_type=kind) for id, kind in enumerate(kinds)]
-    master_data = users_of(spark, *known, user(-1, "2019-01-01"), user(999, "2019-01-01"))
-    payers = [-1, 999, *range(len(kinds))]
-    feed = feed_of(spark, *(delivery(user_id=id, sum="9000" if id < 20 else "9") for id in payers))
-    rows = {row[0]: row for row in legal_type.predicted_types(feed, master_data, 2018).collect()}
-    assert rows[-1].predicted_type == "company" and rows[-1].confidence > 0.9
-    assert rows[999].predicted_type in kinds and rows[999].confidence < 0.1
+@pytest.mark.parametrize("types_per_pass", [1000, 12])
+def test_each_of_many_legal_types_can_be_predicted(spark, monkeypatch, types_per_pass):
+    monkeypatch.setattr(legal_type, "_TYPES_PER_PASS", types_per_pass)
+    known = [user(id, legal_type=f"type {id}") for id in range(30)]
+    master_data = users_of(spark, *known, *(user(id, "2019-01-01") for id in range(30, 60)))
+    feed = feed_of(spark, *(delivery(user_id=id, sum=str(2 ** (id % 30))) for id in range(60)))
+    predicted = legal_type.predicted_types(feed, master_data, 2018).drop("known_type")
+    assert bag(predicted) == bag((id + 30, f"type {id}", 1.0) for id in range(30))
 
 
 def test_segments_are_tight_clusters(spark, medium_sources):
@@ -134,6 +139,15 @@ def test_the_forecast_is_finite_and_blind_to_its_own_year(spark, odd_sources):
     assert all(math.isfinite(row[-1]) for row in informed)
 
 
+def test_the_takings_of_the_first_year_move_the_forecast(spark, small_sources):
+    feed, master_data = read_sources(spark, small_sources, "stg_payment", "mdm_user")
+    whole, shortened = (
+        bag(forecast.district_forecast(rows, profiles(master_data), 2020))
+        for rows in (feed, without_years(feed, "pay_date", [2013]))
+    )
+    assert whole != shortened
+
+
 def test_the_common_course_follows_trend_and_season_past_an_outlier():
     months = np.arange(60)
     truth = (1000 + 20 * months) * (1 + 0.1 * np.cos(months * np.pi / 6))
@@ -189,10 +203,35 @@ def test_matching_weighs_rare_identifiers_and_skips_finished_merges(spark):
     proposals = duplicates.merge_proposals(feed_of(spark, *rows), users, survivors).collect()
 
     scores = {(row.user_id, row.match_id): row.match_score for row in proposals}
-    assert set(scores) == {(2, 1), (4, 3), *((other, 10) for other in range(11, 40))}
+    at_the_desk = {(id, match) for id in range(11, 40) for match in (10, id - 1)}
+    assert set(scores) == {(2, 1), (4, 3), *at_the_desk}
     assert scores[2, 1] > 0.9 > 0.5 > scores[4, 3] > 0.1 > scores[11, 10]
 
 
+def test_users_who_are_alike_are_proposed_although_they_lead_no_block(spark):
+    # The short phone number is made up for the test.
+    rows = [delivery(user_id=id, phone=None, account="SHOP") for id in range(1, 20)]
+    rows += [delivery(user_id=id, phone="12-34", account=None) for id in (0, 7, 15)]
+    nobody = frame(spark, {"user_id": "bigint", "survivor_id": "bigint"}, [])
+    users = profiles(users_of(spark, *map(user, range(20))))
+    proposals = duplicates.merge_proposals(feed_of(spark, *rows), users, nobody)
+    assert proposals.orderBy(F.desc("match_score")).first()[:4] == (15, 7, 1, 1)
+
+
+def test_shared_counts_are_the_true_overlap(spark, odd_sources):
+    feed, master_data = read_sources(spark, odd_sources, "stg_payment", "mdm_user")
+    phones, accounts = defaultdict(set), defaultdict(set)
+    for row in feed.collect():
+        phones[row.user_id] |= {"".join(filter(str.isdigit, row.phone or ""))} - {""}
+        accounts[row.user_id] |= {(row.account or "").strip(" ").upper()} - {""}
+
+    nobody = frame(spark, {"user_id": "bigint", "survivor_id": "bigint"}, [])
+    proposals = duplicates.merge_proposals(feed, profiles(master_data), nobody).collect()
+    assert len(proposals) > 20
+    for own, match, *shared in (row[:4] for row in proposals):
+        assert shared == [len(used[own] & used[match]) for used in (phones, accounts)]
+
+
 def test_proposals_on_odd_rows_name_each_pair_once(spark, odd_sources):
     pairs = bag(queries.duplicate_user_matching(spark, odd_sources), "user_id", "match_id")
     assert set(pairs.values()) == {1} and all(match < own for own, match in pairs)
