@@ -12,10 +12,11 @@ from strongroom.functions.dates import period_year
 from strongroom.functions.text import clean_text
 from strongroom.ods.tables import ODS_PAYMENT, ODS_PAYMENT_HASHED
 from strongroom.operators.joins import lookup
+from strongroom.operators.latest import Fold
 from strongroom.operators.slices import year_of, year_slice
 from strongroom.sources.payments import DOCUMENT, PAY_KEY, PAY_KEY_BY_NUMBER, cleaned, keyed
 from strongroom.sources.schemas import DELIVERY, PAYMENT
-from strongroom.storage.batches import merge
+from strongroom.storage.batches import upsert
 from strongroom.storage.warehouse import Table, Warehouse
 from strongroom.vault.staging import stage_payments
 
@@ -34,6 +35,11 @@ CURRENT_PAYMENT = Table(
         "billing_year": "int",
     },
     "billing_year",
+    fold=Fold(
+        [*PAY_KEY_BY_NUMBER, "billing_year"],
+        greatest=["last_received_at", "pay_date", "sum"],
+        least=["first_received_at"],
+    ),
 )
 
 
@@ -88,15 +94,4 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
             "billing_year": period_year("billing_period"),
         }
     )
-    merge(warehouse, CURRENT_PAYMENT, rows, PAY_KEY, _last_received)
-
-
-def _last_received(payments: DataFrame) -> DataFrame:
-    return (
-        payments.groupBy(*PAY_KEY_BY_NUMBER, "billing_year")
-        .agg(
-            F.min("first_received_at").alias("first_received_at"),
-            F.max(F.struct("last_received_at", "pay_date", "sum")).alias("last"),
-        )
-        .select(*PAY_KEY, "billing_year", "first_received_at", "last.*")
-    )
+    upsert(warehouse, CURRENT_PAYMENT, rows)

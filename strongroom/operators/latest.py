@@ -7,10 +7,48 @@ shuffle, and a key that holds most of the table costs no more than any other.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.operators.rows import all_of
+
+
+@dataclass(frozen=True)
+class Fold:
+    """How the rows of a `key` become one, whatever their order and however often each comes.
+
+    The columns in `greatest` are taken together from the row that is greatest by them, null lowest,
+    and those in `least` from the row that is least by them.
+    """
+
+    key: Sequence[str]
+    greatest: Sequence[str] = ()
+    least: Sequence[str] = ()
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        parts = {"greatest": (F.max, self.greatest), "least": (F.min, self.least)}
+        picked = {name: pick(F.struct(*names)) for name, (pick, names) in parts.items() if names}
+        folded = rows.groupBy(*self.key).agg(*(part.alias(name) for name, part in picked.items()))
+        return folded.select(*self.key, *(f"{name}.*" for name in picked)).select(*rows.columns)
+
+    def news(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """The rows but for those that some stored row of their key makes superfluous."""
+
+        def both(names: Sequence[str]) -> list[Column]:
+            return [F.struct(*(f"{side}.{name}" for name in names)) for side in ("new", "old")]
+
+        covered = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in self.key]
+        if self.greatest:
+            new, old = both(self.greatest)
+            covered.append(old >= new)
+        if self.least:
+            new, old = both(self.least)
+            covered.append(old <= new)
+        return rows.alias("new").join(stored.alias("old"), all_of(covered), "left_anti")
+
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by `order`, null lowest. The other columns break remaining ties."""

@@ -31,8 +31,6 @@ MAX_BROADCAST_KEYS = "spark.strongroom.maxBroadcastKeys"
 MAX_GROUP_ROWS = "spark.strongroom.maxGroupRows"
 
 _DEFAULTS = {
-    # Buckets of the hubs and links of a new warehouse; 0 for none.
-    BUCKETS: 0,
     # The 8-byte hashes of this many keys make a broadcast of some tens of megabytes.
     MAX_BROADCAST_KEYS: 2_000_000,
     # A group with more rows than this is spread over several tasks to be put in order.
@@ -55,6 +53,11 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """The buckets for the links of a new warehouse: unless set, one per shuffle partition."""
+    return int(spark.conf.get(BUCKETS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -65,6 +65,18 @@ def append_new(warehouse: Warehouse, table: Table, rows: DataFrame, key: Sequenc
     return batch
 
 
+def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    """Update known keys and insert new ones in a table with a fold, without rewriting any file.
+
+    The rows are folded, and those that change something are appended. So the write is no larger
+    than the batch, and repeating it writes nothing.
+    """
+    batch = Batch.of(table.fold.apply(rows.select(*table.columns)), table)
+    if batch.size:
+        stored = batch.near(warehouse.read_unfolded(table, batch.slices), table.fold.key)
+        warehouse.append(table, table.packed(table.fold.news(batch.rows, stored), batch.slices))
+
+
 def merge(
     warehouse: Warehouse,
     table: Table,
@@ -75,7 +87,7 @@ def merge(
     """Update known keys and insert new ones, rewriting only the slices that the rows belong to.
 
     `combine` reduces stored and new rows together to one row per key. A key must always fall into
-    the same slice.
+    the same slice. This suits tables of totals; for a table of single keys, see `upsert`.
     """
     batch = Batch.of(rows.select(*table.columns), table)
     if batch.size:

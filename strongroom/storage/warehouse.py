@@ -15,12 +15,14 @@ from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote, urlparse
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import NumberFormatException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.session import BUCKETS, setting
+from strongroom.operators.latest import Fold
+from strongroom.session import bucket_count
 from strongroom.sources.schemas import Columns, ddl
 from strongroom.sources.tables import conform
 from strongroom.storage.scratch import scratch_folder
@@ -34,13 +36,15 @@ _NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
 class Table:
     """A table's name and columns, the column that slices it, and the key it may be bucketed by.
 
-    As everywhere in Spark, the slicing column comes last.
+    As everywhere in Spark, the slicing column comes last. A table with a `fold` is updated by
+    appending: its files may hold several rows of a key, which reading it folds into one.
     """
 
     name: str
     columns: Columns
     sliced_by: str | None = None
     bucketed_by: str | None = None
+    fold: Fold | None = None
 
     def __post_init__(self) -> None:
         if self.sliced_by not in (None, list(self.columns)[-1]):
@@ -105,16 +109,19 @@ class Warehouse:
     @cached_property
     def buckets(self) -> int:
         """The number of buckets. It is stored on first use, as the files cannot follow a change."""
-        return self.settle(_LAYOUT, setting(self.spark, BUCKETS))
+        return self.settle(_LAYOUT, bucket_count(self.spark))
 
     def slices(self, table: Table, among: Collection[Slice] | None = None) -> list[Slice]:
         """The table's stored slices, or those of them `among` the given. This reads no rows."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
-        stored = [table.slice_named(row[0]) for row in partitions]
-        return [value for value in stored if among is None or value in among]
+        return list(self._folders(table, among))
 
     def read(self, table: Table, slices: Collection[Slice] | None = None) -> DataFrame:
         """The table or some of its slices; empty if nothing has been stored yet."""
+        rows = self.read_unfolded(table, slices)
+        return table.fold.apply(rows) if table.fold else rows
+
+    def read_unfolded(self, table: Table, slices: Collection[Slice] | None = None) -> DataFrame:
+        """The rows as they lie in the files, for a job that picks keys before it folds them."""
         rows = self._rows(table)
         # Naming the slices, even all of them, makes the optimizer look up their real size.
         return rows.where(table.in_slices(self.slices(table, slices))) if table.sliced_by else rows
@@ -134,15 +141,14 @@ class Warehouse:
         the new files in only after all are written, so `rows` may be computed from the table
         itself, and a job that fails leaves the table as it was.
         """
-        old_files = self._files(table, slices)
+        old_files = self._one_file_each(table, slices)
         target = f"OVERWRITE {self._name(table)} WITH ('partitionOverwriteMode' = 'dynamic')"
         _insert(target, self._laid_out(table, rows))
         # A dynamic overwrite passes over the slices that it has no rows for.
-        left_over = old_files and old_files & self._files(table, slices)
-        self.empty(table, {table.slice_named(path.split("/")[-2]) for path in left_over})
+        self.empty(table, [value for value, file in old_files.items() if self._files.exists(file)])
 
     def compact(self, table: Table, slices: Collection[Slice] | None = None) -> None:
-        """Rewrite slices that many appends have left in small files. No row changes."""
+        """Rewrite slices that many appends have left in small files. Reads stay the same."""
         rows = self.read(table, slices)
         self.replace(table, table.packed(rows), slices)
 
@@ -155,7 +161,7 @@ class Warehouse:
                 _insert(target, nothing.limit(0))
             except NumberFormatException:
                 # Spark 4.1 empties the null slice of a number column, then fails to spell its name.
-                if value is not None or self._files(table, [None]):
+                if value is not None or self._one_file_each(table, [None]):
                     raise
 
     def mark(self, table: Table, slices: Collection[Slice]) -> None:
@@ -170,6 +176,12 @@ class Warehouse:
         self.mark(table, [proposal])
         return proposal
 
+    def in_buckets(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows in one task, and so one file, for each bucket of the table, if it has any."""
+        if table.bucketed_by and self.buckets:
+            return rows.repartition(self.buckets, table.bucketed_by)
+        return rows
+
     def _check_location(self) -> None:
         """Tables of an existing database keep their folders, so it must be the one meant."""
         meant = urlparse(self.root)
@@ -177,9 +189,29 @@ class Warehouse:
         if found.path.rstrip("/") != meant.path or meant.netloc not in ("", found.netloc):
             raise ValueError(f"the database {self.database} is at {found.geturl()}")
 
-    def _files(self, table: Table, slices: Collection[Slice] | None) -> set[str]:
-        stored = self.slices(table, slices)
-        return set(self._rows(table).where(table.in_slices(stored)).inputFiles() if stored else [])
+    def _folders(self, table: Table, among: Collection[Slice] | None) -> dict[Slice, str]:
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
+        stored = {table.slice_named(folder): folder for (folder,) in partitions}
+        return {value: stored[value] for value in stored if among is None or value in among}
+
+    def _path(self, *parts: str) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path("/".join([self.root, *parts]))
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _one_file_each(self, table: Table, slices: Collection[Slice] | None) -> dict[
+        Slice, JavaObject
+    ]:
+        """Any one file of each slice that has some. An overwrite replaces all of them or none."""
+        found = {}
+        for value, folder in self._folders(table, slices).items():
+            path = self._path(table.name, folder)
+            files = self._files.listStatusIterator(path) if self._files.exists(path) else None
+            if files is not None and files.hasNext():
+                found[value] = files.next().getPath()
+        return found
 
     def _rows(self, table: Table) -> DataFrame:
         name = self._name(table)
@@ -187,11 +219,7 @@ class Warehouse:
         return self.spark.table(name)
 
     def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The table's columns, and for a bucketed table one task, and so one file, per bucket."""
-        rows = conform(rows, table.columns, table.name)
-        if table.bucketed_by and self.buckets:
-            return rows.repartition(self.buckets, table.bucketed_by)
-        return rows
+        return self.in_buckets(table, conform(rows, table.columns, table.name))
 
     def _name(self, table: Table) -> str:
         name = f"`{self.database}`.`{table.name}`"

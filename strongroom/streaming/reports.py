@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,18 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from strongroom.functions.amounts import AMOUNT, TOTAL, or_zero, total
 from strongroom.mart.report import REPORT_KEY, by_report_key
 from strongroom.mart.snapshots import REPORT_SNAPSHOT
-from strongroom.ods.users import (
-    CURRENT_USER,
-    current_users,
-    merge_user_changes,
-    start_current_users,
-)
+from strongroom.ods.users import CURRENT_USER, changed_users, start_current_users
 from strongroom.operators.joins import lookup
 from strongroom.sources.payments import ARRIVAL_ORDER, PAY_KEY, current, current_payments
 from strongroom.sources.schemas import PAYMENT
 from strongroom.sources.users import SEGMENT, profiles
-from strongroom.storage.batches import Batch, merge
-from strongroom.storage.warehouse import Slice, Table, Warehouse
+from strongroom.storage.batches import Batch, merge, upsert
+from strongroom.storage.warehouse import Table, Warehouse
 from strongroom.streaming.running import batch_writer
 
 # One row for each time that a payment took on a current value, with what that did to the report.
@@ -53,9 +46,14 @@ LIVE_REPORT = Table(
 )
 SEGMENT_COUNT = Table(
     "user_segment_count",
-    {**dict.fromkeys(SEGMENT, "string"), "users": "bigint", "vip_users": "bigint", "shard": "int"},
+    {
+        **dict.fromkeys(SEGMENT, "string"),
+        **dict.fromkeys(["users", "vip_users", "batch_no"], "bigint"),
+        "shard": "int",
+    },
     "shard",
 )
+_COUNT_KEY = (*SEGMENT, "shard")
 
 
 def live_report_job(
@@ -111,30 +109,58 @@ def book_postings(warehouse: Warehouse, users: DataFrame, batch_no: int) -> None
 def user_segments_job(
     warehouse: Warehouse, changes: DataFrame, master_data: DataFrame
 ) -> DataStreamWriter:
-    """Keep the current users and `segment_counts` up to date, starting from the master data."""
+    """Keep the current users and `segment_counts` up to date, starting from the master data.
+
+    All users are counted once. From then on the counts follow the changes that this job applies, so
+    nothing else may change the current users.
+    """
     start_current_users(warehouse, master_data)
-    if uncounted := set(warehouse.slices(CURRENT_USER)) - set(warehouse.slices(SEGMENT_COUNT)):
-        _count_segments(warehouse, uncounted)
-    return batch_writer(
-        warehouse, SEGMENT_COUNT.name, changes, lambda batch, _: move_users(warehouse, batch)
-    )
+    if not warehouse.slices(SEGMENT_COUNT):
+        warehouse.replace(SEGMENT_COUNT, _counted(_heads(warehouse.read(CURRENT_USER), 1, -1)))
 
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        move_users(warehouse, batch, batch_no)
 
-def move_users(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Merge a batch of changes into the current users, and count the shards it touched anew."""
-    _count_segments(warehouse, merge_user_changes(warehouse, changes))
+    return batch_writer(warehouse, SEGMENT_COUNT.name, changes, apply)
+
+
+def move_users(warehouse: Warehouse, changes: DataFrame, batch_no: int) -> None:
+    """Move a batch's users from their old segments to their new ones, then store them.
+
+    A count notes its last batch and takes none twice, and stored users move no more. So the batch
+    may be repeated after a stop at any point.
+    """
+    fold = CURRENT_USER.fold
+    batch = Batch.of(fold.apply(changed_users(changes)), CURRENT_USER)
+    stored = batch.near(warehouse.read_unfolded(CURRENT_USER, batch.slices), ["id"])
+    before = fold.apply(stored.join(batch.rows, "id", "left_semi"))
+    after = fold.apply(before.unionByName(batch.rows))
+    moves = _counted(_heads(before, -1, batch_no).union(_heads(after, 1, batch_no)))
+    booked = warehouse.read(SEGMENT_COUNT).where(F.col("batch_no") == batch_no).select(*_COUNT_KEY)
+    pending = lookup(moves.where("users != 0 or vip_users != 0"), booked, _COUNT_KEY, "left_anti")
+    merge(warehouse, SEGMENT_COUNT, pending, _COUNT_KEY, _counted)
+    upsert(warehouse, CURRENT_USER, batch.rows)
 
 
 def segment_counts(warehouse: Warehouse) -> DataFrame:
     """The users and VIP users of each segment, added up from the stored counts of all shards."""
-    segments = warehouse.read(SEGMENT_COUNT).groupBy(*SEGMENT)
+    segments = warehouse.read(SEGMENT_COUNT).where("users > 0").groupBy(*SEGMENT)
     return segments.agg(F.sum("users").alias("users"), F.sum("vip_users").alias("vip_users"))
 
 
-def _count_segments(warehouse: Warehouse, shards: Collection[Slice]) -> None:
-    segments = current_users(warehouse, shards).groupBy("shard", *SEGMENT)
-    counts = segments.agg(F.count("*").alias("users"), F.count_if("is_vip").alias("vip_users"))
-    warehouse.replace(SEGMENT_COUNT, counts, shards)
+def _heads(users: DataFrame, sign: int, batch_no: int) -> DataFrame:
+    """What each user who exists adds to the counts, or with a negative sign takes from them."""
+    return users.where(~F.col("is_deleted")).select(
+        *_COUNT_KEY,
+        F.lit(sign).alias("users"),
+        F.when(F.col("is_vip"), sign).otherwise(0).alias("vip_users"),
+        F.lit(batch_no).cast("bigint").alias("batch_no"),
+    )
+
+
+def _counted(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("users", "vip_users")]
+    return counts.groupBy(*_COUNT_KEY).agg(*sums, F.max("batch_no").alias("batch_no"))
 
 
 def _added_up(figures: DataFrame) -> DataFrame:

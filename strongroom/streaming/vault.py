@@ -8,12 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from strongroom.operators.deltas import unseen
 from strongroom.operators.joins import lookup
-from strongroom.operators.latest import latest
+from strongroom.operators.latest import Fold, latest
 from strongroom.operators.ordered import OrderedGroups
 from strongroom.operators.rows import union_all
 from strongroom.session import side_by_side
 from strongroom.sources.payments import cleaned
-from strongroom.storage.batches import Batch, append_new
+from strongroom.sources.users import user_shard
+from strongroom.storage.batches import Batch, append_new, upsert
 from strongroom.storage.warehouse import Table, Warehouse
 from strongroom.streaming.running import batch_writer
 from strongroom.vault.loads import append_rows
@@ -24,8 +25,12 @@ _SIGHTING = {"user_id": "bigint", "phone": "string", "load_date": "timestamp_ntz
 
 # A late row can split a stretch with one phone in two, so every sighting has to be remembered.
 PHONE_SIGHTING = Table("phone_sighting", {**_SIGHTING, "load_year": "int"}, "load_year")
+# Another sighting can only bring a user's nth change forward, so the earliest row for it is right.
 LIVE_SAT_USER = Table(
-    "sat_user_live", {**_SIGHTING, "version_no": "int", "load_year": "int"}, "load_year"
+    "sat_user_live",
+    {**_SIGHTING, "version_no": "int", "shard": "int"},
+    "shard",
+    fold=Fold(["user_id", "version_no", "shard"], least=["load_date", "phone"]),
 )
 
 
@@ -68,7 +73,8 @@ def add_phones(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Fit a batch into the phone histories, wherever in time its rows belong.
 
     A user's history stands up to their earliest row in the batch. From there on it is derived
-    again, counting on from the last row that stands. Earlier years are not rewritten.
+    again, counting on from the last row that stands. Only the versions that this adds or moves are
+    written, and no file is rewritten.
     """
     sightings = cleaned(deliveries, having=["user_id", "phone"]).withColumns(
         {"load_date": F.col("received_at"), "load_year": F.year("received_at")}
@@ -81,8 +87,9 @@ def add_phones(warehouse: Warehouse, deliveries: DataFrame) -> None:
     users = F.broadcast(users) if batch.is_small else users
     is_open = (F.col("load_date") >= F.col("open_from")).eqNullSafe(True)
 
-    standing = lookup(warehouse.read(LIVE_SAT_USER), users, ["user_id"], "left").where(~is_open)
-    last_standing = latest(standing.where(F.isnotnull("open_from")), ["user_id"], ["version_no"])
+    own = lookup(warehouse.read_unfolded(LIVE_SAT_USER), users, ["user_id"])
+    standing = LIVE_SAT_USER.fold.apply(own.where(~is_open).drop("open_from"))
+    last_standing = latest(standing, ["user_id"], ["version_no"])
     recent = warehouse.read(PHONE_SIGHTING, open_years)
     timeline = union_all([last_standing, lookup(recent, users, ["user_id"]).where(is_open)])
     derived = (
@@ -92,5 +99,4 @@ def add_phones(warehouse: Warehouse, deliveries: DataFrame) -> None:
         .rows.where(is_open)
         .withColumn("version_no", F.col("number").cast("int"))
     )
-    rows = union_all([standing.where(LIVE_SAT_USER.in_slices(open_years)), derived])
-    warehouse.replace(LIVE_SAT_USER, rows, open_years)
+    upsert(warehouse, LIVE_SAT_USER, derived.withColumn("shard", user_shard("user_id")))

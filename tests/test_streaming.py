@@ -5,13 +5,25 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from strongroom.catalogue import all_queries
 from strongroom.sources.schemas import DELIVERY
 from strongroom.sources.tables import read_source, source_path, stream_source
 from strongroom.streaming import intake, queries, reports, running, vault
 from strongroom.vault.model import LINK_USER_ACCOUNT
-from tests.support import arrow_table, assert_matches_sql, bag, delivery, feed_of, user, users_of
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    change,
+    changes_of,
+    delivery,
+    feed_of,
+    files_of,
+    user,
+    users_of,
+)
 
 STREAM_QUERIES = [query for query in all_queries().values() if query.__module__ == queries.__name__]
 
@@ -71,9 +83,29 @@ def test_a_late_phone_splits_a_stretch_and_renumbers_what_follows(spark, warehou
         return feed_of(spark, *rows)
 
     vault.add_phones(warehouse, sightings(y2013="A", y2016="A", y2019="C"))
-    vault.add_phones(warehouse, sightings(y2015="B", y2018="C"))
-    stored = bag(warehouse.read(vault.LIVE_SAT_USER), "version_no", "phone", "load_year")
+    first_files = files_of(warehouse, vault.LIVE_SAT_USER)
+    for _ in range(2):
+        vault.add_phones(warehouse, sightings(y2015="B", y2018="C"))
+    stored = bag(warehouse.read(vault.LIVE_SAT_USER), "version_no", "phone", F.year("load_date"))
     assert stored == bag([(1, "A", 2013), (2, "B", 2015), (3, "A", 2016), (4, "C", 2018)])
+    assert first_files < files_of(warehouse, vault.LIVE_SAT_USER)
+    assert warehouse.read_unfolded(vault.LIVE_SAT_USER).count() == 2 + 3
+
+
+def test_a_crash_between_counting_and_storing_moves_a_user_once(spark, warehouse, monkeypatch):
+    def crash(*_):
+        raise ConnectionError
+
+    arrivals = [change(id, id, "I", "2014-01-01") for id in (1, 2)]
+    move = changes_of(spark, change(3, 1, "U", "2015-01-01", district="South", is_vip=True))
+    reports.move_users(warehouse, changes_of(spark, *arrivals), batch_no=0)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(reports, "upsert", crash)
+        reports.move_users(warehouse, move, batch_no=1)
+    reports.move_users(warehouse, move, batch_no=1)
+
+    counts = bag(reports.segment_counts(warehouse), "district", "users", "vip_users")
+    assert counts == bag([("North", 1, 0), ("South", 1, 1)])
 
 
 def test_a_link_row_is_written_after_its_hub_rows(spark, warehouse, monkeypatch):

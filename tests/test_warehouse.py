@@ -1,12 +1,16 @@
 from __future__ import annotations
 
+from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
-from strongroom.operators.latest import latest
+from strongroom.operators.latest import Fold, latest
 from strongroom.sources.tables import SchemaMismatch
-from strongroom.storage.batches import append_new, merge
-from strongroom.storage.scratch import scratch_folder
+from strongroom.storage.batches import append_new, merge, upsert
+from strongroom.storage.scratch import as_table, scratch_folder, working_tables
 from strongroom.storage.warehouse import Table, Warehouse, marker_table
 from tests.support import bag, files_of, frame
 
@@ -100,6 +104,33 @@ def test_merging_and_appending_are_safe_to_repeat(spark, filled, configure, broa
     assert files_of(filled, NOTES, [2018]) == untouched
 
 
+@pytest.mark.parametrize("broadcast_keys", ["0", "100"])
+def test_an_upsert_writes_only_what_changes(spark, filled, configure, broadcast_keys):
+    configure({"spark.strongroom.maxBroadcastKeys": broadcast_keys})
+    table = replace(NOTES, fold=Fold(["key", "year"], greatest=["value"]))
+    updates = notes(spark, [("b", 4, 2019), ("b", 5, 2019), ("c", 0, None), (None, 1, 2019)])
+    expected = bag([("a", 1), ("b", 5), (None, 1), ("c", 1)])
+
+    before = files_of(filled, table)
+    upsert(filled, table, updates)
+    after = files_of(filled, table)
+    upsert(filled, table, updates)
+    assert before < after == files_of(filled, table)
+    assert bag(filled.read_unfolded(table)) == bag([*START, ("b", 5, 2019)])
+    assert bag(filled.read(table), "key", "value") == expected
+
+    filled.compact(table)
+    assert bag(filled.read_unfolded(table), "key", "value") == expected
+
+
+def test_working_tables_go_when_their_block_ends(spark):
+    with working_tables(spark) as keep:
+        step = keep(spark.range(5))
+        result = as_table(step.where("id > 2"))
+    assert not any(Path(urlparse(file).path).exists() for file in step.inputFiles())
+    assert result.count() == 2
+
+
 def test_scratch_space_is_the_folder_that_the_cluster_names(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert scratch_folder(spark) != scratch_folder(spark)
