@@ -17,6 +17,7 @@ from strongroom.storage.warehouse import Table, Warehouse
 
 SEPARATOR = ";"
 HEADER_LINE = 1
+HEADER = "header"
 OK = "ok"
 
 # Numbers that are sure to fit their column, written with ASCII digits and a decimal point.
@@ -35,15 +36,13 @@ INGESTED_FILE = Table("stg_file", {"file_name": "string"})
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line but the headers, with its `status` and, if that is `OK`, its typed fields."""
+    """Every line with its `status` and, if that is `OK`, its typed fields."""
     parts = F.col("parts")
-    rows = (
-        lines.where(F.col("line_no") != HEADER_LINE)
-        .withColumn("parts", F.split("line", SEPARATOR))
-        .withColumns({name: trimmed(F.get(parts, place)) for place, name in enumerate(_FIELDS)})
-    )
+    fields = {name: trimmed(F.get(parts, place)) for place, name in enumerate(_FIELDS)}
+    rows = lines.withColumn("parts", F.split("line", SEPARATOR)).withColumns(fields)
     numbers_fit = all_of(matches(F.col(name), form) for name, form in NUMBER_PATTERNS.items())
     faults = {
+        HEADER: F.col("line_no") == HEADER_LINE,
         "bad_shape": F.size(parts) != len(_FIELDS),
         "bad_number": ~numbers_fit,
         "bad_date": real_date("pay_date").isNull(),
@@ -66,7 +65,7 @@ def ingest_files(warehouse: Warehouse, lines: DataFrame) -> None:
     parsed = materialize(parse_lines(not_stored(lines, ingested, ["file_name"])))
     offered = {
         FILE_PAYMENT: with_pay_year(parsed.where(F.col("status") == OK)),
-        FILE_QUARANTINE: parsed.where(F.col("status") != OK),
+        FILE_QUARANTINE: parsed.where(~F.col("status").isin(OK, HEADER)),
     }
 
     def store(table: Table) -> None:
