@@ -11,18 +11,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.operators.joins import lookup
-from strongroom.operators.latest import earliest
+from strongroom.operators.rows import union_all
 from strongroom.operators.slices import loaded_by
+from strongroom.storage.scratch import as_table
 
-MAX_RUNS_AT_ONCE = 12
+_RUNS_PER_PASS = 12
+
+
+def first_offers(offered: DataFrame) -> DataFrame:
+    """Each row once, with its earliest load date. Unlike `earliest`, this needs no sort."""
+    rows = offered.groupBy(*(name for name in offered.columns if name != "load_date"))
+    return rows.agg(F.min("load_date").alias("load_date")).select(*offered.columns)
 
 
 def unseen(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The earliest offered row of each key that is not stored yet.
 
-    Offered rows are reduced by the key they are then joined on, so they are shuffled only once.
+    All columns but the load date must follow from the key, as they do in hubs, links and versions.
     """
-    return not_stored(earliest(offered, key, ["load_date"]), stored, key)
+    return not_stored(first_offers(offered), stored, key)
 
 
 def not_stored(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -69,18 +76,27 @@ def satellite_delta(
 def deltas_of_runs(
     offered: DataFrame, stored: DataFrame, key: Sequence[str], hashdiff: str, years: Sequence[int]
 ) -> DataFrame:
-    """What `satellite_delta` would add for one year after the other, in one pass over the rows.
+    """What `satellite_delta` would add for one year after the other, many years in one pass.
 
     Each run depends on what the runs before it stored, but all change hashes of a key that are
     offered in the same set of runs fare alike. So the runs are played through on these sets, kept
-    as bits, of which a key has at most 2 ** (runs + 1) however many rows it has.
+    as bits, of which a key has at most 2 ** (runs + 1) however many rows it has. To keep that
+    number small, a pass takes twelve runs, and the next one builds on what it added.
 
     Null equals null here, so a payload of one column can stand in for its hash.
     """
-    if len(years) > MAX_RUNS_AT_ONCE:
-        raise ValueError(f"at most {MAX_RUNS_AT_ONCE} runs can be played through at once")
+    years, added = sorted(years), []
+    while len(years) > _RUNS_PER_PASS:
+        added.append(as_table(_played(offered, stored, key, hashdiff, years[:_RUNS_PER_PASS])))
+        stored, years = union_all([stored, added[-1]]), years[_RUNS_PER_PASS:]
+    return union_all([*added, _played(offered, stored, key, hashdiff, years)])
+
+
+def _played(
+    offered: DataFrame, stored: DataFrame, key: Sequence[str], hashdiff: str, years: list[int]
+) -> DataFrame:
     before, runs = 1, [2 << place for place in range(len(years))]
-    run_of_year = F.map_from_arrays(F.lit(sorted(years)), F.lit(runs))
+    run_of_year = F.map_from_arrays(F.lit(years), F.lit(runs))
     own_run = run_of_year[F.year("load_date")]
     held_before = _newest_hashes(stored, key, hashdiff).withColumn("_run", F.lit(before))
     hashes = (
@@ -101,8 +117,9 @@ def deltas_of_runs(
             }
         )
 
-    rows = lookup(offered, lookup(hashes, fates, [*key, "_offered_in"]), [*key, hashdiff])
-    return rows.where(_among(own_run, "_stored_in")).select(*offered.columns).distinct()
+    fates = lookup(hashes, fates, [*key, "_offered_in"])
+    rows = lookup(offered.distinct(), fates, [*key, hashdiff])
+    return rows.where(_among(own_run, "_stored_in")).select(*offered.columns)
 
 
 def _newest_load_dates(stored: DataFrame, key: Sequence[str]) -> DataFrame:

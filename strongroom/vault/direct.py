@@ -15,7 +15,6 @@ from strongroom.functions.dates import load_stamp
 from strongroom.functions.hashing import hash_of
 from strongroom.operators import deltas
 from strongroom.operators.joins import lookup
-from strongroom.operators.latest import earliest
 from strongroom.operators.rows import complete, union_all
 from strongroom.operators.slices import year_slice
 from strongroom.runs import years_until
@@ -36,7 +35,7 @@ def table_rows(feed: DataFrame, entity: Entity, years: Sequence[int]) -> DataFra
     """What one table of the payment vault holds after the runs for `years`."""
     offered = offered_rows(feed, entity, years)
     if entity.rule is not Rule.CHANGES:
-        return earliest(offered, entity.identity, ["load_date"])
+        return deltas.first_offers(offered)
     nothing = offered.limit(0)
     return deltas.deltas_of_runs(offered, nothing, [entity.hash_key], entity.hashdiff, years)
 

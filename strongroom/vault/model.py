@@ -29,11 +29,19 @@ class Rule(Enum):
     """The year's rows whose payload is not in the key's newest earlier load. Safe to repeat."""
 
     CUMULATIVE = auto()
-    """All years' rows whose payload is not in the key's newest load.
+    """All years' rows whose payload is not in the key's newest load up to the run's own.
 
     Superseded rows are stored again by every run. Only the first-generation vault keeps this rule.
     """
 
+    CUMULATIVE_UNBOUNDED = auto()
+    """Like `CUMULATIVE`, but a repeated run also compares with loads that are younger than it."""
+
+    @property
+    def repeats_rows(self) -> bool:
+        """Whether a table under this rule may hold the same row more than once."""
+        return self in (Rule.CUMULATIVE, Rule.CUMULATIVE_UNBOUNDED)
+
 
 @dataclass(frozen=True, eq=False)
 class Entity:
@@ -45,6 +53,7 @@ class Entity:
     details: Columns
     rule: Rule = Rule.KEYS
     hashdiff: str | None = None
+    is_bucketed: bool = False
 
     @property
     def columns(self) -> Columns:
@@ -55,15 +64,16 @@ class Entity:
     def table(self) -> Table:
         """The stored table, in which each run has the slice of its year.
 
-        Hubs and links can be bucketed, as their keys are unique. In a satellite, one busy key
-        would overfill its bucket.
+        Links are bucketed, so that a run finds its new keys without shuffling all the stored ones.
+        Hubs are small beside one year's payments, and in a satellite a busy key would overfill its
+        bucket.
         """
-        bucketed_by = self.hash_key if self.rule is Rule.KEYS else None
+        bucketed_by = self.hash_key if self.is_bucketed else None
         return Table(self.name, {**self.columns, "load_year": "int"}, "load_year", bucketed_by)
 
     @property
     def identity(self) -> list[str]:
-        """The columns in which no two stored rows agree, under every rule but `CUMULATIVE`."""
+        """The columns in which no two stored rows agree, unless the rule `repeats_rows`."""
         if self.rule in (Rule.KEYS, Rule.VERSIONS):
             return list(filter(None, [self.hash_key, self.hashdiff]))
         return [self.hash_key, self.hashdiff, "effective_from", "load_date"]
@@ -80,7 +90,7 @@ def hub(name: str, hash_key: str, business_key: tuple[str, ...]) -> Entity:
 
 def link(name: str, hash_key: str, business_key: tuple[str, ...], to: tuple[str, ...]) -> Entity:
     """The list of one kind of relationship between the hash keys `to`."""
-    return Entity(name, hash_key, business_key, dict.fromkeys(to, "string"))
+    return Entity(name, hash_key, business_key, dict.fromkeys(to, "string"), is_bucketed=True)
 
 
 def satellite(
