@@ -17,17 +17,18 @@ from strongroom.catalogue import all_queries, all_tables
 from strongroom.mart.snapshots import refresh_snapshot, restatements
 from strongroom.mart.star import adopt_dimensions, load_star
 from strongroom.ods import files, payments, users, validation
-from strongroom.ods.tables import ODS_PAYMENT, ODS_PAYMENT_HASHED
-from strongroom.plans import catch_up, erasure, reload, yearly
+from strongroom.plans import backout, catch_up, erasure, reload, yearly
 from strongroom.runs import payment_years_until
 from strongroom.session import build_session
 from strongroom.sources.files import read_lines
+from strongroom.sources.schemas import INHERITED_VAULT
 from strongroom.sources.tables import read_source, stream_source
 from strongroom.storage.warehouse import Warehouse
 from strongroom.streaming import intake, reports, vault
 from strongroom.streaming.running import ARRIVES_BY, drain
 from strongroom.vault.checks import faults
 from strongroom.vault.mapping import load_mapped_source, mapped_tables
+from strongroom.vault.migration import MIGRATION_QUARANTINE, migrate
 from strongroom.vault.model import LEGACY_VAULT, PAYMENT_VAULT, Vault
 
 STREAMS = {
@@ -86,6 +87,11 @@ def check_vault(run: Run) -> None:
         raise SystemExit("\n".join(f"{name}: {keys} key(s) {fault}" for name, fault, keys in found))
 
 
+def load_users(run: Run) -> None:
+    """Load the users of years that need no snapshot, so that a later year's mart can run."""
+    yearly.load_user_years(run.warehouse, run.source("mdm_user"), run.options.years)
+
+
 def load_mart(run: Run) -> None:
     """Load a year's users, snapshot the report from the vault, and write dimensions and fact."""
     yearly.load_mart_year(run.warehouse, run.source("mdm_user"), run.options.year)
@@ -102,6 +108,17 @@ def reload_payments(run: Run) -> None:
     run.emit(reload.reload_years(run.warehouse, run.source("stg_payment"), run.options.years))
 
 
+def back_out_payments(run: Run) -> None:
+    """Take a faulty pay year out of the operational tables and the vault."""
+    backout.back_out_year(run.warehouse, run.options.year)
+
+
+def migrate_vault(run: Run) -> None:
+    """Move an earlier warehouse's vault onto this one's keys, and count what is left behind."""
+    migrate(run.warehouse, {name: run.source(name) for name in INHERITED_VAULT})
+    run.emit(run.warehouse.read(MIGRATION_QUARANTINE).groupBy("table_name", "reason").count())
+
+
 def refresh_mart(run: Run) -> None:
     """Carry last year's snapshot forward without the vault, and tell what is restated."""
     year = run.options.year
@@ -157,8 +174,7 @@ def merge_users(run: Run) -> None:
 
 def purge_payments(run: Run) -> None:
     """Empty pay years of the operational tables. The vault keeps what it has stored."""
-    for table in (ODS_PAYMENT, ODS_PAYMENT_HASHED):
-        run.warehouse.empty(table, run.options.years)
+    yearly.purge_payment_years(run.warehouse, run.options.years)
 
 
 def erase_phones(run: Run) -> None:
@@ -226,9 +242,12 @@ _LOAD = ("--source", *_WAREHOUSE)
 _COMMANDS = {
     load_payments: ("years", "--legacy", *_LOAD),
     check_vault: ("--legacy", *_WAREHOUSE),
+    load_users: ("years", *_LOAD),
     load_mart: ("year", *_LOAD),
     backfill: ("first", "last", *_LOAD),
     reload_payments: ("years", *_LOAD, "--output"),
+    back_out_payments: ("year", *_WAREHOUSE),
+    migrate_vault: (*_LOAD, "--output"),
     refresh_mart: ("year", *_LOAD, "--output"),
     inherit_dimensions: _LOAD,
     load_mapping: ("mapping", "year", *_LOAD),
@@ -260,7 +279,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    chosen.run(Run(chosen))
+    try:
+        chosen.run(Run(chosen))
+    except yearly.MartNotReady as refusal:
+        raise SystemExit(str(refusal)) from None
 
 
 def _summary(function: Callable) -> str:

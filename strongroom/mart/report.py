@@ -53,6 +53,16 @@ def report(feed: DataFrame, master_data: DataFrame, year: int) -> DataFrame:
     return by_report_key(versions, users, payment_sum=F.col("sum"))
 
 
+def report_members(
+    feed: DataFrame, master_data: DataFrame, year: int, dimensions: Sequence[str]
+) -> DataFrame:
+    """The distinct values that some dimensions take in `report`, without adding anything up."""
+    billed = payments.with_billing_dates(payments.billed(feed, payment_years_until(year)))
+    payers = billed.select("user_id", *{"billing_year"} & set(dimensions)).distinct()
+    users = profiles(master_data, user_years_until(year))
+    return payers.join(users, "user_id").select(*dimensions).distinct()
+
+
 def in_report_order(rows: DataFrame) -> DataFrame:
     """Sort for presentation. Stored snapshots are not sorted."""
     return rows.orderBy(*map(F.asc_nulls_last, REPORT_KEY))
@@ -186,12 +196,20 @@ def vault_detail(
     return rows.select("pay_pk", *REPORT_KEY, "billing_period", F.col("sum").alias("payment_sum"))
 
 
+def vault_totals(
+    link: DataFrame, period_hub: DataFrame, satellite: DataFrame, *by: str
+) -> DataFrame:
+    """The pay satellite's `sum` by user_pk, billing year and the satellite's columns `by`."""
+    amounts = satellite.groupBy("pay_pk", *by).agg(F.sum("sum").alias("sum"))
+    rows = amounts.join(vault_payments(link, period_hub), "pay_pk")
+    return rows.groupBy("user_pk", "billing_year", *by).agg(total("sum").alias("sum"))
+
+
 def vault_report(
     link: DataFrame, period_hub: DataFrame, satellite: DataFrame, users: DataFrame
 ) -> DataFrame:
     """The report from the vault: the totals of `vault_detail`, added up before each join."""
-    amounts = satellite.groupBy("pay_pk").agg(F.sum("sum").alias("sum"))
-    rows = amounts.join(vault_payments(link, period_hub), "pay_pk")
+    rows = vault_totals(link, period_hub, satellite)
     return by_report_key(rows, users, "user_pk", payment_sum=F.col("sum"))
 
 

@@ -9,11 +9,16 @@ from strongroom.mart.snapshots import REPORT_SNAPSHOT
 from strongroom.mart.star import resolved_fact
 from strongroom.ods.payments import copy_payments
 from strongroom.ods.tables import ODS_PAYMENT, ODS_PAYMENT_HASHED
-from strongroom.ods.users import replace_user_years
+from strongroom.plans.backout import back_out_year
 from strongroom.plans.catch_up import backfill
 from strongroom.plans.erasure import deleted_users, erase_phones
 from strongroom.plans.reload import received_in_time, reload_years, row_counts
-from strongroom.plans.yearly import load_mart_year, load_payment_year, load_payment_years
+from strongroom.plans.yearly import (
+    load_mart_year,
+    load_payment_year,
+    load_payment_years,
+    load_user_years,
+)
 from strongroom.runs import (
     LAST_RUN,
     PAYMENT_YEARS,
@@ -22,6 +27,7 @@ from strongroom.runs import (
     user_years_until,
 )
 from strongroom.sources.tables import read_source, read_sources
+from strongroom.storage.scratch import as_table
 from strongroom.storage.warehouse import Warehouse
 from strongroom.vault.checks import key_counts
 from strongroom.vault.inherited import INHERITED_SAT_USER, store_by_user
@@ -51,7 +57,7 @@ def report_mart_load(spark: SparkSession, source_dir: str, year: int = LAST_RUN)
     feed, master_data = read_sources(spark, source_dir, "stg_payment", "mdm_user")
     warehouse = Warehouse.in_scratch(spark)
     load_payment_years(warehouse, feed, payment_years_until(year), REPORT_VAULT)
-    replace_user_years(warehouse, master_data, user_years_until(year - 1))
+    load_user_years(warehouse, master_data, user_years_until(year - 1))
     load_mart_year(warehouse, master_data, year)
     return resolved_fact(warehouse, year)
 
@@ -72,6 +78,20 @@ def late_payment_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     return reload_years(warehouse, feed, PAYMENT_YEARS, REPORT_VAULT)
 
 
+def vault_year_backout(spark: SparkSession, source_dir: str, year: int = 2017) -> DataFrame:
+    """Load all payment years, back one out again, and count each table's rows before and after."""
+    warehouse = Warehouse.in_scratch(spark)
+    load_payment_years(warehouse, read_source(spark, source_dir, "stg_payment"), PAYMENT_YEARS)
+
+    def counts(name: str) -> DataFrame:
+        tables = [entity.table for entity in PAYMENT_VAULT.entities]
+        return row_counts(warehouse, tables, PAYMENT_YEARS).withColumnRenamed("row_count", name)
+
+    before = as_table(counts("rows_before"))
+    back_out_year(warehouse, year)
+    return before.join(counts("rows_after"), ["table_name", "load_year"])
+
+
 def user_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store payments and the user satellite, then erase the phones of deleted users from both."""
     feed, satellite, changes = read_sources(

@@ -10,11 +10,10 @@ from strongroom.mart import report, star
 from strongroom.operators.dimensions import new_members
 from strongroom.operators.slices import year_slice
 from strongroom.runs import LAST_RUN, payment_years_until, user_years_until
+from strongroom.sources.payments import keyed, versions
 from strongroom.sources.tables import read_source, read_sources
 from strongroom.storage.scratch import as_table
-from strongroom.vault.direct import table_rows
-from strongroom.vault.model import HUB_BILLING_PERIOD, HUB_USER, LINK_ACCOUNT_PAY, SAT_PAY
-from strongroom.vault.staging import stage_users
+from strongroom.vault.staging import hashed, stage_users
 
 
 def vault_report_rows(spark: SparkSession, source_dir: str, year: int = LAST_RUN) -> DataFrame:
@@ -69,13 +68,19 @@ def fact_of_run(spark: SparkSession, source_dir: str, year: int = LAST_RUN) -> D
 
 
 def _vault(spark: SparkSession, source_dir: str, year: int) -> list[DataFrame]:
+    """What the report reads of link, period hub, pay satellite and users, from one feed scan."""
     feed, master_data = read_sources(spark, source_dir, "stg_payment", "mdm_user")
-    *tables, user_hub = (
-        table_rows(feed, entity, payment_years_until(year))
-        for entity in (LINK_ACCOUNT_PAY, HUB_BILLING_PERIOD, SAT_PAY, HUB_USER)
-    )
+    keys = ["pay_pk", "user_pk", "billing_period_pk"]
+    staged = versions(keyed(feed, payment_years_until(year)))
+    staged = as_table(staged.select(*map(hashed, keys), "billing_period", "sum"))
+    periods = staged.select("billing_period_pk", staged.billing_period.alias("billing_period_key"))
     users = stage_users(year_slice(master_data, "registered_at", user_years_until(year)))
-    return [*tables, report.vault_users(user_hub, users)]
+    return [
+        staged.select(*keys).distinct(),
+        periods.distinct(),
+        staged.select("pay_pk", "sum"),
+        report.vault_users(staged.select("user_pk").distinct(), users),
+    ]
 
 
 def _report_and_members(spark: SparkSession, source_dir: str, year: int) -> list[DataFrame]:
@@ -86,7 +91,11 @@ def _report_and_members(spark: SparkSession, source_dir: str, year: int) -> list
 def _new_members(
     spark: SparkSession, source_dir: str, year: int, dimensions: Sequence[str]
 ) -> DataFrame:
-    return new_members(*_report_and_members(spark, source_dir, year), dimensions)
+    *sources, members = read_sources(
+        spark, source_dir, "stg_payment", "mdm_user", "report_dim_member"
+    )
+    used = as_table(report.report_members(*sources, year, dimensions))
+    return new_members(used, members, dimensions)
 
 
 def _extended(rows: DataFrame, members: DataFrame) -> DataFrame:

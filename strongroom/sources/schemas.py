@@ -45,6 +45,36 @@ USER_SATELLITE: Columns = {
 }
 DIMENSION_MEMBER: Columns = {"dimension": "string", "id": "bigint", "member": "string"}
 
+_LOADED: Columns = {"load_date": "timestamp_ntz", "record_source": "string"}
+
+INHERITED_VAULT: Mapping[str, Columns] = {
+    "hub_user_stored": {"user_pk": "bigint", "user_id": "bigint", **_LOADED},
+    "hub_account_stored": {"account_pk": "bigint", "account": "string", **_LOADED},
+    "hub_billing_period_stored": {
+        "billing_period_pk": "bigint",
+        "billing_period": "string",
+        **_LOADED,
+    },
+    "link_user_account_stored": {
+        **dict.fromkeys(["user_account_pk", "user_pk", "account_pk"], "bigint"),
+        **_LOADED,
+    },
+    "link_account_pay_stored": {
+        **dict.fromkeys(["pay_pk", "account_pk", "user_pk", "billing_period_pk"], "bigint"),
+        **_LOADED,
+    },
+    "sat_pay_stored": {
+        "pay_pk": "bigint",
+        "pay_doc_type": "string",
+        "pay_doc_num": "bigint",
+        "pay_date": "date",
+        "sum": "decimal(18,2)",
+        "effective_from": "date",
+        **_LOADED,
+    },
+    "sat_user_stored": USER_SATELLITE,
+}
+
 SOURCE_TABLES: Mapping[str, Columns] = {
     "stg_payment": DELIVERY,
     "stg_payment_legacy": DELIVERY,
@@ -52,8 +82,8 @@ SOURCE_TABLES: Mapping[str, Columns] = {
     "mdm_user": USER,
     "mdm_user_change": USER_CHANGE,
     "mdm_user_merge": USER_MERGE,
-    "sat_user_stored": USER_SATELLITE,
     "report_dim_member": DIMENSION_MEMBER,
+    **INHERITED_VAULT,
 }
 
 

@@ -15,15 +15,17 @@ from strongroom.operators.slices import year_slice
 from strongroom.runs import LAST_RUN, PAYMENT_YEARS, USER_YEARS, payment_years_until
 from strongroom.session import side_by_side
 from strongroom.sources.payments import PAY_KEY, dated
+from strongroom.sources.schemas import INHERITED_VAULT
 from strongroom.sources.tables import read_source, read_sources
 from strongroom.sources.users import profiles
 from strongroom.storage.scratch import materialize
 from strongroom.storage.warehouse import Warehouse
-from strongroom.vault import direct, inherited
+from strongroom.vault import direct, inherited, migration
 from strongroom.vault.loads import append_unseen
 from strongroom.vault.mapping import load_mapped_source, mapped_tables
-from strongroom.vault.model import LINK_ACCOUNT_BILLING_PAYMENT, LINK_ACCOUNT_PAY
+from strongroom.vault.model import LINK_ACCOUNT_BILLING_PAYMENT, LINK_ACCOUNT_PAY, SAT_PAY
 from strongroom.vault.staging import hashed, stage_payments
+from strongroom.vault.views import stored_pay_versions
 
 
 def payment_hash_stage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,3 +129,31 @@ def mapped_source_vault_load(spark: SparkSession, source_dir: str) -> DataFrame:
         for entity in load_mapped_source(warehouse, mapping, tables, LAST_RUN)
     )
     return stored.groupBy("table_name", "record_source").agg(F.count("*").alias("row_count"))
+
+
+def vault_reference_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check the inherited vault for keys stored twice and for references that lead nowhere."""
+    return migration.reference_faults(_old_vault(spark, source_dir))
+
+
+def inherited_sat_pay_catchup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run every payment year against the inherited pay satellite, and list what each appended."""
+    feed, warehouse = read_source(spark, source_dir, "stg_payment"), Warehouse.in_scratch(spark)
+    migration.adopt_pay_satellite(warehouse, _old_vault(spark, source_dir))
+    for year in PAYMENT_YEARS:
+        migration.extend_pay_satellite(warehouse, feed, year)
+    appended = warehouse.read(migration.INHERITED_SAT_PAY, PAYMENT_YEARS)
+    return appended.select("run_year", *PAY_KEY, "pay_date", "sum", "load_date")
+
+
+def inherited_vault_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Move the inherited vault onto this warehouse's keys, and read its pay satellite back."""
+    warehouse = Warehouse.in_scratch(spark)
+    migration.migrate(warehouse, _old_vault(spark, source_dir))
+    versions = stored_pay_versions(warehouse, *SAT_PAY.identity)
+    folded = versions.join(warehouse.read(migration.MIGRATED_VERSION), SAT_PAY.identity)
+    return folded.select(*PAY_KEY, "pay_date", "sum", "pay_pk", "load_date", "rows_folded")
+
+
+def _old_vault(spark: SparkSession, source_dir: str) -> migration.OldVault:
+    return {name: read_source(spark, source_dir, name) for name in INHERITED_VAULT}

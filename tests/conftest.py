@@ -37,6 +37,11 @@ def medium_sources():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sources():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_sources(tmp_path_factory):
     return write_odd_sources(tmp_path_factory.mktemp("odd"))

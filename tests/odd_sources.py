@@ -54,6 +54,7 @@ def write_odd_sources(folder, seed=0):
             "customer": [(key,) for key in range(5)],
             "orders": [_order(dice, key) for key in range(20)],
             "lineitem": [(dice.randrange(30), _pick(dice, range(6))) for _ in range(80)],
+            **_inherited_vault(dice, feed[::2]),
         },
     )
 
@@ -179,6 +180,38 @@ def _satellite(dice):
     return rows + rows[:15]
 
 
+def _inherited_vault(dice, deliveries):
+    """Hubs, links and a pay satellite for some deliveries, with keys lost, doubled and mixed up."""
+    loads = [at(text) for text in ("2013-01-01", "2016-01-01", "2016-01-01", "2021-03-01 09:00")]
+    days = [date(2015, 1, 5), None]
+
+    def stored(rows):
+        copies = [row for row in rows for _ in range(dice.choice([0, 2, *[1] * 12]))]
+        return [(*row, _pick(dice, loads), _pick(dice, ["OLD"])) for row in copies]
+
+    keys, tables = {}, {}
+    for hub, column in {"user": "user_id", "account": "account", "billing_period": None}.items():
+        values = list(dict.fromkeys(row[column or hub] for row in deliveries))
+        keys[hub] = [_pick(dice, [values.index(row[column or hub])], [999]) for row in deliveries]
+        tables[f"hub_{hub}_stored"] = stored([*enumerate(values), (5, values[6]), (998, values[0])])
+
+    pairs = dict.fromkeys(zip(keys["user"], keys["account"]))
+    links = list(zip(range(len(deliveries)), keys["account"], keys["user"], keys["billing_period"]))
+    versions = []
+    for key, row in enumerate(deliveries):
+        is_plain = row["pay_date"] not in (None, *ODD_DATES)
+        day = date.fromisoformat(row["pay_date"].strip()) if is_plain else None
+        document = key, row["pay_doc_type"], row["pay_doc_num"]
+        versions.append((*document, day, row["sum"], day))
+        versions += [(*document, dice.choice(days), _amount(dice), None)] * (key % 7 == 0)
+    return {
+        **tables,
+        "link_user_account_stored": stored((key % 80, *pair) for key, pair in enumerate(pairs)),
+        "link_account_pay_stored": stored([*links, *((key + 9, *to) for key, *to in links[:9])]),
+        "sat_pay_stored": stored(versions),
+    }
+
+
 def _members():
     return [
         *(("billing_year", year - 2000, str(year)) for year in range(2013, 2019)),

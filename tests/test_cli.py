@@ -18,10 +18,13 @@ from tests.support import assert_matches_sql, bag, delivery, feed_of, files_of
 def test_the_yearly_jobs_fill_the_warehouse_folder(spark, warehouse, small_sources):
     places = ["--source", small_sources, "--warehouse", warehouse.root]
     main(["load-payments", "2013", "2014", *places])
+    with pytest.raises(SystemExit, match="mart run has not finished for 2010, 2011, 2012, 2013"):
+        main(["load-mart", "2014", *places])
+    main(["load-users", "2010", "2011", "2012", "2013", *places])
     main(["load-mart", "2014", *places])
     main(["purge-payments", "2013", "--warehouse", warehouse.root])
 
-    expected = bag(payment_report(spark, small_sources, 2014).where("registration_year = 2014"))
+    expected = bag(payment_report(spark, small_sources, 2014))
     assert expected and bag(warehouse.read(REPORT_SNAPSHOT).drop("snapshot_year")) == expected
     assert set(bag(warehouse.read(ODS_PAYMENT), "pay_year")) == {(2014,)}
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
@@ -15,16 +17,24 @@ from strongroom.mart.report import report
 from strongroom.ods import files, payments, users, validation
 from strongroom.ods.tables import ODS_PAYMENT, ODS_PAYMENT_HASHED
 from strongroom.plans import yearly
-from strongroom.plans.catch_up import catch_up_payments
+from strongroom.plans.backout import back_out_year
+from strongroom.plans.catch_up import backfill, catch_up_payments
 from strongroom.plans.erasure import PAYMENT_TABLES, SATELLITES, deleted_users, erase_phones
-from strongroom.plans.progress import LOAD_PROGRESS
-from strongroom.sources.schemas import DELIVERY, DIMENSION_MEMBER, FILE_LINE
+from strongroom.plans.progress import LOAD_PROGRESS, unfinished
+from strongroom.quality import reconciliation
+from strongroom.quality.queries import feed_reconciliation
+from strongroom.runs import PAYMENT_YEARS, payment_years_until, user_years_until
+from strongroom.sources.schemas import DELIVERY, DIMENSION_MEMBER, FILE_LINE, INHERITED_VAULT
 from strongroom.sources.tables import read_source, read_sources
+from strongroom.storage.warehouse import Warehouse
 from strongroom.streaming.intake import add_payments
 from strongroom.streaming.vault import add_phones
-from strongroom.vault import model
+from strongroom.vault import loads, migration, model
+from strongroom.vault.checks import faults
 from strongroom.vault.direct import table_rows
 from strongroom.vault.loads import load_entity
+from strongroom.vault.queries import pay_links_load, sat_pay_delta
+from strongroom.vault.staging import hashed
 from tests.support import (
     at,
     bag,
@@ -44,6 +54,28 @@ def vault_contents(warehouse):
     return {entity.name: bag(warehouse.read(entity.table), *entity.columns) for entity in entities}
 
 
+def stage(warehouse, feed, years):
+    payments.replace_payment_years(warehouse, feed, years)
+    payments.hash_payment_years(warehouse, "test", years)
+
+
+def load_empty_years_before(warehouse, year):
+    spark, last = warehouse.spark, year - 1
+    yearly.load_user_years(warehouse, users_of(spark), user_years_until(last))
+    yearly.load_payment_years(
+        warehouse, feed_of(spark), payment_years_until(last), model.REPORT_VAULT
+    )
+
+
+def stop_before_the_pay_satellite(patch, year):
+    def load_or_stop(warehouse, entity, years):
+        if entity is model.SAT_PAY and year in years:
+            raise ConnectionError
+        load_entity(warehouse, entity, years)
+
+    patch.setattr(loads, "load_entity", load_or_stop)
+
+
 def all_stored_text(warehouse):
     stored = Path(warehouse.root).rglob("part-*")
     return str([pq.ParquetFile(file).read().to_pylist() for file in stored])
@@ -70,6 +102,7 @@ def test_a_second_feed_cannot_replace_the_slices_of_the_first(spark, warehouse):
 
 def test_a_late_version_is_reported_although_its_link_keeps_the_later_load_date(spark, warehouse):
     on_time, late = delivery("2019-01-02"), delivery("2018-12-30", "5", received_at="2020-02-01")
+    load_empty_years_before(warehouse, 2018)
     yearly.load_payment_year(warehouse, feed_of(spark, on_time), 2019, model.REPORT_VAULT)
     yearly.load_payment_year(warehouse, feed_of(spark, on_time, late), 2018, model.REPORT_VAULT)
     yearly.load_mart_year(warehouse, users_of(spark, user(registered_at="2018-01-01")), 2018)
@@ -80,8 +113,7 @@ def test_a_late_version_is_reported_although_its_link_keeps_the_later_load_date(
 
 def test_only_the_cumulative_rule_stores_a_superseded_phone_again(spark, warehouse):
     feed = feed_of(spark, delivery("2013-05-01", phone="A"), delivery("2014-05-01", phone="B"))
-    payments.replace_payment_years(warehouse, feed, [2013, 2014])
-    payments.hash_payment_years(warehouse, "test", [2013, 2014])
+    stage(warehouse, feed, [2013, 2014])
     load_entity(warehouse, model.SAT_USER, [2013, 2014, 2015])
     assert bag(warehouse.read(model.SAT_USER.table), "phone") == bag("AB")
     load_entity(warehouse, model.LEGACY_VAULT.satellites[0], [2015])
@@ -91,17 +123,13 @@ def test_only_the_cumulative_rule_stores_a_superseded_phone_again(spark, warehou
 def test_a_stopped_catch_up_goes_on_without_redoing_finished_steps(spark, warehouse, monkeypatch):
     feed = feed_of(spark, delivery("2013-05-01"), delivery("2014-05-01", pay_doc_num=2))
 
-    def stop_at_the_last_satellite(warehouse, entity, years):
-        if entity is model.SAT_PAY and 2014 in years:
-            raise ConnectionError
-        load_entity(warehouse, entity, years)
-
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(yearly, "load_entity", stop_at_the_last_satellite)
+        stop_before_the_pay_satellite(patch, 2014)
         catch_up_payments(warehouse, feed, 2013, 2014)
     finished = set(warehouse.slices(LOAD_PROGRESS))
     assert {"2013.sat_pay", "2014.link_account_pay"} <= finished and "2014.sat_pay" not in finished
-    with pytest.raises(ValueError, match="payment run for 2014 has not finished"):
+    yearly.load_user_years(warehouse, users_of(spark, user()), user_years_until(2013))
+    with pytest.raises(yearly.MartNotReady, match="payments run has not finished for 2014"):
         yearly.load_mart_year(warehouse, users_of(spark, user()), 2014)
 
     operational_files = files_of(warehouse, ODS_PAYMENT)
@@ -111,8 +139,153 @@ def test_a_stopped_catch_up_goes_on_without_redoing_finished_steps(spark, wareho
         assert bag(warehouse.read(satellite.table), "load_year") == bag([(2013,), (2014,)])
 
 
+def test_rerunning_years_that_are_not_consecutive_adds_no_phone(spark, warehouse):
+    phones = dict(zip(range(2013, 2016), "ABB"))
+    rows = [delivery(f"{year}-05-01", phone=phone) for year, phone in phones.items()]
+    stage(warehouse, feed_of(spark, *rows), phones)
+    for years in (phones, [2013, 2015]):
+        load_entity(warehouse, model.SAT_USER, years)
+    assert bag(warehouse.read(model.SAT_USER.table), "phone") == bag("AB")
+
+
+def test_any_sets_of_years_store_the_phones_of_single_runs(spark, warehouse):
+    dice, years = random.Random(3), range(2005, 2021)
+    offers = {(dice.randrange(12), dice.choice("ABC"), dice.choice(years)) for _ in range(150)}
+    rows = [delivery(f"{year}-05-01", user_id=id, phone=phone) for id, phone, year in offers]
+    stage(warehouse, feed_of(spark, *rows), years)
+
+    def run_one_by_one(stored, runs):
+        for run in sorted(runs):
+            for id, phone, _ in {offer for offer in offers if offer[2] == run}:
+                newest = max((y for user, _, y in stored if user == id and y < run), default=0)
+                stored |= set() if (id, phone, newest) in stored else {(id, phone, run)}
+        return bag((phone, year) for _, phone, year in stored)
+
+    in_one_go = table_rows(feed_of(spark, *rows), model.SAT_USER, years)
+    assert bag(in_one_go, "phone", F.year("load_date")) == run_one_by_one(set(), years)
+    stored = set()
+    for runs in (dice.sample(years, 5) for _ in range(3)):
+        load_entity(warehouse, model.SAT_USER, runs)
+        found = bag(warehouse.read(model.SAT_USER.table), "phone", "load_year")
+        assert found == run_one_by_one(stored, runs)
+
+
+def test_a_stored_rerun_without_a_bound_appends_the_announced_delta(spark, warehouse, odd_sources):
+    feed = read_source(spark, odd_sources, "stg_payment")
+    stage(warehouse, feed.where(F.year("received_at") < 2020), PAYMENT_YEARS)
+    load_entity(warehouse, model.SAT_PAY, PAYMENT_YEARS)
+    columns = ["pay_pk", "pay_date", "sum", "load_date"]
+    before = bag(warehouse.read(model.SAT_PAY.table), *columns)
+
+    stage(warehouse, feed, PAYMENT_YEARS)
+    load_entity(warehouse, replace(model.SAT_PAY, rule=model.Rule.CUMULATIVE_UNBOUNDED), [2018])
+    announced = bag(sat_pay_delta(spark, odd_sources, 2018).select("*", hashed("pay_pk")), *columns)
+    assert announced and bag(warehouse.read(model.SAT_PAY.table), *columns) == before + announced
+
+
+def test_the_mart_waits_for_a_stopped_rerun_and_then_reports_its_late_rows(
+    spark, warehouse, monkeypatch
+):
+    on_time = [delivery("2013-05-01"), delivery("2014-05-01", "7", pay_doc_num=2)]
+    feed = feed_of(spark, *on_time, delivery("2013-06-01", "50", pay_doc_num=3))
+    master_data, totalled = users_of(spark, user()), []
+
+    def note_years(warehouse, years):
+        totalled.append(years)
+        snapshots.total_years(warehouse, years)
+
+    monkeypatch.setattr(yearly, "total_years", note_years)
+    yearly.load_user_years(warehouse, master_data, user_years_until(2012))
+    backfill(warehouse, feed_of(spark, *on_time), master_data, 2013, 2014)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        stop_before_the_pay_satellite(patch, 2013)
+        yearly.load_payment_year(warehouse, feed, 2013)
+    with pytest.raises(yearly.MartNotReady, match="payments run has not finished for 2013$"):
+        yearly.load_mart_year(Warehouse(spark, warehouse.root, "next_session"), master_data, 2014)
+    assert bag(star.resolved_fact(warehouse, 2014), "payment_sum") == bag([(107,)])
+
+    catch_up_payments(warehouse, feed, 2013, 2014)
+    yearly.load_mart_year(warehouse, master_data, 2014)
+    assert bag(star.resolved_fact(warehouse, 2014), "payment_sum") == bag([(157,)])
+    assert totalled == [[2013], [2014], [2013]]
+
+
+def test_catching_up_refills_a_purged_year_and_loads_what_came_since(spark, warehouse):
+    first, late = delivery("2013-05-01"), delivery("2013-06-01", pay_doc_num=2)
+    catch_up_payments(warehouse, feed_of(spark, first), 2013, 2013)
+    yearly.purge_payment_years(warehouse, [2013])
+    with pytest.raises(ValueError, match="purged years"):
+        back_out_year(warehouse, 2014)
+    catch_up_payments(warehouse, feed_of(spark, first, late), 2013, 2013)
+    assert warehouse.read(ODS_PAYMENT).count() == warehouse.read(model.SAT_PAY.table).count() == 2
+
+
+def test_a_year_backed_out_twice_leaves_the_vault_of_the_other_years(spark, warehouse, odd_sources):
+    feed, others = read_source(spark, odd_sources, "stg_payment"), [2013, 2015, 2016]
+    yearly.load_payment_years(warehouse, feed, [*others, 2014])
+    for _ in range(2):
+        back_out_year(warehouse, 2014)
+
+    entities = model.PAYMENT_VAULT.entities
+    derived = {entity.name: bag(table_rows(feed, entity, others)) for entity in entities}
+    assert vault_contents(warehouse) == derived
+    assert all(warehouse.read(each, [2014]).isEmpty() for each in (ODS_PAYMENT, ODS_PAYMENT_HASHED))
+    assert unfinished(warehouse, range(2013, 2017), [model.SAT_PAY.table]) == [2014]
+
+
+def test_migrating_twice_gives_a_sound_vault_and_accounts_for_every_row(
+    spark, warehouse, odd_sources
+):
+    old = {name: read_source(spark, odd_sources, name) for name in INHERITED_VAULT}
+    for _ in range(2):
+        migration.migrate(warehouse, old)
+    yearly.load_payment_year(warehouse, read_source(spark, odd_sources, "stg_payment"), 2015)
+
+    assert faults(warehouse, model.PAYMENT_VAULT).isEmpty()
+    left_behind = bag(warehouse.read(migration.MIGRATION_QUARANTINE), "table_name")
+    moved = warehouse.read(migration.MIGRATED_VERSION).agg(F.sum("rows_folded")).first()[0]
+    assert moved + left_behind["sat_pay_stored",] == old["sat_pay_stored"].count()
+    assert {table for (table,) in left_behind} == set(INHERITED_VAULT) - {"sat_user_stored"}
+
+
+def test_both_pay_links_hold_the_rows_that_their_load_returns(
+    spark, warehouse, odd_sources, monkeypatch
+):
+    monkeypatch.setattr(Warehouse, "in_scratch", lambda _: warehouse)
+    returned = pay_links_load(spark, odd_sources)
+    for link in (model.LINK_ACCOUNT_PAY, model.LINK_ACCOUNT_BILLING_PAYMENT):
+        columns = ["pay_pk", *link.details, "load_date"]
+        assert bag(warehouse.read(link.table), *columns) == bag(returned, *columns) != bag([])
+
+
+def test_reconciling_the_feeds_stores_their_disagreements(
+    spark, warehouse, odd_sources, monkeypatch
+):
+    monkeypatch.setattr(Warehouse, "in_scratch", lambda _: warehouse)
+    totals = feed_reconciliation(spark, odd_sources).where("status in ('legacy_only', 'different')")
+    stored = warehouse.read(reconciliation.FEED_DISAGREEMENT).groupBy("billing_period", "status")
+    assert bag(stored.count()) == bag(totals, "billing_period", "status", "payments") != bag([])
+
+
+def test_a_file_with_only_a_header_counts_as_ingested(spark, warehouse):
+    # The lines are made up for the test.
+    lines = [("a.csv", 1, "header"), ("a.csv", 2, "1;CARD;2;AC-1;;2019-05;2019-05-20;7")]
+    for sent in (lines[:1], lines):
+        files.ingest_files(warehouse, frame(spark, FILE_LINE, sent))
+    assert files.ingested_lines(warehouse).isEmpty()
+
+
+def test_one_changed_user_adds_one_row_and_rewrites_no_file(spark, warehouse):
+    users.start_current_users(warehouse, users_of(spark, *map(user, range(20))))
+    before = files_of(warehouse, users.CURRENT_USER)
+    users.merge_user_changes(warehouse, changes_of(spark, change(1, 3, "D", "2016-01-01")))
+    assert before < files_of(warehouse, users.CURRENT_USER)
+    assert warehouse.read_unfolded(users.CURRENT_USER).count() == 21
+
+
 def test_a_repeated_mart_run_replaces_its_fact_and_keeps_all_ids(spark, warehouse):
     star.adopt_dimensions(warehouse, frame(spark, DIMENSION_MEMBER, [("district", 7, "Retired")]))
+    load_empty_years_before(warehouse, 2019)
     yearly.load_payment_year(warehouse, feed_of(spark, delivery()), 2019, model.REPORT_VAULT)
     for district in ("North", "Central"):
         master_data = users_of(spark, user(registered_at="2019-01-01", district=district))

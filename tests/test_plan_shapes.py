@@ -21,7 +21,7 @@ from strongroom.sources.users import profiles
 from strongroom.storage.batches import Batch
 from strongroom.vault.direct import offered_rows, table_rows
 from strongroom.vault.loads import append_rows
-from strongroom.vault.model import LINK_ACCOUNT_PAY
+from strongroom.vault.model import LINK_ACCOUNT_PAY, PAYMENT_VAULT
 from strongroom.vault.queries import payment_hash_stage
 from tests.support import executed_plan, frame, user, users_of
 
@@ -115,18 +115,32 @@ def test_all_dimensions_are_looked_up_in_one_scan_of_the_members(spark, small_so
     assert len(re.findall(r"FileScan parquet \[dimension", plan)) == 1
 
 
-def test_a_bucketed_link_is_not_shuffled_to_find_new_keys(
+def test_by_default_a_stored_link_is_not_shuffled_to_find_new_keys(
     spark, warehouse, small_sources, configure
 ):
-    configure({"spark.strongroom.buckets": "8", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     feed, link = read_source(spark, small_sources, "stg_payment"), LINK_ACCOUNT_PAY
     append_rows(warehouse, link, table_rows(feed, link, [2018]))
     new = unseen(offered_rows(feed, link, [2018, 2019]), warehouse.read(link.table), link.identity)
     plan = executed_plan(new)
-    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+    stored_side = plan.split("LeftAnti")[1].splitlines()
+    stored_side = "".join(line for line in stored_side if not line.lstrip().startswith(":"))
+    assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
     assert {row.load_date.year for row in new.collect()} == {2019}
 
 
+@pytest.mark.parametrize("entity", PAYMENT_VAULT.entities, ids=lambda entity: entity.name)
+def test_finding_new_keys_and_versions_sorts_nothing(spark, warehouse, small_sources, entity):
+    offered = offered_rows(read_source(spark, small_sources, "stg_payment"), entity, [2019])
+    plan = executed_plan(unseen(offered, warehouse.read(entity.table), entity.identity))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_the_previewed_report_goes_back_to_the_feed_no_more_once_it_is_staged(spark, small_sources):
+    plan = executed_plan(all_queries()["vault_report"](spark, small_sources))
+    assert "stg_payment" not in plan and "SortAggregate" not in plan
+
+
 def test_a_batch_is_broadcast_only_below_the_limit(spark, configure):
     batch, stored = Batch.of(spark.range(10)), spark.range(100)
     configure({"spark.strongroom.maxBroadcastKeys": "10"})

@@ -11,12 +11,18 @@ QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 # The queries that take another path when groups or batches are large.
 SIZE_DEPENDENT = [
+    "account_surrogate_ids",
     "payment_amount_outliers",
     "payment_corrections",
+    "payment_upsert",
     "report_dimensions_load",
     "sat_user_compaction",
     "stream_feed_match",
+    "stream_hub_link_load",
+    "stream_ods_load",
+    "stream_payment_report",
     "stream_sat_user",
+    "stream_user_segments",
     "suspected_double_payments",
     "user_attribute_history",
     "user_master_upsert",
