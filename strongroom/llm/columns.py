@@ -31,6 +31,17 @@ def uniform(*parts: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / float(1 << 53)
 
 
+def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
+    """The columns that an operator has carried in the struct `row`, safe from its own names.
+
+    The `results` are added, and replace columns of the same name.
+    """
+    row = F.col("row")
+    for name, result in results.items():
+        row = row.withField(name, result)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def with_fields(rows: DataFrame, result: Column, names: Iterable[str]) -> DataFrame:
     """The rows with those fields of the struct `result`, which replace columns of the same name."""
     return rows.withColumns({name: result[name] for name in names})

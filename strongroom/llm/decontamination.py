@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.batches import from_texts
-from strongroom.llm.columns import text_or_empty
+from strongroom.llm.columns import text_or_empty, unpacked
 from strongroom.llm.edit_matching import PieceMatcher
 from strongroom.llm.prefix_sums import with_prefix_sum
 from strongroom.operators.joins import lookup
@@ -47,8 +47,7 @@ def with_leaks(
     benchmark takes one pass over the documents per block.
     """
     searched = _searched(docs, benchmark, error_percent, block_characters)
-    row = F.col("row").withField("leaks", F.array_sort("leaks"))
-    return searched.select(row.alias("row")).select("row.*")
+    return unpacked(searched, leaks=F.sort_array("leaks"))
 
 
 def drop_contaminated(

@@ -84,7 +84,8 @@ class PieceMatcher:
         origins = defaultdict(set)
         for _, runs in _run_hashes(hashes, self._lengths):
             hits, _ = self._index.find(runs)
-            for hit, run, text in zip(hits.tolist(), runs[hits].tolist(), words.owner[hits].tolist()):
+            owners = words.owner[hits].tolist()
+            for hit, run, text in zip(hits.tolist(), runs[hits].tolist(), owners):
                 for item, start in self._pieces[run]:
                     origins[text, item].add(hit - start)
         return origins

@@ -72,7 +72,7 @@ def train_language_model(
     windows out of these. Raise `filters` (per width) and `steps` for many languages.
     """
     text = F.make_valid_utf8(text_or_empty())
-    labelled = docs.where("lang is not null").select(F.col("lang").alias("label"), text.alias("text"))
+    labelled = docs.where("lang is not null").select("lang", text).toDF("label", "text")
     places = F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1))
     start = (F.pmod(F.xxhash64("text", F.lit(seed)), places) + 1).cast("int")
     excerpts = labelled.select(
@@ -102,7 +102,7 @@ def keep_languages(
     wanted: Collection[str] | None = None,
     min_score: float = 0.5,
 ) -> DataFrame:
-    """The unchanged rows that are mostly in a `wanted` language, by default any that was learned."""
+    """The unchanged rows that are mostly in a `wanted` language, by default any learned one."""
     wanted = sorted(set(model.languages if wanted is None else wanted) - {UNDETERMINED})
     prediction = _prediction(model)
     return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))

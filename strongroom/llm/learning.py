@@ -16,7 +16,9 @@ from strongroom.storage.scratch import as_table
 def agreed_labels(labels: DataFrame, name: str) -> DataFrame:
     """(doc_id, label), once for each id whose non-null values of the column `name` agree."""
     known = labels.select("doc_id", F.col(name).cast("int").alias("label")).dropna()
-    extremes = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
+    extremes = known.groupBy("doc_id").agg(
+        F.min("label").alias("label"), F.max("label").alias("top")
+    )
     return extremes.where("label = top").drop("top")
 
 

@@ -112,7 +112,8 @@ def _thinned_out(crowded: DataFrame, cells: DataFrame) -> DataFrame:
     """The regions whose cells save enough comparisons, which also makes the recursion end."""
     comparisons = F.col("hosts").cast("double") * F.col("sets")
     after = _census(cells, "region", "cell").groupBy("region").agg(F.sum(comparisons).alias("left"))
-    return crowded.join(after, "region").where(after.left <= WORTHWHILE * comparisons).select("region")
+    saves_enough = F.col("left") <= WORTHWHILE * comparisons
+    return crowded.join(after, "region").where(saves_enough).select("region")
 
 
 def _block_pairs(dense: DataFrame, task_load: int) -> DataFrame:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.llm.columns import first_words, word_count
+from strongroom.llm.columns import first_words, unpacked, word_count
 from strongroom.llm.prefix_sums import with_prefix_sum
 from strongroom.operators.joins import lookup
 from strongroom.operators.ranks import with_position
@@ -87,7 +87,7 @@ def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     whole = rows.where(copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
     last = _cut_short(rows.where("draw = cut")).withColumnRenamed("epochs", "epoch")
     mixed = whole.select("row", "epoch").union(last.select("row", "epoch"))
-    return mixed.select(F.col("row").withField("epoch", F.col("epoch")).alias("row")).select("row.*")
+    return unpacked(mixed, epoch=F.col("epoch"))
 
 
 def _draw(recipe: Recipe) -> Column:

@@ -194,7 +194,7 @@ def _hint(tag: str, attributes: dict[str, str | None], in_article: bool) -> int:
     if tag == "main" or attributes.get("role") == "main":
         return ARTICLE
     words = _name_words(attributes, "class", "id") if tag in _BOXES | _TABLE_PARTS else set()
-    heads_site = (tag == "header" or "header" in words) and not (in_article or words & _ARTICLE_WORDS)
+    heads_site = "header" in (tag, *words) and not (in_article or words & _ARTICLE_WORDS)
     if heads_site or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or _aside(attributes):
         return FURNITURE
     return ARTICLE if tag == "article" else PLAIN

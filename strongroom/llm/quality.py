@@ -3,8 +3,8 @@
 One naive Bayes classifier reads a document's content and another its metadata. In every exchange
 each labels the unlabelled documents it is sure of, and the other learns from these as well as from
 the true labels, unless it firmly disagrees. Learning is counting, so Spark does it over all
-documents. A quarter of the labels is held back: to calibrate each classifier, to decide how much the
-exchanged labels should weigh, and in the end to blend the two views into one probability.
+documents. A quarter of the labels is held back: to calibrate each classifier, to decide how much
+the exchanged labels should weigh, and in the end to blend the two views into one probability.
 
 Null texts count as empty, and a null attribute is a value of its own. Every row is scored, also if
 its id is null or repeated. Null labels are ignored, as are labels that contradict each other;
@@ -77,8 +77,8 @@ def score_quality(
 ) -> tuple[DataFrame, QualityModel]:
     """Every row's scores, and the model, from `labels` (doc_id, quality: 0 bad, 1 good).
 
-    The columns are doc_id, keep (quality is at least a half), and the probabilities of good quality:
-    quality by both views, content_quality and metadata_quality. The texts are read once.
+    The columns are doc_id, keep (quality is at least a half), and the probabilities of good
+    quality: quality by both views, content_quality and metadata_quality. The texts are read once.
     """
     known = agreed_labels(labels, "quality").withColumn("label", F.col("label") > 0)
     views = as_table(lookup(quality_views(docs, training.attributes), known, ["doc_id"], "left"))
@@ -156,11 +156,12 @@ def _naive_bayes(counts: np.ndarray, pseudo_weight: float) -> np.ndarray:
 
 
 def _by_trait(evidence: np.ndarray, slots: pa.Array) -> list[np.ndarray]:
-    return list(evidence[slots.flatten().to_numpy()].reshape(len(slots), -1).T) if len(slots) else []
+    chosen = evidence[slots.flatten().to_numpy()]
+    return list(chosen.reshape(len(slots), -1).T) if len(slots) else []
 
 
 def _calibrated(scores: list[np.ndarray], calibration: pa.Table) -> tuple[np.ndarray, float]:
-    """Platt scaling by Newton's method: a weight per score and a bias, and the loss that remains."""
+    """Platt scaling by Newton's method: a weight per score and a bias, and the remaining loss."""
     inputs = np.column_stack([*scores, np.ones(len(calibration))])
     good, weight = calibration["label"].to_numpy(), calibration["weight"].to_numpy()
     target = np.where(good, 1 - 1 / (weight[good].sum() + 2), 1 / (weight[~good].sum() + 2))

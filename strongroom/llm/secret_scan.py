@@ -28,11 +28,12 @@ from strongroom.llm.columns import text_or_empty
 from strongroom.llm.learning import balanced_sample
 from strongroom.storage.scratch import scratch_folder, working_tables
 
+_SECRET_NAME = "(?i:pass(?:word|wd|phrase)|pwd|secret|token|key)"
 # What may be a credential, by kind. The one group of each pattern is the value.
 _PATTERNS = {
     "private_key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])",
     "url_password": r"://[^\s/:@]{1,64}:([^\s/@]{4,})@",
-    "assigned": r"""(?i:pass(?:word|wd|phrase)|pwd|secret|token|key)["']? ?[:=] ?["']?([^\s"',;]{6,})""",
+    "assigned": _SECRET_NAME + r"""["']? ?[:=] ?["']?([^\s"',;]{6,})""",
     "long_token": r"\b([A-Za-z0-9][A-Za-z0-9+/_-]{15,}={0,2})",
 }
 _CANDIDATE = re.compile("|".join(_PATTERNS.values()), re.ASCII)
@@ -119,7 +120,9 @@ def train_secret_model(
     return SecretModel(RandomForestClassificationModel.load(stored), dictionary, cues)
 
 
-def scan_secrets(docs: DataFrame, model: SecretModel, path: str, threshold: float = 0.5) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, model: SecretModel, path: str, threshold: float = 0.5
+) -> DataFrame:
     """Every candidate's doc_id, kind, start, stop, preview, probability and `is_secret`.
 
     The preview is the value's first quarter, four characters at most, so that a report does not
@@ -172,7 +175,9 @@ def _cues() -> Column:
 
 def _features(dictionary: frozenset[str], cues: tuple[str, ...]) -> Column:
     def coverage(values: pa.Array) -> pa.Array:
-        return pa.array([_coverage(value, dictionary) for value in values.to_pylist()], pa.float64())
+        return pa.array(
+            [_coverage(value, dictionary) for value in values.to_pylist()], pa.float64()
+        )
 
     def share(pattern: str) -> Column:
         return F.regexp_count("value", F.lit(pattern)) / F.greatest(F.length("value"), F.lit(1))
@@ -183,7 +188,9 @@ def _features(dictionary: frozenset[str], cues: tuple[str, ...]) -> Column:
     numbers = F.array(F.length("value"), from_texts(coverage, "double", "value"), *shares)
 
     def flags(present: Column) -> Column:
-        return F.transform(F.lit(list(cues)), lambda cue: F.array_contains(present, cue).cast("double"))
+        return F.transform(
+            F.lit(list(cues)), lambda cue: F.array_contains(present, cue).cast("double")
+        )
 
     context = F.transform(F.array(_cues()), flags)[0]
     return array_to_vector(F.concat(numbers, context)).alias("features")

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.llm.columns import uniform
+from strongroom.llm.columns import uniform, unpacked
 from strongroom.llm.prefix_sums import with_prefix_sum
 from strongroom.operators.joins import lookup
 from strongroom.storage.scratch import Keep, as_table, working_tables
@@ -168,8 +168,7 @@ def _seated(rows: DataFrame, loads: list[int], sizes: list[int]) -> DataFrame:
     served_by = F.when(F.isnotnull("in_line"), _last_at_most(first_served, F.col("in_line")))
     rows = rows.withColumn("shard", F.coalesce(served_by, label))
     slot = F.coalesce(seats[label] + F.col("in_line") - F.lit(first_served)[label], place)
-    row = F.col("row").withField("shard", label).withField("slot", slot)
-    return rows.select(row.alias("row")).select("row.*")
+    return unpacked(rows, shard=label, slot=slot)
 
 
 def _last_at_most(ascending: list[int], value: Column) -> Column:

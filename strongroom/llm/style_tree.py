@@ -34,8 +34,10 @@ _LINK_SHARE = 0.6
 
 _BOX = {"path": "int64", "parent": "int32", "style": "int64", "hint": "int32", "headline": "bool"}
 _BLOCK = {"box": "int32", "text": "string", "linked": "int32", "repeat": "bool"}
-_TREE = """boxes array<struct<path: bigint, parent: int, style: bigint, hint: int, headline: boolean>>,
-           blocks array<struct<box: int, text: string, linked: int, repeat: boolean>>"""
+_TREE = """
+    boxes array<struct<path: bigint, parent: int, style: bigint, hint: int, headline: boolean>>,
+    blocks array<struct<box: int, text: string, linked: int, repeat: boolean>>
+"""
 
 
 def main_texts(pages: DataFrame, threshold: float = 0.7, markup_hints: bool = True) -> DataFrame:
@@ -56,7 +58,9 @@ def main_texts(pages: DataFrame, threshold: float = 0.7, markup_hints: bool = Tr
 
 def _trees(pages: DataFrame) -> DataFrame:
     def parse(sources: pa.Array) -> pa.Array:
-        kind = pa.struct({"boxes": pa.list_(pa.struct(_BOX)), "blocks": pa.list_(pa.struct(_BLOCK))})
+        kind = pa.struct(
+            {"boxes": pa.list_(pa.struct(_BOX)), "blocks": pa.list_(pa.struct(_BLOCK))}
+        )
         return pa.array([read_page(html) for html in sources.to_pylist()], kind)
 
     host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)", 1)
@@ -171,7 +175,9 @@ def _content_importance(box: dict, site_pages: int) -> float:
     return novelty * (1 - box["link_share"] if box["link_share"] > _LINK_SHARE else 1)
 
 
-def _composite_importance(boxes: list[dict], content: list[float], masses: list[float]) -> list[float]:
+def _composite_importance(
+    boxes: list[dict], content: list[float], masses: list[float]
+) -> list[float]:
     """Each branch's own variety of styles, blended with the importance of all text below it."""
     composite, masses = list(content), list(masses)
     weighted = [importance * mass for importance, mass in zip(content, masses)]
@@ -181,7 +187,8 @@ def _composite_importance(boxes: list[dict], content: list[float], masses: list[
         if place in inner and masses[place]:
             variety = box["style_entropy"] / math.log(box["pages"]) if box["pages"] > 1 else 1.0
             from_below = _ATTENUATION ** box["styles"]
-            composite[place] = (1 - from_below) * variety + from_below * weighted[place] / masses[place]
+            below = weighted[place] / masses[place]
+            composite[place] = (1 - from_below) * variety + from_below * below
         masses[box["parent"]] += masses[place]
         weighted[box["parent"]] += composite[place] * masses[place]
     return composite

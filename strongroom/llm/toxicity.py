@@ -1,7 +1,7 @@
 """Grading the toxicity of texts by ordinal regression on their words and word stems.
 
-A word or stem has one weight for occurring and one for occurring again. It counts wherever it stands
-in a text, and clean text around it does not dilute it.
+A word or stem has one weight for occurring and one for occurring again. It counts wherever it
+stands in a text, and clean text around it does not dilute it.
 
 Null and empty texts have no features and get the lowest severity there is. Every row is judged by
 its text alone, so null ids and repeated rows pass through. Null labels are ignored, as are labels
@@ -35,7 +35,7 @@ _PENALTY = 1.0
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The hashes of the features that matter, two weights for each, and the grades and borders."""
+    """The hashes of the features that matter, two weights for each, and the grades' borders."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -145,7 +145,7 @@ def _distinct_features(texts: pa.Array) -> pa.Array:
 
 
 def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features whose texts are most clearly more often toxic, or of higher grade, than others."""
+    """The features that go most clearly with toxicity as such, or with its grade."""
     lowest = examples.agg(F.min("label")).first()[0]
     measures = [F.col("label"), (F.col("label") > F.lit(lowest)).cast("int")]
     moments = [F.array(F.avg(measure), F.stddev_pop(measure)) for measure in measures]
@@ -155,7 +155,9 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
 
     feature = F.explode(from_texts(_distinct_features, "array<bigint>")).alias("feature")
     texts = F.count("*")
-    surplus = [(F.sum(each) - texts * mean) / spread for each, (mean, spread) in zip(measures, overall)]
+    surplus = [
+        (F.sum(each) - texts * mean) / spread for each, (mean, spread) in zip(measures, overall)
+    ]
     evidence = (F.greatest(*surplus) / F.sqrt(texts * (1 - texts / (count + 1)))).alias("evidence")
     ranked = (
         examples.select("label", feature)

@@ -61,7 +61,9 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_sources):
-    docs, items = (rows.collect() for rows in read_sources(spark, medium_sources, "documents", "benchmark"))
+    docs, items = (
+        rows.collect() for rows in read_sources(spark, medium_sources, "documents", "benchmark")
+    )
     expected = [(doc.doc_id, any(item.text in doc.text for item in items)) for doc in docs]
     assert bag(benchmark_leaks(spark, medium_sources), "doc_id", "contaminated") == bag(expected)
     assert any(quotes for _, quotes in expected)
@@ -71,9 +73,13 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_sources)
 def test_reworded_items_are_located_at_the_end_of_long_texts(spark, block_characters):
     items = [prose(f"item {at}", 20) for at in range(3)]
     words, lead = items[1].split(), f"😀 {prose('lead', 60_000)} "
-    reworded = ",\n".join([*words[:3], "new", *words[3:9], *words[10:15], "x", "y", *words[17:]]).upper()
+    reworded = ",\n".join(
+        [*words[:3], "new", *words[3:9], *words[10:15], "x", "y", *words[17:]]
+    ).upper()
     texts = [f"{lead}{reworded}.", " ".join(words[:15]), f"{items[2]} {items[0]}"]
-    searched = with_leaks(numbered(spark, texts), items_of(spark, enumerate(items)), 20, block_characters)
+    searched = with_leaks(
+        numbered(spark, texts), items_of(spark, enumerate(items)), 20, block_characters
+    )
     assert [row.leaks for row in searched.orderBy("doc_id").collect()] == [
         [(1, 4, len(lead), len(lead) + len(reworded))],
         [],
@@ -87,7 +93,9 @@ def test_odd_rows_and_items(spark):
     rows = with_leaks(docs, items).collect()
     assert bag(row[:4] for row in rows) == bag(ODD_ROWS)
     assert all(row.leaks == [(None, 0, 0, len(twice))] * (row.text == twice) for row in rows)
-    assert bag(drop_contaminated(docs, items)) == bag(row for row in docs.collect() if row.text != twice)
+    assert bag(drop_contaminated(docs, items)) == bag(
+        row for row in docs.collect() if row.text != twice
+    )
 
 
 def test_empty_tables(spark):

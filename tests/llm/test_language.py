@@ -24,7 +24,9 @@ def model(spark):
 def test_held_out_documents_get_their_language(spark, medium_sources):
     known = dict(read_source(spark, medium_sources, "documents").select("doc_id", "lang").collect())
     rows = language_predictions(spark, medium_sources).collect()
-    assert bag(row[:2] for row in rows) == bag((at, zlib.crc32(b"%d" % at) % 4 == 2) for at in known)
+    assert bag(row[:2] for row in rows) == bag(
+        (at, zlib.crc32(b"%d" % at) % 4 == 2) for at in known
+    )
     assert np.mean([row.lang_pred == known[row.doc_id] for row in rows if row.held_out]) > 0.98
     assert all(0 <= row.score <= 1 for row in rows)
 
@@ -71,4 +73,6 @@ def test_with_nothing_to_learn_from_every_language_is_undetermined(spark):
     empty = documents(spark, [])
     model = train_language_model(empty)
     assert with_language(empty, model).isEmpty() and keep_languages(empty, model).isEmpty()
-    assert bag(with_language(numbered(spark, ["a"]), model), "lang_pred", "score") == bag([("und", 0.0)])
+    assert bag(
+        with_language(numbered(spark, ["a"]), model), "lang_pred", "score"
+    ) == bag([("und", 0.0)])

@@ -76,7 +76,9 @@ def test_odd_rows_are_mixed_as_planned(spark):
     )
     mixed = mixed_documents(docs, recipe)
     assert mixed.columns == docs.columns
-    assert words_by_source(mixed.collect()) == pytest.approx(targets(words_by_source(docs.collect())))
+    assert words_by_source(mixed.collect()) == pytest.approx(
+        targets(words_by_source(docs.collect()))
+    )
 
 
 def test_a_cut_among_repeated_rows_shortens_one_of_them(spark):

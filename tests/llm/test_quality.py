@@ -27,7 +27,8 @@ def test_held_out_documents_get_accurate_and_calibrated_scores(spark, large_sour
 
 def test_metadata_learns_from_content_about_sources_that_have_no_label(spark, medium_sources):
     docs, labels = read_sources(spark, medium_sources, "documents", "labels")
-    texts = [row.text for row in docs.join(labels.where("quality = 1"), "doc_id").sort("doc_id").take(300)]
+    good = docs.join(labels.where("quality = 1"), "doc_id")
+    texts = [row.text for row in good.sort("doc_id").take(300)]
     # Upper case stands for junk here; it leaves length, lines and compression as they are.
     rows = [
         (at, text if at % 2 else text.upper(), "en", f"{'old' if at < 150 else 'new'} {at % 2}")

@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from strongroom.llm.secret_scan import common_words, scan_secrets, secret_candidates, train_secret_model
+from strongroom.llm.secret_scan import (
+    common_words,
+    scan_secrets,
+    secret_candidates,
+    train_secret_model,
+)
 from tests.llm.support import documents, numbered, odd_documents, prose
 from tests.support import bag
 
@@ -28,7 +33,11 @@ def snippets(spark, seed):
             (f"token = {drawn(digits, 40)}", f"commit {drawn(digits, 40)}", "src/app"),
             (f"token = {drawn(digits, 40)}", f"token = {drawn(digits, 40)}", "tests/fixtures"),
             (f"password={drawn('aeghilnorstuv', 20)}", f"password={drawn(WORDS, 4)}", "src/app"),
-            (f"key: {drawn('abc123', 24)}", f"key: {drawn('abc', 12)}{drawn('123', 12)}", "src/app"),
+            (
+                f"key: {drawn('abc123', 24)}",
+                f"key: {drawn('abc', 12)}{drawn('123', 12)}",
+                "src/app",
+            ),
         ]:
             rows += [(len(rows), secret, "en", "src/app"), (len(rows) + 1, look_alike, "en", path)]
     return documents(spark, rows)
@@ -37,7 +46,9 @@ def snippets(spark, seed):
 @pytest.fixture(scope="module")
 def model(spark):
     findings = secret_candidates(snippets(spark, "training"), "source")
-    return train_secret_model(findings.withColumn("is_secret", F.col("doc_id") % 2 == 0), frozenset(WORDS))
+    return train_secret_model(
+        findings.withColumn("is_secret", F.col("doc_id") % 2 == 0), frozenset(WORDS)
+    )
 
 
 def test_the_forest_removes_held_out_look_alikes(spark, model):
@@ -60,7 +71,9 @@ def test_candidates_of_every_kind_are_located_in_long_texts(spark):
     }
     text = " ".join([prose("lead", 60_000), *map("".join, values.values())])
     rows = secret_candidates(numbered(spark, [text]), "source").collect()
-    assert [(row.kind, row.value) for row in rows] == [(kind, own[1]) for kind, own in values.items()]
+    assert [(row.kind, row.value) for row in rows] == [
+        (kind, own[1]) for kind, own in values.items()
+    ]
     assert all(text[row.start : row.stop] == row.value for row in rows)
 
 
@@ -73,7 +86,9 @@ def test_odd_rows_are_scanned_and_values_stay_out_of_the_report(spark, model):
     found = scan_secrets(odd_documents(spark), model, "source")
     assert bag(found, "doc_id", "start", "stop", "preview") == bag([(9, 0, 300_000, "xxxx")])
     nameless_twice = documents(spark, [(None, "pwd=abc123")] * 2)
-    assert bag(scan_secrets(nameless_twice, model, "source"), "doc_id", "preview") == bag([(None, "a")] * 2)
+    assert bag(scan_secrets(nameless_twice, model, "source"), "doc_id", "preview") == bag(
+        [(None, "a")] * 2
+    )
     assert scan_secrets(documents(spark, []), model, "source").collect() == []
 
 

@@ -31,7 +31,9 @@ def test_equal_texts_share_a_shard_and_shards_are_even(spark, medium_sources):
     rows = placed.collect()
     assert_even_and_gapless(rows, 40)
     assert bag(row[:4] for row in rows) == bag(
-        (at, len(text.encode()) + 16, zlib.crc32(text.encode()), "rows") for at, text in texts.items()
+        (
+            at, len(text.encode()) + 16, zlib.crc32(text.encode()), "rows"
+        ) for at, text in texts.items()
     )
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
     assert "Python" not in executed_plan(placed)
@@ -39,7 +41,9 @@ def test_equal_texts_share_a_shard_and_shards_are_even(spark, medium_sources):
 
 def test_communities_come_together_even_if_every_row_is_linked(spark):
     dice = random.Random(0)
-    pairs = [(a, b) for a, b in combinations(range(400), 2) if a % 40 == b % 40 and dice.random() < 0.6]
+    pairs = [
+        (a, b) for a, b in combinations(range(400), 2) if a % 40 == b % 40 and dice.random() < 0.6
+    ]
     docs, links = numbered(spark, [""] * 400), links_of(spark, pairs)
 
     def share_cut(passes):

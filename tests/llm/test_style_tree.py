@@ -16,12 +16,14 @@ from tests.llm.support import prose, with_clashing_columns
 from tests.support import bag, frame
 
 PAGE = {"page_id": "bigint", "url": "string", "html": "string"}
+PIECES = "<p> </p> <div> </div> <td> <li> <a> <svg> </svg> <![ <! < > & x".split()
 
 
 def extracted(spark, pages, **settings):
     """The main texts of (host, html), in their order."""
     rows = [(at, f"https://{host}/{at}", source) for at, (host, source) in enumerate(pages)]
-    return [row.text for row in main_texts(frame(spark, PAGE, rows), **settings).sort("page_id").collect()]
+    texts = main_texts(frame(spark, PAGE, rows), **settings)
+    return [row.text for row in texts.sort("page_id").collect()]
 
 
 def test_the_query_returns_the_article_of_every_page(spark, medium_sources):
@@ -58,7 +60,8 @@ def test_markup_reveals_what_does_not_repeat(spark):
             <section class="comments"><article>{prose("reader", 90)}</article></section>
             <form>Name <button>Send</button></form></main>""": f"Title {body} Go on",
         f"""<form><div class="has-sidebar"><div><h1>Title</h1>{body}</div>
-            <div><a href=1>One story</a> | <a href=2>Another</a></div></div></form>""": f"Title {body}",
+            <div><a href=1>One story</a> | <a href=2>Another</a></div>
+            </div></form>""": f"Title {body}",
         """<title>T</title><script>"</p>"</script><P>Fish &amp;\n ch<b>i</b>ps&#33;<br>&lt;3
             <![if x]><ul><li>a<li>b</ul></div></p>😀<!-- open""": "Fish & chips! <3 a b 😀",
         "<nav>Only a menu</nav><footer>and a footer</footer>": "",
@@ -72,7 +75,7 @@ def test_an_article_stays_although_every_page_of_its_site_repeats_it(spark):
     assert extracted(spark, [("a.example", source)] * 5) == ["Title Same text"] * 5
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <td> <li> <a> <svg> </svg> <![ <! < > & x".split())))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_any_soup_of_tags_gives_a_tree(parts):
     boxes, blocks = read_page("".join(parts))
     assert all(parent < at for at, (_, parent, *_) in enumerate(boxes))
@@ -88,6 +91,8 @@ def test_odd_rows(spark):
         *[(3, "http://a.example/", "<p>twice", "twice")] * 2,
         (4, "http://b.example/", f"{'<div><b>' * 5000}{long}", long),
     ]
-    pages = with_clashing_columns(frame(spark, PAGE, rows)).selectExpr("*", "1 text", "2 site", "3 tree")
+    pages = with_clashing_columns(frame(spark, PAGE, rows)).selectExpr(
+        "*", "1 text", "2 site", "3 tree"
+    )
     assert bag(main_texts(pages)) == bag((at, url, text, len(text)) for at, url, _, text in rows)
     assert main_texts(frame(spark, PAGE, [])).collect() == []

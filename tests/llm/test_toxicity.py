@@ -30,7 +30,9 @@ def test_severity_is_the_expected_grade_wherever_the_insult_stands(spark):
     grades = list(INSULTS) * 60
     docs = numbered(spark, [f"{prose(at, 20)} {INSULTS[grade]}" for at, grade in enumerate(grades)])
     model = train_severity_model(docs, labels_of(spark, enumerate(grades)), "grade")
-    unseen = numbered(spark, [f"{prose('new', 30_000, 'rstu')} {word.upper()}!" for word in INSULTS.values()])
+    unseen = numbered(
+        spark, [f"{prose('new', 30_000, 'rstu')} {word.upper()}!" for word in INSULTS.values()]
+    )
     rows = with_severity(unseen, model).orderBy("doc_id").collect()
     assert [(row.grade, row.toxic) for row in rows] == [(grade, grade > 0) for grade in INSULTS]
     assert [row.severity for row in rows] == pytest.approx(list(INSULTS), abs=0.25)
@@ -39,10 +41,13 @@ def test_severity_is_the_expected_grade_wherever_the_insult_stands(spark):
 def test_held_out_toxic_documents_are_found_and_clean_ones_left_alone(spark, large_sources):
     docs, labels = read_sources(spark, large_sources, "documents", "labels")
     model = train_severity_model(docs, labels.where("doc_id % 5 > 0"), "toxic", split_into=3)
-    held_out = docs.join(labels.where("doc_id % 5 = 0").withColumnRenamed("toxic", "truth"), "doc_id")
+    held_out = docs.join(
+        labels.where("doc_id % 5 = 0").withColumnRenamed("toxic", "truth"), "doc_id"
+    )
     outcomes = bag(with_severity(held_out, model), "truth", "toxic")
     assert len(model.thresholds) == 3
-    assert outcomes[1, True] > 9 * outcomes[1, False] and outcomes[0, False] > 99 * outcomes[0, True]
+    assert outcomes[1, True] > 9 * outcomes[1, False]
+    assert outcomes[0, False] > 99 * outcomes[0, True]
 
 
 def test_the_query_grades_every_document(spark, small_sources):
@@ -65,4 +70,6 @@ def test_odd_rows_and_labels(spark, labels):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     empty = documents(spark, [])
-    assert with_severity(empty, train_severity_model(empty, labels_of(spark, [(1, 1)]), "grade")).isEmpty()
+    assert with_severity(
+        empty, train_severity_model(empty, labels_of(spark, [(1, 1)]), "grade")
+    ).isEmpty()
