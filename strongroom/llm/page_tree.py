@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import xxhash
 
-# What a box's own markup says that it is.
-PLAIN, FURNITURE, ARTICLE = range(3)
+# What the markup says that a box is. A part is one of several sections or boxes of one class.
+PLAIN, FURNITURE, MAIN, ARTICLE, PART = range(5)
 
 # Elements that lay a page out, those that structure running text, and those without content.
 _BOXES = {
@@ -90,7 +90,7 @@ class _Reader(HTMLParser):
         super().__init__()
         self.boxes, self.blocks = [Box(0, -1, PLAIN, False)], []
         self._open, self._open_tags = [("", 0)], Counter()
-        self._siblings, self._seen = Counter(), set()
+        self._siblings, self._seen = defaultdict(list), set()
         self._skipped, self._skip_depth = "", 0
         self._text, self._linked, self._in_link = [], 0, False
 
@@ -152,10 +152,13 @@ class _Reader(HTMLParser):
         around = self.boxes[parent]
         look = _NUMBER.sub("", f"{tag}#{attributes.get('id')}.{attributes.get('class')}")
         around.children.append(look)
-        self._siblings[parent, look] += 1
-        path = _hash(f"{around.path}/{look}/{self._siblings[parent, look]}")
+        alike = self._siblings[parent, look]
+        path = _hash(f"{around.path}/{look}/{len(alike)}")
         hint = _hint(tag, attributes, around.in_article)
-        self.boxes.append(Box(path, parent, hint, around.in_article or hint == ARTICLE))
+        self.boxes.append(Box(path, parent, hint, around.in_article or hint in (MAIN, ARTICLE)))
+        if alike and hint == PLAIN and (tag == "section" or attributes.get("class")):
+            self.boxes[-1].hint, alike[0].hint = PART, alike[0].hint or PART
+        alike.append(self.boxes[-1])
         return len(self.boxes) - 1
 
     def _pop(self) -> str:
@@ -192,7 +195,7 @@ def _aside(attributes: dict[str, str | None]) -> bool:
 
 def _hint(tag: str, attributes: dict[str, str | None], in_article: bool) -> int:
     if tag == "main" or attributes.get("role") == "main":
-        return ARTICLE
+        return MAIN
     words = _name_words(attributes, "class", "id") if tag in _BOXES | _TABLE_PARTS else set()
     heads_site = "header" in (tag, *words) and not (in_article or words & _ARTICLE_WORDS)
     if heads_site or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or _aside(attributes):
@@ -203,7 +206,7 @@ def _hint(tag: str, attributes: dict[str, str | None], in_article: bool) -> int:
 def _acquit_wrappers(boxes: list[Box]) -> None:
     """A box with most of the text and the headline or first article is no furniture by any name."""
     sizes, central = [box.characters for box in boxes], [box.headline for box in boxes]
-    central[next((place for place, box in enumerate(boxes) if box.hint == ARTICLE), 0)] = True
+    central[next((place for place, box in enumerate(boxes) if box.in_article), 0)] = True
     total = sum(sizes)
     for place in range(len(boxes) - 1, 0, -1):
         box = boxes[place]

@@ -6,7 +6,8 @@ of its blocks of text is spread (content). What looks and reads the same on many
 template, and those branches are removed from each page.
 
 Repetition cannot reveal reader comments, adverts that always differ, or the template of a site with
-one page. Boxes that the markup itself calls furniture therefore have no importance either.
+one page. Boxes that the markup calls furniture therefore have no importance either, nor have those
+outside the branch that it shows to be the article.
 
 Null and empty html give the empty text. A page without a host is a site of its own, and a page that
 is stored twice counts twice. A page keeps its most important box even if other pages repeat it,
@@ -17,13 +18,14 @@ and an empty table gives an empty result.
 from __future__ import annotations
 
 import math
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.batches import from_texts
-from strongroom.llm.page_tree import ARTICLE, FURNITURE, PLAIN, read_page
+from strongroom.llm.page_tree import ARTICLE, FURNITURE, MAIN, PART, PLAIN, read_page
 from strongroom.operators.joins import lookup
 from strongroom.storage.scratch import as_table
 
@@ -124,7 +126,8 @@ def _verdicts(trees: DataFrame, style_tree: DataFrame, threshold: float, hints:
 
     boxes = trees.select("layout", "site", F.posexplode("boxes").alias("place", "box"))
     hint = (F.col("box.hint") if hints else F.lit(PLAIN)).alias("hint")
-    boxes = boxes.select("layout", _node("box.path"), "place", "box.parent", "box.headline", hint)
+    headline = (F.col("box.headline") & F.lit(hints)).alias("headline")
+    boxes = boxes.select("layout", _node("box.path"), "place", "box.parent", headline, hint)
     measured = lookup(boxes.distinct(), style_tree, ["node"])
     box = F.struct(*(name for name in measured.columns if name not in ("layout", "node")))
     layouts = measured.groupBy("layout").agg(F.sort_array(F.collect_list(box)).alias("boxes"))
@@ -137,7 +140,7 @@ def _important(boxes: list[dict], threshold: float) -> list[bool]:
     A whole branch goes if it has under half the importance that a single box needs, and with it
     the odd date or counter that varies inside a template.
     """
-    furniture, in_article = _inherited(boxes, FURNITURE), _inherited(boxes, ARTICLE)
+    furniture = _below(boxes, {at for at, box in enumerate(boxes) if box["hint"] == FURNITURE})
     content = [
         0.0 if excluded else _content_importance(box, boxes[0]["pages"])
         for box, excluded in zip(boxes, furniture)
@@ -149,26 +152,46 @@ def _important(boxes: list[dict], threshold: float) -> list[bool]:
     main = max(range(len(boxes)), key=lambda place: content[place] * masses[place])
     needed = threshold * content[main]
 
-    stands = [branch >= needed / 2 for branch in _composite_importance(boxes, content, masses)]
-    above = main
-    while above >= 0:
-        stands[above], above = True, boxes[above]["parent"]
-    keep = []
-    for place, box in enumerate(boxes):
-        stands[place] &= place == 0 or stands[box["parent"]]
-        beside_article = in_article[main] and not (in_article[place] or box["headline"])
-        excluded = furniture[place] or beside_article
-        keep.append(stands[place] and content[place] >= needed and not excluded)
-    return keep
-
-
-def _inherited(boxes: list[dict], hint: int) -> list[bool]:
-    marked = [False]
-    for box in boxes[1:]:
-        marked.append(box["hint"] == hint or marked[box["parent"]])
+    composite = _composite_importance(boxes, content, masses)
+    weak = {at for at, importance in enumerate(composite) if importance < needed / 2}
+    removed = _below(boxes, weak - set(_path_up(boxes, main)))
+    kept = {at for at, own in enumerate(content) if own >= needed and own and not removed[at]}
+    headlines = {at for at in kept if boxes[at]["headline"]}
+    article = _below(boxes, {_article(boxes, main, headlines, masses)})
+    return [at in kept and (article[at] or at in headlines) for at in range(len(boxes))]
+
+
+def _below(boxes: list[dict], tops: set[int]) -> list[bool]:
+    """Whether each box is in the branch of one of `tops`."""
+    marked = [0 in tops]
+    for at, box in enumerate(boxes[1:], 1):
+        marked.append(at in tops or marked[box["parent"]])
     return marked
 
 
+def _path_up(boxes: list[dict], start: int) -> list[int]:
+    path = [start]
+    while path[-1]:
+        path.append(boxes[path[-1]]["parent"])
+    return path
+
+
+def _article(boxes: list[dict], main: int, headlines: set[int], masses: list[float]) -> int:
+    """The top of the article around the main box, or the root if nothing shows where it ends.
+
+    That is an article element, or else the smallest whole that holds the headline as well and a
+    third of the text, or else the main element.
+    """
+    above = _path_up(boxes, main)
+    if articles := [at for at in above if boxes[at]["hint"] == ARTICLE]:
+        return articles[-1]
+    over_headline = set(_path_up(boxes, min(headlines, default=0)))
+    top = next(at for at in above if at in over_headline and boxes[at]["hint"] != PART)
+    if top and 3 * sum(compress(masses, _below(boxes, {top}))) >= sum(masses):
+        return top
+    return next((at for at in above if boxes[at]["hint"] == MAIN), 0)
+
+
 def _content_importance(box: dict, site_pages: int) -> float:
     """1 if no block of the node is on two pages, and near 0 if all of them are on all pages."""
     novelty = 1 - box["block_entropy"] / math.log(site_pages + 1)

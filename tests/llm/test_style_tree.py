@@ -64,6 +64,9 @@ def test_markup_reveals_what_does_not_repeat(spark):
             </div></form>""": f"Title {body}",
         """<title>T</title><script>"</p>"</script><P>Fish &amp;\n ch<b>i</b>ps&#33;<br>&lt;3
             <![if x]><ul><li>a<li>b</ul></div></p>😀<!-- open""": "Fish & chips! <3 a b 😀",
+        f"""<div>Half price today</div><div><h1>Title</h1><p>{body}</div>
+            <div><div>Well said</div><div>I disagree</div></div>""": f"Title {body}",
+        f"<section><h1>Title</h1>{body}</section><section>More</section>": f"Title {body} More",
         "<nav>Only a menu</nav><footer>and a footer</footer>": "",
     }
     pages = [(f"site{at}.example", source) for at, source in enumerate(sources)]
