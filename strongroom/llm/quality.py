@@ -161,10 +161,12 @@ def _by_trait(evidence: np.ndarray, slots: pa.Array) -> list[np.ndarray]:
 
 
 def _calibrated(scores: list[np.ndarray], calibration: pa.Table) -> tuple[np.ndarray, float]:
-    """Platt scaling by Newton's method: a weight per score and a bias, and the remaining loss."""
+    """Platt scaling by Newton's method: a weight per score and a bias, and the remaining loss.
+
+    A light ridge keeps the weights finite where the scores separate the labels.
+    """
     inputs = np.column_stack([*scores, np.ones(len(calibration))])
-    good, weight = calibration["label"].to_numpy(), calibration["weight"].to_numpy()
-    target = np.where(good, 1 - 1 / (weight[good].sum() + 2), 1 / (weight[~good].sum() + 2))
+    target, weight = calibration["label"].to_numpy().astype(float), calibration["weight"].to_numpy()
 
     def loss(fit: np.ndarray) -> float:
         return weight @ (np.logaddexp(0, inputs @ fit) - target * (inputs @ fit)) + fit @ fit / 2
