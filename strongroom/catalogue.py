@@ -62,8 +62,8 @@ def sql_of(query: Query) -> str | None:
 
     It reads the source tables by name, through the shared `sources/definitions.sql`.
     """
-    file = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
-    if not file.is_file():
+    package = query.__module__.rpartition(".")[0]
+    if not package or not (file := resources.files(package) / f"{query.__name__}.sql").is_file():
         return None
     definitions = (resources.files(__package__) / "sources" / "definitions.sql").read_text()
     return f"{definitions}SELECT * FROM (\n{file.read_text()})"
