@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.llm.batches import from_texts, pieces
@@ -72,7 +72,11 @@ def secret_candidates(docs: DataFrame, path: str) -> DataFrame:
 
 
 def common_words(docs: DataFrame, size: int = 50_000) -> frozenset[str]:
-    """A dictionary: the `size` most frequent purely alphabetic ASCII words of all documents."""
+    """A dictionary: the most frequent purely alphabetic ASCII words of all documents.
+
+    It has at most `size` words; those that tie for the last place are all left out. The frequency
+    that this takes is found first, so no task sends in words that are then discarded.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,8 +87,13 @@ def common_words(docs: DataFrame, size: int = 50_000) -> frozenset[str]:
 
     counts = docs.select(text_or_empty()).mapInArrow(count, "word string, count bigint")
     counts = counts.where(F.length("word").between(_WORD_LENGTHS[0], _WORD_LENGTHS[-1]))
-    totals = counts.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
-    return frozenset(row.word for row in totals.orderBy(F.desc("count"), "word").take(size))
+    with working_tables(docs.sparkSession) as keep:
+        totals = keep(counts.groupBy("word").agg(F.sum("count").alias("uses")).where("uses > 1"))
+        # Words that are used n times in all have fewer than sqrt(2n) different frequencies.
+        at_least = F.sum("count").over(Window.orderBy(F.desc("uses")))
+        ranks = totals.groupBy("uses").count().withColumn("words", at_least)
+        too_rare = ranks.where(F.col("words") > size).agg(F.max("uses")).first()[0] or 0
+        return frozenset(row.word for row in totals.where(F.col("uses") > too_rare).collect())
 
 
 def train_secret_model(
