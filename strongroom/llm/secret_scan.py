@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from strongroom.llm.batches import from_texts, pieces
 from strongroom.llm.columns import text_or_empty
 from strongroom.llm.learning import balanced_sample
-from strongroom.storage.scratch import scratch_folder, working_tables
+from strongroom.storage.scratch import as_table, scratch_folder, working_tables
 
 _SECRET_NAME = "(?i:pass(?:word|wd|phrase)|pwd|secret|token|key)"
 # What may be a credential, by kind. The one group of each pattern is the value.
@@ -135,9 +135,13 @@ def scan_secrets(
     """Every candidate's doc_id, kind, start, stop, preview, probability and `is_secret`.
 
     The preview is the value's first quarter, four characters at most, so that a report does not
-    spread the credentials further.
+    spread the credentials further. Candidates are stored only while they are judged.
     """
-    candidates = secret_candidates(docs, path)
+    with working_tables(docs.sparkSession) as keep:
+        return as_table(_judged(keep(secret_candidates(docs, path)), model, threshold))
+
+
+def _judged(candidates: DataFrame, model: SecretModel, threshold: float) -> DataFrame:
     probability = F.lit(1.0)
     if model.forest is not None:
         described = candidates.select("*", _features(model.dictionary, model.cues))
