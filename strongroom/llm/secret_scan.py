@@ -28,7 +28,7 @@ from strongroom.llm.columns import text_or_empty
 from strongroom.llm.learning import balanced_sample
 from strongroom.storage.scratch import as_table, scratch_folder, working_tables
 
-_SECRET_NAME = "(?i:pass(?:word|wd|phrase)|pwd|secret|token|key)"
+_SECRET_NAME = r"\b[\w-]{0,64}?(?i:pass(?:word|wd|phrase)|pwd|secret|token|key)"
 # What may be a credential, by kind. The one group of each pattern is the value.
 _PATTERNS = {
     "private_key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])",

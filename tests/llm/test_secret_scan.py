@@ -64,7 +64,7 @@ def test_the_forest_can_be_used_in_a_session_that_has_observed_a_job(spark, mode
 
 def test_candidates_of_every_kind_are_located_in_long_texts(spark):
     values = {
-        "assigned": ('"API_KEY": "', "hunter22", '"'),
+        "assigned": ('"PAYMENT_GATEWAY_API_KEY": "', "hunter22", '"'),
         "url_password": ("db://root:", "s3cr3t", "@host"),
         "long_token": ("é ", "AKIA" + "Q7" * 8, "."),
         "private_key": ("-----BEGIN RSA PRIVATE KEY-----\n", "QUJD\nREVG==", "\n-----END"),
