@@ -28,7 +28,7 @@ from strongroom.streaming import intake, reports, vault
 from strongroom.streaming.running import ARRIVES_BY, drain
 from strongroom.vault.checks import faults
 from strongroom.vault.mapping import load_mapped_source, mapped_tables
-from strongroom.vault.migration import MIGRATION_QUARANTINE, migrate
+from strongroom.vault.migration import MIGRATION_QUARANTINE
 from strongroom.vault.model import LEGACY_VAULT, PAYMENT_VAULT, Vault
 
 STREAMS = {
@@ -115,7 +115,7 @@ def back_out_payments(run: Run) -> None:
 
 def migrate_vault(run: Run) -> None:
     """Move an earlier warehouse's vault onto this one's keys, and count what is left behind."""
-    migrate(run.warehouse, {name: run.source(name) for name in INHERITED_VAULT})
+    reload.take_over_vault(run.warehouse, {name: run.source(name) for name in INHERITED_VAULT})
     run.emit(run.warehouse.read(MIGRATION_QUARANTINE).groupBy("table_name", "reason").count())
 
 

@@ -15,6 +15,7 @@ from strongroom.runs import years_until
 from strongroom.session import side_by_side
 from strongroom.storage.warehouse import Warehouse
 from strongroom.vault.loads import append_rows, staged_offers
+from strongroom.vault.migration import MIGRATED_VERSION
 from strongroom.vault.model import PAYMENT_VAULT, SAT_PAY, Entity, Rule
 
 
@@ -23,10 +24,12 @@ def back_out_year(warehouse: Warehouse, year: int) -> None:
 
     The year counts as unfinished from the start. A key that it brought stays if another year uses
     it, under the first such year, and later phone changes are judged again without it. Only stored
-    tables are read, so no other year may have been purged. Keys are handed on from hubs down and
-    removed from satellites up, so no row ever lacks its parent, and the job may be repeated after
-    a stop at any point.
+    tables are read, so no other year may have been purged or migrated. Keys are handed on from hubs
+    down and removed from satellites up, so no row ever lacks its parent, and the job may be
+    repeated after a stop at any point.
     """
+    if warehouse.slices(MIGRATED_VERSION):
+        raise ValueError("the vault holds migrated rows, which no stored payments could restore")
     others = [other for other in warehouse.slices(ODS_PAYMENT_HASHED) if other != year]
     loaded = {*others, *warehouse.slices(SAT_PAY.table)} - {year, None}
     loaded -= set(unfinished(warehouse, loaded, [SAT_PAY.table]))

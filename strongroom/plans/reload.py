@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.amounts import TOTAL, total_or_zero
+from strongroom.mart.snapshots import PAY_TOTAL
 from strongroom.ods.tables import ODS_PAYMENT
 from strongroom.operators.rows import union_all
 from strongroom.operators.slices import year_of
+from strongroom.plans.progress import noted_years, reopen
 from strongroom.plans.yearly import load_payment_years
 from strongroom.storage.scratch import materialize
 from strongroom.storage.warehouse import Table, Warehouse
+from strongroom.vault.migration import OldVault, migrate
 from strongroom.vault.model import LINK_ACCOUNT_PAY, PAYMENT_VAULT, SAT_PAY, Vault
 
 
@@ -39,6 +42,12 @@ def reload_years(
     )
 
 
+def take_over_vault(warehouse: Warehouse, old: OldVault) -> None:
+    """Migrate an earlier vault into this warehouse. The mart then totals every year anew."""
+    reopen(warehouse, noted_years(warehouse), [PAY_TOTAL])
+    migrate(warehouse, old)
+
+
 def row_counts(warehouse: Warehouse, tables: Sequence[Table], years: Collection[int]) -> DataFrame:
     """The `row_count` that is stored for each `table_name` and `load_year`, zeros included."""
     stored = [

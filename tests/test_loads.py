@@ -20,7 +20,8 @@ from strongroom.plans import yearly
 from strongroom.plans.backout import back_out_year
 from strongroom.plans.catch_up import backfill, catch_up_payments
 from strongroom.plans.erasure import PAYMENT_TABLES, SATELLITES, deleted_users, erase_phones
-from strongroom.plans.progress import LOAD_PROGRESS, unfinished
+from strongroom.plans.progress import LOAD_PROGRESS, note_finished, unfinished
+from strongroom.plans.reload import take_over_vault
 from strongroom.quality import reconciliation
 from strongroom.quality.queries import feed_reconciliation
 from strongroom.runs import PAYMENT_YEARS, payment_years_until, user_years_until
@@ -237,8 +238,12 @@ def test_migrating_twice_gives_a_sound_vault_and_accounts_for_every_row(
     spark, warehouse, odd_sources
 ):
     old = {name: read_source(spark, odd_sources, name) for name in INHERITED_VAULT}
+    note_finished(warehouse, [2014], [snapshots.PAY_TOTAL])
     for _ in range(2):
-        migration.migrate(warehouse, old)
+        take_over_vault(warehouse, old)
+    assert unfinished(warehouse, [2014], [snapshots.PAY_TOTAL])
+    with pytest.raises(ValueError, match="migrated rows"):
+        back_out_year(warehouse, 2016)
     yearly.load_payment_year(warehouse, read_source(spark, odd_sources, "stg_payment"), 2015)
 
     assert faults(warehouse, model.PAYMENT_VAULT).isEmpty()
