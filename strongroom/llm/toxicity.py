@@ -28,8 +28,10 @@ from strongroom.storage.scratch import working_tables
 
 # Beginnings of these lengths stand for a word's stem, and so for its inflections and compounds.
 _STEM_LENGTHS = (4, 5, 6, 7)
-# A feature is a candidate if it is this many standard deviations more common in toxic texts.
+# To be fitted, a feature must go with toxicity by this many standard deviations, and be this many
+# times as common in toxic texts as in harmless ones.
 _MIN_EVIDENCE = 3.0
+_MIN_LIFT = 2.0
 _PENALTY = 1.0
 
 
@@ -159,11 +161,13 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         (F.sum(each) - texts * mean) / spread for each, (mean, spread) in zip(measures, overall)
     ]
     evidence = (F.greatest(*surplus) / F.sqrt(texts * (1 - texts / (count + 1)))).alias("evidence")
+    toxic, toxic_share = F.sum(measures[1]), overall[1][0]
+    typical = toxic / toxic_share >= _MIN_LIFT * (texts - toxic) / (1 - toxic_share)
     ranked = (
         examples.select("label", feature)
         .groupBy("feature")
-        .agg(evidence, texts.alias("texts"))
-        .where((F.col("evidence") >= _MIN_EVIDENCE) & (F.col("texts") > 1))
+        .agg(evidence, (typical & (texts > 1)).alias("typical"))
+        .where((F.col("evidence") >= _MIN_EVIDENCE) & F.col("typical"))
         .orderBy(F.desc("evidence"), "feature")
     )
     return np.array([row.feature for row in ranked.take(limit)], np.int64).view(np.uint64)
