@@ -36,21 +36,25 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(
-    features: SparseRows, ranks: np.ndarray, penalty: float, steps: int = 400
+    features: SparseRows,
+    ranks: np.ndarray,
+    penalty: float,
+    counts: np.ndarray | float = 1.0,
+    steps: int = 400,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest likelihood for grades ranked 0, 1, and so on.
 
-    Every unit of weight costs `penalty`, so most weights stay zero. None may be negative: adding
-    harmless features to a row never lowers its grade. The thresholds are a running sum of positive
-    gaps, which keeps them in order.
+    Each row stands for `counts` rows. Every unit of weight costs `penalty`, so most weights stay
+    zero. None may be negative: adding harmless features to a row never lowers its grade. The
+    thresholds are a running sum of positive gaps, which keeps them in order.
     """
     weights, gaps = np.zeros(features.shape[1]), np.ones(ranks.max(initial=0))
     optimiser = Adam([weights, gaps], rate=0.2, steps=steps)
     for _ in range(steps if len(gaps) else 0):
         edges = np.concatenate([[-np.inf], np.cumsum(gaps), [np.inf]])
         scores, lower, upper = features.times(weights), edges[ranks], edges[ranks + 1]
-        too_high, too_low = sigmoid(scores - upper), sigmoid(lower - scores)
-        squeeze = 1 / np.expm1(upper - lower)
+        too_high, too_low = counts * sigmoid(scores - upper), counts * sigmoid(lower - scores)
+        squeeze = counts / np.expm1(upper - lower)
         by_edge = np.bincount(ranks, too_low + squeeze, len(edges))
         by_edge -= np.bincount(ranks + 1, too_high + squeeze, len(edges))
         by_weight = features.transposed().times(too_high - too_low) + penalty

@@ -58,27 +58,31 @@ def train_severity_model(
     Labels that only say toxic or not can be refined: `split_into` divides the toxic examples into
     that many grades, by how much offensive vocabulary a first fit finds in them.
 
-    At most `max_examples` labelled rows are drawn, evenly over the grades. Spark picks the
-    `max_features` most telling features of their whole texts, and only the presence of those is
-    collected for the fit.
+    At most `max_examples` labelled rows are drawn, evenly over the grades, and weighed back to the
+    grades' true shares. Spark picks the `max_features` most telling features of their whole texts,
+    and only the presence of those is collected for the fit.
     """
     drawn = balanced_sample(agreed_labels(labels, grade), ["doc_id"], max_examples)
     with working_tables(docs.sparkSession) as keep:
         texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-        texts = texts.groupBy("text").agg(F.max("label").alias("label"))
-        examples = keep(texts.select("label", "text", F.xxhash64("text").alias("key")))
+        texts = texts.groupBy("text").agg(
+            *(F.max(name).alias(name) for name in ("label", "weight"))
+        )
+        examples = keep(texts.withColumn("key", F.xxhash64("text")))
         features = _telling_features(examples, max_features)
-        table = keep(examples.select("key", "label", _present(features).alias("present")))
+        table = keep(examples.withColumn("present", _present(features)).drop("text"))
         table = table.orderBy("key").limit(max_examples).toArrow()
 
     present = table["present"].combine_chunks()
     rows, columns = pc.list_parent_indices(present).to_numpy(), present.flatten().to_numpy()
     matrix = SparseRows(rows, columns, (len(table), 2 * len(features)))
     grades, ranks = np.unique(table["label"].to_numpy(), return_inverse=True)
+    counts = table["weight"].to_numpy()
+    counts = counts / counts.min(initial=np.inf)
     if split_into > 1 and len(grades) == 2:
-        ranks = _split_by_offence(matrix, ranks, split_into)
+        ranks = _split_by_offence(matrix, ranks, counts, split_into)
         grades = np.arange(ranks.max() + 1)
-    weights, thresholds = fit_ordinal(matrix, ranks, _PENALTY)
+    weights, thresholds = fit_ordinal(matrix, ranks, _PENALTY, counts)
     used = weights.reshape(-1, 2).any(axis=1)
     grades = grades.astype(np.int32) if len(grades) else np.zeros(1, np.int32)
     return SeverityModel(features[used], weights[used.repeat(2)], thresholds, grades)
@@ -173,8 +177,10 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     return np.array([row.feature for row in ranked.take(limit)], np.int64).view(np.uint64)
 
 
-def _split_by_offence(matrix: SparseRows, toxic: np.ndarray, parts: int) -> np.ndarray:
+def _split_by_offence(
+    matrix: SparseRows, toxic: np.ndarray, counts: np.ndarray, parts: int
+) -> np.ndarray:
     """Rank 0 for harmless rows, and ranks of about equal size for toxic ones."""
-    offences = matrix.times(fit_ordinal(matrix, toxic, _PENALTY)[0])
+    offences = matrix.times(fit_ordinal(matrix, toxic, _PENALTY, counts)[0])
     borders = np.quantile(offences[toxic > 0], np.arange(1, parts) / parts)
     return np.unique(toxic * (1 + borders.searchsorted(offences)), return_inverse=True)[1]
