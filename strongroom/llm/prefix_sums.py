@@ -15,17 +15,22 @@ def with_prefix_sum(
 
     `draw` is a column of evenly spread 64-bit hashes, and `tiers` take few values. The hashes'
     leading bits cut each group into more ranges than there are tasks. A task sorts and adds up one
-    range at a time, and only the ranges' totals meet, to give each range its offset. No boundary
-    is sampled, so a task that is run again sees the same rows.
+    range at a time. The ranges' totals give each its offset, and are themselves added up in bands.
+    No boundary is sampled, so a task that is run again sees the same rows.
     """
     bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3
-    steps = [*tiers, F.shiftright("draw", 64 - bits)]
-    place = F.struct(*(step.alias(f"step{number}") for number, step in enumerate(steps)))
-    rows = rows.withColumn("range", F.struct(F.struct(*group).alias("group"), place.alias("place")))
-
-    totals = rows.groupBy("range").agg(F.sum(value).alias("total"))
-    offset = _sum_before(F.col("total"), within="range.group", order="range.place")
-    offsets = totals.select("range", offset.alias("before"))
+    steps = [*tiers, F.shiftright("draw", 64 - bits // 2)]
+    place = F.struct(*(step.alias(f"step{at}") for at, step in enumerate(steps)))
+    band = F.struct(F.struct(*group).alias("group"), place.alias("place"))
+    number = F.shiftright("draw", 64 - bits)
+    rows = rows.withColumn("range", F.struct(band.alias("band"), number.alias("number")))
+
+    ranges = rows.groupBy("range").agg(F.sum(value).alias("total")).select("*", "range.band")
+    bands = ranges.groupBy("band").agg(F.sum("total").alias("total"))
+    total = F.col("total")
+    bands = bands.select("band", _sum_before(total, "band.group", "band.place").alias("before"))
+    offset = F.col("before") + _sum_before(total, within="band", order="range.number")
+    offsets = ranges.join(bands, "band").select("range", offset.alias("before"))
     before = F.col("before") + _sum_before(value, within="range", order="draw")
     return rows.join(offsets, "range").withColumn("before", before).drop("range")
 
