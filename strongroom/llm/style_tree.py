@@ -3,7 +3,8 @@
 The trees of a host's pages are merged by the path of each layout box. Two entropies are taken at
 every node: how its child boxes vary from page to page (presentation), and over how many pages each
 of its blocks of text is spread (content). What looks and reads the same on many pages is the site's
-template, and those branches are removed from each page.
+template, and those branches are removed from each page. So are boxes that take turns showing a few
+teasers or adverts, though no one of these is on many of the pages.
 
 Repetition cannot reveal reader comments, adverts that always differ, or the template of a site with
 one page. Boxes that the markup calls furniture therefore have no importance either, nor have those
@@ -78,7 +79,11 @@ def _node(path: Column | str) -> Column:
 
 
 def _style_tree(trees: DataFrame) -> DataFrame:
-    """One row for each node of each site's merged tree, with its two entropies in nats."""
+    """One row for each node of each site's merged tree, with its two entropies in nats.
+
+    `own_share` is the mean of exp(-entropy) over the node's text: a block on n pages is one n-th
+    each page's own. Unlike an entropy scaled to the site, it does not fade as the site grows.
+    """
     pages = F.col("count")
     presentation = (
         trees.select("site", F.inline("boxes"))
@@ -111,6 +116,7 @@ def _style_tree(trees: DataFrame) -> DataFrame:
         .agg(
             F.sum(characters).alias("characters"),
             (F.sum(characters * F.ln(pages)) / F.sum(characters)).alias("block_entropy"),
+            (F.sum("length") / F.sum(characters)).alias("own_share"),
             (F.sum(pages * F.col("linked")) / F.sum(characters)).alias("link_share"),
         )
     )
@@ -138,7 +144,8 @@ def _important(boxes: list[dict], threshold: float) -> list[bool]:
     """Which boxes of one layout keep their text. Parents come first, and the root is on every page.
 
     A whole branch goes if it has under half the importance that a single box needs, and with it
-    the odd date or counter that varies inside a template.
+    the odd date or counter that varies inside a template. Where nothing shows the article's extent,
+    a box's text must also be about as much the page's own as that of the main box.
     """
     furniture = _below(boxes, {at for at, box in enumerate(boxes) if box["hint"] == FURNITURE})
     content = [
@@ -157,7 +164,10 @@ def _important(boxes: list[dict], threshold: float) -> list[bool]:
     removed = _below(boxes, weak - set(_path_up(boxes, main)))
     kept = {at for at, own in enumerate(content) if own >= needed and own and not removed[at]}
     headlines = {at for at in kept if boxes[at]["headline"]}
-    article = _below(boxes, {_article(boxes, main, headlines, masses)})
+    if top := _article(boxes, main, headlines, masses):
+        article = _below(boxes, {top})
+    else:
+        article = [box["own_share"] >= threshold * boxes[main]["own_share"] for box in boxes]
     return [at in kept and (article[at] or at in headlines) for at in range(len(boxes))]
 
 

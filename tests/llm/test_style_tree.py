@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from urllib.parse import urlparse
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -26,11 +28,12 @@ def extracted(spark, pages, **settings):
     return [row.text for row in texts.sort("page_id").collect()]
 
 
-def test_the_query_returns_the_article_of_every_page(spark, medium_sources):
-    def article(source):
-        inner = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+def article(source):
+    inner = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+
 
+def test_the_query_returns_the_article_of_every_page(spark, medium_sources):
     pages = read_source(spark, medium_sources, "pages").collect()
     expected = [(at, url, article(source), len(article(source))) for at, url, source in pages]
     assert bag(page_main_texts(spark, medium_sources)) == bag(expected)
@@ -51,6 +54,29 @@ def test_entropy_alone_removes_a_template_that_the_markup_does_not_name(spark):
     ]
 
 
+def test_entropy_alone_finds_the_articles_of_large_sites(spark, large_sources):
+    pages = read_source(spark, large_sources, "pages")
+    texts = dict(main_texts(pages, markup_hints=False).select("page_id", "text").collect())
+    pages = pages.collect()
+    sizes = Counter(urlparse(page.url).hostname for page in pages)
+    of_large_sites = [page for page in pages if sizes[urlparse(page.url).hostname] >= 70]
+    assert of_large_sites
+    assert all(texts[page.page_id] == article(page.html) for page in of_large_sites)
+
+
+def test_rotating_teasers_go_while_the_recurring_headings_of_an_article_stay(spark):
+    def teaser(at):
+        return prose(f"teaser {at % 20}", 8)
+
+    plain = [f"<div>{teaser(at)}</div><div>{prose(at, 40)}</div>" for at in range(60)]
+    marked = [f"<article><h2 class=topic>{teaser(at)}</h2>{prose(at, 40)}" for at in range(60)]
+    pages = [("a.example", page) for page in plain] + [("b.example", page) for page in marked]
+    assert extracted(spark, pages) == [
+        *(prose(at, 40) for at in range(60)),
+        *(f"{teaser(at)} {prose(at, 40)}" for at in range(60)),
+    ]
+
+
 def test_markup_reveals_what_does_not_repeat(spark):
     body = prose("body", 20)
     sources = {
