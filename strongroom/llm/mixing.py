@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.llm.columns import first_words, unpacked, word_count
-from strongroom.llm.prefix_sums import with_prefix_sum
+from strongroom.llm.prefix_sums import has_crowded_id, with_prefix_sum
 from strongroom.operators.joins import lookup
 from strongroom.operators.ranks import with_position
 from strongroom.storage.scratch import as_table
@@ -56,7 +56,7 @@ def mix_plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     size = word_count(F.col("text")).alias("size")
     sized = as_table(docs.select("doc_id", "source", size, _draw(recipe)))
-    summed = with_prefix_sum(sized, ["source"], F.col("size"))
+    summed = with_prefix_sum(sized, ["source"], F.col("size"), crowded=has_crowded_id(sized))
     extra = F.greatest(F.lit(0), F.least("size", F.col("rest") - F.col("before")))
     return (
         lookup(summed, _budgets(sized, recipe), ["source"])
@@ -85,8 +85,8 @@ def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     copies = F.col("epochs") + F.when(F.col("draw") < F.col("cut"), 1).otherwise(0)
     whole = rows.where(copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
-    last = _cut_short(rows.where("draw = cut")).withColumnRenamed("epochs", "epoch")
-    mixed = whole.select("row", "epoch").union(last.select("row", "epoch"))
+    last = _cut_short(rows.where("draw = cut"), has_crowded_id(docs))
+    mixed = whole.select("row", "epoch").union(last.select("row", "epochs"))
     return unpacked(mixed, epoch=F.col("epoch"))
 
 
@@ -94,10 +94,13 @@ def _draw(recipe: Recipe) -> Column:
     return F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("draw")
 
 
-def _cut_short(rows: DataFrame) -> DataFrame:
+def _cut_short(rows: DataFrame, crowded: bool) -> DataFrame:
     """The row at each source's cut, or its repeats, with as many words as are left for them."""
     text, size = F.col("row.text"), word_count(F.col("row.text"))
-    earlier = F.row_number().over(Window.partitionBy("source").orderBy("draw")) - 1
+    if crowded:
+        rows, earlier = with_prefix_sum(rows, ["source"], F.lit(1), crowded=True), F.col("before")
+    else:
+        earlier = F.row_number().over(Window.partitionBy("source").orderBy("draw")) - 1
     rows = rows.withColumn("words", F.col("words") - earlier * size).where("words > 0")
     shortened = F.when(F.col("words") < size, first_words(text, F.col("words"))).otherwise(text)
     return rows.withColumn("row", F.col("row").withField("text", shortened))

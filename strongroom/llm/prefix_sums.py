@@ -7,9 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strongroom.operators.ordered import has_large_group
+from strongroom.storage.scratch import as_table
+
+
+def has_crowded_id(docs: DataFrame) -> bool:
+    """Whether one id, or null, has so many rows that their draws could tie beyond a task's size."""
+    return has_large_group(docs.select("doc_id"))
+
 
 def with_prefix_sum(
-    rows: DataFrame, group: Sequence[str], value: Column, tiers: Sequence[Column] = ()
+    rows: DataFrame,
+    group: Sequence[str],
+    value: Column,
+    tiers: Sequence[Column] = (),
+    crowded: bool = False,
 ) -> DataFrame:
     """Add `before`: the sum of `value` over the group's earlier rows, by `tiers` and then `draw`.
 
@@ -17,8 +29,13 @@ def with_prefix_sum(
     leading bits cut each group into more ranges than there are tasks. A task sorts and adds up one
     range at a time. The ranges' totals give each its offset, and are themselves added up in bands.
     No boundary is sampled, so a task that is run again sees the same rows.
+
+    Rows with equal draws follow each other in any order. If there may be very many of one draw,
+    `crowded` spreads them over all tasks, at the cost of storing the rows. It changes no sum.
     """
     bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3
+    if crowded:
+        return _summed_in_parts(rows, group, value, tiers, salts=1 << bits)
     steps = [*tiers, F.shiftright("draw", 64 - bits // 2)]
     place = F.struct(*(step.alias(f"step{at}") for at, step in enumerate(steps)))
     band = F.struct(F.struct(*group).alias("group"), place.alias("place"))
@@ -35,6 +52,25 @@ def with_prefix_sum(
     return rows.join(offsets, "range").withColumn("before", before).drop("range")
 
 
+def _summed_in_parts(
+    rows: DataFrame, group: Sequence[str], value: Column, tiers: Sequence[Column], salts: int
+) -> DataFrame:
+    """Cut the rows of each draw into salted parts, and let the parts' totals stand in for them.
+
+    The salts and the order of one draw's parts are arbitrary, so both are stored: a task that is
+    run again must find them as they were.
+    """
+    steps = {f"tier{at}": tier for at, tier in enumerate(tiers)}
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts).alias("salt")
+    part = F.struct(*group, *(tier.alias(name) for name, tier in steps.items()), "draw", salt)
+    rows = as_table(rows.withColumn("part", part))
+    parts = rows.groupBy("part").agg(F.sum(value).alias("amount")).select("*", "part.*")
+    summed = with_prefix_sum(parts, group, F.col("amount"), [F.col(name) for name in steps])
+    offsets = as_table(summed.select("part", "before"))
+    before = F.col("before") + _sum_before(value, within="part", order="draw")
+    return rows.join(offsets, "part").withColumn("before", before).drop("part")
+
+
 def _sum_before(value: Column, within: str, order: str) -> Column:
     earlier = Window.partitionBy(within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.llm.columns import uniform, unpacked
-from strongroom.llm.prefix_sums import with_prefix_sum
+from strongroom.llm.prefix_sums import has_crowded_id, with_prefix_sum
 from strongroom.operators.joins import lookup
 from strongroom.storage.scratch import Keep, as_table, working_tables
 
@@ -68,7 +68,7 @@ def balanced_shards(
 
     draw = F.xxhash64(F.lit(seed), "doc_id", content).alias("draw")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", draw)
-    return _seated(lookup(rows, labels, ["doc_id"], "left"), loads, sizes)
+    return _seated(lookup(rows, labels, ["doc_id"], "left"), loads, sizes, has_crowded_id(docs))
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
@@ -148,7 +148,7 @@ def _quotas(requests: DataFrame, room: Column) -> DataFrame:
     return demand.withColumn("traded", traded).select("shard", "target", quota)
 
 
-def _seated(rows: DataFrame, loads: list[int], sizes: list[int]) -> DataFrame:
+def _seated(rows: DataFrame, loads: list[int], sizes: list[int], crowded: bool) -> DataFrame:
     """Give labelled rows their shard's first slots, and all others the slots that stay free.
 
     The others wait in one line: first the rows without a label, then each shard's surplus.
@@ -163,7 +163,7 @@ def _seated(rows: DataFrame, loads: list[int], sizes: list[int]) -> DataFrame:
     in_line = F.when(label.isNull(), place).when(
         place >= seats[label], joins_line_at[label] + place - seats[label]
     )
-    rows = with_prefix_sum(rows, ["shard"], F.lit(1), tiers=[-_magnitude("degree")])
+    rows = with_prefix_sum(rows, ["shard"], F.lit(1), [-_magnitude("degree")], crowded)
     rows = rows.withColumn("in_line", in_line)
     served_by = F.when(F.isnotnull("in_line"), _last_at_most(first_served, F.col("in_line")))
     rows = rows.withColumn("shard", F.coalesce(served_by, label))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from importlib import resources
 
 from pyspark.sql import functions as F
@@ -60,6 +61,15 @@ def odd_documents(spark):
     return with_clashing_columns(documents(spark, ODD_ROWS))
 
 
+def with_task(rows):
+    """The collected rows, each with the number of the task that has produced it as `task`."""
+    return rows.withColumn("task", F.spark_partition_id()).collect()
+
+
+def busiest_task_share(rows):
+    return max(Counter(row.task for row in rows).values()) / len(rows)
+
+
 def stated_result(query, source_dir):
     """The rows of the DuckDB statement that lies beside a query."""
     statement = resources.files("strongroom.llm").joinpath(f"{query.__name__}.sql").read_text()

@@ -8,7 +8,14 @@ import pytest
 from strongroom.llm.mixing import Recipe, cyclic_weights, mix_plan, mixed_documents
 from strongroom.llm.queries import source_mix
 from strongroom.sources.tables import read_source
-from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
+from tests.llm.support import (
+    ODD_ROWS,
+    busiest_task_share,
+    documents,
+    odd_documents,
+    prose,
+    with_task,
+)
 from tests.support import bag, executed_plan, frame
 
 
@@ -88,6 +95,16 @@ def test_a_cut_among_repeated_rows_shortens_one_of_them(spark):
     assert bag(mixed, "epoch", "text") == bag([(0, whole)] * 3 + [(1, whole), (1, " a\tb  c")])
 
 
+def test_a_crowd_of_identical_rows_is_spread_over_the_tasks(spark, as_if_large):
+    docs = documents(spark, [(None, "a b c d", "en", None)] * 1000)
+    weights = frame(spark, {"source": "string", "weight": "double"}, [(None, 1.0)])
+    recipe = Recipe(weights, share=2402 / 4000)
+    plan, mixed = mix_plan(docs, recipe).collect(), with_task(mixed_documents(docs, recipe))
+    assert Counter(row.taken for row in plan) == {4: 600, 2: 1, 0: 399}
+    assert Counter(row.text for row in mixed) == {"a b c d": 600, "a b": 1}
+    assert busiest_task_share(mixed) < 0.3
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_a_table_without_words_gives_an_empty_mix(spark, rows):
     docs = documents(spark, rows)

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from strongroom.llm.queries import shard_assignment
 from strongroom.llm.sharding import balanced_shards, links_between_equal, write_shards
 from strongroom.sources.tables import read_source
-from tests.llm.support import ODD_ROWS, documents, numbered, odd_documents
+from tests.llm.support import (
+    ODD_ROWS,
+    busiest_task_share,
+    documents,
+    numbered,
+    odd_documents,
+    with_task,
+)
 from tests.support import bag, executed_plan, frame
 
 
@@ -30,11 +37,9 @@ def test_equal_texts_share_a_shard_and_shards_are_even(spark, medium_sources):
     placed = shard_assignment(spark, medium_sources)
     rows = placed.collect()
     assert_even_and_gapless(rows, 40)
-    assert bag(row[:4] for row in rows) == bag(
-        (
-            at, len(text.encode()) + 16, zlib.crc32(text.encode()), "rows"
-        ) for at, text in texts.items()
-    )
+    encoded = {at: text.encode() for at, text in texts.items()}
+    expected = [(at, len(text) + 16, zlib.crc32(text), "rows") for at, text in encoded.items()]
+    assert bag(row[:4] for row in rows) == bag(expected)
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
     assert "Python" not in executed_plan(placed)
 
@@ -66,6 +71,18 @@ def test_a_group_larger_than_a_shard_fills_one_and_reruns_agree(spark, configure
     assert bag(balanced_shards(docs.repartition(5), links, 10)) == bag(rows)
 
 
+def test_a_crowd_of_identical_rows_is_spread_over_the_tasks_with_the_same_result(spark, request):
+    docs = documents(spark, [(None, None)] * 900 + [(at, str(at)) for at in range(100)])
+    links = links_of(spark, [(1, 2), (1, 3), (4, 5)])
+    expected = bag(balanced_shards(docs, links, 7, passes=0))
+
+    request.getfixturevalue("as_if_large")
+    rows = with_task(balanced_shards(docs, links, 7, passes=0))
+    assert_even_and_gapless(rows, 7)
+    assert bag(row[:-1] for row in rows) == expected
+    assert busiest_task_share(rows) < 0.3
+
+
 @pytest.mark.parametrize("shards", [1, 3, 40])
 def test_odd_rows_and_links_survive_a_round_trip_through_files(spark, tmp_path, shards):
     links = links_of(spark, [(5, 2), (2, 5), (5, 5), (None, 1), (3, 777)])

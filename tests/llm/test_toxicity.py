@@ -70,6 +70,5 @@ def test_odd_rows_and_labels(spark, labels):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     empty = documents(spark, [])
-    assert with_severity(
-        empty, train_severity_model(empty, labels_of(spark, [(1, 1)]), "grade")
-    ).isEmpty()
+    model = train_severity_model(empty, labels_of(spark, [(1, 1)]), "grade")
+    assert with_severity(empty, model).isEmpty()
