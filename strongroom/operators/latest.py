@@ -20,19 +20,23 @@ class Fold:
     """How the rows of a `key` become one, whatever their order and however often each comes.
 
     The columns in `greatest` are taken together from the row that is greatest by them, null lowest,
-    and those in `least` from the row that is least by them.
+    and those in `least` from the row that is least by them. Each column in `minima` gets its own
+    smallest value, and is null only if it is in all rows.
     """
 
     key: Sequence[str]
     greatest: Sequence[str] = ()
     least: Sequence[str] = ()
+    minima: Sequence[str] = ()
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """One row per key."""
         parts = {"greatest": (F.max, self.greatest), "least": (F.min, self.least)}
         picked = {name: pick(F.struct(*names)) for name, (pick, names) in parts.items() if names}
-        folded = rows.groupBy(*self.key).agg(*(part.alias(name) for name, part in picked.items()))
-        return folded.select(*self.key, *(f"{name}.*" for name in picked)).select(*rows.columns)
+        reduced = picked | {name: F.min(name) for name in self.minima}
+        folded = rows.groupBy(*self.key).agg(*(part.alias(name) for name, part in reduced.items()))
+        unpacked = folded.select(*self.key, *self.minima, *(f"{name}.*" for name in picked))
+        return unpacked.select(*rows.columns)
 
     def news(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """The rows but for those that some stored row of their key makes superfluous."""
@@ -47,6 +51,9 @@ class Fold:
         if self.least:
             new, old = both(self.least)
             covered.append(old <= new)
+        for name in self.minima:
+            new, old = F.col(f"new.{name}"), F.col(f"old.{name}")
+            covered.append(new.isNull() | (old <= new))
         return rows.alias("new").join(stored.alias("old"), all_of(covered), "left_anti")
 
 

@@ -201,9 +201,9 @@ class Warehouse:
     def _files(self) -> JavaObject:
         return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _one_file_each(self, table: Table, slices: Collection[Slice] | None) -> dict[
-        Slice, JavaObject
-    ]:
+    def _one_file_each(
+        self, table: Table, slices: Collection[Slice] | None
+    ) -> dict[Slice, JavaObject]:
         """Any one file of each slice that has some. An overwrite replaces all of them or none."""
         found = {}
         for value, folder in self._folders(table, slices).items():

@@ -10,12 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from strongroom.functions.amounts import TOTAL, total_or_zero
 from strongroom.ods.payments import with_pay_year
-from strongroom.operators.latest import latest
+from strongroom.operators.latest import Fold, latest
 from strongroom.operators.ordered import OrderedGroups
 from strongroom.operators.rows import union_all
 from strongroom.sources.payments import DOCUMENT, DOCUMENT_BY_NUMBER, cleaned
 from strongroom.sources.schemas import PAYMENT
-from strongroom.storage.batches import Batch, append_new, merge
+from strongroom.storage.batches import Batch, append_new, merge, upsert
 from strongroom.storage.warehouse import Table, Warehouse
 from strongroom.streaming.running import batch_writer
 
@@ -54,6 +54,7 @@ FEED_MATCH = Table(
         "received_year": "int",
     },
     "received_year",
+    fold=Fold([*_MATCH_KEY, "received_year"], minima=["main_received_at"]),
 )
 
 
@@ -117,7 +118,8 @@ def arrivals(feed: DataFrame, legacy_feed: DataFrame) -> DataFrame:
 def match_arrivals(warehouse: Warehouse, new_arrivals: DataFrame) -> None:
     """Match a batch of `arrivals` with each other and with the earlier ones of their documents.
 
-    An arrival that is remembered twice changes no match, so repeats are not searched for.
+    An arrival that is remembered twice changes no match, so repeats are not searched for. New and
+    better matches are appended, and no stored file is rewritten.
     """
     batch = Batch.of(new_arrivals, MAIN_ARRIVAL)
     if not batch.size:
@@ -125,7 +127,7 @@ def match_arrivals(warehouse: Warehouse, new_arrivals: DataFrame) -> None:
     warehouse.append(MAIN_ARRIVAL, batch.rows.where("not is_legacy"))
 
     years = {year + step for year in batch.slices for step in (-1, 0, 1)}
-    stored = batch.near(warehouse.read(FEED_MATCH, years), DOCUMENT)
+    stored = FEED_MATCH.fold.apply(batch.near(warehouse.read_unfolded(FEED_MATCH, years), DOCUMENT))
     new = batch.rows.where("is_legacy").withColumnRenamed("received_at", "legacy_received_at")
     legacy = Batch.of(union_all([new, stored]))
     main = legacy.near(warehouse.read(MAIN_ARRIVAL, years), DOCUMENT)
@@ -133,7 +135,7 @@ def match_arrivals(warehouse: Warehouse, new_arrivals: DataFrame) -> None:
 
     best = F.least("match", "main_received_at")
     news = rows.where(F.col("is_legacy") | ~best.eqNullSafe(F.col("main_received_at")))
-    merge(warehouse, FEED_MATCH, news.withColumn("main_received_at", best), _MATCH_KEY, _earliest)
+    upsert(warehouse, FEED_MATCH, news.withColumn("main_received_at", best))
 
 
 def _with_first_match(legacy: DataFrame, main: DataFrame) -> DataFrame:
@@ -150,8 +152,3 @@ def _with_first_match(legacy: DataFrame, main: DataFrame) -> DataFrame:
     rows = documents.with_next("match", F.col("received_at")).rows.where(delivered.isNotNull())
     in_time = F.col("match") <= delivered + F.lit(MATCH_WITHIN)
     return rows.withColumn("match", F.when(in_time, F.col("match")))
-
-
-def _earliest(matches: DataFrame) -> DataFrame:
-    deliveries = matches.groupBy(*_MATCH_KEY, "received_year")
-    return deliveries.agg(F.min("main_received_at").alias("main_received_at"))

@@ -15,6 +15,7 @@ from strongroom.vault.model import LINK_USER_ACCOUNT
 from tests.support import (
     arrow_table,
     assert_matches_sql,
+    at,
     bag,
     change,
     changes_of,
@@ -77,6 +78,21 @@ def test_a_streamed_source_may_be_one_file_or_have_subfolders(spark, warehouse,
     assert bag(warehouse.read(intake.DISTINCT_PAYMENT), "sum", "pay_year") == bag([(100, 2019)])
 
 
+def test_a_late_match_is_appended_and_a_repeated_one_writes_nothing(spark, warehouse):
+    def match(main=(), legacy=()):
+        feeds = ([delivery(received_at=day) for day in days] for days in (main, legacy))
+        arrivals = intake.arrivals(*(feed_of(spark, *rows) for rows in feeds))
+        intake.match_arrivals(warehouse, arrivals)
+        [row] = warehouse.read(intake.FEED_MATCH).collect()
+        return row.main_received_at, files_of(warehouse, intake.FEED_MATCH)
+
+    unmatched, first_files = match(legacy=["2019-05-20"])
+    matched, files = match(main=["2019-05-22"])
+    assert (unmatched, matched) == (None, at("2019-05-22")) and first_files < files
+    assert match(main=["2019-05-22", "2019-05-23"], legacy=["2019-05-20"]) == (matched, files)
+    assert match(main=["2019-05-18"])[0] == at("2019-05-18")
+
+
 def test_a_late_phone_splits_a_stretch_and_renumbers_what_follows(spark, warehouse):
     def sightings(**phones):
         rows = [delivery(phone=phone, received_at=f"{y[1:]}-06-01") for y, phone in phones.items()]
