@@ -73,6 +73,5 @@ def test_with_nothing_to_learn_from_every_language_is_undetermined(spark):
     empty = documents(spark, [])
     model = train_language_model(empty)
     assert with_language(empty, model).isEmpty() and keep_languages(empty, model).isEmpty()
-    assert bag(
-        with_language(numbered(spark, ["a"]), model), "lang_pred", "score"
-    ) == bag([("und", 0.0)])
+    predicted = with_language(numbered(spark, ["a"]), model)
+    assert bag(predicted, "lang_pred", "score") == bag([("und", 0.0)])

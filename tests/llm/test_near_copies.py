@@ -111,9 +111,8 @@ def test_odd_rows(spark):
     twice = prose("twice", 30)
     found = bag(near_copies(odd_documents(spark)), "doc_id", "n_shingles", "component_id")
     assert found == bag(
-        (
-            doc_id, len(shingles(text)), 5 if text == twice else doc_id
-        ) for doc_id, text, *_ in ODD_ROWS
+        (doc_id, len(shingles(text)), 5 if text == twice else doc_id)
+        for doc_id, text, *_ in ODD_ROWS
     )
     left = drop_near_copies(odd_documents(spark))
     assert left.columns == odd_documents(spark).columns
