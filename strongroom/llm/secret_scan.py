@@ -29,9 +29,14 @@ from strongroom.llm.learning import balanced_sample
 from strongroom.storage.scratch import as_table, scratch_folder, working_tables
 
 _SECRET_NAME = r"\b[\w-]{0,64}?(?i:pass(?:word|wd|phrase)|pwd|secret|token|key)"
+# The lines of an armoured key end in white space or, inside a JSON string, in its escapes.
+_LINE_END = r"(?:\s|\\[rn])"
+_KEY_OPENING = rf"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----{_LINE_END}*"
+_KEY_HEADER = rf"[A-Za-z][\w-]{{0,31}}: [^\n\\]{{0,200}}(?:\n|\\[rn]){_LINE_END}*"
+_KEY_LINE = "[A-Za-z0-9+/=]+"
 # What may be a credential, by kind. The one group of each pattern is the value.
 _PATTERNS = {
-    "private_key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])",
+    "private_key": f"{_KEY_OPENING}(?:{_KEY_HEADER})*({_KEY_LINE}(?:{_LINE_END}+{_KEY_LINE})*)",
     "url_password": r"://[^\s/:@]{1,64}:([^\s/@]{4,})@",
     "assigned": _SECRET_NAME + r"""["']? ?[:=] ?["']?([^\s"',;]{6,})""",
     "long_token": r"\b([A-Za-z0-9][A-Za-z0-9+/_-]{15,}={0,2})",

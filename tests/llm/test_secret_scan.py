@@ -77,6 +77,24 @@ def test_candidates_of_every_kind_are_located_in_long_texts(spark):
     assert all(text[row.start : row.stop] == row.value for row in rows)
 
 
+def test_the_whole_body_of_a_key_is_found_in_every_kind_of_armour(spark):
+    keys = [
+        ("RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES,0A\r\n\r\n", "QUJD\r\nRA=="),
+        ("PGP PRIVATE KEY BLOCK-----\nVersion: 2\n\n", "QUJD\nRA==\n=c3Vt"),
+        (r"PRIVATE KEY-----\n", r"QUJD\nRA=="),
+        (r"EC PRIVATE KEY-----\r\nProc-Type: 4,ENCRYPTED\r\n\r\n", r"QUJD\r\nRA=="),
+    ]
+    docs = numbered(spark, [f"-----BEGIN {armour}{body}\n-----END" for armour, body in keys])
+    assert bag(secret_candidates(docs, "source"), "doc_id", "kind", "value") == bag(
+        (at, "private_key", body) for at, (_, body) in enumerate(keys)
+    )
+
+
+def test_a_long_gap_after_a_keys_opening_does_not_stall_the_search(spark):
+    text = f"-----BEGIN PRIVATE KEY-----{' ' * 500_000}! pwd=abc123"
+    assert bag(secret_candidates(numbered(spark, [text]), "source"), "value") == bag([("abc123",)])
+
+
 def test_the_dictionary_holds_the_commonest_words_of_all_documents(spark):
     docs = numbered(spark, ["The cat and the dog", None, "", "THE end and 123 123 123 a a a a"])
     assert common_words(docs, size=2) == {"the", "and"}
