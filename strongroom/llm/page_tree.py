@@ -20,8 +20,8 @@ _BOXES = {
 _TABLE_PARTS = {"caption", "table", "tbody", "td", "tfoot", "th", "thead", "tr"}
 _PARAGRAPHS = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
 _BLOCKS = _BOXES | _TABLE_PARTS | _PARAGRAPHS | {
-    "address", "blockquote", "dd", "dl", "dt", "figcaption", "figure", "hgroup", "li", "ol", "pre",
-    "summary", "ul",
+    "address", "blockquote", "dd", "dl", "dt", "figcaption", "figure", "hgroup", "legend", "li",
+    "ol", "pre", "summary", "ul",
 }
 _CONTENTLESS = {
     "area", "base", "body", "br", "col", "embed", "head", "hr", "html", "img", "input", "link",
@@ -52,6 +52,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _MARKUP = re.compile(r"<[a-zA-Z!/?]")
 _NUMBER = re.compile(r"\d+")
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 
 
 @dataclass
@@ -75,6 +76,8 @@ def read_page(html: str) -> tuple[list[tuple], list[tuple]]:
     `repeat` tells that its box has had the same text before. Both lists are in page order.
     """
     reader = _Reader()
+    # Eight digits already name no character, and Python refuses to read thousands of them.
+    html = _LONG_REFERENCE.sub(r"&#\1", html)
     # Declarations such as `<![if IE]>` are comments to a browser, and can be errors to this parser.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
@@ -91,7 +94,7 @@ class _Reader(HTMLParser):
         self.boxes, self.blocks = [Box(0, -1, PLAIN, False)], []
         self._open, self._open_tags = [("", 0)], Counter()
         self._siblings, self._seen = defaultdict(list), set()
-        self._skipped, self._skip_depth = "", 0
+        self._skipped, self._skip_depth, self._skipped_blocks = "", 0, Counter()
         self._text, self._linked, self._in_link = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -103,6 +106,7 @@ class _Reader(HTMLParser):
             self._text.append(" ")
         elif tag in _UNSEEN or (attrs and tag not in _CONTENTLESS and _aside(dict(attrs))):
             self._skipped, self._skip_depth = tag, 1
+            self._skipped_blocks.clear()
         elif tag == "a":
             self._in_link = not self._open_tags["h1"]
 
@@ -129,9 +133,16 @@ class _Reader(HTMLParser):
         _acquit_wrappers(self.boxes)
 
     def _skips(self, tag: str, step: int) -> bool:
-        """Whether the tag lies in a skipped element. A skipped inline one ends with its block."""
-        if not self._skip_depth or (tag in _BLOCKS and self._skipped not in _UNSEEN):
-            self._skip_depth = 0
+        """Whether the tag lies in a skipped element.
+
+        One that is left open ends with a block around it, and an inline one with any block.
+        """
+        if self._skip_depth and tag in _BLOCKS:
+            self._skipped_blocks[tag] += step
+            ends_outer_block = self._skipped_blocks[tag] < 0 and self._open_tags[tag]
+            if ends_outer_block or self._skipped not in _UNSEEN:
+                self._skip_depth = 0
+        if not self._skip_depth:
             return False
         self._skip_depth += step * (tag == self._skipped)
         return True

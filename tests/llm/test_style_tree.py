@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from urllib.parse import urlparse
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -104,6 +105,26 @@ def test_an_article_stays_although_every_page_of_its_site_repeats_it(spark):
     assert extracted(spark, [("a.example", source)] * 5) == ["Title Same text"] * 5
 
 
+@pytest.mark.parametrize(
+    ("source", "blocks"),
+    [
+        ("<div><button>Menu</div><article><p>Body</article>", ["Body"]),
+        ("<section><svg><path></section>Body", ["Body"]),
+        ("<div><button><div>Open</div> the menu</li></button>Body</div>", ["Body"]),
+        ("<div><script>'</div>' + x</script>Body</div>", ["Body"]),
+        ("One<legend>Two<select><option>Three</legend>Four", ["One", "Two", "Four"]),
+    ],
+)
+def test_an_element_that_is_left_open_ends_with_the_block_around_it(source, blocks):
+    assert [text for _, text, *_ in read_page(source)[1]] == blocks
+
+
+def test_character_references_may_have_any_number_of_digits():
+    nines, zeros = "9" * 5000, "0" * 5000
+    _, blocks = read_page(f"<p title='&#{nines};'>&#{nines}; &#{zeros}65; &#{zeros}; &#128512;")
+    assert [text for _, text, *_ in blocks] == ["\ufffd A \ufffd 😀"]
+
+
 @given(st.lists(st.sampled_from(PIECES)))
 def test_any_soup_of_tags_gives_a_tree(parts):
     boxes, blocks = read_page("".join(parts))
