@@ -66,10 +66,14 @@ class ViewClassifier:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The classifier of each view, and `blend`: a weight for the log odds of each, and a bias."""
+    """The classifier of each view, and `blend`: a weight for the log odds of each, and a bias.
+
+    `attributes` are the columns that the metadata classifier reads.
+    """
 
     classifiers: Mapping[str, ViewClassifier]
     blend: tuple[float, ...]
+    attributes: tuple[str, ...]
 
 
 def score_quality(
@@ -83,13 +87,21 @@ def score_quality(
     known = agreed_labels(labels, "quality").withColumn("label", F.col("label") > 0)
     views = as_table(lookup(quality_views(docs, training.attributes), known, ["doc_id"], "left"))
     model = _co_train(views, training)
+    return _scores(views, model), model
+
+
+def score_by_model(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The scores of `score_quality` for further documents, with no training and no shuffle."""
+    return _scores(quality_views(docs, model.attributes), model)
+
 
+def _scores(views: DataFrame, model: QualityModel) -> DataFrame:
     odds = [_log_odds(model.classifiers[view], view) for view in VIEWS]
     *weights, bias = model.blend
     both = sum((each * weight for each, weight in zip(odds, weights)), F.lit(bias))
     by_view = [_probability(each).alias(f"{view}_quality") for view, each in zip(VIEWS, odds)]
     scores = [(both >= 0).alias("keep"), _probability(both).alias("quality"), *by_view]
-    return views.select("doc_id", *scores), model
+    return views.select("doc_id", *scores)
 
 
 def _co_train(views: DataFrame, training: CoTraining) -> QualityModel:
@@ -111,7 +123,8 @@ def _co_train(views: DataFrame, training: CoTraining) -> QualityModel:
             lessons[pupil] = F.when(taught, opinion[teacher] > 0)
 
     odds = [classifiers[view].log_odds(calibration[view].combine_chunks()) for view in VIEWS]
-    return QualityModel(classifiers, tuple(_calibrated(odds, calibration)[0].tolist()))
+    blend, _ = _calibrated(odds, calibration)
+    return QualityModel(classifiers, tuple(blend.tolist()), training.attributes)
 
 
 def _slot_counts(rows: DataFrame, lessons: Mapping[str, Column]) -> dict[str, np.ndarray]:

@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from strongroom.llm.quality import CoTraining, score_quality
+from strongroom.llm.quality import CoTraining, score_by_model, score_quality
 from strongroom.llm.queries import quality_scores
 from strongroom.sources.tables import read_source, read_sources
 from tests.llm.support import ODD_ROWS, documents, odd_documents
@@ -44,6 +44,15 @@ def test_metadata_learns_from_content_about_sources_that_have_no_label(spark, me
     assert accuracy_on_new_sources(0) < 0.75 and accuracy_on_new_sources(2) > 0.9
 
 
+def test_a_trained_model_gives_the_same_scores_again_and_takes_odd_rows(spark, small_sources):
+    docs, labels = read_sources(spark, small_sources, "documents", "labels")
+    scores, model = score_quality(docs, labels, CoTraining(attributes=("source",), exchanges=1))
+    assert bag(score_by_model(docs.drop("lang"), model)) == bag(scores)
+    odd = score_by_model(odd_documents(spark), model).where("quality between 0 and 1")
+    assert bag(odd, "doc_id") == bag(row[:1] for row in ODD_ROWS)
+    assert score_by_model(documents(spark, []), model).collect() == []
+
+
 def test_the_query_scores_every_document(spark, small_sources):
     docs = read_source(spark, small_sources, "documents")
     assert bag(quality_scores(spark, small_sources), "doc_id") == bag(docs, "doc_id")
