@@ -1,10 +1,9 @@
 """Proposing pairs of master-data users who are probably one customer.
 
-Users who paid with the same phone or into the same account form a block. Each member is paired with
-the block's first user, with the first who has the same district and legal type, and with their
-neighbour when the block is sorted by attributes and by what its members use. Users who are alike
-thus meet wherever they stand in a block, while the work grows with its size and not with the
-square. Each pair is then judged on everything that its two users have in common.
+Users who paid with the same phone or into the same account form a block. Every pair within a block
+that reaches the wanted score is proposed, judged on everything that its two users have in common.
+A pair goes unjudged only where an upper bound proves that it falls short, so a crowd that shares
+nothing but a cash desk need not be paired up.
 
 Evidence is added up as log odds, as in the record linkage of Fellegi and Sunter (1969). The weights
 are judgement, so the score orders proposals and is not a measured probability.
@@ -12,14 +11,16 @@ are judgement, so the score orders proposals and is not a measured probability.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.amounts import or_zero
 from strongroom.functions.text import clean_text
 from strongroom.operators.joins import lookup
-from strongroom.operators.ordered import OrderedGroups
-from strongroom.operators.rows import complete, union_all
+from strongroom.operators.rows import complete
+from strongroom.session import MAX_GROUP_ROWS, setting
 from strongroom.sources.payments import cleaned
 from strongroom.storage.scratch import as_table
 
@@ -32,8 +33,12 @@ ATTRIBUTE_WEIGHTS = {
     "legal_type": (0.5, -2.0),
     "billing_mode": (0.3, -0.3),
 }
+# The score from which a pair is worth a steward's look. Like attributes alone give 0.063, so any
+# threshold up to that proposes all like users of a cash desk to each other.
+REVIEW_SCORE = 0.1
 
 _BLOCK = ("kind", "identifier")
+_SCORE_DIGITS = 6
 
 
 def identifiers(feed: DataFrame) -> DataFrame:
@@ -44,9 +49,14 @@ def identifiers(feed: DataFrame) -> DataFrame:
     return complete(used.unpivot("user_id", list(IDENTIFIER_WEIGHTS), *_BLOCK), ["identifier"])
 
 
-def merge_proposals(feed: DataFrame, users: DataFrame, survivors: DataFrame) -> DataFrame:
+def merge_proposals(
+    feed: DataFrame, users: DataFrame, survivors: DataFrame, min_score: float = 0.0
+) -> DataFrame:
     """Pairs of `user_id` and the lower `match_id` to merge it into, with evidence and score.
 
+    These are exactly the pairs that share an identifier and score at least `min_score`. Without a
+    threshold, their number grows with the square of a block's size.
+
     `survivors` is the same-as link of past merges. What a merged user used counts for their
     survivor, so a pair that is one user already is never proposed.
     """
@@ -63,10 +73,10 @@ def merge_proposals(feed: DataFrame, users: DataFrame, survivors: DataFrame) ->
     members = as_table(lookup(holders, blocks.where("holders > 1"), _BLOCK))
 
     shared = {f"shared_{kind}s": F.count_if(F.col("kind") == kind) for kind in IDENTIFIER_WEIGHTS}
-    pairs = _shared_identifiers(_candidates(members), members).groupBy("user_id", "match_id")
-    pairs = pairs.agg(
+    pairs = _shared_identifiers(_candidates(members, min_score), members)
+    pairs = pairs.groupBy("user_id", "match_id").agg(
         *(count.alias(name) for name, count in shared.items()),
-        sum(map(_identifier_evidence, IDENTIFIER_WEIGHTS)).alias("evidence"),
+        sum(_evidence(kind, _rarity(kind)) for kind in IDENTIFIER_WEIGHTS).alias("evidence"),
     )
     matches = users.select(F.col("user_id").alias("match_id"), F.struct("*").alias("match"))
     pairs = lookup(lookup(pairs, users, ["user_id"]), matches, ["match_id"])
@@ -80,27 +90,48 @@ def merge_proposals(feed: DataFrame, users: DataFrame, survivors: DataFrame) ->
         "match_id",
         *shared,
         *(agrees.alias(f"same_{name}") for name, agrees in same.items()),
-        F.round(1 / (1 + F.exp(-log_odds)), 6).alias("match_score"),
+        F.round(_score(log_odds), _SCORE_DIGITS).alias("match_score"),
+    ).where(F.col("match_score") >= min_score)
+
+
+def _candidates(members: DataFrame, min_score: float) -> DataFrame:
+    """The distinct pairs to judge, among which are all that can reach `min_score`.
+
+    A large block is dealt into parts, and every two parts meet under a join key of their own.
+    """
+    joining = as_table(_decisive(members, min_score))
+    part_size = math.isqrt(max(setting(members.sparkSession, MAX_GROUP_ROWS), 1))
+    parts = joining.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / part_size).alias("parts"))
+    dealt = lookup(joining, parts, _BLOCK).select(
+        *_BLOCK,
+        "user_id",
+        F.pmod(F.xxhash64("user_id"), F.col("parts")).alias("part"),
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other_part"),
     )
+    matches = dealt.toDF(*_BLOCK, "match_id", "other_part", "part")
+    pairs = lookup(dealt, matches, [*_BLOCK, "part", "other_part"]).where("match_id < user_id")
+    return pairs.select("user_id", "match_id").distinct()
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """The distinct pairs to judge: at most four for each member of each block."""
-    alike = (*_BLOCK, "district", "legal_type")
-    first_alike = members.groupBy(*alike).agg(F.min("user_id").alias("first_alike"))
-    leaders = F.explode(F.array("first", "first_alike")).alias("other")
-    pairs = [lookup(members, first_alike, alike).select("user_id", leaders)]
+def _decisive(members: DataFrame, min_score: float) -> DataFrame:
+    """Each user's identifiers that can be the rarest one shared by a pair of `min_score` or more.
 
-    uses = members.groupBy("user_id").agg(F.bit_xor(F.xxhash64(*_BLOCK)).alias("uses"))
-    sortable = lookup(members, uses, ["user_id"])
-    for order in ([*ATTRIBUTE_WEIGHTS, "uses"], ["uses", *ATTRIBUTE_WEIGHTS]):
-        ordered = OrderedGroups.of(sortable, _BLOCK, [*order, "user_id"], members.select(*_BLOCK))
-        pairs.append(
-            ordered.with_previous("other", F.col("user_id")).rows.select("user_id", "other")
-        )
-    ends = F.greatest("user_id", "other"), F.least("user_id", "other")
-    different = union_all(pairs).where("user_id != other")
-    return different.select(*ends).toDF("user_id", "match_id").distinct()
+    At best, such a pair also shares all the user's identifiers that are no rarer, and agrees in all
+    that is known of them. This bound holds for both users, so both keep that identifier.
+    """
+    levels = members.groupBy("user_id", "holders")
+    levels = levels.agg(*(_rarity(kind).alias(kind) for kind in IDENTIFIER_WEIGHTS))
+    no_rarer = Window.partitionBy("user_id").orderBy(F.desc("holders"))
+    at_best = sum(_evidence(kind, F.sum(kind).over(no_rarer)) for kind in IDENTIFIER_WEIGHTS)
+    bounds = levels.select("user_id", "holders", at_best.alias("evidence"))
+
+    log_odds = PRIOR_LOG_ODDS + F.col("evidence")
+    for name, (agreeing, _) in ATTRIBUTE_WEIGHTS.items():
+        log_odds += F.when(F.isnotnull(name), agreeing).otherwise(0.0)
+    # A score may reach the threshold only by being rounded.
+    within_reach = _score(log_odds) >= min_score - 10**-_SCORE_DIGITS
+    bounded = lookup(members, bounds, ["user_id", "holders"])
+    return bounded.where(within_reach).select("user_id", *_BLOCK)
 
 
 def _shared_identifiers(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -124,7 +155,15 @@ def _shared_identifiers(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return lookup(offered, held, ["other", *_BLOCK], "left_semi")
 
 
-def _identifier_evidence(kind: str) -> Column:
-    """An identifier says less the more users hold it, and a second one less than the first."""
-    rarity = F.when(F.col("kind") == kind, 1 / (F.col("holders") - 1))
-    return IDENTIFIER_WEIGHTS[kind] * F.log2(1 + or_zero(F.sum(rarity)))
+def _rarity(kind: str) -> Column:
+    """The sum over identifiers of one kind, of which each says less the more users hold it."""
+    return or_zero(F.sum(F.when(F.col("kind") == kind, 1 / (F.col("holders") - 1))))
+
+
+def _evidence(kind: str, rarity: Column) -> Column:
+    """A second identifier says less than the first."""
+    return IDENTIFIER_WEIGHTS[kind] * F.log2(1 + rarity)
+
+
+def _score(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

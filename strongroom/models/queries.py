@@ -46,8 +46,12 @@ def payment_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_user_matching(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Propose users for stewards to merge, by shared phones and accounts and like attributes."""
+    """Propose users for stewards to merge, by shared phones and accounts and like attributes.
+
+    Every pair that scores `duplicates.REVIEW_SCORE` or more is proposed, and no other.
+    """
     feed, master_data, merges = read_sources(
         spark, source_dir, "stg_payment", "mdm_user", "mdm_user_merge"
     )
-    return duplicates.merge_proposals(feed, profiles(master_data), merge_survivors(merges))
+    users, survivors = profiles(master_data), merge_survivors(merges)
+    return duplicates.merge_proposals(feed, users, survivors, duplicates.REVIEW_SCORE)

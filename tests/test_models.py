@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import math
+import os
+import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strongroom.functions.text import clean_text
+from strongroom.history.users import merge_survivors
 from strongroom.models import anomalies, duplicates, forecast, lapse, legal_type, queries, segments
 from strongroom.operators.slices import without_years
 from strongroom.runs import PAYMENT_YEARS
@@ -203,7 +208,7 @@ def test_matching_weighs_rare_identifiers_and_skips_finished_merges(spark):
     proposals = duplicates.merge_proposals(feed_of(spark, *rows), users, survivors).collect()
 
     scores = {(row.user_id, row.match_id): row.match_score for row in proposals}
-    at_the_desk = {(id, match) for id in range(11, 40) for match in (10, id - 1)}
+    at_the_desk = {(id, match) for id in range(11, 40) for match in range(10, id)}
     assert set(scores) == {(2, 1), (4, 3), *at_the_desk}
     assert scores[2, 1] > 0.9 > 0.5 > scores[4, 3] > 0.1 > scores[11, 10]
 
@@ -218,6 +223,63 @@ def test_users_who_are_alike_are_proposed_although_they_lead_no_block(spark):
     assert proposals.orderBy(F.desc("match_score")).first()[:4] == (15, 7, 1, 1)
 
 
+def scores_of_all_pairs(held, attributes):
+    """The score of every two users who share a (kind, identifier), by brute force."""
+    holders, scores = Counter(each for own in held.values() for each in own), {}
+    for match, own in combinations(sorted(held), 2):
+        if shared := held[own] & held[match]:
+            log_odds = duplicates.PRIOR_LOG_ODDS
+            for kind, weight in duplicates.IDENTIFIER_WEIGHTS.items():
+                rarity = sum(1 / (holders[each] - 1) for each in shared if each[0] == kind)
+                log_odds += weight * math.log2(1 + rarity)
+            for name, (agreeing, differing) in duplicates.ATTRIBUTE_WEIGHTS.items():
+                values = {attributes[own][name], attributes[match][name]}
+                log_odds += 0 if None in values else agreeing if len(values) == 1 else differing
+            scores[own, match] = round(1 / (1 + math.exp(-log_odds)), 6)
+    return scores
+
+
+def scores_of(proposals):
+    return {(row.user_id, row.match_id): row.match_score for row in proposals.collect()}
+
+
+@pytest.mark.parametrize("min_score", [0.0, 0.1, 0.5])
+def test_proposals_are_exactly_the_pairs_that_reach_the_score(spark, as_if_large, min_score):
+    # The short phone numbers are made up for the test.
+    dice, rows, held = random.Random(0), [], defaultdict(set)
+    for id in [*range(60)] * 5:
+        phone, account = (str(int(dice.expovariate(rate))) for rate in (0.03, 0.15))
+        rows.append(delivery(user_id=id, phone=phone, account=account))
+        held[id] |= {("phone", phone), ("account", account)}
+    columns = {"user_id": "bigint", **dict.fromkeys(duplicates.ATTRIBUTE_WEIGHTS, "string")}
+    users = frame(spark, columns, [(id, *dice.choices(["A", "A", "B", None], k=3)) for id in held])
+    nobody = frame(spark, {"user_id": "bigint", "survivor_id": "bigint"}, [])
+
+    scores = scores_of_all_pairs(held, {row.user_id: row for row in users.collect()})
+    expected = {pair: score for pair, score in scores.items() if score >= min_score}
+    proposals = duplicates.merge_proposals(feed_of(spark, *rows), users, nobody, min_score)
+    assert len(expected) > 5 and scores_of(proposals) == pytest.approx(expected, abs=2e-6)
+
+
+def test_the_query_misses_no_pair_that_is_worth_a_review(spark):
+    sources = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    tables = read_sources(spark, sources, "stg_payment", "mdm_user", "mdm_user_merge")
+    feed, master_data, merges = tables
+    cleaned = {name: clean_text(name) for name in duplicates.ATTRIBUTE_WEIGHTS}
+    users = {row.user_id: row for row in profiles(master_data).withColumns(cleaned).collect()}
+    survivors = dict(merge_survivors(merges).select("user_id", "survivor_id").collect())
+    held = defaultdict(set)
+    for id, *identifier in duplicates.identifiers(feed).collect():
+        if (survivor := survivors.get(id, id)) in users:
+            held[survivor].add(tuple(identifier))
+
+    scores = scores_of_all_pairs(held, users)
+    expected = {pair: score for pair, score in scores.items() if score >= 0.1}
+    found = scores_of(queries.duplicate_user_matching(spark, sources))
+    assert expected and not expected.keys() - found.keys()
+    assert found == pytest.approx(expected, abs=2e-6)
+
+
 def test_shared_counts_are_the_true_overlap(spark, odd_sources):
     feed, master_data = read_sources(spark, odd_sources, "stg_payment", "mdm_user")
     phones, accounts = defaultdict(set), defaultdict(set)
