@@ -37,9 +37,10 @@ _PENALTY = 1.0
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The hashes of the features that matter, two weights for each, and the grades' borders."""
+    """The hashes and slots of the features that matter, two weights a slot, and grade borders."""
 
     features: np.ndarray
+    slots: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
     grades: np.ndarray
@@ -52,6 +53,7 @@ def train_severity_model(
     split_into: int = 1,
     max_examples: int = 16_000,
     max_features: int = 2048,
+    shared_slots: int = 2048,
 ) -> SeverityModel:
     """Learn from the integer column `grade` of `labels` (by doc_id); the lowest grade is harmless.
 
@@ -59,9 +61,12 @@ def train_severity_model(
     that many grades, by how much offensive vocabulary a first fit finds in them.
 
     At most `max_examples` labelled rows are drawn, evenly over the grades, and weighed back to the
-    grades' true shares. Spark picks the `max_features` most telling features of their whole texts,
-    and only the presence of those is collected for the fit.
+    grades' true shares. Spark finds the telling features of their whole texts, and all are
+    fitted: the best `max_features` in a slot each, and the others in `shared_slots` more. Of each
+    text, only the presence of the slots is collected, so the fit does not grow with the vocabulary.
     """
+    if shared_slots < 1:
+        raise ValueError("there must be at least one shared slot")
     drawn = balanced_sample(agreed_labels(labels, grade), ["doc_id"], max_examples)
     with working_tables(docs.sparkSession) as keep:
         texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
@@ -69,13 +74,15 @@ def train_severity_model(
             *(F.max(name).alias(name) for name in ("label", "weight"))
         )
         examples = keep(texts.withColumn("key", F.xxhash64("text")))
-        features = _telling_features(examples, max_features)
-        table = keep(examples.withColumn("present", _present(features)).drop("text"))
+        features = _telling_features(examples)
+        slots = _slots(len(features), max_features, shared_slots)
+        width = min(len(features), max_features + shared_slots)
+        table = keep(examples.withColumn("present", _present(features, slots, width)).drop("text"))
         table = table.orderBy("key").limit(max_examples).toArrow()
 
     present = table["present"].combine_chunks()
     rows, columns = pc.list_parent_indices(present).to_numpy(), present.flatten().to_numpy()
-    matrix = SparseRows(rows, columns, (len(table), 2 * len(features)))
+    matrix = SparseRows(rows, columns, (len(table), 2 * width))
     grades, ranks = np.unique(table["label"].to_numpy(), return_inverse=True)
     counts = table["weight"].to_numpy()
     counts = counts / counts.min(initial=np.inf)
@@ -85,7 +92,9 @@ def train_severity_model(
     weights, thresholds = fit_ordinal(matrix, ranks, _PENALTY, counts)
     used = weights.reshape(-1, 2).any(axis=1)
     grades = grades.astype(np.int32) if len(grades) else np.zeros(1, np.int32)
-    return SeverityModel(features[used], weights[used.repeat(2)], thresholds, grades)
+    kept = used[slots]
+    renumbered = (np.cumsum(used) - 1)[slots[kept]]
+    return SeverityModel(features[kept], renumbered, weights[used.repeat(2)], thresholds, grades)
 
 
 def with_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -97,7 +106,7 @@ def with_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     index, grades = HashIndex(model.features), model.grades
 
     def compute(texts: pa.Array) -> pa.Array:
-        scores = _presence(texts, index, len(model.features)).times(model.weights)
+        scores = _presence(texts, index, model.slots, len(model.weights) // 2).times(model.weights)
         above = exceedance(scores, model.thresholds)
         p_toxic = above.max(axis=1, initial=0)
         return struct_array(
@@ -123,20 +132,30 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(owners)
 
 
-def _presence(texts: pa.Array, index: HashIndex, count: int) -> SparseRows:
-    """Two columns for each of `count` features: whether it occurs, and whether more than once."""
+def _slots(count: int, own: int, shared: int) -> np.ndarray:
+    """The slots of `count` ranked features: one each for the first `own`, `shared` for the rest.
+
+    Neighbours in rank share a slot, so that a weak feature does not get a strong one's weight.
+    """
+    rest = max(count - own, 0)
+    sharing = np.arange(rest) * shared // max(rest, shared)
+    return np.append(np.arange(count - rest), own + sharing)
+
+
+def _presence(texts: pa.Array, index: HashIndex, slots: np.ndarray, count: int) -> SparseRows:
+    """Two columns for each of `count` slots: whether it occurs, and whether more than once."""
     hashes, owners = _features(texts)
     found, features = index.find(hashes)
-    once = np.sort(2 * (owners[found] * count + features))
+    once = np.sort(2 * (owners[found] * count + slots[features]))
     cells = sorted_distinct(np.append(once, once[1:][np.diff(once) == 0] + 1))
     return SparseRows(*np.divmod(cells, max(2 * count, 1)), (len(texts), 2 * count))
 
 
-def _present(features: np.ndarray) -> Column:
+def _present(features: np.ndarray, slots: np.ndarray, count: int) -> Column:
     index = HashIndex(features)
 
     def compute(texts: pa.Array) -> pa.Array:
-        matrix = _presence(texts, index, len(features))
+        matrix = _presence(texts, index, slots, count)
         return list_array(matrix.columns, np.bincount(matrix.rows, minlength=len(texts)))
 
     return from_texts(compute, "array<bigint>")
@@ -150,8 +169,8 @@ def _distinct_features(texts: pa.Array) -> pa.Array:
     return list_array(np.concatenate(distinct), [len(own) for own in distinct])
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features that go most clearly with toxicity as such, or with its grade."""
+def _telling_features(examples: DataFrame) -> np.ndarray:
+    """All features that go clearly with toxicity as such or with its grade, the clearest first."""
     lowest = examples.agg(F.min("label")).first()[0]
     measures = [F.col("label"), (F.col("label") > F.lit(lowest)).cast("int")]
     moments = [F.array(F.avg(measure), F.stddev_pop(measure)) for measure in measures]
@@ -167,14 +186,15 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     evidence = (F.greatest(*surplus) / F.sqrt(texts * (1 - texts / (count + 1)))).alias("evidence")
     toxic, toxic_share = F.sum(measures[1]), overall[1][0]
     typical = toxic / toxic_share >= _MIN_LIFT * (texts - toxic) / (1 - toxic_share)
-    ranked = (
+    telling = (
         examples.select("label", feature)
         .groupBy("feature")
         .agg(evidence, (typical & (texts > 1)).alias("typical"))
         .where((F.col("evidence") >= _MIN_EVIDENCE) & F.col("typical"))
-        .orderBy(F.desc("evidence"), "feature")
+        .drop("typical")
     )
-    return np.array([row.feature for row in ranked.take(limit)], np.int64).view(np.uint64)
+    ranked = telling.toArrow().sort_by([("evidence", "descending"), ("feature", "ascending")])
+    return ranked["feature"].to_numpy().view(np.uint64)
 
 
 def _split_by_offence(

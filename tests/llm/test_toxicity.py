@@ -38,6 +38,21 @@ def test_severity_is_the_expected_grade_wherever_the_insult_stands(spark):
     assert [row.severity for row in rows] == pytest.approx(list(INSULTS), abs=0.25)
 
 
+@pytest.mark.parametrize("room", [{}, {"shared_slots": 16}])
+def test_insults_that_rank_below_the_best_features_still_count(spark, room):
+    # Nonsense words that are made up for the test and stand for a large vocabulary of insults.
+    insults = [prose(at, 4, "qrstuvwxyz").replace(" ", "") for at in range(40)]
+    endings = insults * 10 + [""] * 800
+    docs = numbered(spark, [f"{prose(at, 20)} {word}" for at, word in enumerate(endings)])
+    labels = labels_of(spark, [(at, int(bool(word))) for at, word in enumerate(endings)])
+    model = train_severity_model(docs, labels, "grade", max_features=8, **room)
+
+    unseen = numbered(spark, [f"{prose('new', 2000)} {word}" for word in ["", *insults]])
+    rows = with_severity(unseen, model).orderBy("doc_id").collect()
+    assert [row.toxic for row in rows] == [False] + [True] * len(insults)
+    assert len(model.weights) <= 2 * (8 + room.get("shared_slots", 2048))
+
+
 def test_held_out_toxic_documents_are_found_and_clean_ones_left_alone(spark, large_sources):
     docs, labels = read_sources(spark, large_sources, "documents", "labels")
     model = train_severity_model(docs, labels.where("doc_id % 5 > 0"), "toxic", split_into=3)
