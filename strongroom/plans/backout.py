@@ -14,7 +14,7 @@ from strongroom.plans.yearly import purge_payment_years
 from strongroom.runs import years_until
 from strongroom.session import side_by_side
 from strongroom.storage.warehouse import Warehouse
-from strongroom.vault.loads import append_rows, staged_offers
+from strongroom.vault.loads import append_rows, changed_rows, first_rows
 from strongroom.vault.migration import MIGRATED_VERSION
 from strongroom.vault.model import PAYMENT_VAULT, SAT_PAY, Entity, Rule
 
@@ -46,7 +46,7 @@ def back_out_year(warehouse: Warehouse, year: int) -> None:
 
 def _hand_on(warehouse: Warehouse, year: int, others: list[int], entity: Entity) -> None:
     table, key = entity.table, entity.identity
-    offered = deltas.first_offers(staged_offers(warehouse, entity, others))
+    offered = first_rows(warehouse, entity, others)
     heirs = offered.join(warehouse.read(table, [year]), key, "left_semi")
     elsewhere = warehouse.read(table, set(warehouse.slices(table)) - {year})
     append_rows(warehouse, entity, deltas.not_stored(heirs, elsewhere, key))
@@ -56,7 +56,7 @@ def _remove(warehouse: Warehouse, year: int, others: list[int], entity: Entity)
     table, later = entity.table, [other for other in others if other > year]
     if entity.rule is Rule.CHANGES and later:
         earlier = warehouse.read(table, years_until(year - 1, warehouse.slices(table)))
-        offered = staged_offers(warehouse, entity, later)
-        rows = deltas.deltas_of_runs(offered, earlier, [entity.hash_key], entity.hashdiff, later)
+        in_runs = partial(deltas.deltas_of_runs, years=later)
+        rows = changed_rows(warehouse, entity, later, earlier, in_runs)
         warehouse.replace(table, rows.withColumn("load_year", F.year("load_date")), later)
     warehouse.empty(table, [year])

@@ -10,10 +10,11 @@ import pytest
 
 from strongroom import storage
 from strongroom.plans import yearly
+from strongroom.plans.backout import back_out_year
 from strongroom.vault.checks import key_counts
-from strongroom.vault.model import PAYMENT_VAULT
+from strongroom.vault.model import LINK_ACCOUNT_PAY, PAYMENT_VAULT
 from strongroom.vault.staging import HASHDIFFS, HASH_KEYS
-from tests.support import delivery, feed_of
+from tests.support import bag, delivery, feed_of
 
 HEX_DIGESTS = {(name, "string") for name in (*HASH_KEYS, *HASHDIFFS)}
 YEARS = [2013, 2014]
@@ -73,3 +74,11 @@ def test_payments_are_shuffled_without_hashes_and_stored_compactly(warehouse, fe
         files = parquet_files(warehouse, table)
         assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
     assert not hex_digests(shuffles(key_counts(warehouse, PAYMENT_VAULT.satellites)))
+
+
+def test_a_backout_finds_the_heirs_of_keys_without_shuffling_hashes(warehouse, feed, shuffled):
+    yearly.load_payment_years(warehouse, feed, YEARS)
+    shuffled.clear()
+    back_out_year(warehouse, 2013)
+    assert shuffled["link_account_pay"] and not hex_digests(shuffled["link_account_pay"])
+    assert bag(warehouse.read(LINK_ACCOUNT_PAY.table), "load_year") == bag([(2014,)] * 2)
