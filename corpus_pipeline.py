@@ -12,18 +12,19 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.llm.columns import text_or_empty
 from strongroom.llm.decontamination import drop_contaminated
 from strongroom.llm.language import keep_languages, train_language_model
 from strongroom.llm.mixing import Recipe, cyclic_weights, mixed_documents
 from strongroom.llm.near_copies import drop_near_copies
 from strongroom.llm.queries import SHARDS, SOURCE_WEIGHTS
 from strongroom.llm.sharding import balanced_shards, links_between_equal, write_shards
+from strongroom.llm.shingles import shingle_set
 from strongroom.session import build_session
 from strongroom.sources.tables import read_source
 from strongroom.storage.scratch import as_table, working_tables
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+SHINGLE_WORDS = 5
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,12 +50,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `shard` and `slot`, keeping together the documents whose whole texts are equal.
+    """Add `shard` and `slot`, keeping together documents that have much of their text in common.
 
-    A shared line links nothing, as boilerplate would tie unrelated documents into one group.
+    Copies are gone by now, so equal texts alone would link nothing. Documents are linked if they
+    agree in the two smallest hashes of all their shingles. Equal texts always do, and others with a
+    chance of about their Jaccard similarity squared, which is slight for a line of boilerplate.
     """
-    digest = F.unhex(F.md5(text_or_empty().cast("binary"))).alias("digest")
-    links = links_between_equal(as_table(docs.select("doc_id", digest)), F.col("digest"))
+    sketch = F.xxhash64(F.slice(shingle_set(SHINGLE_WORDS)["hashes"], 1, 2)).alias("sketch")
+    links = links_between_equal(as_table(docs.select("doc_id", sketch)), F.col("sketch"))
     return balanced_shards(docs.select(*DOCUMENT_COLUMNS), links, SHARDS)
 
 

@@ -45,6 +45,16 @@ def test_shards_keep_equal_texts_together_but_not_those_under_one_heading(spark,
     assert_even_and_gapless(placed, 40)
 
 
+def test_shards_bring_together_related_texts_that_are_no_near_copies(spark, small_sources):
+    # The texts are made up for the test: pairs that share four fifths of their words.
+    texts = [f"{prose(f'shared {at // 2}', 80)} {prose(at, 20)}" for at in range(200)]
+    docs = numbered(spark, [*texts, *(prose(at, 10) for at in range(200, 800))])
+    assert len(set(components(200, all_links([shingles(text) for text in texts])))) == 200
+    placed = corpus_pipeline.assign_shards(spark, docs, small_sources).sort("doc_id").collect()
+    assert sum(placed[at].shard == placed[at + 1].shard for at in range(0, 200, 2)) > 25
+    assert_even_and_gapless(placed, 40)
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, small_sources, stage):
     result = stage(spark, odd_documents(spark), small_sources)
