@@ -6,9 +6,9 @@ missing and some stand for two things, so a reference counts only if it leads to
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.amounts import AMOUNT
@@ -18,7 +18,14 @@ from strongroom.operators.joins import lookup
 from strongroom.operators.rows import complete, first_that_applies, has_all, union_all
 from strongroom.runs import payment_years_until
 from strongroom.session import side_by_side
-from strongroom.sources.payments import DOCUMENT, PAY_KEY, VERSION, keyed, versions
+from strongroom.sources.payments import (
+    DOCUMENT,
+    PAY_KEY,
+    PAY_KEY_BY_NUMBER,
+    VERSION,
+    keyed,
+    versions,
+)
 from strongroom.sources.schemas import PAYMENT
 from strongroom.storage.scratch import working_tables
 from strongroom.storage.warehouse import Table, Warehouse
@@ -41,19 +48,24 @@ OLD_SAT_PAY = "sat_pay_stored"
 OLD_SAT_USER = "sat_user_stored"
 RECORD_SOURCE = "inherited_vault"
 
+_PAY_VERSION = {**{name: PAYMENT[name] for name in PAY_KEY}, "pay_date": "date", "sum": AMOUNT}
+
 # Inherited rows have no run year, and no pay key if theirs cannot be told.
 INHERITED_SAT_PAY = Table(
     "sat_pay_inherited",
     {
         "inherited_pk": "bigint",
         **dict.fromkeys(["pay_pk", "payment_hashdif"], "string"),
-        **{name: PAYMENT[name] for name in PAY_KEY},
-        "pay_date": "date",
-        "sum": AMOUNT,
+        **_PAY_VERSION,
         "load_date": "timestamp_ntz",
         "run_year": "int",
     },
     "run_year",
+    bucketed_by="pay_doc_num",
+)
+# The feed's distinct versions, in the same buckets as the satellite that they are offered to.
+OFFERED_VERSION = Table(
+    "offered_version", {**_PAY_VERSION, "pay_year": "int"}, "pay_year", bucketed_by="pay_doc_num"
 )
 MIGRATED_VERSION = Table(
     "migrated_version",
@@ -108,6 +120,7 @@ def reference_faults(old: OldVault) -> DataFrame:
 def adopt_pay_satellite(warehouse: Warehouse, old: OldVault) -> None:
     """Store the earlier pay satellite, row for row, as the start of `INHERITED_SAT_PAY`."""
     rows = _with_pay_keys(old, _resolved(old, OLD_PAY_LINK, "pay_pk"))
+    rows = warehouse.in_buckets(INHERITED_SAT_PAY, rows)
     rows = rows.withColumnRenamed("pay_pk", "inherited_pk").withColumns(
         {
             "pay_pk": F.when(has_all(PAY_KEY), hashed("pay_pk")),
@@ -119,17 +132,27 @@ def adopt_pay_satellite(warehouse: Warehouse, old: OldVault) -> None:
 
 
 def extend_pay_satellite(
-    warehouse: Warehouse, feed: DataFrame, year: int, satellite: Table = INHERITED_SAT_PAY
+    warehouse: Warehouse,
+    feed: DataFrame,
+    year: int,
+    satellite: Table = INHERITED_SAT_PAY,
+    staged: Collection[int] = (),
 ) -> None:
     """Run one year against a stored satellite under the cumulative rule without a bound.
 
     All versions up to the year are offered, and compared with each key's newest load even if that
     is younger than the run. Superseded versions are therefore stored again.
+
+    The versions are staged in `OFFERED_VERSION`, and meet the satellite bucket by bucket without a
+    shuffle. `staged` may name the pay years that earlier runs have staged from the same feed.
     """
-    offered = stamped(versions(keyed(feed, payment_years_until(year))), F.year("pay_date"))
-    offered = offered.select("*", *map(hashed, SAT_PAY.identity))
-    stored = complete(warehouse.read(satellite), ["pay_pk"])
-    rows = deltas.changed(offered, stored, ["pay_pk"], "payment_hashdif")
+    years = payment_years_until(year)
+    if missing := sorted(set(years) - set(warehouse.slices(OFFERED_VERSION, staged))):
+        fresh = versions(keyed(feed, missing)).withColumn("pay_year", F.year("pay_date"))
+        warehouse.replace(OFFERED_VERSION, fresh, missing)
+    stored = complete(warehouse.read(satellite), PAY_KEY)
+    rows = _not_in_newest_load(warehouse.read(OFFERED_VERSION, years), stored)
+    rows = stamped(rows, F.year("pay_date")).select("*", *map(hashed, SAT_PAY.identity))
     own = {"inherited_pk": F.lit(None).cast("bigint"), "run_year": F.lit(year)}
     warehouse.append(satellite, rows.withColumns(own))
 
@@ -168,6 +191,22 @@ def migrate(warehouse: Warehouse, old: OldVault) -> None:
         warehouse.replace(MIGRATION_QUARANTINE, _left_behind(old, pairs, payments))
 
 
+def _not_in_newest_load(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rule of `deltas.changed` for pay versions, without the joins that would shuffle them."""
+    # Spark sees that the sides of a union have the same buckets only if both rename their column.
+    number, others = F.col("pay_doc_num").alias("number"), PAY_KEY_BY_NUMBER[1:]
+    load = F.struct(F.isnull("load_date").alias("is_unknown"), "load_date").alias("load")
+    offers = offered.select(number, *others, *VERSION, F.lit(True).alias("is_offered"))
+    return (
+        union_all([stored.select(number, *others, *VERSION, load), offers])
+        .groupBy("number", *others, *VERSION)
+        .agg(*(F.max(name).alias(name) for name in ("load", "is_offered")))
+        .withColumn("newest", F.max("load").over(Window.partitionBy("number", *others)))
+        .where("is_offered AND (load IS NULL OR load < newest)")
+        .select(F.col("number").alias("pay_doc_num"), *others, *VERSION)
+    )
+
+
 def _hub_keys(link: DataFrame) -> list[str]:
     return [key for key in OLD_HUBS if key in link.columns]
 

@@ -141,7 +141,7 @@ def inherited_sat_pay_catchup(spark: SparkSession, source_dir: str) -> DataFrame
     feed, warehouse = read_source(spark, source_dir, "stg_payment"), Warehouse.in_scratch(spark)
     migration.adopt_pay_satellite(warehouse, _old_vault(spark, source_dir))
     for year in PAYMENT_YEARS:
-        migration.extend_pay_satellite(warehouse, feed, year)
+        migration.extend_pay_satellite(warehouse, feed, year, staged=payment_years_until(year - 1))
     appended = warehouse.read(migration.INHERITED_SAT_PAY, PAYMENT_YEARS)
     return appended.select("run_year", *PAY_KEY, "pay_date", "sum", "load_date")
 

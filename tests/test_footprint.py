@@ -11,6 +11,9 @@ import pytest
 from strongroom import storage
 from strongroom.plans import yearly
 from strongroom.plans.backout import back_out_year
+from strongroom.sources.schemas import INHERITED_VAULT
+from strongroom.sources.tables import read_source
+from strongroom.vault import migration
 from strongroom.vault.checks import key_counts
 from strongroom.vault.model import LINK_ACCOUNT_PAY, PAYMENT_VAULT
 from strongroom.vault.staging import HASHDIFFS, HASH_KEYS
@@ -54,6 +57,11 @@ def feed(spark):
     return feed_of(spark, *rows, *rows)
 
 
+@pytest.fixture
+def old_vault(spark, odd_sources):
+    return {name: read_source(spark, odd_sources, name) for name in INHERITED_VAULT}
+
+
 @pytest.fixture
 def shuffled(monkeypatch, as_if_large):
     """The `shuffles` of all writes, by the name of the table."""
@@ -82,3 +90,15 @@ def test_a_backout_finds_the_heirs_of_keys_without_shuffling_hashes(warehouse, f
     back_out_year(warehouse, 2013)
     assert shuffled["link_account_pay"] and not hex_digests(shuffled["link_account_pay"])
     assert bag(warehouse.read(LINK_ACCOUNT_PAY.table), "load_year") == bag([(2014,)] * 2)
+
+
+def test_cumulative_runs_meet_the_inherited_satellite_without_a_shuffle(
+    warehouse, feed, old_vault, shuffled
+):
+    migration.adopt_pay_satellite(warehouse, old_vault)
+    shuffled.clear()
+    migration.extend_pay_satellite(warehouse, feed, 2014)
+    assert shuffled["sat_pay_inherited"] == []
+    migration.extend_pay_satellite(warehouse, feed, 2015, staged=YEARS)
+    superseded = warehouse.read(migration.INHERITED_SAT_PAY, [2015]).collect()
+    assert [row.pay_date.year for row in superseded] == [2013, 2013]
