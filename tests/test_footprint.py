@@ -15,7 +15,7 @@ from strongroom.sources.schemas import INHERITED_VAULT
 from strongroom.sources.tables import read_source
 from strongroom.vault import migration
 from strongroom.vault.checks import key_counts
-from strongroom.vault.model import LINK_ACCOUNT_PAY, PAYMENT_VAULT
+from strongroom.vault.model import LINK_ACCOUNT_PAY, PAYMENT_VAULT, REPORT_VAULT, SAT_PAY
 from strongroom.vault.staging import HASHDIFFS, HASH_KEYS
 from tests.support import bag, delivery, feed_of
 
@@ -102,3 +102,10 @@ def test_cumulative_runs_meet_the_inherited_satellite_without_a_shuffle(
     migration.extend_pay_satellite(warehouse, feed, 2015, staged=YEARS)
     superseded = warehouse.read(migration.INHERITED_SAT_PAY, [2015]).collect()
     assert [row.pay_date.year for row in superseded] == [2013, 2013]
+
+
+def test_a_rerun_compares_versions_without_shuffling_hex_digests(warehouse, feed, shuffled):
+    for arrived in (feed.where("user_id = 1"), feed):
+        yearly.load_payment_years(warehouse, arrived, YEARS, REPORT_VAULT)
+    assert not hex_digests(shuffled["sat_pay"])
+    assert warehouse.read(SAT_PAY.table).count() == 4
