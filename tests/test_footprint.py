@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from strongroom import storage
+from strongroom.mart import snapshots
 from strongroom.plans import yearly
 from strongroom.plans.backout import back_out_year
 from strongroom.sources.schemas import INHERITED_VAULT
@@ -109,3 +110,12 @@ def test_a_rerun_compares_versions_without_shuffling_hex_digests(warehouse, feed
         yearly.load_payment_years(warehouse, arrived, YEARS, REPORT_VAULT)
     assert not hex_digests(shuffled["sat_pay"])
     assert warehouse.read(SAT_PAY.table).count() == 4
+
+
+def test_a_year_is_totalled_without_shuffling_hex_digests(warehouse, feed, shuffled):
+    yearly.load_payment_years(warehouse, feed, YEARS, REPORT_VAULT)
+    snapshots.total_years(warehouse, [2014])
+    assert not hex_digests(shuffled["report_pay_total"])
+    payers = warehouse.read(LINK_ACCOUNT_PAY.table).collect()
+    totals = bag(warehouse.read(snapshots.PAY_TOTAL), "user_pk", "sum")
+    assert totals == bag((payer.user_pk, 100) for payer in payers)
