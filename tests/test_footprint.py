@@ -18,6 +18,7 @@ from strongroom.vault import migration
 from strongroom.vault.checks import key_counts
 from strongroom.vault.model import LINK_ACCOUNT_PAY, PAYMENT_VAULT, REPORT_VAULT, SAT_PAY
 from strongroom.vault.staging import HASHDIFFS, HASH_KEYS
+from strongroom.vault.views import stored_pay_versions
 from tests.support import bag, delivery, feed_of
 
 HEX_DIGESTS = {(name, "string") for name in (*HASH_KEYS, *HASHDIFFS)}
@@ -119,3 +120,10 @@ def test_a_year_is_totalled_without_shuffling_hex_digests(warehouse, feed, shuff
     payers = warehouse.read(LINK_ACCOUNT_PAY.table).collect()
     totals = bag(warehouse.read(snapshots.PAY_TOTAL), "user_pk", "sum")
     assert totals == bag((payer.user_pk, 100) for payer in payers)
+
+
+def test_versions_are_read_back_without_shuffling_hex_digests(warehouse, feed, as_if_large):
+    yearly.load_payment_years(warehouse, feed, YEARS, REPORT_VAULT)
+    versions = stored_pay_versions(warehouse, *SAT_PAY.identity)
+    assert not hex_digests(shuffles(versions))
+    assert bag(versions, *SAT_PAY.identity) == bag(warehouse.read(SAT_PAY.table), *SAT_PAY.identity)
