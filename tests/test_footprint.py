@@ -19,7 +19,7 @@ from strongroom.vault.checks import key_counts
 from strongroom.vault.model import LINK_ACCOUNT_PAY, PAYMENT_VAULT, REPORT_VAULT, SAT_PAY
 from strongroom.vault.staging import HASHDIFFS, HASH_KEYS
 from strongroom.vault.views import stored_pay_versions
-from tests.support import bag, delivery, feed_of
+from tests.support import bag, delivery, feed_of, user, users_of
 
 HEX_DIGESTS = {(name, "string") for name in (*HASH_KEYS, *HASHDIFFS)}
 YEARS = [2013, 2014]
@@ -127,3 +127,12 @@ def test_versions_are_read_back_without_shuffling_hex_digests(warehouse, feed, a
     versions = stored_pay_versions(warehouse, *SAT_PAY.identity)
     assert not hex_digests(shuffles(versions))
     assert bag(versions, *SAT_PAY.identity) == bag(warehouse.read(SAT_PAY.table), *SAT_PAY.identity)
+
+
+def test_a_snapshot_adds_up_the_years_without_shuffling_hex_digests(warehouse, feed, shuffled):
+    yearly.load_payment_years(warehouse, feed, YEARS, REPORT_VAULT)
+    yearly.load_user_years(warehouse, users_of(warehouse.spark, user()), [2012])
+    snapshots.total_years(warehouse, YEARS)
+    snapshots.snapshot_totals(warehouse, 2014)
+    assert not hex_digests(shuffled["report_snapshot"])
+    assert bag(warehouse.read(snapshots.REPORT_SNAPSHOT), "payment_sum") == bag([(200,)])
