@@ -42,6 +42,8 @@ CURRENT_PAYMENT = Table(
     ),
 )
 
+_BY_PAYER = ("pay_year", "user_id", "account")
+
 
 def with_pay_year(deliveries: DataFrame) -> DataFrame:
     """Add the year of the pay date, which is null if the date is unreadable."""
@@ -54,15 +56,20 @@ def copy_payments(warehouse: Warehouse, feed: DataFrame) -> None:
 
 
 def replace_payment_years(warehouse: Warehouse, feed: DataFrame, years: Collection[int]) -> None:
-    """Put the feed's rows of some years in place of the stored ones, even where it has none."""
-    rows = with_pay_year(year_slice(feed, "pay_date", years))
-    warehouse.replace(ODS_PAYMENT, ODS_PAYMENT.packed(rows, years), years)
+    """Put the feed's rows of some years in place of the stored ones, even where it has none.
+
+    A payer's rows are stored next to each other, so their keys and hashes compress to little, and
+    the vault's loads fold them before they shuffle. Spark splits a busy payer over several tasks.
+    """
+    rows = with_pay_year(year_slice(feed, "pay_date", years)).hint("rebalance", "user_id")
+    warehouse.replace(ODS_PAYMENT, rows.sortWithinPartitions(*_BY_PAYER), years)
 
 
 def hash_payment_years(warehouse: Warehouse, record_source: str, years: Collection[int]) -> None:
     """Stage some years of the operational table, in place of those years of the hashed table."""
-    staged = stage_payments(warehouse.read(ODS_PAYMENT, years), record_source)
-    warehouse.replace(ODS_PAYMENT_HASHED, staged.withColumn("pay_year", F.year("load_date")), years)
+    # Rows are written in the order of their slices, and are cheaper to sort without their hashes.
+    rows = warehouse.read(ODS_PAYMENT, years).sortWithinPartitions(*_BY_PAYER)
+    warehouse.replace(ODS_PAYMENT_HASHED, stage_payments(rows, record_source, "pay_year"), years)
 
 
 def consolidate_feeds(warehouse: Warehouse, feed: DataFrame, legacy_feed: DataFrame) -> None:

@@ -101,10 +101,10 @@ def stamped(rows: DataFrame, year: Column | int, column: str = "load_date") -> D
     return rows.withColumn(column, load_stamp(year))
 
 
-def stage_payments(payments: DataFrame, record_source: str) -> DataFrame:
-    """Staged payments, each stamped by the run for its pay year."""
+def stage_payments(payments: DataFrame, record_source: str, *kept: str) -> DataFrame:
+    """Staged payments, each stamped by the run for its pay year, and any `kept` columns."""
     rows = with_hashdiffs(with_hash_keys(with_business_keys(payments, record_source)))
-    return stamped(rows, F.year("effective_from")).select(*STAGED_PAYMENT)
+    return stamped(rows, F.year("effective_from")).select(*STAGED_PAYMENT, *kept)
 
 
 def stage_users(users: DataFrame) -> DataFrame:

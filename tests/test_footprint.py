@@ -10,6 +10,7 @@ import pytest
 
 from strongroom import storage
 from strongroom.mart import snapshots
+from strongroom.ods import payments
 from strongroom.plans import yearly
 from strongroom.plans.backout import back_out_year
 from strongroom.sources.schemas import INHERITED_VAULT
@@ -136,3 +137,12 @@ def test_a_snapshot_adds_up_the_years_without_shuffling_hex_digests(warehouse, f
     snapshots.snapshot_totals(warehouse, 2014)
     assert not hex_digests(shuffled["report_snapshot"])
     assert bag(warehouse.read(snapshots.REPORT_SNAPSHOT), "payment_sum") == bag([(200,)])
+
+
+def test_the_rows_of_a_payer_are_stored_next_to_each_other(spark, warehouse):
+    feed = feed_of(spark, *(delivery(user_id=at % 7, pay_doc_num=at) for at in range(70)))
+    payments.replace_payment_years(warehouse, feed, [2019])
+    payments.hash_payment_years(warehouse, "test", [2019])
+    for table in ("ods_payment", "ods_payment_hashed"):
+        (file,) = parquet_files(warehouse, table)
+        assert file.read()["user_id"].to_pylist() == [at // 10 for at in range(70)]
