@@ -17,6 +17,7 @@ from strongroom.functions.dates import is_period
 from strongroom.functions.hashing import as_hex
 from strongroom.operators.joins import lookup
 from strongroom.operators.latest import latest
+from strongroom.operators.ordered import has_large_group
 from strongroom.operators.rows import union_all
 from strongroom.runs import payment_years_until, user_years_until
 from strongroom.sources import payments
@@ -203,8 +204,11 @@ def vault_totals(
     """The pay satellite's `sum` by user_pk, billing year and the satellite's columns `by`.
 
     The satellite may have its key `as_bytes` while the link keeps the text it is bucketed by.
+    Adding up a payment's versions before the join costs a shuffle, so it takes a busy one to do so.
     """
-    amounts = satellite.groupBy(F.col("pay_pk").alias("paid"), *by).agg(F.sum("sum").alias("sum"))
+    amounts = satellite.select(F.col("pay_pk").alias("paid"), *by, "sum")
+    if has_large_group(amounts.select("paid")):
+        amounts = amounts.groupBy("paid", *by).agg(F.sum("sum").alias("sum"))
     is_alike = dict(satellite.dtypes)["pay_pk"] == dict(link.dtypes)["pay_pk"]
     paid = F.col("paid") if is_alike else as_hex("paid")
     rows = amounts.join(vault_payments(link, period_hub), paid == F.col("pay_pk"))

@@ -31,7 +31,11 @@ Slice = int | str | None
 
 _NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
 # Snappy cannot shorten hex digests. Zstandard halves them, and does so best at its fastest level.
-_FILE_OPTIONS = "'compression' = 'zstd', 'parquet.compression.codec.zstd.level' = '1'"
+# Parquet's second version keeps the lengths of texts apart from them, and numbers as differences.
+_FILE_OPTIONS = (
+    "'compression' = 'zstd', 'parquet.compression.codec.zstd.level' = '1', "
+    "'parquet.writer.version' = 'v2'"
+)
 
 
 @dataclass(frozen=True, eq=False)

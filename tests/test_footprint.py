@@ -146,3 +146,14 @@ def test_the_rows_of_a_payer_are_stored_next_to_each_other(spark, warehouse):
     for table in ("ods_payment", "ods_payment_hashed"):
         (file,) = parquet_files(warehouse, table)
         assert file.read()["user_id"].to_pylist() == [at // 10 for at in range(70)]
+
+
+@pytest.mark.parametrize(("group_rows", "passes"), [("1", 2), ("100", 1)])
+def test_versions_are_added_up_before_the_join_only_if_a_payment_is_busy(
+    warehouse, feed, shuffled, configure, group_rows, passes
+):
+    configure({"spark.strongroom.maxGroupRows": group_rows})
+    yearly.load_payment_years(warehouse, feed, YEARS, REPORT_VAULT)
+    snapshots.total_years(warehouse, YEARS)
+    assert sum(("paid", "binary") in columns for columns in shuffled["report_pay_total"]) == passes
+    assert bag(warehouse.read(snapshots.PAY_TOTAL), "sum") == bag([(100,)] * 4)
