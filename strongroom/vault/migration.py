@@ -6,7 +6,7 @@ missing and some stand for two things, so a reference counts only if it leads to
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from strongroom.sources.payments import (
 from strongroom.sources.schemas import PAYMENT
 from strongroom.storage.scratch import working_tables
 from strongroom.storage.warehouse import Table, Warehouse
-from strongroom.vault.loads import append_unseen
+from strongroom.vault.loads import append_keys
 from strongroom.vault.model import LINK_USER_ACCOUNT, PAYMENT_VAULT, SAT_PAY, Entity
 from strongroom.vault.staging import BUSINESS_KEYS, HASH_KEYS, business_key, hashed, stamped
 
@@ -170,17 +170,16 @@ def migrate(warehouse: Warehouse, old: OldVault) -> None:
         moved = complete(_with_pay_keys(old, payments), PAY_KEY).groupBy(*PAY_KEY, *VERSION)
         moved = keep(moved.agg(*firsts, F.count("*").alias("rows_folded")))
 
-        origins = {hub: _hub_values(old, hub.hash_key) for hub in PAYMENT_VAULT.hubs}
-        for link in PAYMENT_VAULT.links:
-            linked = pairs if link is LINK_USER_ACCOUNT else moved
-            origins[link] = linked.withColumn("load_date", F.col("linked_at"))
+        def store_keys(entities: Sequence[Entity], rows: DataFrame, dated_by: str) -> None:
+            stamps = {"load_date": F.col(dated_by), "record_source": F.lit(RECORD_SOURCE)}
+            rows = complete(rows, HASH_KEYS[entities[0].hash_key])
+            append_keys(warehouse, entities, rows.withColumns(stamps))
 
-        def store_keys(entity: Entity) -> None:
-            offered = entity.offered(_staged(origins[entity]))
-            append_unseen(warehouse, entity, deltas.first_offers(offered))
-
-        for layer in (PAYMENT_VAULT.hubs, PAYMENT_VAULT.links):
-            side_by_side(warehouse.spark, store_keys, layer)
+        hubs = [([hub], _hub_values(old, hub.hash_key), "load_date") for hub in PAYMENT_VAULT.hubs]
+        pay_links = [link for link in PAYMENT_VAULT.links if link is not LINK_USER_ACCOUNT]
+        links = [([LINK_USER_ACCOUNT], pairs, "linked_at"), (pay_links, moved, "linked_at")]
+        for layer in (hubs, links):
+            side_by_side(warehouse.spark, lambda origin: store_keys(*origin), layer)
 
         # A yearly run looks for a version in the slice of its pay year, whenever it was loaded.
         dates = {"effective_from": F.col("pay_date"), "load_year": F.year("pay_date")}

@@ -150,8 +150,8 @@ def inherited_vault_migration(spark: SparkSession, source_dir: str) -> DataFrame
     """Move the inherited vault onto this warehouse's keys, and read its pay satellite back."""
     warehouse = Warehouse.in_scratch(spark)
     migration.migrate(warehouse, _old_vault(spark, source_dir))
-    versions = stored_pay_versions(warehouse, *SAT_PAY.identity)
-    folded = versions.join(warehouse.read(migration.MIGRATED_VERSION), SAT_PAY.identity)
+    migrated = warehouse.read(migration.MIGRATED_VERSION).drop("load_year")
+    folded = stored_pay_versions(warehouse, "pay_pk", among=migrated)
     return folded.select(*PAY_KEY, "pay_date", "sum", "pay_pk", "load_date", "rows_folded")
 
 

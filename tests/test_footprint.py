@@ -15,7 +15,7 @@ from strongroom.plans import yearly
 from strongroom.plans.backout import back_out_year
 from strongroom.sources.schemas import INHERITED_VAULT
 from strongroom.sources.tables import read_source
-from strongroom.vault import migration
+from strongroom.vault import migration, queries
 from strongroom.vault.checks import key_counts
 from strongroom.vault.model import LINK_ACCOUNT_PAY, PAYMENT_VAULT, REPORT_VAULT, SAT_PAY
 from strongroom.vault.staging import HASHDIFFS, HASH_KEYS
@@ -157,3 +157,9 @@ def test_versions_are_added_up_before_the_join_only_if_a_payment_is_busy(
     snapshots.total_years(warehouse, YEARS)
     assert sum(("paid", "binary") in columns for columns in shuffled["report_pay_total"]) == passes
     assert bag(warehouse.read(snapshots.PAY_TOTAL), "sum") == bag([(100,)] * 4)
+
+
+def test_a_migration_shuffles_no_payment_with_a_hex_digest(spark, odd_sources, shuffled):
+    assert not hex_digests(shuffles(queries.inherited_vault_migration(spark, odd_sources)))
+    for link in PAYMENT_VAULT.links:
+        assert shuffled[link.name] and not hex_digests(shuffled[link.name])
