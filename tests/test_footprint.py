@@ -15,7 +15,7 @@ from strongroom.plans import yearly
 from strongroom.plans.backout import back_out_year
 from strongroom.sources.schemas import INHERITED_VAULT
 from strongroom.sources.tables import read_source
-from strongroom.vault import migration, queries
+from strongroom.vault import migration, model, queries
 from strongroom.vault.checks import key_counts
 from strongroom.vault.model import LINK_ACCOUNT_PAY, PAYMENT_VAULT, REPORT_VAULT, SAT_PAY
 from strongroom.vault.staging import HASHDIFFS, HASH_KEYS
@@ -163,3 +163,9 @@ def test_a_migration_shuffles_no_payment_with_a_hex_digest(spark, odd_sources, s
     assert not hex_digests(shuffles(queries.inherited_vault_migration(spark, odd_sources)))
     for link in PAYMENT_VAULT.links:
         assert shuffled[link.name] and not hex_digests(shuffled[link.name])
+
+
+def test_cumulative_satellites_are_compared_without_hex_digests(warehouse, feed, shuffled):
+    yearly.load_payment_years(warehouse, feed, YEARS, model.LEGACY_VAULT)
+    for satellite in model.LEGACY_VAULT.satellites:
+        assert shuffled[satellite.name] and not hex_digests(shuffled[satellite.name])
