@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """
     batch = Batch.of(table.fold.apply(rows.select(*table.columns)), table)
     if batch.size:
-        stored = batch.near(warehouse.read_unfolded(table, batch.slices), table.fold.key)
+        stored = _near_by_slice(warehouse, table, batch)
         warehouse.append(table, table.packed(table.fold.news(batch.rows, stored), batch.slices))
 
 
@@ -97,3 +98,21 @@ def merge(
             combined = table.packed(combined, batch.slices)
         warehouse.replace(table, batch.far(stored, key).unionByName(combined), batch.slices)
     return batch
+
+
+def _near_by_slice(warehouse: Warehouse, table: Table, batch: Batch) -> DataFrame:
+    """Like `Batch.near`, but a large batch still filters the slices that it has fewest rows for.
+
+    Otherwise a handful of late corrections would have every old slice shuffled whole.
+    """
+    if batch.is_small:
+        return batch.near(warehouse.read_unfolded(table, batch.slices), table.fold.key)
+    counts, limit = table.rows_per_slice(batch.rows), setting(warehouse.spark, MAX_BROADCAST_KEYS)
+    ascending = sorted(counts, key=counts.get)
+    sizes = [size for size in accumulate(map(counts.get, ascending)) if size <= limit]
+    light, heavy = ascending[: len(sizes)], ascending[len(sizes) :]
+    stored = warehouse.read_unfolded(table, heavy)
+    if not light:
+        return stored
+    part = Batch(batch.rows.where(table.in_slices(light)), sizes[-1], light)
+    return stored.unionByName(_near_by_slice(warehouse, table, part))

@@ -123,6 +123,21 @@ def test_an_upsert_writes_only_what_changes(spark, filled, configure, broadcast_
     assert bag(filled.read_unfolded(table), "key", "value") == expected
 
 
+def test_a_large_upsert_filters_the_slices_it_barely_touches(spark, filled, configure, monkeypatch):
+    configure({"spark.strongroom.maxBroadcastKeys": "2"})
+    table, compared, news = replace(NOTES, fold=Fold(["key", "year"], ["value"])), [], Fold.news
+
+    def watched(fold, rows, stored):
+        compared.extend(stored.collect())
+        return news(fold, rows, stored)
+
+    monkeypatch.setattr(Fold, "news", watched)
+    changes = [("b", 5, 2019), *((key, 1, 2018) for key in "xyz")]
+    upsert(filled, table, notes(spark, [*changes, ("a", 0, 2018), ("c", 0, None)]))
+    assert bag(compared) == bag([("a", 1, 2018), ("b", 1, 2019), ("c", 1, None)])
+    assert bag(filled.read_unfolded(table)) == bag([*START, *changes])
+
+
 def test_working_tables_go_when_their_block_ends(spark):
     with working_tables(spark) as keep:
         step = keep(spark.range(5))
