@@ -13,15 +13,14 @@ from strongroom.operators.deltas import latest_loads
 from strongroom.operators.rows import union_all
 from strongroom.operators.slices import year_slice
 from strongroom.runs import LAST_RUN, PAYMENT_YEARS, USER_YEARS, payment_years_until
-from strongroom.session import side_by_side
 from strongroom.sources.payments import PAY_KEY, dated
 from strongroom.sources.schemas import INHERITED_VAULT
 from strongroom.sources.tables import read_source, read_sources
 from strongroom.sources.users import profiles
-from strongroom.storage.scratch import materialize
+from strongroom.storage.scratch import as_table
 from strongroom.storage.warehouse import Warehouse
 from strongroom.vault import direct, inherited, migration
-from strongroom.vault.loads import append_unseen
+from strongroom.vault.loads import append_keys
 from strongroom.vault.mapping import load_mapped_source, mapped_tables
 from strongroom.vault.model import LINK_ACCOUNT_BILLING_PAYMENT, LINK_ACCOUNT_PAY, SAT_PAY
 from strongroom.vault.staging import hashed, stage_payments
@@ -65,14 +64,12 @@ def pay_links_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the two links that tie a payment to its account, period, document and user."""
     feed = read_source(spark, source_dir, "stg_payment")
     hash_keys = map(hashed, ("pay_pk", "user_pk", "account_pk", "payment_pk", "billing_period_pk"))
-    payments = direct.first_loads(feed, PAYMENT_YEARS, PAY_KEY)
-    payments = materialize(payments.select(*PAY_KEY, *hash_keys, "load_date"))
+    payments = as_table(direct.first_loads(feed, PAYMENT_YEARS, PAY_KEY))
 
     warehouse = Warehouse.in_scratch(spark)
     rows = payments.withColumn("record_source", F.lit("stg_payment"))
-    links = (LINK_ACCOUNT_BILLING_PAYMENT, LINK_ACCOUNT_PAY)
-    side_by_side(spark, lambda link: append_unseen(warehouse, link, rows), links)
-    return payments
+    append_keys(warehouse, (LINK_ACCOUNT_BILLING_PAYMENT, LINK_ACCOUNT_PAY), rows)
+    return payments.select(*PAY_KEY, *hash_keys, "load_date")
 
 
 def sat_user_load(spark: SparkSession, source_dir: str) -> DataFrame:

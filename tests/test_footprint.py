@@ -169,3 +169,9 @@ def test_cumulative_satellites_are_compared_without_hex_digests(warehouse, feed,
     yearly.load_payment_years(warehouse, feed, YEARS, model.LEGACY_VAULT)
     for satellite in model.LEGACY_VAULT.satellites:
         assert shuffled[satellite.name] and not hex_digests(shuffled[satellite.name])
+
+
+def test_the_pay_links_are_hashed_only_once_they_are_in_their_buckets(spark, odd_sources, shuffled):
+    queries.pay_links_load(spark, odd_sources)
+    for table in ("link_account_pay", "link_account_billing_payment"):
+        assert shuffled[table] and not hex_digests(shuffled[table])
