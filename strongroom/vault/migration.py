@@ -15,9 +15,10 @@ from strongroom.functions.amounts import AMOUNT
 from strongroom.functions.text import clean_text
 from strongroom.operators import deltas
 from strongroom.operators.joins import lookup
+from strongroom.operators.ordered import has_large_group
 from strongroom.operators.rows import complete, first_that_applies, has_all, union_all
 from strongroom.runs import payment_years_until
-from strongroom.session import side_by_side
+from strongroom.session import MAX_GROUP_ROWS, setting, side_by_side
 from strongroom.sources.payments import (
     DOCUMENT,
     PAY_KEY,
@@ -48,6 +49,8 @@ OLD_SAT_PAY = "sat_pay_stored"
 OLD_SAT_USER = "sat_user_stored"
 RECORD_SOURCE = "inherited_vault"
 
+# A task counts as many keys as this many groups of the largest size have rows.
+_GROUPS_PER_TASK = 5
 _PAY_VERSION = {**{name: PAYMENT[name] for name in PAY_KEY}, "pay_date": "date", "sum": AMOUNT}
 
 # Inherited rows have no run year, and no pay key if theirs cannot be told.
@@ -82,7 +85,7 @@ MIGRATION_QUARANTINE = Table(
 def reference_faults(old: OldVault) -> DataFrame:
     """Each repeated key, business key under several keys, and reference that leads nowhere.
 
-    Rows are counted by key before any join, so a busy key weighs as much as any other.
+    A key is counted in its own table and in all that refer to it at once, which takes no join.
     """
 
     def finding(counts: DataFrame, table: str, column: str, name: str) -> DataFrame:
@@ -90,9 +93,6 @@ def reference_faults(old: OldVault) -> DataFrame:
         labels = [F.lit(text).alias(label) for label, text in about.items()]
         return counts.select(*labels, F.col(column).cast("string").alias("key_value"), "row_count")
 
-    def counts(table: str, column: str) -> DataFrame:
-        return old[table].groupBy(column).agg(F.count("*").alias("row_count"))
-
     found = []
     for key, (hub, column) in OLD_HUBS.items():
         values = complete(_hub_values(old, key), [column]).groupBy(column)
@@ -101,19 +101,19 @@ def reference_faults(old: OldVault) -> DataFrame:
         )
         found.append(finding(values.where("many"), hub, column, "repeated_business_key"))
 
-    own_keys = {hub: key for key, (hub, _) in OLD_HUBS.items()}
-    own_keys |= {OLD_USER_LINK: "user_account_pk", OLD_PAY_LINK: "pay_pk"}
-    for table, key in own_keys.items():
-        found.append(finding(counts(table, key).where("row_count > 1"), table, key, "repeated_key"))
-
-    references = [
-        (OLD_SAT_PAY, "pay_pk", OLD_PAY_LINK), (OLD_SAT_USER, "user_id", "hub_user_stored")
-    ]
-    for link in (OLD_USER_LINK, OLD_PAY_LINK):
-        references += [(link, key, OLD_HUBS[key][0]) for key in _hub_keys(old[link])]
-    for table, key, parent in references:
-        orphans = counts(table, key).join(old[parent].select(key).distinct(), key, "left_anti")
-        found.append(finding(orphans, table, key, "missing_parent"))
+    own_keys = {key: hub for key, (hub, _) in OLD_HUBS.items()}
+    own_keys |= {"user_account_pk": OLD_USER_LINK, "pay_pk": OLD_PAY_LINK}
+    children = {"user_account_pk": [], "pay_pk": [OLD_SAT_PAY], "user_id": [OLD_SAT_USER]}
+    for key in OLD_HUBS:
+        children[key] = [link for link in (OLD_USER_LINK, OLD_PAY_LINK) if key in old[link].columns]
+    for key, parent in {**own_keys, "user_id": "hub_user_stored"}.items():
+        counts = _rows_per_table(old, key, [parent, *children[key]])
+        if key in own_keys:
+            repeated = counts.withColumnRenamed(parent, "row_count").where("row_count > 1")
+            found.append(finding(repeated, parent, key, "repeated_key"))
+        for child in children[key]:
+            orphans = counts.where(F.col(parent) == 0).withColumnRenamed(child, "row_count")
+            found.append(finding(orphans.where("row_count > 0"), child, key, "missing_parent"))
     return union_all(found)
 
 
@@ -190,6 +190,23 @@ def migrate(warehouse: Warehouse, old: OldVault) -> None:
         warehouse.replace(MIGRATION_QUARANTINE, _left_behind(old, pairs, payments))
 
 
+def _rows_per_table(old: OldVault, key: str, tables: Sequence[str]) -> DataFrame:
+    """Each value of a key, with a column for each table that counts its rows there.
+
+    Link keys hardly repeat and take a few bytes in a shuffle, so Spark, which sizes tasks by bytes,
+    would give millions to one. They are dealt by number instead, unless some key is busy: then, as
+    for the keys of hubs, every task counts its own rows first.
+    """
+    keys = union_all(
+        old[table].select(key, F.lit(place).alias("place")) for place, table in enumerate(tables)
+    )
+    if tables[0] in (OLD_USER_LINK, OLD_PAY_LINK) and not has_large_group(keys.select(key)):
+        per_task = _GROUPS_PER_TASK * max(setting(keys.sparkSession, MAX_GROUP_ROWS), 1)
+        keys = keys.repartition(keys.count() // per_task + 1, key)
+    counts = (F.count_if(F.col("place") == place).alias(name) for place, name in enumerate(tables))
+    return keys.groupBy(key).agg(*counts)
+
+
 def _not_in_newest_load(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The rule of `deltas.changed` for pay versions, without the joins that would shuffle them."""
     # Spark sees that the sides of a union have the same buckets only if both rename their column.

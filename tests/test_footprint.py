@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from pathlib import Path
 
@@ -20,7 +21,7 @@ from strongroom.vault.checks import key_counts
 from strongroom.vault.model import LINK_ACCOUNT_PAY, PAYMENT_VAULT, REPORT_VAULT, SAT_PAY
 from strongroom.vault.staging import HASHDIFFS, HASH_KEYS
 from strongroom.vault.views import stored_pay_versions
-from tests.support import bag, delivery, feed_of, user, users_of
+from tests.support import bag, delivery, executed_plan, feed_of, frame, user, users_of
 
 HEX_DIGESTS = {(name, "string") for name in (*HASH_KEYS, *HASHDIFFS)}
 YEARS = [2013, 2014]
@@ -175,3 +176,15 @@ def test_the_pay_links_are_hashed_only_once_they_are_in_their_buckets(spark, odd
     queries.pay_links_load(spark, odd_sources)
     for table in ("link_account_pay", "link_account_billing_payment"):
         assert shuffled[table] and not hex_digests(shuffled[table])
+
+
+@pytest.mark.parametrize(("keys", "tasks"), [(40, 2), (400, 17)])
+def test_more_references_are_checked_by_more_tasks(spark, old_vault, configure, keys, tasks):
+    configure({"spark.strongroom.maxGroupRows": "10"})
+    for shift, name in enumerate([migration.OLD_PAY_LINK, migration.OLD_SAT_PAY]):
+        rows = [{"pay_pk": key + shift} for key in range(keys)]
+        old_vault[name] = frame(spark, INHERITED_VAULT[name], rows)
+    found = migration.reference_faults(old_vault).where("column_name = 'pay_pk'")
+    plan = executed_plan(found)
+    assert re.search(rf"hashpartitioning\(pay_pk#\w+, {tasks}\)", plan) and "Join" not in plan
+    assert bag(found, "finding", "key_value") == bag([("missing_parent", str(keys))])
