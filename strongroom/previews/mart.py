@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.functions.hashing import as_bytes, as_hex
 from strongroom.mart import report, star
 from strongroom.operators.dimensions import new_members
 from strongroom.operators.slices import year_slice
@@ -18,7 +19,8 @@ from strongroom.vault.staging import hashed, stage_users
 
 def vault_report_rows(spark: SparkSession, source_dir: str, year: int = LAST_RUN) -> DataFrame:
     """The pay satellite joined through link and hubs to its billing year and its user."""
-    return report.vault_detail(*_vault(spark, source_dir, year))
+    rows = report.vault_detail(*_vault(spark, source_dir, year))
+    return rows.withColumn("pay_pk", as_hex("pay_pk"))
 
 
 def vault_report(spark: SparkSession, source_dir: str, year: int = LAST_RUN) -> DataFrame:
@@ -68,18 +70,21 @@ def fact_of_run(spark: SparkSession, source_dir: str, year: int = LAST_RUN) -> D
 
 
 def _vault(spark: SparkSession, source_dir: str, year: int) -> list[DataFrame]:
-    """What the report reads of link, period hub, pay satellite and users, from one feed scan."""
+    """What the report reads of link, period hub, pay satellite and users, from one feed scan.
+
+    The hash keys are given `as_bytes`, since every join shuffles them.
+    """
     feed, master_data = read_sources(spark, source_dir, "stg_payment", "mdm_user")
     keys = ["pay_pk", "user_pk", "billing_period_pk"]
     staged = versions(keyed(feed, payment_years_until(year)))
-    staged = as_table(staged.select(*map(hashed, keys), "billing_period", "sum"))
+    staged = as_table(as_bytes(staged.select(*map(hashed, keys), "billing_period", "sum"), *keys))
     periods = staged.select("billing_period_pk", staged.billing_period.alias("billing_period_key"))
     users = stage_users(year_slice(master_data, "registered_at", user_years_until(year)))
     return [
         staged.select(*keys).distinct(),
         periods.distinct(),
         staged.select("pay_pk", "sum"),
-        report.vault_users(staged.select("user_pk").distinct(), users),
+        report.vault_users(staged.select("user_pk").distinct(), as_bytes(users, "user_pk")),
     ]
 
 

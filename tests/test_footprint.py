@@ -14,6 +14,7 @@ from strongroom.mart import snapshots
 from strongroom.ods import payments
 from strongroom.plans import yearly
 from strongroom.plans.backout import back_out_year
+from strongroom.previews.mart import vault_report_rows
 from strongroom.sources.schemas import INHERITED_VAULT
 from strongroom.sources.tables import read_source
 from strongroom.vault import migration, model, queries
@@ -188,3 +189,9 @@ def test_more_references_are_checked_by_more_tasks(spark, old_vault, configure,
     plan = executed_plan(found)
     assert re.search(rf"hashpartitioning\(pay_pk#\w+, {tasks}\)", plan) and "Join" not in plan
     assert bag(found, "finding", "key_value") == bag([("missing_parent", str(keys))])
+
+
+def test_the_report_rows_are_joined_without_shuffling_hex_digests(spark, odd_sources, as_if_large):
+    rows = vault_report_rows(spark, odd_sources)
+    assert shuffles(rows) and not hex_digests(shuffles(rows))
+    assert {len(row.pay_pk) for row in rows.collect()} == {32}
