@@ -18,7 +18,7 @@ from strongroom.llm.mixing import Recipe, cyclic_weights, mixed_documents
 from strongroom.llm.near_copies import drop_near_copies
 from strongroom.llm.queries import SHARDS, SOURCE_WEIGHTS
 from strongroom.llm.sharding import balanced_shards, links_between_equal, write_shards
-from strongroom.llm.shingles import shingle_set
+from strongroom.llm.shingles import shingle_sketch
 from strongroom.session import build_session
 from strongroom.sources.tables import read_source
 from strongroom.storage.scratch import as_table, working_tables
@@ -56,7 +56,7 @@ def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     agree in the two smallest hashes of all their shingles. Equal texts always do, and others with a
     chance of about their Jaccard similarity squared, which is slight for a line of boilerplate.
     """
-    sketch = F.xxhash64(F.slice(shingle_set(SHINGLE_WORDS)["hashes"], 1, 2)).alias("sketch")
+    sketch = F.xxhash64(shingle_sketch(SHINGLE_WORDS, 2)).alias("sketch")
     links = links_between_equal(as_table(docs.select("doc_id", sketch)), F.col("sketch"))
     return balanced_shards(docs.select(*DOCUMENT_COLUMNS), links, SHARDS)
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase, whitespace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from strongroom.llm.batches import from_texts, list_array, sorted_distinct, struct_array
+from strongroom.llm.columns import text_or_empty
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -33,6 +37,31 @@ def shingle_set(width: int, share: float = 1.0) -> Column:
     return from_texts(compute, "size bigint, hashes array<bigint>", piece_bytes=1 << 22)
 
 
+def shingle_sketch(width: int, count: int) -> Column:
+    """The `count` smallest hashes of the text's distinct shingles, without Python on executors.
+
+    The shingles are those of `shingle_set`, but their hashes are not: do not compare the two.
+    """
+
+    def shingles(words: Column) -> Column:
+        # Places past the end of a short text are null, which the hash skips.
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+        hashes = F.transform(
+            starts, lambda at: F.xxhash64(*(F.get(words, at + shift) for shift in range(width)))
+        )
+        return F.when(F.size(words) > 0, hashes).otherwise(F.array())
+
+    plain = F.translate(
+        F.make_valid_utf8(text_or_empty()),
+        ascii_uppercase + whitespace,
+        ascii_lowercase + " " * len(whitespace),
+    )
+    words = F.transform(F.array_remove(F.split(plain, " "), ""), lambda word: F.xxhash64(word))
+    # As the argument of a lambda, the words are found once per text and not once per shingle.
+    hashes = F.transform(F.array(words), shingles)[0]
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, count)
+
+
 def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     words = split.flatten().cast(pa.binary())

@@ -4,12 +4,13 @@ import pytest
 
 import corpus_pipeline
 from strongroom.sources.tables import read_sources
+from strongroom.storage import scratch
 from strongroom.storage.scratch import as_table
 from tests.llm.support import documents, numbered, odd_documents, prose
 from tests.llm.test_mixing import targets, words_by_source
 from tests.llm.test_near_copies import all_links, components, shingles
 from tests.llm.test_sharding import assert_even_and_gapless
-from tests.support import bag
+from tests.support import bag, executed_plan
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, small_sources):
@@ -55,6 +56,21 @@ def test_shards_bring_together_related_texts_that_are_no_near_copies(spark, smal
     assert_even_and_gapless(placed, 40)
 
 
+def test_no_step_of_sharding_runs_python_on_executors(spark, small_sources, monkeypatch):
+    plans, write = [], scratch._written
+
+    def watched(rows, path):
+        plans.append(executed_plan(rows))
+        return write(rows, path)
+
+    monkeypatch.setattr(scratch, "_written", watched)
+    docs = numbered(spark, [prose(at % 190, 10) for at in range(200)])
+    placed = corpus_pipeline.assign_shards(spark, docs, small_sources)
+    assert plans
+    for plan in [*plans, executed_plan(placed)]:
+        assert not any(name in plan for name in ("Python", "Pandas", "Arrow"))
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, small_sources, stage):
     result = stage(spark, odd_documents(spark), small_sources)
